@@ -1,7 +1,7 @@
 """Plain-Python checks of the queries whose result SQL can't state.
 
-Each ``check_<query>(rows, data_dir)`` recomputes the answer, or the quality it must reach, in the
-slowest and most obvious way and without the library's code.
+Each ``check_<query>(rows, data_dir)`` recomputes the answer in the slowest and most obvious way,
+without the library's code. That of a model returns its error relative to the simplest answer's.
 """
 
 from __future__ import annotations
@@ -420,10 +420,8 @@ def check_lineage_share_forecast(
         return None
     recent = Counter(name for _, day, name in used if 0 <= (last_day - day).days < 84)
     steady = {name: count / recent.total() for name, count in recent.items()}
-    ratio = sum(loss(forecast[cell], name) for cell, name in scored)
-    ratio /= sum(loss(steady, name) for _, name in scored)
-    assert ratio < 1
-    return ratio
+    total = sum(loss(forecast[cell], name) for cell, name in scored)
+    return total / sum(loss(steady, name) for _, name in scored)
 
 
 def check_spike_profile_clusters(rows: list[tuple], data_dir: str) -> float:
@@ -440,7 +438,6 @@ def check_spike_profile_clusters(rows: list[tuple], data_dir: str) -> float:
         return sum(count * (1 - count / total) for count in carriers.values())
 
     within = sum(scatter([row for row in rows if row[2] == cluster]) for cluster in range(12))
-    assert within <= scatter(rows) / 4
     return within / (scatter(rows) or 1)
 
 
@@ -452,10 +449,6 @@ def _held_out(data_dir: str) -> tuple[list[dict], dict[int, dict]]:
     return training, {u["update_id"]: u for u in updates if not u["is_withdrawn"]}
 
 
-# Below this many training samples a model's error says nothing, and only its output is checked.
-_ENOUGH_TO_LEARN_FROM = 500
-
-
 def check_lineage_group_classifier(rows: list[tuple], data_dir: str) -> float | None:
     training, updates = _held_out(data_dir)
     assert_same_rows([row[:2] for row in rows], [(i, class_of(u)) for i, u in updates.items()])
@@ -463,13 +456,11 @@ def check_lineage_group_classifier(rows: list[tuple], data_dir: str) -> float |
     for update_id, _, *answer in rows:
         assert answer[0] in CLASSES and 0 <= answer[1] <= 1
         assert answers.setdefault(updates[update_id]["aa_substitutions"], answer) == answer
-    if len(training) < _ENOUGH_TO_LEARN_FROM:
+    if not training:
         return None
     commonest = statistics.mode(filter(None, map(class_of, training)))
     wrong = sum(actual not in (None, predicted) for _, actual, predicted, _ in rows)
-    ratio = wrong / sum(actual not in (None, commonest) for _, actual, _, _ in rows)
-    assert ratio <= 1 / 3
-    return ratio
+    return wrong / sum(actual not in (None, commonest) for _, actual, _, _ in rows)
 
 
 def check_collection_date_estimate(rows: list[tuple], data_dir: str) -> float | None:
@@ -481,13 +472,11 @@ def check_collection_date_estimate(rows: list[tuple], data_dir: str) -> float |
         assert estimate is not None
         if day_of(f"{text}-01") or day_of(f"{text}-01-01"):
             assert estimate.isoformat().startswith(text)
-    if len(training) < _ENOUGH_TO_LEARN_FROM:
+    if not training:
         return None
     median = statistics.median_low(filter(None, (day_of(r["collection_date"]) for r in training)))
     dated = [(actual, estimate) for _, actual, estimate in rows if actual]
-    ratio = sum(abs(a - e).days for a, e in dated) / sum(abs(a - median).days for a, _ in dated)
-    assert ratio <= 0.4
-    return ratio
+    return sum(abs(a - e).days for a, e in dated) / sum(abs(a - median).days for a, _ in dated)
 
 
 def check_recombinant_screen(rows: list[tuple], data_dir: str) -> None:

@@ -49,12 +49,15 @@ def assert_same_rows(actual: DataFrame | pa.Table | list, expected: Iterable[Seq
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
     """The result has the statement's column names, types and rows."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    expected = run_sql(statement, data_dir)
 
     def columns(table: pa.Table) -> list[tuple[str, str]]:
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
     assert columns(actual) == columns(expected), f"{columns(actual)} != {columns(expected)}"
-    assert_same_rows(actual, rows_of(expected))
+    order = [(name, "ascending") for name in actual.column_names]
+    pairs = zip(actual.sort_by(order).columns, expected.sort_by(order).columns)
+    if not all(got.equals(wanted) for got, wanted in pairs):
+        assert_same_rows(actual, rows_of(expected))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from varitide.functions.text import matches_whole
-from varitide.schema import MAX_SEQUENCE_LENGTH, Field
+from varitide.schema import Field
 
 # Whole cells that mean "no value".
 NULL_TOKENS = (
@@ -31,8 +31,7 @@ def parse_cell(cell: Column, field: Field) -> Column:
     if field.type == "float":
         return F.when(matches_whole(cell, _NUMBER), cell.try_cast("float"))
     if field.type == "bigint":
-        number = cell.try_cast("bigint")
-        return F.when(matches_whole(cell, r"\+?[0-9]+") & (number <= MAX_SEQUENCE_LENGTH), number)
+        return F.when(matches_whole(cell, "[+-]?[0-9]+"), cell.try_cast("bigint"))
     return blank_null_tokens(cell)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from varitide.jobs.reports import set_aside
 from varitide.operators.composition import RARE_CUTOFF, pool_rare_lineages
-from varitide.operators.enrichment import enrich
+from varitide.operators.enrichment import complete, enrich
 from varitide.operators.filters import Periods, sample_condition
 from varitide.runtime import run_together
 from varitide.schema import DERIVED_FIELDS, SAMPLE_FIELDS
@@ -123,7 +123,7 @@ def export_prepared(
     site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Write, as CSV, the samples behind a lineage mix, each with the label it has in that mix."""
-    prepared = pool_rare_lineages(periods.select(enrich(samples, site=site)), cutoff)
+    prepared = pool_rare_lineages(periods.select(complete(samples, site)), cutoff)
     write_delimited(under_file_headers(prepared), path, separator=",")
     return prepared
 

@@ -35,6 +35,17 @@ def enrich(samples: DataFrame, *columns: str, site: Site = DEFAULT_SITE) -> Data
     )
 
 
+def complete(samples: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Add the derived columns that the samples lack and have the inputs for; keep the others."""
+    present = set(samples.columns)
+    lacking = [
+        name
+        for name, (inputs, _) in _RECIPES.items()
+        if name not in present and present.issuperset(inputs)
+    ]
+    return enrich(samples, *lacking, site=site) if lacking else samples
+
+
 def with_columns(samples: DataFrame, *columns: str, needed_by: str) -> DataFrame:
     """Make sure that the samples have the columns, so analyses accept raw and enriched input.
 

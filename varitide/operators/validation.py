@@ -10,7 +10,7 @@ from varitide.functions.origin import region_code
 from varitide.functions.substitutions import is_well_formed
 from varitide.operators.revisions import repeated_accessions
 from varitide.runtime import lookup_side
-from varitide.schema import MAX_SEQUENCE_LENGTH
+from varitide.schema import LENGTH_RANGE
 from varitide.site import DEFAULT_SITE, Site
 
 
@@ -25,7 +25,7 @@ def _failures(site: Site) -> dict[str, Column]:
         "no_lineage": F.col("pango_lineage").isNull(),
         "no_full_date": full_date(F.col("collection_date")).isNull(),
         "no_region": location.contains(site.country) & no_region_code,
-        "bad_length": ~F.col("sequence_length").between(0, MAX_SEQUENCE_LENGTH),
+        "bad_length": ~F.col("sequence_length").between(*LENGTH_RANGE),
         "bad_fraction": ~F.col("n_content").between(0, 1) | ~F.col("gc_content").between(0, 1),
         "bad_substitutions": ~is_well_formed(F.col("aa_substitutions")),
     }

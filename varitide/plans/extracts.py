@@ -122,11 +122,12 @@ SINK_TSV_SQL = f"SELECT {_AS_READ_BACK} FROM sample_metadata"
 
 
 def sink_compressed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the whole dump as xz files, and return it as read back like any delivered dump."""
+    """Export the whole dump as xz files, and return it as read back by the dump reader."""
     samples = inputs.samples(spark, data_dir, spread=True)
     options = ExtractOptions(compression="xz")
     extract = extract_table(samples, inputs.output_folder(spark, output), options)
-    return scan_dumps(dump_files_at(spark, extract.path)).records().select(*SAMPLE_COLUMNS)
+    scan = scan_dumps(dump_files_at(spark, extract.path), length_range=None)
+    return scan.records().select(*SAMPLE_COLUMNS)
 
 
 SINK_COMPRESSED_SQL = SINK_TSV_SQL

@@ -55,7 +55,7 @@ DERIVED_COLUMNS = tuple(field.name for field in DERIVED_FIELDS)
 # What an update carries in front of the sample's new row.
 UPDATE_STAMP_SCHEMA = "update_id bigint, issued_at timestamp, is_withdrawn boolean"
 
-MAX_SEQUENCE_LENGTH = 2**32 - 1
+LENGTH_RANGE = (0, 2**32 - 1)
 
 
 def schema_of(names: Iterable[str]) -> str:

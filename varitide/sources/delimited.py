@@ -9,14 +9,13 @@ from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varitide.functions.cells import blank_null_tokens, cell_problem, parse_cell
 from varitide.functions.text import flag_text
 from varitide.schema import KNOWN_FIELDS, column_named, require_columns
-from varitide.sources.files import change_part_suffix, refuse_overlap
+from varitide.sources.files import change_part_suffix, find, refuse_overlap, write_bytes
 from varitide.sources.tables import exact_column_names
 
 COMPRESSIONS = ("gz", "xz")
@@ -39,6 +38,12 @@ _XZ_STREAM_END = "YZ"
 _XZ_PRESET = 2
 
 
+def is_packed(path: str) -> bool:
+    """Whether the name shows a packing that Spark's own reader would silently take for text."""
+    suffixes = path.rstrip("/").rsplit("/", 1)[-1].split(".")[1:]
+    return not _NOT_NATIVE_SUFFIXES.isdisjoint(suffixes)
+
+
 def _typed_column(header: str) -> Column:
     cell, field = column_named(header), _FIELD_OF_HEADER.get(header)
     if field is None or field.type == "string":
@@ -72,9 +77,8 @@ def read_delimited(
     for path in [paths] if isinstance(paths, str) else paths:
         reader = spark.read.options(**_DIALECT, sep=separator, multiLine=line_breaks_in_cells)
         cells = reader.csv(path, header=True, enforceSchema=False)
-        for file in cells.inputFiles():
-            if _NOT_NATIVE_SUFFIXES.intersection(file.rsplit("/", 1)[-1].split(".")[1:]):
-                raise ValueError(f"{file} is packed; read it with varitide.sources.dumps")
+        if any(map(is_packed, cells.inputFiles())):
+            raise ValueError(f"{path} holds packed files; read them with varitide.sources.dumps")
         layouts.append(cells.select(*map(_typed_column, cells.columns)))
     samples = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layouts)
     if columns is None:
@@ -123,22 +127,22 @@ def _write_xz(cells: DataFrame, headers: list[str], path: str, options: dict[str
     bytes. So tasks compress each batch of lines to one stream less that ending, and the text
     writer puts the ending back as its line separator.
     """
-    header = io.StringIO()
-    csv.writer(header, delimiter=options["sep"], lineterminator="\n").writerow(headers)
+    header_line = io.StringIO()
+    csv.writer(header_line, delimiter=options["sep"], lineterminator="\n").writerow(headers)
+    header = header_line.getvalue().encode()
     lines = cells.select(F.to_csv(F.struct("*"), options).cast("binary").alias("line"))
-    streams = lines.mapInArrow(partial(_xz_streams, header.getvalue().encode()), "stream binary")
+    streams = lines.mapInArrow(partial(_xz_streams, header), "stream binary")
     writer = streams.select(F.col("stream").cast("string")).write.mode("overwrite")
     writer.text(path, compression="none", lineSep=_XZ_STREAM_END)
+    # Spark writes the first part even if it has no rows, and no bytes are not an xz file.
+    for part in find(cells.sparkSession, path, "part-00000-*"):
+        if not part.size:
+            write_bytes(cells.sparkSession, part.path, lzma.compress(header))
 
 
 def _xz_streams(header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def compressed(text: bytes) -> pa.RecordBatch:
-        stream = lzma.compress(text, preset=_XZ_PRESET).removesuffix(_XZ_STREAM_END.encode())
-        return pa.record_batch({"stream": pa.array([stream], pa.binary())})
-
     for batch in batches:
-        yield compressed(header + b"".join(line + b"\n" for line in batch["line"].to_pylist()))
+        text = header + b"".join(line + b"\n" for line in batch["line"].to_pylist())
+        stream = lzma.compress(text, preset=_XZ_PRESET).removesuffix(_XZ_STREAM_END.encode())
+        yield pa.record_batch({"stream": pa.array([stream], pa.binary())})
         header = b""
-    # Spark always writes the first part, even with no rows, and it has to be a readable file.
-    if header and TaskContext.get().partitionId() == 0:
-        yield compressed(header)

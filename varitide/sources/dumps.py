@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from varitide.functions.cells import blank_null_tokens, cell_problem, parse_cell
 from varitide.runtime import lookup_side, materialize, stage
-from varitide.schema import SAMPLE_COLUMNS, SAMPLE_FIELDS
+from varitide.schema import LENGTH_RANGE, SAMPLE_COLUMNS, SAMPLE_FIELDS
 from varitide.sources.unpacking import UNPACKED_SCHEMA, unpack_files
 
 ARCHIVE_MEMBER = "metadata.tsv"
@@ -105,6 +105,7 @@ def scan_dumps(
     keep: Column | None = None,
     columns: Sequence[str] = RECORD_COLUMNS,
     member: str = ARCHIVE_MEMBER,
+    length_range: tuple[int, int] | None = LENGTH_RANGE,
 ) -> DumpScan:
     """Read every file once. A bad file gives no records at all and never stops the others.
 
@@ -116,6 +117,7 @@ def scan_dumps(
         files: ``file_id``, ``file_name``, and ``file_bytes`` or else ``file_uri``.
         keep: A condition on the typed columns. Other records are checked but not staged.
         columns: The record columns to stage.
+        length_range: A sequence length outside it rejects the file too; None accepts any.
     """
     if not member:
         raise ValueError("name the archive member that holds the table")
@@ -132,6 +134,10 @@ def scan_dumps(
             "problem": F.coalesce("problem", *problems),
         }
     )
+    if length_range:
+        implausible = ~F.col("sequence_length").between(*length_range)
+        message = F.when(implausible, "Sequence length is outside {} to {}".format(*length_range))
+        typed = typed.withColumn("problem", F.coalesce("problem", message))
     is_record = F.col("file_status").isNull()
     if keep is not None:
         typed = typed.where(keep | ~is_record | F.col("problem").isNotNull())

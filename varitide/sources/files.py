@@ -1,8 +1,9 @@
-"""The few file-system questions that jobs ask, answered through Spark's own Hadoop client."""
+"""The little that jobs do with files directly, done through Spark's own Hadoop client."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import closing
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -14,6 +15,7 @@ from varitide.runtime import run_together
 
 class FileEntry(NamedTuple):
     path: str
+    size: int
     modified_ms: int
 
 
@@ -27,8 +29,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry]:
     """What matches a Hadoop glob below the folder, whose own name is taken literally."""
     escaped = "".join("\\" + char if char in "\\*?[]{}" else char for char in folder)
     file_system, glob = _locate(spark, f"{escaped}/{pattern}")
-    found = file_system.globStatus(glob) or []
-    return [FileEntry(item.getPath().toString(), item.getModificationTime()) for item in found]
+    return [
+        FileEntry(item.getPath().toString(), item.getLen(), item.getModificationTime())
+        for item in file_system.globStatus(glob) or []
+    ]
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, target = _locate(spark, path)
+    with closing(file_system.create(target, True)) as stream:
+        stream.write(content)
 
 
 def finished_at(spark: SparkSession, folder: str) -> int | None:

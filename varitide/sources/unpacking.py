@@ -26,6 +26,8 @@ from varitide.schema import SAMPLE_FIELDS
 
 BATCH_CHARACTERS = 8 * 2**20
 _DRAIN_BYTES = 2**20
+# A longer cell is a quote that was never closed, which would otherwise swallow the file.
+_LONGEST_CELL = 2**28
 
 # A file gives its records and then one closing row, the only one with a `file_status`.
 UNPACKED_SCHEMA = pa.schema(
@@ -184,6 +186,7 @@ def _unpack_file(file_id: int, name: str, packed: BinaryIO, member: str) -> Iter
 
 def unpack_files(member: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn files, given by ``file_bytes`` or else by ``file_uri``, into `UNPACKED_SCHEMA` rows."""
+    csv.field_size_limit(_LONGEST_CELL)
     for batch in batches:
         for file in batch.to_pylist():
             with ExitStack() as opened:
