@@ -298,7 +298,8 @@ def check_local_haplotype_clusters(rows: list[tuple], data_dir: str) -> None:
     assert_same_rows(rows, expected)
 
 
-def check_nearest_outside_sample(rows: list[tuple], data_dir: str, slack: float = 0.03) -> float:
+def check_nearest_outside_sample(rows: list[tuple], data_dir: str) -> float:
+    """Similarities are exact, and at least 95% of them are within 0.03 of the best."""
     sets, own = defaultdict(frozenset), set()
     for row in table(data_dir, "sample_metadata"):
         sets[row["accession_id"]] |= substitutions_of(row)
@@ -313,7 +314,7 @@ def check_nearest_outside_sample(rows: list[tuple], data_dir: str, slack: float
     carriers = {substitution: np.array(indexes) for substitution, indexes in carriers.items()}
 
     assert sorted(row[0] for row in rows) == sorted(own & set(sets))
-    worst = 0.0
+    misses = 0
     for name, count, neighbour, similarity in rows:
         found, shared = sets[name], np.zeros(len(outside), dtype=np.int16)
         for substitution in found & carriers.keys():
@@ -323,9 +324,9 @@ def check_nearest_outside_sample(rows: list[tuple], data_dir: str, slack: float
             assert neighbour not in own
             assert similarity == len(found & sets[neighbour]) / len(found | sets[neighbour])
         best = (shared / (sizes + len(found) - shared)).max(initial=0)
-        worst = max(worst, best - (similarity or 0))
-    assert worst <= slack
-    return worst
+        misses += best - (similarity or 0) > 0.03
+    assert misses <= 0.05 * len(rows)
+    return misses / max(len(rows), 1)
 
 
 def check_approx_monthly_diversity(rows: list[tuple], data_dir: str) -> None:

@@ -22,7 +22,10 @@ def _all_matches(packed: Column, pattern: str) -> Column:
 def substitution_list(packed: Column, gene: str | None = None) -> Column:
     """The substitutions of one gene or of all, as listed and with repeats; empty for null."""
     if gene is None:
-        return _all_matches(packed, SUBSTITUTION)
+        # Nearly all lists are well formed, and checking and splitting one is faster than a search.
+        pieces = F.split(F.btrim(packed, F.lit("()")), ",")
+        plain = is_well_formed(packed) & (packed != "()")
+        return F.when(plain, pieces).otherwise(_all_matches(packed, SUBSTITUTION))
     if gene.isascii() and gene.isalpha():
         # A name without digits can't begin inside another match, so it can be searched directly.
         return _all_matches(packed, f"{gene}_(?<![A-Za-z0-9]{gene}_){_CHANGE}")

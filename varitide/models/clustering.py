@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from varitide.functions.substitutions import SPIKE, haplotype_members
 from varitide.operators.haplotypes import haplotype_counts
-from varitide.runtime import materialize_measuring
+from varitide.runtime import materialize_measuring, spread
 
 _DIMENSIONS = 2**12
 
@@ -24,7 +24,7 @@ def profile_clusters(
     """
     is_point = F.col("haplotype") != ""
     counts, points = materialize_measuring(haplotype_counts(samples, gene=gene), F.count_if(is_point))
-    counts = counts.where(is_point)
+    counts = spread(counts).where(is_point)
     if points < 2 or clusters < 2:
         return counts.withColumn("cluster_id", F.lit(0))
     hashing = HashingTF(inputCol="members", outputCol="features", numFeatures=_DIMENSIONS, binary=True)

@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varitide.runtime import lookup_side, materialize, materialize_measuring
+from varitide.functions.hashing import scramble
+from varitide.runtime import lookup_side, materialize, materialize_measuring, spread
 
 
 def with_node_ids(rows: DataFrame) -> DataFrame:
     """Give each row a unique ``node``. The result is kept, so the numbers survive any retry."""
-    return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
+    return spread(materialize(rows.withColumn("node", F.monotonically_increasing_id())))
 
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -62,21 +63,16 @@ def _contract(links: DataFrame, level: int) -> tuple[DataFrame, DataFrame | None
     return labels, others.select(*pair).distinct()
 
 
-def _priority(nodes: np.ndarray, level: int) -> np.ndarray:
-    """A fresh pseudo-random order per level, on which all tasks agree (the SplitMix64 mixer)."""
-    mixed = (nodes.astype(np.uint64) + np.uint64(level)) * np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-    return mixed
-
-
 def _local_roots(level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of one task's links, the first in priority of those that they connect it to."""
+    """For each node of one task's links, the first of those that they connect it to.
+
+    "First" is by a random order that is new on each level and the same in all tasks.
+    """
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
         return
     nodes, places = np.unique(np.concatenate(ends, axis=1).ravel(), return_inverse=True)
-    order = np.argsort(_priority(nodes, level))
+    order = np.argsort(scramble(nodes, level))
     nodes, (a, b) = nodes[order], np.argsort(order)[places].reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():

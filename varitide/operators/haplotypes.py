@@ -15,7 +15,7 @@ from varitide.functions.substitutions import SPIKE, haplotype, haplotype_members
 from varitide.operators.components import with_components, with_node_ids
 from varitide.operators.filters import MONTHS, Periods
 from varitide.operators.frequency import count_samples
-from varitide.runtime import lookup_side, materialize, materialize_measuring
+from varitide.runtime import lookup_side, materialize, materialize_measuring, spread
 
 # Sizes of the dense blocks in which co-occurrence is multiplied out.
 _BLOCK_HAPLOTYPES = 4096
@@ -65,7 +65,7 @@ def cooccurrence(
         haplotype_counts(samples, gene=gene).withColumn("node", F.monotonically_increasing_id()),
         F.sum("sample_count"),
     )
-    members = counted.where(F.col("haplotype") != "").select(
+    members = spread(counted).where(F.col("haplotype") != "").select(
         "node",
         "sample_count",
         F.explode(haplotype_members(F.col("haplotype"))).alias("substitution"),

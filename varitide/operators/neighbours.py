@@ -1,163 +1,198 @@
-"""The most similar outside sample for each of the laboratory's own, by Jaccard similarity.
+"""A most similar outside sample for each of the laboratory's own, by Jaccard similarity.
 
-Samples with equal substitutions are merged, and each set lists its substitutions rarest first.
-The search then has two steps, neither of which compares all the carriers of a substitution:
+Samples of one lineage share most of their substitutions, so comparing those that share any would
+take quadratic time. The search uses bit-sampling hashes instead (Indyk and Motwani, 1998). A band
+looks at a random part of all substitutions, and sets that agree on that part share a bucket. What
+they have beyond it is chance, so the best bet in a bucket is its most ordinary outside set. That
+is one aggregation however full a bucket is, and the work grows in step with the samples.
 
-1. Each own set is compared with the plainest outside carrier of each of its substitutions. That
-   is nearly always close to the best.
-2. Where the rarest substitution that two sets share stands in their lists limits how similar they
-   can be (the positional filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate
-   Detection", 2008). Every outside set that could still be clearly better is compared too.
+The answer is then audited: an exact scan finds the true best for a random sample of own sets, and
+the search adds bands for as long as too many answers fall short of it.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varitide.functions.hashing import scramble
 from varitide.functions.origin import is_own_lab
-from varitide.functions.substitutions import haplotype, haplotype_members, substitution_set
+from varitide.functions.substitutions import substitution_list
 from varitide.operators.components import with_node_ids
-from varitide.operators.ordering import row_counter, with_running
 from varitide.operators.revisions import repeated_accessions, with_accession
 from varitide.runtime import lookup_side, materialize
 from varitide.site import DEFAULT_SITE, Site
 
-_SHELF = ["rank", "rarer", "size"]
+log = logging.getLogger(__name__)
+
+# The bands that the search starts with, and those it adds after each failed audit.
+_BANDS_PER_PASS = (48, 96, 192, 384)
+# The part of all substitutions that the strictest and the most lenient band look at.
+_BAND_SHARES = (0.6, 0.06)
+# One band in this many is a min-hash, which also finds a neighbour for a set unlike any other.
+_MIN_HASH_EVERY = 12
+_AUDITED_SETS = 256
+_AUDIT_BLOCK = 2048
 
 
 def nearest_outside(
-    samples: DataFrame, tolerance: float = 0.025, site: Site = DEFAULT_SITE
+    samples: DataFrame, tolerance: float = 0.03, miss_rate: float = 0.025, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Each own accession with a ``neighbour_id`` and their exact ``similarity``.
+    """Each own accession with a ``neighbour_id`` and their exact ``similarity``, or nulls.
 
-    No outside sample is more similar by more than the tolerance; 0 makes the search exact. Both
-    columns are null if no outside sample shares a substitution. An accession's substitutions are
-    those of all its rows together.
+    An accession's substitutions are those of all its rows together.
+
+    Args:
+        tolerance: How far below the best similarity an answer may be without being a miss.
+        miss_rate: The share of misses that the audit accepts.
     """
-    merged = materialize(_merged_samples(samples, site)).where(F.col("haplotype") != "")
+    merged = materialize(_merged_samples(samples, site)).where(F.size("members") > 0)
     outside = ~F.col("is_own")
-    distinct = with_node_ids(
-        merged.groupBy("haplotype").agg(
+    sets = with_node_ids(
+        merged.groupBy("members").agg(
             F.min(F.when(outside, F.col("accession_id"))).alias("neighbour_id"),
             F.count_if(outside).alias("outside_samples"),
+            F.max("is_own").alias("has_own"),
         )
     )
-    sets = _rarest_first(distinct)
-    # An own set that also occurs outside needs no search.
-    queries = sets.where(F.col("outside_samples") == 0).select(
-        F.col("node").alias("query"), F.col("ranks").alias("own_ranks")
-    )
     targets = sets.where(F.col("outside_samples") > 0)
-    found = _search(queries, targets, tolerance)
-
-    names = distinct.select("node", F.col("neighbour_id").alias("found_id"))
-    answers = distinct.withColumnRenamed("node", "query").join(
-        lookup_side(found.join(names, "node")), "query", "left"
-    )
-    has_twin = F.col("outside_samples") > 0
+    queries = sets.where(F.col("outside_samples") == 0)
+    # An own set that also occurs outside needs no search.
+    twins = targets.where("has_own").select("members", "neighbour_id", F.lit(1.0).alias("similarity"))
+    answers = _search(queries, targets, tolerance, miss_rate).unionByName(twins)
     return (
         merged.where("is_own")
-        .join(answers.hint("merge"), "haplotype")
+        .join(lookup_side(answers), "members")
         .select(
             "accession_id",
-            F.size(haplotype_members(F.col("haplotype"))).alias("substitution_count"),
-            F.coalesce("neighbour_id", "found_id").alias("neighbour_id"),
-            F.when(has_twin, 1.0).otherwise(F.col("similarity")).alias("similarity"),
+            F.size("members").alias("substitution_count"),
+            "neighbour_id",
+            "similarity",
         )
     )
 
 
 def _merged_samples(samples: DataFrame, site: Site) -> DataFrame:
-    """One row per accession. Only the few that have several rows are unpacked and regrouped."""
+    """One row per accession, with the sorted hashes of its substitutions as ``members``."""
     is_own = F.coalesce(is_own_lab(F.col("virus_name"), site), F.lit(False)).alias("is_own")
     packed = F.col("aa_substitutions")
+    hashes = F.transform(substitution_list(packed), lambda substitution: F.xxhash64(substitution))
     rows = with_accession(samples).select("accession_id", is_own, packed)
+    # Only the few accessions that have several rows are unpacked and regrouped.
     repeated = lookup_side(repeated_accessions(samples))
-    single = rows.join(repeated, "accession_id", "anti").withColumn("haplotype", haplotype(packed))
     united = (
         rows.join(repeated, "accession_id", "semi")
-        .withColumn("substitution", F.explode_outer(substitution_set(packed)))
+        .withColumn("member", F.explode_outer(hashes))
         .groupBy("accession_id")
-        .agg(
-            F.max("is_own").alias("is_own"),
-            F.array_join(F.sort_array(F.collect_set("substitution")), ",").alias("haplotype"),
-        )
+        .agg(F.max("is_own").alias("is_own"), F.collect_set("member").alias("members"))
     )
-    return united.unionByName(single.drop("aa_substitutions"))
-
-
-def _rarest_first(distinct: DataFrame) -> DataFrame:
-    """Each set as ``ranks``: its substitutions' places in the order of rarity, ascending."""
-    members = distinct.select(
-        "node",
-        "outside_samples",
-        F.explode(haplotype_members(F.col("haplotype"))).alias("substitution"),
+    single = rows.join(repeated, "accession_id", "anti")
+    single = single.select("accession_id", "is_own", F.array_distinct(hashes).alias("members"))
+    return single.unionByName(united).withColumn("members", F.sort_array("members"))
+
+
+def _search(queries: DataFrame, targets: DataFrame, tolerance: float, miss_rate: float) -> DataFrame:
+    """Each query's ``members`` with the best neighbour that the bands turn up."""
+    audited = queries.orderBy(F.xxhash64("members")).select("node", "members").take(_AUDITED_SETS)
+    exact = _exact_best(dict(audited), targets)
+    found = queries.select("node", "members", "neighbour_id", F.lit(None).cast("double").alias("similarity"))
+    first_band = 0
+    for count in _BANDS_PER_PASS:
+        bands, first_band = range(first_band, first_band + count), first_band + count
+        found = materialize(_improved(found, targets, bands))
+        reached = found.where(F.col("node").isin(list(exact))).select("node", "similarity").collect()
+        misses = sum(exact[node] - (similarity or 0) > tolerance for node, similarity in reached)
+        log.info("%d bands: %d of %d audited sets missed", first_band, misses, len(audited))
+        if misses <= miss_rate * len(audited):
+            break
+    else:
+        log.warning("the neighbour search still misses %d of %d audited sets", misses, len(audited))
+    return found.drop("node")
+
+
+def _improved(found: DataFrame, targets: DataFrame, bands: range) -> DataFrame:
+    """Compare each query with the pick of each of its buckets, and keep its best so far."""
+    buckets = F.arrow_udf(partial(_buckets, bands), "array<bigint>", F.ArrowUDFType.SCALAR)
+    bucket = F.explode_outer(buckets("members")).alias("bucket")
+    # The most often sampled set, and among those the smallest.
+    ordinariness = F.col("outside_samples") + 1 / (F.size("members") + _tie_break("members"))
+    picks = (
+        targets.select(F.col("node").alias("pick"), ordinariness.alias("ordinariness"), "members")
+        .select("pick", "ordinariness", bucket)
+        .groupBy("bucket")
+        .agg(F.max_by("pick", "ordinariness").alias("pick"))
     )
-    carriers = members.groupBy("substitution").agg(F.count("*").alias("carriers"))
-    ranked = with_running(carriers, ["carriers", "substitution"], rank=row_counter())
-    return materialize(
-        members.join(lookup_side(ranked.drop("carriers")), "substitution")
-        .groupBy("node", "outside_samples")
-        .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-    )
-
-
-def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
-    return shared / (size + other_size - shared)
-
-
-def _best_of(pairs: DataFrame, queries: DataFrame, targets: DataFrame) -> DataFrame:
-    """Compare the candidate pairs exactly and keep each query's best."""
-    shared = F.size(F.array_intersect("own_ranks", "ranks"))
+    pairs = found.select("node", bucket).join(picks.hint("merge"), "bucket").drop("bucket")
+    picked = targets.select(F.col("node").alias("pick"), F.col("members").alias("theirs"), "neighbour_id")
+    shared = F.size(F.array_intersect("members", "theirs"))
     compared = (
-        targets.join(lookup_side(pairs.select("query", "node").distinct()), "node")
-        .join(lookup_side(queries), "query")
-        .withColumn("similarity", _jaccard(shared, F.size("own_ranks"), F.size("ranks")))
-    )
-    return _best(compared)
-
-
-def _best(compared: DataFrame) -> DataFrame:
-    return compared.groupBy("query").agg(
-        F.max_by("node", "similarity").alias("node"), F.max("similarity").alias("similarity")
-    )
-
-
-def _search(queries: DataFrame, targets: DataFrame, tolerance: float) -> DataFrame:
-    # A shelf holds the outside sets of one size that have one substitution at one place.
-    shelved = targets.select(
-        "node",
-        "outside_samples",
-        F.size("ranks").alias("size"),
-        F.posexplode("ranks").alias("rarer", "rank"),
-    )
-    shelves = materialize(
-        shelved.groupBy(*_SHELF).agg(
-            F.max_by("node", "outside_samples").alias("node"),
-            F.max("outside_samples").alias("outside_samples"),
-            F.count("*").alias("sets"),
-        )
-    )
-    plainest = shelves.groupBy("rank").agg(
-        F.min_by("node", F.struct("rarer", -F.col("outside_samples"), -F.col("size"))).alias("node")
-    )
-    probes = queries.select(
-        "query",
-        F.size("own_ranks").alias("own_size"),
-        F.posexplode("own_ranks").alias("own_rarer", "rank"),
-    )
-    first = materialize(_best_of(probes.join(lookup_side(plainest), "rank"), queries, targets))
-
-    own_size, size = F.col("own_size"), F.col("size")
-    to_beat = F.col("similarity") + tolerance
-    own_rest, rest = own_size - F.col("own_rarer"), size - F.col("rarer")
-    promising = (
-        probes.join(lookup_side(first.drop("node")), "query")
-        .where(own_rest / own_size > to_beat)
-        .join(shelves.select(*_SHELF, "sets"), "rank")
-        .where(_jaccard(F.least(own_rest, rest), own_size, size) > to_beat)
-        .select("query", *_SHELF, "sets")
+        picked.join(lookup_side(pairs.distinct()), "pick")
+        .join(found.select("node", "members").hint("merge"), "node")
+        .withColumn("similarity", shared / (F.size("members") + F.size("theirs") - shared))
     )
-    second = _best_of(shelved.join(lookup_side(promising), _SHELF), queries, targets)
-    return _best(first.unionByName(second))
+    best = F.max(F.struct("similarity", "neighbour_id")).alias("best")
+    merged = found.unionByName(compared.select(*found.columns)).groupBy("node")
+    return merged.agg(F.first("members").alias("members"), best).select("node", "members", "best.*")
+
+
+def _tie_break(column: str) -> Column:
+    """A fraction below 1 that depends only on the value, so that reruns pick alike."""
+    return F.pmod(F.xxhash64(column), F.lit(2**20)) / 2**20
+
+
+def _flat(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
+
+
+def _buckets(bands: range, sets: pa.Array) -> pa.Array:
+    """Each set's bucket in each band."""
+    members, sizes = _flat(sets)
+    starts = np.cumsum(sizes) - sizes
+    different, places = np.unique(members, return_inverse=True)
+    buckets = []
+    for band, share in zip(bands, np.geomspace(*_BAND_SHARES, len(bands))):
+        hashes = scramble(different, band)
+        if band % _MIN_HASH_EVERY == 0:
+            signature = np.minimum.reduceat(hashes[places], starts)
+        else:
+            looked_at = np.where(hashes < np.uint64(share * 2**64), hashes, np.uint64(0))
+            signature = np.bitwise_xor.reduceat(looked_at[places], starts)
+        buckets.append(scramble(signature, band).view(np.int64))
+    offsets = np.arange(len(sets) + 1, dtype=np.int32) * len(bands)
+    return pa.ListArray.from_arrays(offsets, np.stack(buckets, axis=1).ravel())
+
+
+def _exact_best(audited: dict[int, list[int]], targets: DataFrame) -> dict[int, float]:
+    """The true best similarity of each of the few audited sets, from one pass over all targets."""
+    if not audited:
+        return {}
+    scanned = targets.select("members").mapInArrow(partial(_scan, audited), "node long, best double")
+    return dict(scanned.groupBy("node").max("best").collect())
+
+
+def _scan(audited: dict[int, list[int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    own = pa.array(list(audited.values()), pa.list_(pa.int64()))
+    vocabulary = np.unique(own.flatten())
+
+    def as_matrix(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        members, sizes = _flat(sets)
+        places = np.searchsorted(vocabulary, members) % len(vocabulary)
+        known = vocabulary[places] == members
+        matrix = np.zeros((len(sets), len(vocabulary)), dtype=np.float32)
+        matrix[np.repeat(np.arange(len(sets)), sizes)[known], places[known]] = 1
+        return matrix, sizes
+
+    own_matrix, own_sizes = as_matrix(own)
+    best = np.zeros(len(own))
+    for batch in batches:
+        for offset in range(0, len(batch), _AUDIT_BLOCK):
+            matrix, sizes = as_matrix(batch["members"].slice(offset, _AUDIT_BLOCK))
+            shared = matrix @ own_matrix.T
+            best = np.maximum(best, (shared / (sizes[:, None] + own_sizes - shared)).max(axis=0))
+    yield pa.record_batch({"node": pa.array(list(audited), pa.int64()), "best": best})

@@ -7,15 +7,17 @@ breakpoint the best left and the best right parent are found independently, neve
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varitide.functions.lineages import ancestry
-from varitide.functions.substitutions import gene_of, position, substitution_set
+from varitide.functions.substitutions import gene_of, position, substitution_list
 from varitide.operators.aliases import with_full_lineage
 from varitide.operators.components import with_node_ids
 from varitide.operators.signatures import typical_sets
-from varitide.runtime import lookup_side, materialize
+from varitide.runtime import lookup_side
 
 # The virus's genes in the order in which they lie on its genome.
 GENE_ORDER = (
@@ -23,6 +25,11 @@ GENE_ORDER = (
     "Spike", "NS3", "E", "M", "NS6", "NS7a", "NS7b", "NS8", "N", "NS9b", "NS9c", "NS10",
 )
 
+_MOSAIC_FIELDS = (
+    "left", "right", "last_left", "first_right", "left_support", "right_support",
+    "mosaic_mismatches",
+)
+
 
 def screen(
     samples: DataFrame,
@@ -35,6 +42,7 @@ def screen(
 
     The breakpoint lies between ``last_left_marker`` and ``first_right_marker``, and is reported at
     the latter. Mismatches count the markers that a sample has or lacks against its explanation.
+    A lineage and its own descendant are not two parents: such a sample is merely in between.
 
     Args:
         min_support: Markers that each parent must contribute and the other parent lacks. The
@@ -43,50 +51,75 @@ def screen(
         min_lineage_rows: Samples that a lineage needs before it can be named as a parent.
     """
     profiles = typical_sets(samples).where(F.col("lineage_rows") >= min_lineage_rows)
-    profiles = materialize(
+    parents = lookup_side(
         with_full_lineage(profiles, aliases).select(
             F.col("pango_lineage").alias("parent"),
             F.coalesce("full_lineage", "pango_lineage").alias("full_lineage"),
-            F.filter("typical", lambda marker: gene_of(marker).isin(*GENE_ORDER)).alias("typical"),
+            "lineage_rows",
+            "typical",
+            F.array_compact(F.transform("typical", _locus)).alias("loci"),
+        )
+    )
+    gains = lookup_side(_gains(parents))
+    suspects = _with_candidates(_suspects(samples, parents, gains, min_support), parents, gains)
+
+    fit = F.pandas_udf(_fit_mosaics, ", ".join(f"`{name}` int" for name in _MOSAIC_FIELDS))
+    mosaic = F.inline(F.array(fit("markers.locus", "candidates.loci")))
+    left, right = F.get("candidates", "left"), F.get("candidates", "right")
+    left_line, right_line = (F.concat(side["full_lineage"], F.lit(".")) for side in (left, right))
+    first_right = F.get("markers.marker", "first_right")
+    return (
+        suspects.where(F.col("single_mismatches") >= min_gain)
+        .select("*", mosaic)
+        .where(F.least("left_support", "right_support") >= min_support)
+        .where(F.col("single_mismatches") - F.col("mosaic_mismatches") >= min_gain)
+        .where(~left_line.startswith(right_line) & ~right_line.startswith(left_line))
+        .select(
+            "accession_id",
+            "pango_lineage",
+            left["parent"].alias("left_parent"),
+            right["parent"].alias("right_parent"),
+            gene_of(first_right).alias("breakpoint_gene"),
+            position(first_right).alias("breakpoint_pos"),
+            F.get("markers.marker", "last_left").alias("last_left_marker"),
+            first_right.alias("first_right_marker"),
+            "left_support",
+            "right_support",
+            "mosaic_mismatches",
+            "single_mismatches",
         )
     )
-    gains, parents = lookup_side(_gains(profiles)), lookup_side(profiles)
-    suspects = _suspects(samples, parents, gains, min_support)
-    mosaics = _best_mosaics(_mismatches(suspects, parents, gains), min_gain)
-    return _supported(suspects.join(mosaics, "node"), parents, min_support)
 
 
 def _locus(marker: Column) -> Column:
-    """A number that orders substitutions along the genome."""
-    return F.array_position(F.lit(list(GENE_ORDER)), gene_of(marker)) * 2**32 + position(marker)
+    """A number that identifies a marker and orders it along the genome; null in an unknown gene."""
+    gene = F.nullifzero(F.array_position(F.lit(list(GENE_ORDER)), gene_of(marker)))
+    return (gene * 2**31 + position(marker)) * 2**26 + F.pmod(F.xxhash64(marker), F.lit(2**26))
 
 
-def _gains(profiles: DataFrame) -> DataFrame:
+def _gains(parents: DataFrame) -> DataFrame:
     """Each lineage's markers that its nearest profiled ancestor lacks, or all if it has none."""
     name = F.col("full_lineage")
-    ancestors = profiles.select(name.alias("ancestor"), F.col("typical").alias("inherited"))
-    inherited = (
-        profiles.withColumn("ancestor", F.explode(ancestry(name)))
-        .where(F.col("ancestor") != name)
-        .join(ancestors, "ancestor")
+    ancestors = parents.select(name.alias("ancestor"), F.col("typical").alias("inherited"))
+    inherited = F.coalesce(F.max_by("inherited", F.length("ancestor")), F.array())
+    return (
+        parents.withColumn("prefix", F.explode(ancestry(name)))
+        .join(ancestors, (F.col("ancestor") == F.col("prefix")) & (F.col("prefix") != name), "left")
         .groupBy("parent")
-        .agg(F.max_by("inherited", F.length("ancestor")).alias("inherited"))
-    )
-    gained = F.array_except("typical", F.coalesce("inherited", F.array()))
-    return profiles.join(inherited, "parent", "left").select(
-        "parent", F.explode(gained).alias("marker")
+        .agg(F.array_except(F.first("typical"), inherited).alias("gained"))
+        .select("parent", F.explode("gained").alias("marker"))
+        .withColumn("locus", _locus(F.col("marker")))
+        .dropna()
     )
 
 
 def _suspects(samples: DataFrame, parents: DataFrame, gains: DataFrame, needed: int) -> DataFrame:
     """The samples with enough markers that are foreign to the lineage they were given."""
     own = samples.join(parents, F.col("pango_lineage") == F.col("parent"), "left")
-    found = substitution_set(F.col("aa_substitutions"))
-    extra = F.array_except(found, F.coalesce("typical", F.array()))
+    packed = F.col("aa_substitutions")
+    extra = F.array_except(substitution_list(packed), F.coalesce("typical", F.array()))
     # Behind a generator, the filter below can't make Spark parse the lists again.
-    rows = own.select(
-        "accession_id", "pango_lineage", "aa_substitutions", F.explode(F.array(extra)).alias("extra")
-    )
+    rows = own.select("accession_id", "pango_lineage", packed, F.explode(F.array(extra)).alias("extra"))
     rows = with_node_ids(rows.where(F.size("extra") >= needed))
     foreign = (
         rows.select("node", F.explode("extra").alias("marker"))
@@ -94,90 +127,59 @@ def _suspects(samples: DataFrame, parents: DataFrame, gains: DataFrame, needed:
         .groupBy("node")
         .count()
     )
-    suspects = rows.join(lookup_side(foreign.where(F.col("count") >= needed)), "node", "semi")
-    return materialize(suspects.select("node", "accession_id", "pango_lineage", found.alias("found")))
+    return rows.join(lookup_side(foreign.where(F.col("count") >= needed)), "node", "semi")
 
 
-def _mismatches(suspects: DataFrame, parents: DataFrame, gains: DataFrame) -> DataFrame:
-    """Per suspect and possible parent, the markers on which the two disagree."""
+def _with_candidates(suspects: DataFrame, parents: DataFrame, gains: DataFrame) -> DataFrame:
+    """Each suspect with its ``markers`` in genome order and the ``candidates`` that gained any."""
+    sample = ("node", "accession_id", "pango_lineage")
+    listed = substitution_list(F.col("aa_substitutions"))
     carried = (
-        suspects.select("node", F.explode("found").alias("marker"))
+        suspects.select(*sample, F.explode(listed).alias("marker"))
         .join(gains, "marker")
-        .groupBy("node")
-        .agg(F.collect_set("marker").alias("markers"), F.collect_set("parent").alias("parents"))
+        .groupBy(*sample)
+        .agg(
+            F.sort_array(F.collect_set(F.struct("locus", "marker"))).alias("markers"),
+            F.collect_set("parent").alias("parents"),
+        )
     )
-    disputed = F.concat(F.array_except("markers", "typical"), F.array_except("typical", "markers"))
+    # Of parents that fit equally well, the first is named: it claims least and is most sampled.
+    candidate = F.struct(F.size("loci"), -F.col("lineage_rows"), "parent", "full_lineage", "loci")
+    shared = F.size(F.array_intersect("markers.locus", "loci"))
     return (
         carried.withColumn("parent", F.explode("parents"))
         .join(parents, "parent")
-        .select("node", "parent", F.size("typical").alias("size"), disputed.alias("disputed"))
-    )
-
-
-def _best_mosaics(mismatches: DataFrame, min_gain: int) -> DataFrame:
-    """Each suspect's best breakpoint and parents, if they beat its best single parent."""
-    suspect = Window.partitionBy("node")
-    unexplained = mismatches.withColumn(
-        "single_mismatches", F.min(F.size("disputed")).over(suspect)
-    ).where(F.col("single_mismatches") >= min_gain)
-    located = unexplained.withColumn("loci", F.transform("disputed", _locus))
-    breakpoints = F.array_distinct(F.flatten(F.collect_list("loci").over(suspect)))
-    cuts = located.withColumn("breakpoints", breakpoints).withColumn("cut", F.explode("breakpoints"))
-    cuts = cuts.withColumn("before", F.size(F.filter("loci", lambda locus: locus < F.col("cut"))))
-
-    def best_parent(cost: Column) -> Column:
-        # Of parents that fit a side equally well, the one that claims the least is named.
-        return F.min(F.struct(cost.alias("cost"), "size", "parent"))
-
-    sides = cuts.groupBy("node", "single_mismatches", "cut").agg(
-        best_parent(F.col("before")).alias("left"),
-        best_parent(F.size("loci") - F.col("before")).alias("right"),
-    )
-    mosaic = F.struct(
-        (F.col("left.cost") + F.col("right.cost")).alias("mosaic_mismatches"),
-        "cut",
-        F.col("left.parent").alias("left_parent"),
-        F.col("right.parent").alias("right_parent"),
-    )
-    return (
-        sides.groupBy("node", "single_mismatches")
-        .agg(F.min(mosaic).alias("mosaic"))
-        .select("node", "single_mismatches", "mosaic.*")
-        .where(F.col("single_mismatches") - F.col("mosaic_mismatches") >= min_gain)
+        .groupBy(*sample)
+        .agg(
+            F.first("markers").alias("markers"),
+            F.sort_array(F.collect_list(candidate)).alias("candidates"),
+            F.min(F.size("markers") + F.size("loci") - 2 * shared).alias("single_mismatches"),
+        )
     )
 
 
-def _supported(mosaics: DataFrame, parents: DataFrame, needed: int) -> DataFrame:
-    """Keep the mosaics to which both parents contribute, and describe them."""
-    for side in ("left", "right"):
-        named = parents.toDF(f"{side}_parent", f"{side}_full", f"{side}_typical")
-        mosaics = mosaics.join(named, f"{side}_parent")
+def _fit_mosaics(markers: pd.Series, candidates: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(map(_fit_mosaic, markers, candidates), columns=_MOSAIC_FIELDS)
 
-    def contributed(side: str, other: str) -> Column:
-        own = F.array_except(F.array_intersect("found", f"{side}_typical"), f"{other}_typical")
-        placed = F.transform(own, lambda m: F.struct(_locus(m).alias("locus"), m.alias("marker")))
-        on_side = F.filter(placed, lambda item: (item["locus"] < F.col("cut")) == (side == "left"))
-        return F.sort_array(on_side)
 
-    left, right = (F.concat(f"{side}_full", F.lit(".")) for side in ("left", "right"))
-    first_right = F.get("from_right", 0)["marker"]
+def _fit_mosaic(markers: np.ndarray, profiles: list[np.ndarray]) -> tuple[int, ...]:
+    """One sample's best breakpoint as `_MOSAIC_FIELDS`; parents and markers are given by index."""
+    disputed = [np.setxor1d(markers, profile) for profile in profiles]
+    cuts = np.unique(np.concatenate([markers, *disputed]))
+    before = np.array([np.searchsorted(loci, cuts) for loci in disputed])
+    after = np.array([[len(loci)] for loci in disputed]) - before
+    mismatches = before.min(axis=0) + after.min(axis=0)
+    cut = mismatches.argmin()
+    left, right = before[:, cut].argmin(), after[:, cut].argmin()
+    in_left, in_right = np.isin(markers, profiles[left]), np.isin(markers, profiles[right])
+    from_left = np.flatnonzero(in_left & ~in_right & (markers < cuts[cut]))
+    from_right = np.flatnonzero(in_right & ~in_left & (markers >= cuts[cut]))
     return (
-        mosaics.where(~left.startswith(right) & ~right.startswith(left))
-        .withColumn("from_left", contributed("left", "right"))
-        .withColumn("from_right", contributed("right", "left"))
-        .where((F.size("from_left") >= needed) & (F.size("from_right") >= needed))
-        .select(
-            "accession_id",
-            "pango_lineage",
-            "left_parent",
-            "right_parent",
-            gene_of(first_right).alias("breakpoint_gene"),
-            position(first_right).alias("breakpoint_pos"),
-            F.try_element_at("from_left", F.lit(-1))["marker"].alias("last_left_marker"),
-            first_right.alias("first_right_marker"),
-            F.size("from_left").alias("left_support"),
-            F.size("from_right").alias("right_support"),
-            "mosaic_mismatches",
-            "single_mismatches",
-        )
+        left,
+        right,
+        from_left.max(initial=0),
+        from_right.min(initial=len(markers)),
+        len(from_left),
+        len(from_right),
+        mismatches[cut],
     )

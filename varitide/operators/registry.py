@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from varitide.functions.dates import repair_sheet_date, sheet_date_kind
 from varitide.functions.text import cell_text, collapse_whitespace, strip_whitespace
@@ -18,21 +19,16 @@ def _applied(rows: DataFrame, names: Iterable[str], change: Callable[[Column], C
     return rows.withColumns({name: change(column_named(name)) for name in names})
 
 
-def _text_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind == "string"]
-
-
 def stringify(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn the columns into text as a spreadsheet shows it; nulls stay null."""
     schema = rows.schema
-    return rows.withColumns(
-        {name: cell_text(column_named(name), schema[name].dataType) for name in columns}
-    )
+    typed = [schema[name] for name in columns if schema[name].dataType != StringType()]
+    return rows.withColumns({f.name: cell_text(column_named(f.name), f.dataType) for f in typed})
 
 
 def fill_blanks(rows: DataFrame) -> DataFrame:
     """Turn null text into empty text."""
-    return _applied(rows, _text_columns(rows), lambda text: F.coalesce(text, F.lit("")))
+    return rows.fillna("")
 
 
 def tag_source(rows: DataFrame, source_id: str) -> DataFrame:
@@ -49,7 +45,8 @@ def join_columns(rows: DataFrame, concat: Mapping[str, Sequence[str]]) -> DataFr
 
 def tidy_whitespace(rows: DataFrame) -> DataFrame:
     """Collapse and strip the white space of every text column."""
-    return _applied(rows, _text_columns(rows), collapse_whitespace)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return _applied(rows, texts, collapse_whitespace)
 
 
 def rename_columns(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:

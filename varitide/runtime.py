@@ -53,6 +53,22 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return kept, observation.get["value"] or 0
 
 
+def leaves_cores_idle(stored: DataFrame) -> bool:
+    """Whether a scan or a materialized frame has too few partitions for half of the cores."""
+    return 2 * stored.rdd.getNumPartitions() <= stored.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(materialized: DataFrame) -> DataFrame:
+    """Deal few rows out to all cores before much work is done on each. Many rows are left alone.
+
+    Adaptive execution sizes partitions by their bytes, not by the work that follows.
+    """
+    if not leaves_cores_idle(materialized):
+        return materialized
+    cores = materialized.sparkSession.sparkContext.defaultParallelism
+    return materialize(materialized.repartition(cores))
+
+
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Keep wide rows as Parquet, which later readers can prune and split anew."""
     path = scratch_path(rows.sparkSession, name)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varitide.runtime import leaves_cores_idle
 from varitide.schema import SAMPLE_COLUMNS, UPDATE_STAMP_SCHEMA, schema_of
 from varitide.sources.files import refuse_overlap
 
@@ -44,8 +45,8 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Fa
     the cores is then dealt out to all of them. A large table is never shuffled for this.
     """
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if spread and 2 * table.rdd.getNumPartitions() <= cores:
+    if spread and leaves_cores_idle(table):
+        cores = spark.sparkContext.defaultParallelism
         return table.repartition(cores, F.col("_metadata.row_index"))
     return table
 
