@@ -13,6 +13,7 @@ from tests import brute_force
 from tests.awkward import write_awkward_tables
 from tests.builders import frame
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from varitide.operators import narrowing
 from varitide.operators.aliases import resolve_aliases
 from varitide.operators.components import with_components
 from varitide.operators.ordering import Running, row_counter, runs, with_running
@@ -96,16 +97,23 @@ def awkward_dir(tmp_path_factory) -> str:
     [
         "approx_monthly_diversity",
         "frequency_grouped",
+        "lineage_assignment_history",
         "lineage_outlier_samples",
+        "lineage_reassignments",
         "local_haplotype_clusters",
+        "location_volume_rollup",
         "nearest_outside_sample",
+        "refresh_region_proportion",
         "registry_person_clusters",
+        "submission_package",
         "substitution_cooccurrence",
         "upsert_samples",
         "watchlist_region_proportion",
     ],
 )
-def test_results_do_not_depend_on_broadcasts_or_partitioning(spark, awkward_dir, name):
+def test_results_do_not_depend_on_size(spark, awkward_dir, monkeypatch, name):
+    # Two words are as crowded by these keys as the real bitmap is by hundreds of millions.
+    monkeypatch.setattr(narrowing, "_WORDS", 2)
     query = standing_queries()[name]
     result = query.run(spark, awkward_dir).toArrow()
     if query.sql:

@@ -8,10 +8,11 @@ import pytest
 
 from tests import brute_force
 from tests.awkward import write_awkward_tables
-from tests.builders import deliver, frame, update
+from tests.builders import deliver, frame, packed, tsv, update
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from varitide.operators.filters import MONTHS
 from varitide.plans.catalog import standing_queries
+from varitide.sources.dumps import dumps_arriving_at
 from varitide.sources.tables import stream_table
 from varitide.streaming.analyses import live_composition
 from varitide.streaming.ingest import DumpWarehouse
@@ -57,6 +58,17 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, tmp_path, name, table):
         assert ledger.where("problem IS NOT NULL").count() == 4
 
 
+def test_dumps_are_loaded_from_a_folder_as_they_are_delivered(spark, tmp_path):
+    inbox, warehouse = tmp_path / "inbox", DumpWarehouse(spark, str(tmp_path / "warehouse"))
+    inbox.mkdir()
+    job = warehouse.follow(dumps_arriving_at(spark, str(inbox)))
+    assert job.catch_up().isEmpty()
+    for name, accession in (("a.tar.xz", "A"), ("b.tsv", "B")):
+        (inbox / name).write_bytes(packed(name, tsv(["Accession ID"], [accession])))
+        records = job.catch_up()
+    assert_same_rows(records.select("accession_id", "batch"), [("A", 0), ("B", 1)])
+
+
 def test_earlier_samples_are_relabelled_when_their_group_crosses_the_cutoff(spark, tmp_path):
     def arrive(month: str, *lineages: str) -> None:
         rows = [{"collection_date": month, "pango_lineage": lineage} for lineage in lineages]

@@ -66,10 +66,6 @@ def gene_of(substitution: Column) -> Column:
     return F.substring_index(substitution, "_", 1)
 
 
-def old_residue(substitution: Column) -> Column:
-    return F.regexp_extract(substitution, "_([A-Za-z]+)", 1)
-
-
 def position(substitution: Column) -> Column:
     """The position as a number; null if it is too large to be one."""
     return F.regexp_extract(substitution, "_[A-Za-z]*([0-9]+)", 1).try_cast("int")

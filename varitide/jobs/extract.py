@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from varitide.jobs.reports import set_aside
+from varitide.jobs.reports import report, set_aside
 from varitide.operators.composition import RARE_CUTOFF, pool_rare_lineages
 from varitide.operators.enrichment import complete, enrich
 from varitide.operators.filters import Periods, sample_condition
@@ -21,8 +20,6 @@ from varitide.sources.delimited import COMPRESSIONS, under_file_headers, write_d
 from varitide.sources.dumps import DumpScan, dump_files_at, scan_dumps
 from varitide.sources.files import refuse_overlap
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class ExtractOptions:
@@ -66,7 +63,7 @@ class Extract:
 
 
 def _finished(path: str, rows_read: int, rows_kept: int, samples: DataFrame) -> Extract:
-    log.info("extract %s: %d rows read, %d rows kept", path, rows_read, rows_kept)
+    report(samples.sparkSession, path, rows_read=rows_read, rows_kept=rows_kept)
     return Extract(path, rows_read, rows_kept, samples)
 
 
@@ -92,7 +89,7 @@ def extract_dumps(files: DataFrame, folder: str, options: ExtractOptions) -> Ext
     """
     spark, path = files.sparkSession, options.path_in(folder)
     for output in (path, f"{path}.rejected"):
-        refuse_overlap(spark, files.inputFiles(), output)
+        refuse_overlap(files, output)
     scan = scan_dumps(files, keep=options.condition())
     records = enrich(scan.records(), site=options.site) if options.enriched else scan.records()
     table = records.select(*_file_columns(scan, options.enriched))

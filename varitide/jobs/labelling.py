@@ -5,20 +5,18 @@ Accessions that any update names are kept out of training, so the error is a hel
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varitide.functions.lineages import lineage_class
+from varitide.jobs.reports import report
 from varitide.models.classifier import LineageClassifier
 from varitide.models.dating import DateModel
 from varitide.operators.revisions import never_updated, standing_updates
-from varitide.runtime import materialize
 from varitide.site import DEFAULT_SITE, Site
-
-log = logging.getLogger(__name__)
+from varitide.sources.tables import store_table
 
 
 class Labelled(NamedTuple):
@@ -28,28 +26,31 @@ class Labelled(NamedTuple):
     error: float | None
 
 
-def _assessed(rows: DataFrame, error: Column, what: str) -> Labelled:
-    rows = materialize(rows)
+def _stored(rows: DataFrame, path: str, measure: str, error: Column) -> Labelled:
+    rows = store_table(rows, path)
     mean, checked = rows.agg(F.avg(error), F.count(error)).first()
-    log.info("%s over %d updates: %s", what, checked, mean)
+    report(rows.sparkSession, path, updates_checked=checked, **{measure: mean})
     return Labelled(rows, mean)
 
 
-def classify_updates(samples: DataFrame, updates: DataFrame, site: Site = DEFAULT_SITE) -> Labelled:
-    """Each standing update's ``actual_class``, ``predicted_class`` and ``confidence``."""
+def classify_updates(
+    samples: DataFrame, updates: DataFrame, path: str, site: Site = DEFAULT_SITE
+) -> Labelled:
+    """Store each standing update's ``actual_class``, ``predicted_class`` and ``confidence``."""
     model = LineageClassifier.fit(never_updated(samples, updates), site)
     arriving = standing_updates(updates, "pango_lineage", "aa_substitutions").withColumn(
         "actual_class", lineage_class(F.col("pango_lineage"), site.lineage_groups)
     )
+    predicted = model.predict(arriving, ["update_id", "actual_class"])
     is_wrong = (F.col("actual_class") != F.col("predicted_class")).cast("int")
-    return _assessed(model.predict(arriving, ["update_id", "actual_class"]), is_wrong, "error rate")
+    return _stored(predicted, path, "error_rate", is_wrong)
 
 
-def date_updates(samples: DataFrame, updates: DataFrame) -> Labelled:
-    """Each standing update's ``actual_date`` and ``estimated_date``."""
+def date_updates(samples: DataFrame, updates: DataFrame, path: str) -> Labelled:
+    """Store each standing update's ``actual_date`` and ``estimated_date``."""
     model = DateModel.fit(never_updated(samples, updates))
     arriving = standing_updates(
         updates, "collection_date", "pango_lineage", "location_path", "aa_substitutions"
     )
     days_off = F.abs(F.datediff("estimated_date", "actual_date"))
-    return _assessed(model.estimate(arriving, ["update_id"]), days_off, "mean error in days")
+    return _stored(model.estimate(arriving, ["update_id"]), path, "mean_error_days", days_off)

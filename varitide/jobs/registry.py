@@ -58,7 +58,7 @@ def export_workbooks(
     layouts = {source: scheme.source(source).read for source in sources or scheme.sources}
     rejected_path = f"{folder}/{'+'.join(layouts)}.rejected"
     for output in (rejected_path, *(f"{folder}/{source}.tsv" for source in layouts)):
-        refuse_overlap(workbooks.sparkSession, workbooks.inputFiles(), output)
+        refuse_overlap(workbooks, output)
     scan = scan_workbooks(workbooks, layouts)
     set_aside(scan.rejected(), rejected_path, "rejected workbooks")
     sheets = {source: scan.sheet(source) for source in layouts}

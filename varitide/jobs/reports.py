@@ -1,22 +1,32 @@
-"""Keeping what a job could not use, so that nothing disappears unnoticed."""
+"""A job's figures, and the rows that it could not use, so that nothing disappears unnoticed."""
 
 from __future__ import annotations
 
+import json
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from varitide.sources.files import write_bytes
 from varitide.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 
+def report(spark: SparkSession, folder: str, **figures: float | None) -> None:
+    """Log the figures and keep them in the folder as ``_report.json``, which table readers skip."""
+    text = json.dumps(figures)
+    log.info("%s: %s", folder, text)
+    write_bytes(spark, f"{folder}/_report.json", text.encode())
+
+
 def set_aside(rows: DataFrame, path: str, what: str) -> int:
-    """Store the rows as a table, log how many there are if there are any, and return the number."""
+    """Store rows that a job could not use, report their number, and warn if there are any."""
     observation = Observation()
     write_table(rows.observe(observation, F.count("*").alias("rows")), path)
     count = observation.get["rows"]
+    report(rows.sparkSession, path, rows=count)
     if count:
         log.warning("%s: %d, listed in %s", what, count, path)
     return count

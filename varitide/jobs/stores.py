@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varitide.operators.filters import MONTHS, Periods
+from varitide.operators.narrowing import KeyFilter
 from varitide.operators.regions import region_counts, with_proportion
 from varitide.operators.revisions import (
     UPDATE_ORDER,
@@ -17,7 +18,7 @@ from varitide.operators.revisions import (
     with_accession,
     without_accession,
 )
-from varitide.runtime import lookup_side, run_together
+from varitide.runtime import run_together
 from varitide.schema import SAMPLE_COLUMNS, UPDATE_STAMP_SCHEMA, schema_of
 from varitide.sources.keyed_table import KeyedTable
 
@@ -114,10 +115,10 @@ class RegionalFigures:
         return region_counts(with_accession(samples), self._lineages, self._periods)
 
     def _moved_cells(self, done: int, target: int) -> DataFrame:
-        changed = lookup_side(self._store.table.changed_keys(done, target))
+        changed = KeyFilter(self._store.table.changed_keys(done, target), "accession_id")
         terms = self._table.read().withColumn("moved", F.lit(False))
         for version, sign in ((done, -1), (target, 1)):
-            counts = self._counts(self._store.samples(version).join(changed, "accession_id", "semi"))
+            counts = self._counts(changed.passing(self._store.samples(version)))
             signed = {name: sign * F.col(name) for name in self._CHANGE_OF}
             changes = {change: signed[name] for name, change in self._CHANGE_OF.items()}
             terms = terms.unionByName(counts.withColumns({**signed, **changes, "moved": F.lit(True)}))
@@ -148,8 +149,8 @@ class HistoryStore:
         """Take in a batch of updates. After a stop, recording the same batch again completes it."""
         calls = with_accession(updates).select(*self._CALL_COLUMNS, *_STAMP)
         self._calls.merge(calls.distinct())
-        named = lookup_side(calls.select("accession_id").distinct())
-        self._versions.merge(assignment_history(self._calls.read().join(named, "accession_id", "semi")))
+        affected = KeyFilter(calls, "accession_id").passing(self._calls.read())
+        self._versions.merge(assignment_history(affected))
 
     def versions(self) -> DataFrame:
         return self._versions.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from varitide.jobs.reports import set_aside
 from varitide.operators.sequences import with_metadata
-from varitide.runtime import run_together
+from varitide.runtime import materialize, run_together
 from varitide.sources.fasta import fasta_records
 from varitide.sources.files import refuse_overlap
 
@@ -22,8 +22,9 @@ def build_package(
     The manifest has every record, with its status and the SHA-256 of its sequence. The records
     that are not ready are also listed in ``<folder>/held_back``.
     """
-    spark, package_path = samples.sparkSession, f"{folder}/package"
-    refuse_overlap(spark, [*fasta_files.inputFiles(), *samples.inputFiles()], package_path)
+    package_path = f"{folder}/package"
+    for source in (fasta_files, samples):
+        refuse_overlap(source, package_path)
     records = with_metadata(fasta_records(fasta_files), samples).withColumns(
         {"sequence_sha256": F.sha2("sequence", 256), "accession_id": F.col("metadata.accession_id")}
     )
@@ -35,11 +36,9 @@ def build_package(
         "fasta_id", "record_no", "virus_name", "sequence_sha256", "package_status", "accession_id"
     )
     writer = package.write.mode("overwrite").option("maxRecordsPerFile", records_per_file)
-    run_together(
-        spark,
-        [
-            partial(writer.json, package_path, ignoreNullFields=False),
-            partial(set_aside, manifest.where(~is_ready), f"{folder}/held_back", "records held back"),
-        ],
+    manifest, _ = run_together(
+        samples.sparkSession,
+        [partial(materialize, manifest), partial(writer.json, package_path, ignoreNullFields=False)],
     )
+    set_aside(manifest.where(~is_ready), f"{folder}/held_back", "records held back")
     return manifest

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from varitide.operators.substitutions import PROFILE_INPUTS, TIMELINE_CUTOFF, pr
 from varitide.runtime import run_together
 from varitide.schema import require_columns
 from varitide.site import DEFAULT_SITE, Site
-from varitide.sources.files import finished_at
+from varitide.sources.files import find, input_files, write_bytes
 from varitide.sources.tables import store_table
 
 log = logging.getLogger(__name__)
@@ -71,25 +72,27 @@ def _analyses(
 def run_surveillance(samples: DataFrame, folder: str, settings: RunSettings) -> DataFrame:
     """Store the five outputs under the folder and return their row counts and totals.
 
-    A folder belongs to one run. Called again with the same folder, the run keeps the outputs that
-    it finished and redoes the others, as well as any that are older than the stored samples.
+    Called again with the same input files, settings and folder, the run keeps the outputs that it
+    finished and redoes the others. Outputs of other files or settings are replaced.
     """
     spark = samples.sparkSession
     require_columns(samples, [*ENRICHMENT_INPUTS, *PROFILE_INPUTS], "the surveillance run")
+    identity = repr((settings, sorted(input_files(samples))))
+    marker = f"_finished-{hashlib.sha256(identity.encode()).hexdigest()}"
 
-    def output(name: str, compute: Callable[[], DataFrame], not_before: int = 0) -> DataFrame:
+    def output(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         path = f"{folder}/{name}"
-        finished = finished_at(spark, path)
-        if finished is None or finished < not_before:
-            return store_table(compute(), path)
-        log.info("keeping the finished output %s", path)
-        return spark.read.parquet(path)
+        if find(spark, path, marker):
+            log.info("keeping the finished output %s", path)
+            return spark.read.parquet(path)
+        table = store_table(compute(), path)
+        write_bytes(spark, f"{path}/{marker}", b"")
+        return table
 
     stored = output(SAMPLES_OUTPUT, partial(enrich, samples, site=settings.site))
-    stored_at = finished_at(spark, f"{folder}/{SAMPLES_OUTPUT}")
     analyses = _analyses(stored, settings)
     tables = run_together(
-        spark, [partial(output, name, compute, stored_at) for name, (compute, _) in analyses.items()]
+        spark, [partial(output, name, compute) for name, (compute, _) in analyses.items()]
     )
     summaries = [_summary(SAMPLES_OUTPUT, stored, F.count("collection_week"))]
     for (name, (_, counted)), table in zip(analyses.items(), tables):

@@ -12,6 +12,7 @@ from varitide.functions.lineages import is_called
 from varitide.functions.origin import country
 from varitide.functions.substitutions import substitution_set
 from varitide.functions.text import matches_whole
+from varitide.operators.enrichment import with_day
 from varitide.operators.tallies import tally_rows
 from varitide.runtime import lookup_side
 
@@ -44,8 +45,7 @@ class DateModel:
     @classmethod
     def fit(cls, samples: DataFrame) -> DateModel:
         """Learn from the samples that have a full collection date."""
-        dated = samples.withColumn("day", F.unix_date(full_date(F.col("collection_date"))))
-        dated = dated.where(F.col("day").isNotNull())
+        dated = with_day(samples).withColumn("day", F.unix_date("day"))
         (quantiles,) = dated.agg(F.percentile_approx("day", [0.05, 0.5, 0.95])).first()
         early, median, late = quantiles or (0, 0, 0)
         # A mistyped century must not drag a mean along with it.

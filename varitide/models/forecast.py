@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from varitide.functions.dates import full_date, week_label
 from varitide.functions.lineages import class_labels, lineage_class
 from varitide.functions.origin import country
-from varitide.runtime import materialize
+from varitide.runtime import computed_once, materialize
 from varitide.site import DEFAULT_SITE, Site
 
 # How large a class's weekly change in log-odds is expected to be before any data is seen.
@@ -28,13 +28,14 @@ _WEEKLY_DECAY = 0.85
 _COUNTRY_PRIOR = 20.0
 
 
-def classed_samples(samples: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def _classed_samples(samples: DataFrame, site: Site) -> DataFrame:
     """``country``, collection ``day`` and ``lineage_class`` of the samples that have all three."""
-    return samples.select(
+    rows = samples.select(
         country(F.col("location_path")).alias("country"),
         full_date(F.col("collection_date")).alias("day"),
         lineage_class(F.col("pango_lineage"), site.lineage_groups).alias("lineage_class"),
-    ).dropna()
+    )
+    return computed_once(rows, *rows.columns).dropna()
 
 
 def forecast_shares(
@@ -51,7 +52,7 @@ def forecast_shares(
     """
     labels = class_labels(site.lineage_groups)
     classes = range(len(labels))
-    known = classed_samples(samples.where(F.col("collection_date") <= str(last_day)), site)
+    known = _classed_samples(samples.where(F.col("collection_date") <= str(last_day)), site)
     weeks_ago = F.floor(F.datediff(F.lit(last_day), "day") / 7).cast("int")
     weekly = materialize(
         known.groupBy("country", F.when(weeks_ago < weeks_back, weeks_ago).alias("weeks_ago")).agg(

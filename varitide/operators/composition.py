@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from varitide.functions.dates import full_date, week_label, week_start
 from varitide.functions.measures import commonest
-from varitide.operators.enrichment import with_columns
+from varitide.operators.enrichment import with_columns, with_day
 from varitide.operators.filters import MONTHS, WEEKS, Periods
 from varitide.operators.frequency import count_samples, frequent, overall_frequencies
 from varitide.operators.matrices import to_matrix
@@ -114,16 +114,10 @@ def dominant_lineages(samples: DataFrame, periods: Periods = MONTHS) -> DataFram
     )
 
 
-def _dated_counts(samples: DataFrame, *keys: Column | str) -> DataFrame:
-    """Counts per collection ``day``; the text is parsed once per count, not once per sample."""
-    counts = count_samples(samples, "collection_date", *keys)
-    dated = counts.withColumn("day", full_date(F.col("collection_date")))
-    return dated.where(F.col("day").isNotNull()).drop("collection_date")
-
-
 def rolling_shares(samples: DataFrame, days: int = 7) -> DataFrame:
     """Each group's share of the samples of the trailing days, up to the last collection day."""
-    daily = materialize(_dated_counts(_with_groups(samples), "lineage_group"))
+    daily = count_samples(_with_groups(samples), "collection_date", "lineage_group")
+    daily = materialize(with_day(daily))
     reach = F.least(F.date_add("day", days - 1), daily.agg(F.max("day")).scalar())
     windows = (
         daily.withColumn("reach", reach)
@@ -138,10 +132,9 @@ def rolling_shares(samples: DataFrame, days: int = 7) -> DataFrame:
 
 def backfill(samples: DataFrame, wait_days: int = 21) -> DataFrame:
     """Each week's mix as it was known `wait_days` after the week ended, beside the final one."""
-    dated = _with_groups(samples).withColumn("day", full_date(F.col("collection_date")))
     deadline = F.date_add(week_start(F.col("day")), 6 + wait_days)
     counts = (
-        dated.where(F.col("day").isNotNull())
+        with_day(_with_groups(samples))
         .groupBy(week_label(F.col("day")).alias("collection_week"), "lineage_group")
         .agg(
             F.count_if(full_date(F.col("submission_date")) <= deadline).alias("early_count"),
@@ -158,16 +151,14 @@ def backfill(samples: DataFrame, wait_days: int = 21) -> DataFrame:
 def regional_arrivals(samples: DataFrame) -> DataFrame:
     """When each lineage reached each region: its dates, its delay behind the world, its rank."""
     samples = with_columns(samples, "region_code", "pango_lineage", needed_by="the arrival report")
-    day = full_date(F.col("collection_date"))
     sightings = (
-        samples.where(F.col("pango_lineage").isNotNull())
+        with_day(samples.where(F.col("pango_lineage").isNotNull()))
         .groupBy("pango_lineage", "region_code")
         .agg(
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-            F.count(day).alias("sample_count"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+            F.count("*").alias("sample_count"),
         )
-        .where(F.col("sample_count") > 0)
     )
     lineage = Window.partitionBy("pango_lineage")
     return (

@@ -10,27 +10,42 @@ from varitide.functions.origin import country, place_levels
 from varitide.operators.enrichment import with_columns
 from varitide.operators.filters import MONTHS, Periods
 from varitide.operators.frequency import count_samples
+from varitide.operators.narrowing import KeyFilter
 from varitide.operators.regions import placed_samples
-from varitide.runtime import materialize
+from varitide.operators.revisions import repeated_accessions, with_accession
+from varitide.runtime import computed_once, materialize
 
 
 def volume_rollup(samples: DataFrame, periods: Periods = MONTHS, depth: int = 3) -> DataFrame:
     """Volume, distinct accessions and distinct lineages per period for every enclosing place.
 
-    Depth 0 is the world, then come continent, country and division.
+    Depth 0 is the world, then come continent, country and division. Samples are counted per
+    location before they are spread over the enclosing places. Distinct accessions are the volume
+    less the repeats, so only the few accessions that repeat are followed one by one.
     """
-    levelled = periods.select(samples).withColumn(
-        "levels", place_levels(F.col("location_path"), depth)
-    )
-    places = [F.array_join(F.slice("levels", 1, level), " / ") for level in range(depth + 1)]
-    enclosing = F.slice(F.array(*places), 1, F.size("levels") + 1)
+    cell = ["place_depth", "place", periods.column]
+    samples = periods.select(samples)
+
+    def by_place(rows: DataFrame, key: str) -> DataFrame:
+        counts = rows.groupBy("location_path", periods.column, key)
+        counts = counts.agg(F.count("accession_id").alias("volume"))
+        counts = counts.withColumn("levels", place_levels(F.col("location_path"), depth))
+        places = [F.array_join(F.slice("levels", 1, level), " / ") for level in range(depth + 1)]
+        enclosing = F.slice(F.array(*places), 1, F.size("levels") + 1)
+        placed = counts.select("*", F.posexplode(enclosing).alias("place_depth", "place"))
+        return placed.groupBy(*cell, key).agg(F.sum("volume").alias("volume"))
+
+    repeating = KeyFilter(repeated_accessions(samples), "accession_id")
+    repeated = repeating.passing(with_accession(samples))
+    repeats = by_place(repeated, "accession_id").select(*cell, (F.col("volume") - 1).alias("repeats"))
     return (
-        levelled.select("*", F.posexplode(enclosing).alias("place_depth", "place"))
-        .groupBy("place_depth", "place", periods.column)
+        by_place(samples, "pango_lineage")
+        .unionByName(repeats, allowMissingColumns=True)
+        .groupBy(*cell)
         .agg(
-            F.count("accession_id").alias("sequencing_volume"),
-            F.count_distinct("accession_id").alias("accession_count"),
-            F.count_distinct("pango_lineage").alias("distinct_lineages"),
+            F.sum("volume").alias("sequencing_volume"),
+            F.sum(F.coalesce("volume", -F.col("repeats"))).alias("accession_count"),
+            F.count("pango_lineage").alias("distinct_lineages"),
         )
     )
 
@@ -48,7 +63,8 @@ def submission_delays(samples: DataFrame) -> DataFrame:
         delay.alias("days"),
     )
     days, count = F.col("days"), F.col("sample_count")
-    histogram = count_samples(delays.where((days >= 0) & F.col("country").isNotNull()), *cell, days)
+    delays = computed_once(delays, "country", "days").dropna().where(days >= 0)
+    histogram = count_samples(delays, *cell, days)
     whole = Window.partitionBy(*cell)
     histogram = histogram.withColumns(
         {"reached": F.sum(count).over(whole.orderBy(days)), "total": F.sum(count).over(whole)}

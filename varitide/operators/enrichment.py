@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from varitide.functions.dates import full_date, month_label, week_label
 from varitide.functions.lineages import lineage_cut, lineage_group, variant_cut
 from varitide.functions.origin import is_own_lab, region_code
+from varitide.runtime import computed_once
 from varitide.schema import DERIVED_COLUMNS, require_columns
 from varitide.site import DEFAULT_SITE, Site
 
@@ -53,6 +54,16 @@ def with_columns(samples: DataFrame, *columns: str, needed_by: str) -> DataFrame
     site. A missing column that can't be derived is an error.
     """
     present = samples.columns
-    derivable = [name for name in columns if name in _RECIPES and name not in present]
+    derivable = [name for name in dict.fromkeys(columns) if name in _RECIPES and name not in present]
     require_columns(samples, [name for name in columns if name not in derivable], needed_by)
-    return enrich(samples, *derivable) if derivable else samples
+    if derivable:
+        samples = enrich(samples, *derivable)
+    # The laboratory flag is a plain search for text, which the scan itself can do.
+    costly = [name for name in derivable if name != "own_lab"]
+    return computed_once(samples, *costly) if costly else samples
+
+
+def with_day(samples: DataFrame) -> DataFrame:
+    """The samples that have a full collection date, with that date as ``day``."""
+    dated = samples.withColumn("day", full_date(F.col("collection_date")))
+    return computed_once(dated, "day").where(F.col("day").isNotNull())

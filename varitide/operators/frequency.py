@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from varitide.operators.enrichment import with_columns
 from varitide.operators.ordering import Running, row_counter, with_running
-from varitide.runtime import materialize
+from varitide.runtime import lookup_side, materialize
 
 
 def count_samples(samples: DataFrame, *keys: Column | str) -> DataFrame:
@@ -32,15 +32,14 @@ def value_frequencies(samples: DataFrame, column: str, group_by: Sequence[str] =
     if group_by:
         samples = samples.dropna(subset=list(group_by))
     counts = materialize(count_samples(samples, *group_by, column))
-    values = counts.where(F.col(column).isNotNull())
+    count, has_value = F.col("sample_count"), F.col(column).isNotNull()
     if group_by:
-        totals = counts.groupBy(*group_by).agg(F.sum("sample_count").alias("total_count"))
-        # Stated as an inner join and its remainder, a group of very many values can be split.
-        without_values = totals.join(values.select(*group_by).distinct(), list(group_by), "anti")
-        table = totals.join(values, list(group_by))
-        table = table.unionByName(without_values, allowMissingColumns=True)
+        totals = counts.groupBy(*group_by).agg(F.sum(count).alias("total_count"))
+        table = lookup_side(totals).join(counts, list(group_by))
+        table = table.where(has_value | (count == F.col("total_count")))
+        table = table.withColumn("sample_count", F.when(has_value, count))
     else:
-        table = values.withColumn("total_count", grand_total(counts))
+        table = counts.where(has_value).withColumn("total_count", grand_total(counts))
     return table.withColumn("frequency", F.col("sample_count") / F.col("total_count"))
 
 

@@ -1,0 +1,42 @@
+"""Cutting a huge table down to the rows of some keys, without a shuffle and for any number of keys."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The bitmap has at most this many 64-bit words, which is what bounds its broadcast.
+_WORDS = 2**21
+
+
+class KeyFilter:
+    """A hashed bitmap of keys. It passes all of them, and a few other keys with all their rows.
+
+    It goes in front of a step that gives the right answer for any key but is too costly to run on
+    all. With more keys than bits it passes nearly everything, and the answer is still right.
+
+    Args:
+        keys: Rows with the key column, repeats allowed.
+    """
+
+    def __init__(self, keys: DataFrame, column: str):
+        self._column = column
+        word, bit = self._place()
+        self._words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be among the keys."""
+        return self._joined(rows, "semi")
+
+    def failing(self, rows: DataFrame) -> DataFrame:
+        """All other rows, whose key is certainly not."""
+        return self._joined(rows, "anti")
+
+    def _place(self) -> tuple[Column, Column]:
+        hashed = f"xxhash64(`{self._column}`)"
+        return F.expr(f"pmod({hashed} >> 6, {_WORDS})"), F.expr(f"1L << int({hashed} & 63)")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        word, bit = self._place()
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        return rows.join(self._words, is_set, how)

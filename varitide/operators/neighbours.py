@@ -25,8 +25,9 @@ from varitide.functions.hashing import scramble
 from varitide.functions.origin import is_own_lab
 from varitide.functions.substitutions import substitution_list
 from varitide.operators.components import with_node_ids
+from varitide.operators.narrowing import KeyFilter
 from varitide.operators.revisions import repeated_accessions, with_accession
-from varitide.runtime import lookup_side, materialize
+from varitide.runtime import computed_once, lookup_side, materialize
 from varitide.site import DEFAULT_SITE, Site
 
 log = logging.getLogger(__name__)
@@ -85,14 +86,15 @@ def _merged_samples(samples: DataFrame, site: Site) -> DataFrame:
     hashes = F.transform(substitution_list(packed), lambda substitution: F.xxhash64(substitution))
     rows = with_accession(samples).select("accession_id", is_own, packed)
     # Only the few accessions that have several rows are unpacked and regrouped.
-    repeated = lookup_side(repeated_accessions(samples))
+    repeating = KeyFilter(repeated_accessions(samples), "accession_id")
     united = (
-        rows.join(repeated, "accession_id", "semi")
+        repeating.passing(rows)
+        .distinct()
         .withColumn("member", F.explode_outer(hashes))
         .groupBy("accession_id")
         .agg(F.max("is_own").alias("is_own"), F.collect_set("member").alias("members"))
     )
-    single = rows.join(repeated, "accession_id", "anti")
+    single = repeating.failing(rows)
     single = single.select("accession_id", "is_own", F.array_distinct(hashes).alias("members"))
     return single.unionByName(united).withColumn("members", F.sort_array("members"))
 
@@ -118,17 +120,19 @@ def _search(queries: DataFrame, targets: DataFrame, tolerance: float, miss_rate:
 
 def _improved(found: DataFrame, targets: DataFrame, bands: range) -> DataFrame:
     """Compare each query with the pick of each of its buckets, and keep its best so far."""
-    buckets = F.arrow_udf(partial(_buckets, bands), "array<bigint>", F.ArrowUDFType.SCALAR)
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(sets: pa.Array) -> pa.Array:
+        return _buckets(bands, sets)
+
     bucket = F.explode_outer(buckets("members")).alias("bucket")
     # The most often sampled set, and among those the smallest.
     ordinariness = F.col("outside_samples") + 1 / (F.size("members") + _tie_break("members"))
-    picks = (
-        targets.select(F.col("node").alias("pick"), ordinariness.alias("ordinariness"), "members")
-        .select("pick", "ordinariness", bucket)
-        .groupBy("bucket")
-        .agg(F.max_by("pick", "ordinariness").alias("pick"))
-    )
-    pairs = found.select("node", bucket).join(picks.hint("merge"), "bucket").drop("bucket")
+    asked = found.select("node", bucket)
+    offered = targets.select(F.col("node").alias("pick"), ordinariness.alias("rank"), "members")
+    offered = KeyFilter(asked, "bucket").passing(offered.select("pick", "rank", bucket))
+    picks = offered.groupBy("bucket").agg(F.max_by("pick", "rank").alias("pick"))
+    pairs = asked.join(lookup_side(picks), "bucket").drop("bucket")
     picked = targets.select(F.col("node").alias("pick"), F.col("members").alias("theirs"), "neighbour_id")
     shared = F.size(F.array_intersect("members", "theirs"))
     compared = (
@@ -136,6 +140,7 @@ def _improved(found: DataFrame, targets: DataFrame, bands: range) -> DataFrame:
         .join(found.select("node", "members").hint("merge"), "node")
         .withColumn("similarity", shared / (F.size("members") + F.size("theirs") - shared))
     )
+    compared = computed_once(compared, "similarity").where(F.col("similarity") > 0)
     best = F.max(F.struct("similarity", "neighbour_id")).alias("best")
     merged = found.unionByName(compared.select(*found.columns)).groupBy("node")
     return merged.agg(F.first("members").alias("members"), best).select("node", "members", "best.*")

@@ -88,15 +88,16 @@ def probable_matches(registry: DataFrame) -> DataFrame:
     combined = combined.withColumn("bits", sum(F.col(f"{field}.bits") for field in fields))
     combined = combined.where(F.col("bits") >= EVEN_ODDS_BITS)
 
-    def key(side: str) -> list[Column]:
-        return [F.col(f"{field}.{side}").alias(f"{field}_key") for field in fields]
+    def key(side: str) -> Column:
+        return F.xxhash64(*[f"{field}.{side}" for field in fields]).alias("key")
 
-    filed = combined.groupBy(*key("filed_as"), F.col("source_id").alias("match_source_id"))
+    filed = combined.groupBy(key("filed_as"), "bits", F.col("source_id").alias("match_source_id"))
     filed = filed.agg(F.min("node").alias("match_node"), F.count("*").alias("equally_good"))
     agreement = F.struct(*[F.col(f"{field}.level").alias(f"{field}_agreement") for field in fields])
-    sought = combined.select("node", "source_id", "bits", agreement.alias("how"), *key("seeks"))
+    sought = combined.select("node", "source_id", "bits", agreement.alias("how"), key("seeks"))
+    # Joined to a stored side, a key that very many entries look up can be split across tasks.
     best = (
-        sought.join(filed.hint("shuffle_hash"), [f"{field}_key" for field in fields])
+        sought.join(materialize(filed).hint("merge"), ["key", "bits"])
         .where(F.col("source_id") != F.col("match_source_id"))
         .groupBy("node", "source_id", "match_source_id")
         .agg(F.max(F.struct("bits", "how", "equally_good", "match_node")).alias("best"))

@@ -17,7 +17,7 @@ from varitide.functions.substitutions import gene_of, position, substitution_lis
 from varitide.operators.aliases import with_full_lineage
 from varitide.operators.components import with_node_ids
 from varitide.operators.signatures import typical_sets
-from varitide.runtime import lookup_side
+from varitide.runtime import computed_once, lookup_side
 
 # The virus's genes in the order in which they lie on its genome.
 GENE_ORDER = (
@@ -43,6 +43,7 @@ def screen(
     The breakpoint lies between ``last_left_marker`` and ``first_right_marker``, and is reported at
     the latter. Mismatches count the markers that a sample has or lacks against its explanation.
     A lineage and its own descendant are not two parents: such a sample is merely in between.
+    A sample that is in the dump several times is reported once.
 
     Args:
         min_support: Markers that each parent must contribute and the other parent lacks. The
@@ -114,13 +115,12 @@ def _gains(parents: DataFrame) -> DataFrame:
 
 
 def _suspects(samples: DataFrame, parents: DataFrame, gains: DataFrame, needed: int) -> DataFrame:
-    """The samples with enough markers that are foreign to the lineage they were given."""
+    """The distinct samples with enough markers that are foreign to the lineage they were given."""
     own = samples.join(parents, F.col("pango_lineage") == F.col("parent"), "left")
     packed = F.col("aa_substitutions")
     extra = F.array_except(substitution_list(packed), F.coalesce("typical", F.array()))
-    # Behind a generator, the filter below can't make Spark parse the lists again.
-    rows = own.select("accession_id", "pango_lineage", packed, F.explode(F.array(extra)).alias("extra"))
-    rows = with_node_ids(rows.where(F.size("extra") >= needed))
+    rows = own.select("accession_id", "pango_lineage", packed, extra.alias("extra"))
+    rows = with_node_ids(computed_once(rows, "extra").where(F.size("extra") >= needed).distinct())
     foreign = (
         rows.select("node", F.explode("extra").alias("marker"))
         .join(gains, "marker", "semi")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varitide.operators.frequency import count_samples
+from varitide.operators.narrowing import KeyFilter
 from varitide.operators.ordering import runs
 from varitide.runtime import lookup_side, materialize
 
@@ -74,7 +75,7 @@ def reassignments(samples: DataFrame, updates: DataFrame) -> DataFrame:
     new = latest_updates(_lineage_calls(updates)).withColumnRenamed("pango_lineage", "new_lineage")
     new = materialize(new)
     calls = samples.select("accession_id", "submission_date", "pango_lineage")
-    old = deduplicate(calls.join(lookup_side(new.select("accession_id")), "accession_id", "semi"))
+    old = deduplicate(KeyFilter(new, "accession_id").passing(with_accession(calls)))
     old = old.withColumnRenamed("pango_lineage", "old_lineage")
     in_dump, withdrawn = F.col("source_rows").isNotNull(), F.col("is_withdrawn")
     kind = (

@@ -2,37 +2,44 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varitide.functions.measures import has_several
+from varitide.operators.narrowing import KeyFilter
 from varitide.operators.revisions import last_submitted, with_accession
 from varitide.runtime import lookup_side, materialize
 
+_COUNTED_BASES = ("N", "GC", "AT")
+
 
 def _per_name(records: DataFrame, samples: DataFrame, *summaries: Column) -> DataFrame:
     """Summaries of the metadata of the records' names, which are few among the world's samples."""
-    names = lookup_side(records.select("virus_name").distinct())
-    named = samples.join(names, "virus_name", "semi")
+    named = KeyFilter(records, "virus_name").passing(samples)
     return lookup_side(named.groupBy("virus_name").agg(*summaries))
 
 
-def _count_of(bases: str) -> Column:
-    rest = F.col("sequence")
-    for base in bases + bases.lower():
-        rest = F.replace(rest, F.lit(base))
-    return F.octet_length("sequence") - F.octet_length(rest)
+def _count_bases(sequences: pa.Array) -> pa.Array:
+    """Spark's string functions need a pass and a copy per letter for this, and take far longer."""
+    letters = [sequence.upper() for sequence in sequences.cast(pa.large_binary()).to_pylist()]
+    counts = [
+        pa.array([sum(map(sequence.count, bases.encode())) for sequence in letters], pa.int64())
+        for bases in _COUNTED_BASES
+    ]
+    return pa.StructArray.from_arrays(counts, _COUNTED_BASES)
 
 
 def check_sequences(records: DataFrame, samples: DataFrame) -> DataFrame:
     """Each record's length, N and GC fractions, and whether all stated lengths agree with it."""
+    count_bases = F.arrow_udf(_count_bases, ", ".join(f"{bases} long" for bases in _COUNTED_BASES))
     counted = materialize(
         records.select(
             "fasta_id",
             "record_no",
             "virus_name",
             F.length("sequence").cast("bigint").alias("measured_length"),
-            *[_count_of(bases).alias(bases) for bases in ("N", "GC", "AT")],
+            count_bases("sequence").alias("bases"),
         )
     )
     stated = _per_name(
@@ -47,8 +54,8 @@ def check_sequences(records: DataFrame, samples: DataFrame) -> DataFrame:
         "record_no",
         "virus_name",
         length,
-        F.try_divide("N", length).alias("n_fraction"),
-        F.try_divide("GC", F.col("GC") + F.col("AT")).alias("gc_fraction"),
+        F.try_divide("bases.N", length).alias("n_fraction"),
+        F.try_divide("bases.GC", F.col("bases.GC") + F.col("bases.AT")).alias("gc_fraction"),
         ((F.col("shortest") == length) & (F.col("longest") == length)).alias("length_agrees"),
     )
 

@@ -12,7 +12,7 @@ from varitide.functions.lineages import is_called, parent_name
 from varitide.functions.substitutions import has_substitutions, substitution_set
 from varitide.operators.frequency import frequent
 from varitide.operators.tallies import Tally
-from varitide.runtime import lookup_side, materialize
+from varitide.runtime import computed_once, lookup_side, materialize
 
 TYPICAL_SHARE = 0.5
 
@@ -88,27 +88,19 @@ def outlier_samples(
 ) -> DataFrame:
     """Samples that differ from their lineage's typical set in at least `min_distance` ways."""
     profiles = lookup_side(typical_sets(samples, share).drop("lineage_rows"))
-    sets = (
+    found, typical = F.col("found"), F.coalesce("typical", F.array())
+    shared = F.size(F.array_intersect(found, typical))
+    compared = (
         _profiled(samples)
         .join(profiles, "pango_lineage", "left")
+        .withColumn("found", substitution_set(F.col("aa_substitutions")))
         .select(
             "accession_id",
             "pango_lineage",
-            substitution_set(F.col("aa_substitutions")).alias("found"),
-            F.coalesce("typical", F.array()).alias("typical"),
+            F.size(found).alias("substitution_count"),
+            (F.size(found) - shared).alias("extra_count"),
+            (F.size(typical) - shared).alias("missing_count"),
         )
     )
-    sizes = F.struct(
-        F.size("found").alias("substitution_count"),
-        F.size("typical").alias("expected"),
-        F.size(F.array_intersect("found", "typical")).alias("shared"),
-    )
-    # Behind a generator, the filter below can't make Spark parse and intersect the lists again.
-    compared = sets.select("accession_id", "pango_lineage", F.inline(F.array(sizes)))
-    return compared.select(
-        "accession_id",
-        "pango_lineage",
-        "substitution_count",
-        (F.col("substitution_count") - F.col("shared")).alias("extra_count"),
-        (F.col("expected") - F.col("shared")).alias("missing_count"),
-    ).where(F.col("extra_count") + F.col("missing_count") >= min_distance)
+    compared = computed_once(compared, "extra_count", "missing_count")
+    return compared.where(F.col("extra_count") + F.col("missing_count") >= min_distance)

@@ -12,7 +12,7 @@ from varitide.functions.dates import full_date
 from varitide.functions.globs import matches_glob
 from varitide.functions.measures import commonest
 from varitide.functions.origin import country
-from varitide.operators.enrichment import with_columns
+from varitide.operators.enrichment import with_columns, with_day
 from varitide.operators.filters import MONTHS, WEEKS, Periods, lineage_matches, select_samples
 from varitide.operators.frequency import frequent
 from varitide.operators.ordering import numbered
@@ -31,14 +31,16 @@ def long_table(
     """One row per listed substitution, of one gene or of all, taken apart and numbered from 0."""
     found = S.substitution_list(F.col("aa_substitutions"), gene)
     unpacked = samples.select(*keep, F.posexplode(found).alias("match_no", "substitution"))
-    substitution = F.col("substitution")
-    return unpacked.select(
+    # One search finds the digits, and the residues are simply what lies on either side of them.
+    parts = unpacked.withColumn("change", F.substring_index("substitution", "_", -1))
+    parts = parts.withColumn("digits", F.regexp_extract("change", "[0-9]+", 0))
+    return parts.select(
         *keep,
         "match_no",
-        S.gene_of(substitution).alias("gene"),
-        S.old_residue(substitution).alias("old_residue"),
-        S.position(substitution).alias("pos"),
-        S.new_residue(substitution).alias("new_residue"),
+        S.gene_of(F.col("substitution")).alias("gene"),
+        F.expr("substring_index(change, digits, 1)").alias("old_residue"),
+        F.col("digits").try_cast("int").alias("pos"),
+        F.expr("substring_index(change, digits, -1)").alias("new_residue"),
     )
 
 
@@ -231,9 +233,7 @@ def emerging(samples: DataFrame, min_frequency: float = 0.01, growth: float = 2.
 
     Only samples with a full date count, and a month is skipped if the one before has none.
     """
-    day = full_date(F.col("collection_date"))
-    dated = samples.select(F.trunc(day, "month").alias("month"), "aa_substitutions")
-    dated = dated.where(F.col("month").isNotNull())
+    dated = with_day(samples).withColumn("month", F.trunc("day", "month"))
     tally = Tally.of(dated, S.substitution_set(F.col("aa_substitutions")), ["month"])
     sizes_before = tally.groups().select(
         F.add_months("month", 1).alias("month"), F.col("group_size").alias("size_before")

@@ -44,13 +44,19 @@ def spike_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_clusters(inputs.samples(spark, data_dir, spread=True))
 
 
-def lineage_group_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lineage class of each arriving sample, told from its substitutions."""
+def lineage_group_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the lineage class of each arriving sample, told from its substitutions."""
     samples = inputs.samples(spark, data_dir, spread=True)
-    return classify_updates(samples, inputs.updates(spark, data_dir)).rows
+    path = f"{inputs.output_folder(spark, output)}/predicted_classes"
+    return classify_updates(samples, inputs.updates(spark, data_dir), path).rows
 
 
-def collection_date_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A collection day for each arriving sample, so that broken dates can enter weekly analyses."""
+def collection_date_estimate(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store a collection day for each arriving sample, so that broken dates get a week too."""
     samples = inputs.samples(spark, data_dir, spread=True)
-    return date_updates(samples, inputs.updates(spark, data_dir)).rows
+    path = f"{inputs.output_folder(spark, output)}/estimated_dates"
+    return date_updates(samples, inputs.updates(spark, data_dir), path).rows

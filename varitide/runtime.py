@@ -69,9 +69,9 @@ def spread(materialized: DataFrame) -> DataFrame:
     return materialize(materialized.repartition(cores))
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Keep wide rows as Parquet, which later readers can prune and split anew."""
-    path = scratch_path(rows.sparkSession, name)
+    path = scratch_path(rows.sparkSession, "staged")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -88,6 +88,16 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return kept.hint("broadcast" if size <= limit else "merge")
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters on the named columns from evaluating their expressions a second time.
+
+    Spark moves a filter below a projection by copying the expressions into it, which doubles the
+    cost of a regular expression. It moves none below a generator that yields the columns.
+    """
+    passed = rows.withColumn("_once", F.explode_outer(F.array(F.struct(*names))))
+    return passed.withColumns({name: F.col(f"_once.{name}") for name in names}).drop("_once")
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor() as pool:

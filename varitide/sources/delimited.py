@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from varitide.functions.cells import blank_null_tokens, cell_problem, parse_cell
 from varitide.functions.text import flag_text
 from varitide.schema import KNOWN_FIELDS, column_named, require_columns
-from varitide.sources.files import change_part_suffix, find, refuse_overlap, write_bytes
+from varitide.sources.files import (
+    change_part_suffix,
+    find,
+    input_files,
+    refuse_overlap,
+    write_bytes,
+)
 from varitide.sources.tables import exact_column_names
 
 COMPRESSIONS = ("gz", "xz")
@@ -77,7 +83,7 @@ def read_delimited(
     for path in [paths] if isinstance(paths, str) else paths:
         reader = spark.read.options(**_DIALECT, sep=separator, multiLine=line_breaks_in_cells)
         cells = reader.csv(path, header=True, enforceSchema=False)
-        if any(map(is_packed, cells.inputFiles())):
+        if any(map(is_packed, input_files(cells))):
             raise ValueError(f"{path} holds packed files; read them with varitide.sources.dumps")
         layouts.append(cells.select(*map(_typed_column, cells.columns)))
     samples = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layouts)
@@ -103,7 +109,7 @@ def write_delimited(
     if compression not in (None, *COMPRESSIONS):
         raise ValueError(f"compression must be one of {COMPRESSIONS}, not {compression!r}")
     spark, headers = rows.sparkSession, rows.columns
-    refuse_overlap(spark, rows.inputFiles(), path)
+    refuse_overlap(rows, path)
     cells = rows.toDF(*[f"cell_{index}" for index in range(len(headers))])
     cells = cells.withColumns(
         {name: flag_text(F.col(name)) for name, kind in cells.dtypes if kind == "boolean"}

@@ -7,7 +7,7 @@ the steps that follow, and lets a flaw near the end of a file withdraw the recor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,18 +33,27 @@ _HEADERS = [field.header for field in SAMPLE_FIELDS]
 _PROFILE_HEADERS = ["Accession ID", "Pango lineage", "AA Substitutions"]
 
 
+def _file_row() -> list[Column]:
+    return [
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("content").alias("file_bytes"),
+    ]
+
+
+def dumps_arriving_at(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The dumps in a folder as a stream. Each is loaded into a row, so it must be below 2 GiB."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder, schema=schema).select(*_file_row())
+
+
 def dump_files_at(
     spark: SparkSession, paths: str | Sequence[str], inline_bytes: int = INLINE_FILE_BYTES
 ) -> DataFrame:
     """The dumps in the given files, folders or globs, one row each, ready for `scan_dumps`."""
     listed = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-    files = listed.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("file_bytes"),
-        F.col("_metadata.file_path").alias("file_uri"),
-        "length",
-    )
+    files = listed.select(*_file_row(), F.col("_metadata.file_path").alias("file_uri"), "length")
     small = files.where(F.col("length") <= inline_bytes)
     large = files.where(F.col("length") > inline_bytes).drop("file_bytes")
     return small.unionByName(large, allowMissingColumns=True).drop("length")
@@ -106,6 +115,7 @@ def scan_dumps(
     columns: Sequence[str] = RECORD_COLUMNS,
     member: str = ARCHIVE_MEMBER,
     length_range: tuple[int, int] | None = LENGTH_RANGE,
+    store: Callable[[DataFrame], DataFrame] = stage,
 ) -> DumpScan:
     """Read every file once. A bad file gives no records at all and never stops the others.
 
@@ -118,6 +128,7 @@ def scan_dumps(
         keep: A condition on the typed columns. Other records are checked but not staged.
         columns: The record columns to stage.
         length_range: A sequence length outside it rejects the file too; None accepts any.
+        store: How to keep the unpacked rows until they are read.
     """
     if not member:
         raise ValueError("name the archive member that holds the table")
@@ -141,7 +152,7 @@ def scan_dumps(
     is_record = F.col("file_status").isNull()
     if keep is not None:
         typed = typed.where(keep | ~is_record | F.col("problem").isNotNull())
-    staged = stage(typed.select("file_id", *columns, *_FILE_COLUMNS, "problem"), "dumps")
+    staged = store(typed.select("file_id", *columns, *_FILE_COLUMNS, "problem"))
     return DumpScan(_file_outcomes(staged), staged.where(is_record).select("file_id", *columns))
 
 

@@ -28,10 +28,11 @@ def fasta_records(files: DataFrame) -> DataFrame:
     """
     pieces = F.split(F.concat(F.lit("\n"), "fasta_text"), "\n>")
     records = files.select("fasta_id", F.posexplode(pieces).alias("record_no", "record"))
-    name = F.substring_index(F.substring_index("record", "\n", 1), "|", 1)
+    header = F.substring_index("record", "\n", 1)
+    name, lines = F.substring_index(header, "|", 1), F.substr("record", F.length(header) + 1)
     return records.where(F.col("record_no") > 0).select(
         "fasta_id",
         "record_no",
         F.btrim(name, F.lit(_ASCII_WHITESPACE)).alias("virus_name"),
-        F.regexp_replace("record", r"\A[^\n]+|\s+", "").alias("sequence"),
+        F.regexp_replace(lines, r"\s", "").alias("sequence"),
     )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from contextlib import closing
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from varitide.runtime import run_together
 
@@ -16,7 +15,6 @@ from varitide.runtime import run_together
 class FileEntry(NamedTuple):
     path: str
     size: int
-    modified_ms: int
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,10 +27,8 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry]:
     """What matches a Hadoop glob below the folder, whose own name is taken literally."""
     escaped = "".join("\\" + char if char in "\\*?[]{}" else char for char in folder)
     file_system, glob = _locate(spark, f"{escaped}/{pattern}")
-    return [
-        FileEntry(item.getPath().toString(), item.getLen(), item.getModificationTime())
-        for item in file_system.globStatus(glob) or []
-    ]
+    found = file_system.globStatus(glob) or []
+    return [FileEntry(item.getPath().toString(), item.getLen()) for item in found]
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -41,12 +37,6 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def finished_at(spark: SparkSession, folder: str) -> int | None:
-    """When Spark committed the write of this folder; None if it never got that far."""
-    markers = find(spark, folder, "_SUCCESS")
-    return markers[0].modified_ms if markers else None
-
-
 def change_part_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that were just written the suffix that tells readers their format."""
 
@@ -59,13 +49,20 @@ def change_part_suffix(spark: SparkSession, folder: str, old: str, new: str) ->
     run_together(spark, [partial(rename, part.path) for part in parts])
 
 
-def refuse_overlap(spark: SparkSession, inputs: Iterable[str], output: str) -> None:
-    """Fail if replacing the output would destroy one of the input files, given as URIs."""
+def input_files(rows: DataFrame) -> list[str]:
+    """The URIs behind the rows. `DataFrame.inputFiles` would fetch them one call at a time."""
+    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return strings.join(" \n", rows._jdf.inputFiles()).split()
+
+
+def refuse_overlap(source: DataFrame, output: str) -> None:
+    """Fail if replacing the output would destroy one of the files that the source reads."""
 
     def comparable(uri: str) -> str:
         return uri.replace(":///", ":/", 1).rstrip("/") + "/"
 
-    target = comparable(_locate(spark, output)[1].toString())
-    for uri in inputs:
+    file_system, path = _locate(source.sparkSession, output)
+    target = comparable(path.toString())
+    for uri in input_files(source) if file_system.exists(path) else ():
         if comparable(unquote(uri)).startswith(target):
             raise ValueError(f"refusing to write {output} over the input {uri}")

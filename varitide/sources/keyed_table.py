@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from varitide.runtime import lookup_side
 from varitide.sources.files import find
 from varitide.sources.tables import write_table
 
@@ -57,7 +58,7 @@ class KeyedTable:
         key = F.struct(*self.keys)
         changes = reduce(DataFrame.unionByName, parts[1:])
         newest = changes.groupBy(key.alias("_key")).agg(F.max("_at").alias("_newest"))
-        rows = parts[0].unionByName(changes).join(newest, key == F.col("_key"), "left")
+        rows = parts[0].unionByName(changes).join(lookup_side(newest), key == F.col("_key"), "left")
         current = rows.where(F.col("_at") == F.coalesce("_newest", "_at"))
         return current.drop("_at", "_key", "_newest")
 

@@ -79,7 +79,7 @@ def exact_column_names(rows: DataFrame) -> Iterator[None]:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the Parquet table at the path. Its ``_SUCCESS`` marker shows that it is complete."""
-    refuse_overlap(rows.sparkSession, rows.inputFiles(), path)
+    refuse_overlap(rows, path)
     with exact_column_names(rows):
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)

@@ -79,6 +79,18 @@ class _StoredFile(io.RawIOBase):
             raise StorageFailure(str(error)) from error
 
 
+class _CountingReader:
+    """Knows how far a stream has been read, which not every decompressor can tell."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self.position = stream, 0
+
+    def read(self, size: int) -> bytes:
+        data = self._stream.read(size)
+        self.position += len(data)
+        return data
+
+
 def _decompressed(packed: BinaryIO, suffix: str) -> BinaryIO:
     if suffix == "zip":
         archive = zipfile.ZipFile(packed)
@@ -101,16 +113,16 @@ def _lines(table: BinaryIO) -> Iterator[str]:
 
 def _member_lines(stream: BinaryIO, member: str) -> Iterator[str]:
     """The member's lines. The archive is read to its end, since only that shows it is intact."""
-    found = False
-    with tarfile.open(fileobj=stream, mode="r|", bufsize=tarfile.BLOCKSIZE) as archive:
+    found, reader = False, _CountingReader(stream)
+    with tarfile.open(fileobj=reader, mode="r|") as archive:
         for entry in archive:
             if entry.name == member and entry.isfile() and not found:
                 found = True
                 yield from _lines(archive.extractfile(entry))
-    if not stream.read(_DRAIN_BYTES):
-        raise EOFError("the archive ends before its end-of-archive blocks")
-    while stream.read(_DRAIN_BYTES):
+    while reader.read(_DRAIN_BYTES):
         pass
+    if reader.position < archive.offset + tarfile.BLOCKSIZE:
+        raise EOFError("the archive ends before its end-of-archive block")
     if not found:
         raise Rejected("missing_member", f"the archive has no member {member}")
 

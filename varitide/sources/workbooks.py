@@ -96,4 +96,4 @@ def scan_workbooks(workbooks: DataFrame, layouts: Mapping[str, SheetLayout]) ->
     unknown source, or lacks its sheet or a column gives no rows and never stops the others.
     """
     decoded = workbooks.mapInArrow(partial(_decode, layouts), from_arrow_schema(_DECODED_SCHEMA))
-    return WorkbookScan(stage(decoded, "workbooks"), layouts)
+    return WorkbookScan(stage(decoded), layouts)

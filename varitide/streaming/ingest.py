@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varitide.functions.dates import month_label
-from varitide.runtime import lookup_side
+from varitide.runtime import lookup_side, materialize
 from varitide.schema import SAMPLE_COLUMNS, schema_of
 from varitide.sources.dumps import scan_dumps
 from varitide.sources.keyed_table import KeyedTable
@@ -45,12 +45,13 @@ class DumpWarehouse:
             return
         offered = files.groupBy("file_name", F.sha2("file_bytes", 256).alias("content_sha256"))
         offered = offered.agg(F.min("file_id").alias("file_id"))
-        new = offered.join(self._ledger.read().select(*_DELIVERY), _DELIVERY, "anti")
-        new = lookup_side(new.drop("file_name"))
-        scan = scan_dumps(files.join(new, "file_id", "semi"))
-        write_table(scan.records(), f"{self._folder}/records/batch={batch_no}")
-        entries = scan.files.join(new, "file_id").select(*self._ledger.read().columns)
-        self._ledger.merge(entries, batch_no)
+        known = self._ledger.read()
+        new = lookup_side(offered.join(known.select(*_DELIVERY), _DELIVERY, "anti").drop("file_name"))
+        # Spark clears checkpoints that are no longer used, so a long stream leaves no copies behind.
+        scan = scan_dumps(files.join(new, "file_id", "semi"), store=materialize)
+        records = scan.records().hint("rebalance")
+        write_table(records, f"{self._folder}/records/batch={batch_no}")
+        self._ledger.merge(scan.files.join(new, "file_id").select(*known.columns), batch_no)
 
     def deliveries(self) -> DataFrame:
         """Every delivery seen so far, with its status and, if it was rejected, the reason."""
