@@ -40,7 +40,8 @@ SAMPLE_POOLS = {
     ],
     "location_path": [
         "Europe / Russia / North", "Europe/Russia", "Europe / Russia / North / Town", "Asia/ Peru ",
-        "Europe / Crimea", "Asia / Perú / ", "Europe //Russia", "/ Russia", "Asia /\tPeru", "", None,
+        "Europe / Crimea", "Asia / Perú / ", "Europe //Russia", "/ Russia", "Asia /\tPeru",
+        "", None,
     ],
     "collection_date": DATES,
     "pango_lineage": LINEAGES,
@@ -106,7 +107,9 @@ def write_awkward_tables(folder: Path, seed: int = 11) -> None:
         return {**row, "aa_substitutions": draw([f"({listed})"] * 8 + [listed, None])}
 
     samples = [sample() for _ in range(600)]
-    samples += [*samples[:30], {}, {"accession_id": "X", "virus_name": "only", "sequence_length": 4}]
+    samples += [
+        *samples[:30], {}, {"accession_id": "X", "virus_name": "only", "sequence_length": 4}
+    ]
     deliver(folder, "sample_metadata", samples[:300])
     deliver(folder, "sample_metadata", samples[300:])
 
@@ -147,11 +150,16 @@ def write_awkward_tables(folder: Path, seed: int = 11) -> None:
         "fasta_files",
         [{"fasta_id": i, "file_name": "a", "fasta_text": t} for i, t in enumerate(FASTA_TEXTS)],
     )
-    deliver(folder, "lineage_aliases", [{"alias_name": a, "stands_for": b} for a, b in ALIASES.items()])
+    deliver(
+        folder, "lineage_aliases", [{"alias_name": a, "stands_for": b} for a, b in ALIASES.items()]
+    )
     deliver(
         folder,
         "lineage_watchlist",
-        [{"watch_id": i, "watch_label": a, "lineage_glob": b} for i, (a, b) in enumerate(WATCHLIST)],
+        [
+            {"watch_id": number, "watch_label": label, "lineage_glob": glob}
+            for number, (label, glob) in enumerate(WATCHLIST)
+        ],
     )
 
 

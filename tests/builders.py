@@ -55,7 +55,9 @@ def hour(number: int) -> datetime:
     return datetime(2023, 5, 1, tzinfo=timezone.utc) + timedelta(hours=number)
 
 
-def update(update_id: int, at_hour: int, accession: str | None, lineage: str | None, **more) -> dict:
+def update(
+    update_id: int, at_hour: int, accession: str | None, lineage: str | None, **more
+) -> dict:
     """An update that calls the lineage; the lineage "withdrawn" makes it a withdrawal."""
     return {
         "update_id": update_id,
@@ -68,10 +70,10 @@ def update(update_id: int, at_hour: int, accession: str | None, lineage: str | N
 
 
 _EIGHT_SAMPLES = """
-E1|Russia/SPE-OWN-1|Russia / North|2021-01-03|AY.122|VOC Delta GK|Spike_D614G,Spike_L452R,N_R203M
-E2|Russia/SPE-OWN-2|Russia / North|2022-01-10|BA.1|VOC Omicron|Spike_D614G,Spike_H69del,Spike_ins214EPE
-E3|Russia/SPE-LAB-3|Russia / North|2022-01-11|BA.1.1.2|VOC Omicron|Spike_D614G,Spike_H69del
-E4|Russia/SPE-LAB-4|Russia / North|2022-01|B.1.617.2|Former VOC Delta|Spike_D614G,NS8_Q27stop
+E1|Russia/SPE-OWN-1|Russia|2021-01-03|AY.122|VOC Delta GK|Spike_D614G,Spike_L452R,N_R203M
+E2|Russia/SPE-OWN-2|Russia|2022-01-10|BA.1|VOC Omicron|Spike_D614G,Spike_H69del,Spike_ins214EPE
+E3|Russia/SPE-LAB-3|Russia|2022-01-11|BA.1.1.2|VOC Omicron|Spike_D614G,Spike_H69del
+E4|Russia/SPE-LAB-4|Russia|2022-01|B.1.617.2|Former VOC Delta|Spike_D614G,NS8_Q27stop
 E5|Russia/MOW-OWN-5|Russia / Moscow|2022-02-01|BA.10|-|
 E6|Russia/CR-LAB-6|Crimea|2022-02-30|BA.1.1|VOC Omicron|-
 E7|Russia/Omsk-LAB-7|Russia / Omsk|2022|Unassigned|-|Spike_D614G
@@ -166,7 +168,9 @@ def workbook(
         + "</row>"
         for number, row in enumerate(rows, 1)
     )
-    links = {"worksheet": ("notes", "table"), "styles": ("styles",), "sharedStrings": ("sharedStrings",)}
+    links = {
+        "worksheet": ("notes", "table"), "styles": ("styles",), "sharedStrings": ("sharedStrings",)
+    }
     parts = {
         "workbook.xml": (
             f'<workbook xmlns="urn:main" xmlns:r="urn:links"><workbookPr date1904="{in_1904:d}"/>'

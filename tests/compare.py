@@ -30,7 +30,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)]
+    exact = [
+        v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)
+    ]
     return repr(exact), [f"{value:.6e}" for value in row if isinstance(value, float)]
 
 

@@ -149,7 +149,9 @@ def test_lineage_composition_with_its_matrix_and_rare_groups(samples):
 
 
 def test_a_sample_counts_in_every_cohort_and_a_repeated_glob_repeats_its_rows(samples):
-    wide = [("BA.1*", 69, "del", 2, 0.5), ("BA.1*", 214, "EPE", 1, 0.25), ("BA.1*", 614, "G", 2, 0.5)]
+    wide = [
+        ("BA.1*", 69, "del", 2, 0.5), ("BA.1*", 214, "EPE", 1, 0.25), ("BA.1*", 614, "G", 2, 0.5)
+    ]
     exact = [("BA.1", 69, "del", 1, 1.0), ("BA.1", 214, "EPE", 1, 1.0), ("BA.1", 614, "G", 1, 1.0)]
     raw = samples.select(*substitutions.PROFILE_INPUTS)
     assert_same_rows(substitutions.profile(raw, ["BA.1*", "BA.1", "BA.1", "Q"]), wide + 2 * exact)

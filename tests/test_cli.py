@@ -29,7 +29,8 @@ def dump(tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="module")
 def extract(spark, dump) -> Path:
-    run(f"extract {dump} --location Russia --location Crimea --enrich --compress gz --name x", dump.parent)
+    options = "--location Russia --location Crimea --enrich --compress gz --name x"
+    run(f"extract {dump} {options}", dump.parent)
     return dump.parent / "x.tsv.gz"
 
 

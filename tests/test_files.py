@@ -65,7 +65,9 @@ def test_an_xz_part_of_many_batches_is_one_readable_file(spark, tmp_path):
 
 def test_files_of_different_layouts_are_read_by_header(spark, tmp_path):
     (tmp_path / "a.tsv").write_bytes(TABLE)
-    (tmp_path / "b.tsv.gz").write_bytes(packed("b.gz", tsv(["Accession ID", "Own lab"], ["C", True])))
+    (tmp_path / "b.tsv.gz").write_bytes(
+        packed("b.gz", tsv(["Accession ID", "Own lab"], ["C", True]))
+    )
     paths = [str(tmp_path / "a.tsv"), str(tmp_path / "b.tsv.gz")]
     samples = read_delimited(spark, paths, line_breaks_in_cells=False)
     assert samples.columns == ["sequence_length", "accession_id", "Extra", "own_lab"]
@@ -128,7 +130,8 @@ def test_a_flawed_dump_gives_no_records_and_a_reason(spark):
 
 
 def test_odd_but_readable_dumps(spark):
-    table = b'\xef\xbb\xbf\r\nNote\tHost\tNote\r\n"a\r\nb"\t\tsecond\r\n\r\nshort\n' + b"x" * 300_000
+    table = b'\xef\xbb\xbf\r\nNote\tHost\tNote\r\n"a\r\nb"\t\tsecond\r\n\r\nshort\n'
+    table += b"x" * 300_000
     records = scan_dumps(dumps(spark, {"a.tsv": table})).records()
     shown = records.select("sample_note", "host_species", F.col("other_columns")["Note.1"])
     expected = [("a\r\nb", None, "second"), ("short", None, None), ("x" * 300_000, None, None)]
@@ -158,7 +161,8 @@ def test_sheet_cells_become_text(shared):
         Styled(25004001): "25004001",
     }
     content = workbook([["value"], *[[cell] for cell in cells]], shared=shared)
-    assert [row for _, (row,) in read_sheet(content, SheetLayout(("value",), "Data"))] == [*cells.values()]
+    rows = read_sheet(content, SheetLayout(("value",), "Data"))
+    assert [text for _, (text,) in rows] == list(cells.values())
 
 
 def test_sheet_layout_options():

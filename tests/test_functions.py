@@ -74,7 +74,7 @@ def test_globs_agree_with_fnmatch(spark, globs):
 
 
 def test_many_stars_do_not_backtrack(spark):
-    assert evaluate(spark, lambda text: matches_glob(text, "*a" * 30 + "*b"), ["a" * 500]) == [False]
+    assert_maps(spark, lambda text: matches_glob(text, "*a" * 30 + "*b"), {"a" * 500: False})
 
 
 def test_a_single_glob_must_be_given_in_a_list(spark):
@@ -111,11 +111,17 @@ def test_percentages_are_rounded_half_to_even(spark):
 
 
 def test_lineage_names(spark):
-    assert_maps(spark, lineages.lineage_cut, {"B.1.617.2": "B.1.617", "Unassigned": "U", "ba": None})
+    assert_maps(
+        spark, lineages.lineage_cut, {"B.1.617.2": "B.1.617", "Unassigned": "U", "ba": None}
+    )
     assert_maps(spark, lineages.parent_name, {"B.1.7": "B.1", "B": None, "B.": "B"})
     assert_maps(spark, lineages.ancestry, {"B.1.7": ["B", "B.1", "B.1.7"], None: None})
-    assert_maps(spark, lineages.lineage_class, {"XBB.1": "XBB.*", "B": "Другое", "Unassigned": None})
-    assert_maps(spark, lineages.variant_cut, {"Вариант неясен": "неясен", " VOC x": "VOC", "A": None})
+    assert_maps(
+        spark, lineages.lineage_class, {"XBB.1": "XBB.*", "B": "Другое", "Unassigned": None}
+    )
+    assert_maps(
+        spark, lineages.variant_cut, {"Вариант неясен": "неясен", " VOC x": "VOC", "A": None}
+    )
 
 
 def test_places(spark):

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import Styled, eight_samples, frame, packed, tsv, workbook, written_rows
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from varitide.jobs import surveillance
 from varitide.jobs.extract import ExtractOptions, extract_files, extract_table
 from varitide.jobs.quarantine import quarantine_failures
@@ -55,7 +55,9 @@ def test_extract_from_dumps_keeps_unknown_columns_and_reports_rejections(spark,
     assert extract.path == f"{tmp_path}/metadata-{date.today()}.tsv.xz"
     assert (extract.rows_read, extract.rows_kept) == (3, 2)
     rows = written_rows(extract.path)
-    own, derived = ([field.header for field in fields] for fields in (SAMPLE_FIELDS, DERIVED_FIELDS))
+    own, derived = (
+        [field.header for field in fields] for fields in (SAMPLE_FIELDS, DERIVED_FIELDS)
+    )
     assert list(rows[0]) == [*own, "Passage", "passage", *derived]
     found = sorted((row["ISO"], row["Passage"], row["passage"]) for row in rows)
     assert found == [("", "", "none"), ("Crimea", "cell", "")]
@@ -153,7 +155,9 @@ def test_every_sample_is_either_clean_or_in_quarantine(spark, tmp_path):
     quarantine_failures(frame(spark, eight_samples() + eight_samples()[:1]), str(tmp_path))
     clean = pq.read_table(tmp_path / "outcome=clean")
     assert sorted(clean["accession_id"].to_pylist()) == ["E2", "E3", "E5"]
-    failing = pq.read_table(tmp_path / "outcome=quarantine").select(["accession_id", "failed_rules"])
+    failing = pq.read_table(tmp_path / "outcome=quarantine").select(
+        ["accession_id", "failed_rules"]
+    )
     expected = [
         *[("E1", ["repeated_accession"])] * 2,
         ("E4", ["no_full_date"]),

@@ -80,7 +80,9 @@ def test_alias_chains_of_any_length_beside_loops(spark):
     targets = {f"A{number}": f"A{number - 1}.{number}" for number in range(1, 151)}
     targets |= {"X": "Y.1", "Y": "Z", "Z": "X.2", "INTO": "X.3", "SELF": "SELF"}
     rows = [{"alias_name": alias, "stands_for": target} for alias, target in targets.items()]
-    resolved = {row[0]: row[1:] for row in rows_of(resolve_aliases(frame(spark, rows, "lineage_aliases")))}
+    resolved = {
+        row[0]: row[1:] for row in rows_of(resolve_aliases(frame(spark, rows, "lineage_aliases")))
+    }
     assert resolved["A150"] == (".".join(["A0", *map(str, range(1, 151))]), 150)
     assert {resolved[alias] for alias in ("X", "Y", "Z", "INTO", "SELF")} == {(None, None)}
 

@@ -24,8 +24,10 @@ def collected(week: int, lineage: str, count: int, country: str = "Peru") -> lis
 
 
 def test_growth_is_the_ratio_of_the_odds_and_separated_groups_are_left_out(spark):
-    rows = collected(0, "XBB", 10) + collected(0, "B", 40) + collected(2, "XBB", 45) + collected(2, "B", 20)
-    rows += collected(0, "B", 9, "Laos") + collected(1, "B", 9, "Laos") + collected(1, "XBB", 9, "Laos")
+    rows = collected(0, "XBB", 10) + collected(0, "B", 40)
+    rows += collected(2, "XBB", 45) + collected(2, "B", 20)
+    for week, lineage in ((0, "B"), (1, "B"), (1, "XBB")):
+        rows += collected(week, lineage, 9, "Laos")
     rates = growth_rates(frame(spark, [*rows, {}]), date(2022, 10, 1), date(2023, 3, 31))
     assert_same_rows(rates, [("Peru", "XBB.*", 55, 115, 3.0), ("Peru", "B", 60, 115, 1 / 3)])
 
@@ -36,7 +38,9 @@ def test_the_forecast_continues_a_rise_and_ignores_the_future(spark):
         rows += collected(week, "XBB", round(60 * 1.5**week)) + collected(week, "BA.5", 60)
     forecast = rows_of(forecast_shares(frame(spark, rows), SUNDAY))
     for country in ("Peru", "Laos"):
-        rising = [share for c, _, name, share in sorted(forecast) if (c, name) == (country, "XBB.*")]
+        rising = [
+            share for c, _, name, share in sorted(forecast) if (c, name) == (country, "XBB.*")
+        ]
         assert len(rising) == 4 and rising == sorted(rising) and 0.5 < rising[0] < 0.65
     with_future = frame(spark, rows + collected(1, "BQ.1", 500) + collected(1, "B", 1, "Chad"))
     assert_same_rows(forecast_shares(with_future, SUNDAY), forecast)

@@ -73,7 +73,8 @@ def evidence(one: tuple, other: tuple) -> int:
     name = name_agreement(NAMES[one[0]], NAMES[other[0]])
     address = address_agreement(ADDRESSES[one[1]], ADDRESSES[other[1]])
     birth = birth_agreement(BIRTHS[one[2]], BIRTHS[other[2]])
-    return people.NAME_BITS.get(name, -99) + people.ADDRESS_BITS[address] + people.BIRTH_BITS[birth]
+    bits = people.EVIDENCE_BITS
+    return bits["name"].get(name, -99) + bits["address"][address] + bits["birth"][birth]
 
 
 def test_probable_matches_equal_those_of_comparing_every_pair(spark):
@@ -93,7 +94,9 @@ def test_probable_matches_equal_those_of_comparing_every_pair(spark):
 
 def test_a_nameless_entry_at_a_crowded_address_scores_low(spark):
     residents = [("b", f"Жилец{n} Имя{n}", HOME, "1985", "") for n in range(0, 5000, 11)]
-    rows = [("a", "Без имени", HOME, "1985", ""), ("a", "Жилец11 Имя11", HOME, BORN, ""), *residents]
+    rows = [
+        ("a", "Без имени", HOME, "1985", ""), ("a", "Жилец11 Имя11", HOME, BORN, ""), *residents
+    ]
     found = people.probable_matches(spark.createDataFrame(rows, ENTRY)).where("source_id = 'a'")
     nameless, named = sorted(found.collect())
     assert (nameless.equally_good, named.equally_good) == (len(residents), 1)

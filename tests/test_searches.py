@@ -24,7 +24,7 @@ def test_mosaics_are_found_and_look_alikes_are_not(spark):
     rows = [sample(profile, pango_lineage=name) for name, profile in profiles.items()] * 10
     suspects = {
         "mosaic": ("B.1", [*first[:7], *second[7:], "E_A1F"]),
-        "unassigned mosaic": (None, second[:4] + first[4:]),
+        "uncalled": (None, second[:4] + first[4:]),
         "miscalled": ("B.1", second),
         "mixed infection": ("B.1", first + second),
         "scrambled": ("B.1", first[::2] + second[1::2]),
@@ -36,7 +36,7 @@ def test_mosaics_are_found_and_look_alikes_are_not(spark):
     aliases = frame(spark, [{"alias_name": "C", "stands_for": "B.1.1"}], "lineage_aliases")
     expected = [
         ("mosaic", "B.1", "B.1", "B.2", "Spike", 40, "Spike_A5C", "Spike_A40D", 7, 5, 0, 10),
-        ("unassigned mosaic", None, "B.2", "B.1", "NSP12", 40, "NSP12_A5D", "NSP12_A40C", 4, 8, 0, 8),
+        ("uncalled", None, "B.2", "B.1", "NSP12", 40, "NSP12_A5D", "NSP12_A40C", 4, 8, 0, 8),
     ]
     assert_same_rows(recombinants.screen(frame(spark, [*rows, rows[30], {}]), aliases), expected)
 

@@ -45,10 +45,15 @@ def data_dir(tables, data_root, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def results(request, spark, tables, data_dir):
     """The selected queries' results, computed a few at a time ahead of the tests that read them."""
-    calls = [item.callspec.params for item in request.session.items if item.module is request.module]
-    names = [call["name"] for call in calls if call["tables"] == tables]
+
+    def compute(name: str):
+        return QUERIES[name].run(spark, data_dir).toArrow()
+
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in items]
+    names = [case["name"] for case in cases if case["tables"] == tables]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda n: QUERIES[n].run(spark, data_dir).toArrow(), name) for name in names}
+    yield {name: pool.submit(compute, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

@@ -37,7 +37,9 @@ def test_a_merge_that_stops_midway_leaves_the_last_state_and_can_be_run_again(sp
     store.load(frame(spark, [{"accession_id": "A", "pango_lineage": "old"}]))
     updates = feed(spark, update(1, 1, "A", "new")).repartition(2)
     with pytest.raises(PySparkException):
-        store.merge(updates.withColumn("sample_note", F.raise_error("lost executor").cast("string")))
+        store.merge(
+            updates.withColumn("sample_note", F.raise_error("lost executor").cast("string"))
+        )
     assert [row.pango_lineage for row in store.samples().collect()] == ["old"]
     store.merge(updates)
     assert [row.pango_lineage for row in store.samples().collect()] == ["new"]
@@ -45,7 +47,9 @@ def test_a_merge_that_stops_midway_leaves_the_last_state_and_can_be_run_again(sp
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1, 0)])
 def test_updates_give_the_same_samples_in_any_order(spark, tmp_path, order):
-    dump = [{"accession_id": name, "pango_lineage": "dump"} for name in ("A", "A", "B", "C", "C", None)]
+    dump = [
+        {"accession_id": name, "pango_lineage": "dump"} for name in ("A", "A", "B", "C", "C", None)
+    ]
     batches = [
         [update(1, 1, "A", "early"), update(2, 1, "B", "early"), update(3, 1, "D", "withdrawn")],
         [update(4, 1, "A", None), update(5, 2, "B", "withdrawn"), update(6, 2, "D", "back")],
@@ -71,7 +75,8 @@ def test_a_sample_that_moves_leaves_its_old_cell_once(spark, tmp_path):
     ]
     store.load(frame(spark, dump))
     figures.refresh()
-    moves = update(1, 1, "A", "XBB", **placed("2023-02")), update(2, 1, "C", "B", **placed("2023-02"))
+    february = placed("2023-02")
+    moves = update(1, 1, "A", "XBB", **february), update(2, 1, "C", "B", **february)
     expected = [
         ("Crimea", "2022-12", 1, 0, 0, 0, 0),
         ("Crimea", "2023-01", 0, 0, None, -1, -1),
@@ -86,7 +91,9 @@ def test_a_sample_that_moves_leaves_its_old_cell_once(spark, tmp_path):
 
 def test_a_late_update_splits_a_stored_version(spark, tmp_path):
     history = HistoryStore(spark, str(tmp_path))
-    history.record(feed(spark, update(1, 1, "A", "B.1"), update(2, 5, "A", "B.1"), update(3, 1, "Z", None)))
+    history.record(
+        feed(spark, update(1, 1, "A", "B.1"), update(2, 5, "A", "B.1"), update(3, 1, "Z", None))
+    )
     history.record(feed(spark, update(4, 3, "A", "withdrawn"), update(2, 5, "A", "B.1")))
     expected = [
         ("A", 1, "B.1", False, hour(1), hour(3), 1),

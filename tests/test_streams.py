@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -63,8 +64,9 @@ def test_dumps_are_loaded_from_a_folder_as_they_are_delivered(spark, tmp_path):
     inbox.mkdir()
     job = warehouse.follow(dumps_arriving_at(spark, str(inbox)))
     assert job.catch_up().isEmpty()
-    for name, accession in (("a.tar.xz", "A"), ("b.tsv", "B")):
+    for name, accession, modified in (("a.tar.xz", "A", 1.7e9), ("much older.tsv", "B", 1.6e9)):
         (inbox / name).write_bytes(packed(name, tsv(["Accession ID"], [accession])))
+        os.utime(inbox / name, (modified, modified))
         records = job.catch_up()
     assert_same_rows(records.select("accession_id", "batch"), [("A", 0), ("B", 1)])
 

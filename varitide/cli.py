@@ -110,7 +110,9 @@ def _frequency(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Store the enriched samples and the four analyses; run it again to resume."""
-    settings = RunSettings(args.lineage, args.lineage, args.lineage, _periods(args), site=_site(args))
+    settings = RunSettings(
+        args.lineage, args.lineage, args.lineage, _periods(args), site=_site(args)
+    )
     run_surveillance(_samples(spark, args), args.output_dir, settings).show()
 
 
@@ -133,7 +135,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _shared_options() -> dict[str, ArgumentParser]:
-    groups = {n: ArgumentParser(add_help=False) for n in ("input", "site", "lineage", "time", "gene")}
+    groups = {
+        n: ArgumentParser(add_help=False) for n in ("input", "site", "lineage", "time", "gene")
+    }
     groups["input"].add_argument("metadata", help="a text file or folder, a dump, or *.parquet")
     site = groups["site"]
     site.add_argument("--country", default=DEFAULT_SITE.country)
@@ -144,7 +148,9 @@ def _shared_options() -> dict[str, ArgumentParser]:
         action="store_true",
         help="the input is plain text without line breaks in cells, so files can be split",
     )
-    groups["lineage"].add_argument("--lineage", action="append", default=[], help="a glob; repeatable")
+    groups["lineage"].add_argument(
+        "--lineage", action="append", default=[], help="a glob; repeatable"
+    )
     groups["time"].add_argument("--step", choices=PERIOD_COLUMNS, default="week")
     groups["time"].add_argument("--from", dest="start", help="the first period, such as 2022-W02")
     groups["time"].add_argument("--to", dest="end", help="the last period")
@@ -178,7 +184,9 @@ def _parser() -> ArgumentParser:
 
     option = command(_mix, "input", "site", "time")
     option("--cutoff", type=float, default=composition.RARE_CUTOFF)
-    option("--matrix", action="store_true", help="also write periods by labels, and the rare groups")
+    option(
+        "--matrix", action="store_true", help="also write periods by labels, and the rare groups"
+    )
     option("--prepared", action="store_true", help="also write the samples with their labels")
 
     command(_profile, "input", "site", "lineage", "gene")

@@ -10,7 +10,7 @@ _SHIFTS_AND_FACTORS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31,
 
 
 def scramble(numbers: np.ndarray, seed: int) -> np.ndarray:
-    """Map 64-bit numbers one to one to unsigned ones that look random, differently for each seed."""
+    """Map 64-bit numbers one to one to random-looking unsigned ones, anew for each seed."""
     mixed = numbers.astype(np.uint64) + np.uint64((seed + 1) * _INCREMENT % 2**64)
     for shift, factor in _SHIFTS_AND_FACTORS:
         mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)

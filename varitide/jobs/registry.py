@@ -32,7 +32,9 @@ def export_sheets(
     Args:
         keep: Sheet columns to return in front of the common ones; they are not written.
     """
-    tables = {source: normalize_sheet(rows, source, scheme, keep) for source, rows in sheets.items()}
+    tables = {
+        source: normalize_sheet(rows, source, scheme, keep) for source, rows in sheets.items()
+    }
     everything = reduce(DataFrame.unionByName, tables.values())
     writes = [
         partial(write_delimited, conform(table, scheme.columns), f"{folder}/{source}.tsv")

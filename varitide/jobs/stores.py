@@ -66,7 +66,7 @@ class SampleStore:
         )
 
     def samples(self, version: int | None = None) -> DataFrame:
-        """The samples that stand, with ``update_id`` and ``issued_at``, null for rows of the dump."""
+        """The samples that stand, with ``update_id`` and ``issued_at``, null for dump rows."""
         rows = self.table.read(version)
         return rows.where(~F.col("is_withdrawn").eqNullSafe(True)).drop("is_withdrawn")
 
@@ -82,7 +82,9 @@ class RegionalFigures:
     the cells concerned. The cells carry the store's version, so no change is added twice.
     """
 
-    INPUT_COLUMNS = ("accession_id", "virus_name", "location_path", "collection_date", "pango_lineage")
+    INPUT_COLUMNS = (
+        "accession_id", "virus_name", "location_path", "collection_date", "pango_lineage"
+    )
     _CHANGE_OF = {"sequencing_volume": "volume_change", "lineage_count": "count_change"}
 
     def __init__(
@@ -108,7 +110,8 @@ class RegionalFigures:
 
     def cells(self) -> DataFrame:
         """The current figures, and how far each count has moved from the baseline."""
-        cells = with_proportion(self._table.read())
+        sampled_now_or_before = (F.col("sequencing_volume") > 0) | (F.col("volume_change") < 0)
+        cells = with_proportion(self._table.read().where(sampled_now_or_before))
         return cells.select(*self._cell, *self._CHANGE_OF, "proportion", *self._CHANGE_OF.values())
 
     def _counts(self, samples: DataFrame) -> DataFrame:
@@ -121,7 +124,9 @@ class RegionalFigures:
             counts = self._counts(changed.passing(self._store.samples(version)))
             signed = {name: sign * F.col(name) for name in self._CHANGE_OF}
             changes = {change: signed[name] for name, change in self._CHANGE_OF.items()}
-            terms = terms.unionByName(counts.withColumns({**signed, **changes, "moved": F.lit(True)}))
+            terms = terms.unionByName(
+                counts.withColumns({**signed, **changes, "moved": F.lit(True)})
+            )
         sums = [F.sum(name).alias(name) for name in self._figures]
         cells = terms.groupBy(*self._cell).agg(*sums, F.max("moved").alias("moved"))
         return cells.where("moved").drop("moved")
@@ -143,7 +148,9 @@ class HistoryStore:
     def __init__(self, spark: SparkSession, path: str):
         calls_schema = f"{schema_of(self._CALL_COLUMNS)}, {UPDATE_STAMP_SCHEMA}"
         self._calls = KeyedTable(spark, f"{path}/calls", calls_schema, ["update_id"])
-        self._versions = KeyedTable(spark, f"{path}/versions", self._VERSIONS_SCHEMA, ["accession_id"])
+        self._versions = KeyedTable(
+            spark, f"{path}/versions", self._VERSIONS_SCHEMA, ["accession_id"]
+        )
 
     def record(self, updates: DataFrame) -> None:
         """Take in a batch of updates. After a stop, recording the same batch again completes it."""

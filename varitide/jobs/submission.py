@@ -36,9 +36,7 @@ def build_package(
         "fasta_id", "record_no", "virus_name", "sequence_sha256", "package_status", "accession_id"
     )
     writer = package.write.mode("overwrite").option("maxRecordsPerFile", records_per_file)
-    manifest, _ = run_together(
-        samples.sparkSession,
-        [partial(materialize, manifest), partial(writer.json, package_path, ignoreNullFields=False)],
-    )
+    write = partial(writer.json, package_path, ignoreNullFields=False)
+    manifest, _ = run_together(samples.sparkSession, [partial(materialize, manifest), write])
     set_aside(manifest.where(~is_ready), f"{folder}/held_back", "records held back")
     return manifest

@@ -63,7 +63,9 @@ def _analyses(
             "occurrences",
         ),
         "substitution_timeline": (
-            partial(timeline, samples, settings.timeline_lineages, periods, settings.timeline_cutoff),
+            partial(
+                timeline, samples, settings.timeline_lineages, periods, settings.timeline_cutoff
+            ),
             "occurrences",
         ),
     }

@@ -23,11 +23,15 @@ def profile_clusters(
     dimensions, so the centres stay small however many different substitutions there are.
     """
     is_point = F.col("haplotype") != ""
-    counts, points = materialize_measuring(haplotype_counts(samples, gene=gene), F.count_if(is_point))
+    counts, points = materialize_measuring(
+        haplotype_counts(samples, gene=gene), F.count_if(is_point)
+    )
     counts = spread(counts).where(is_point)
     if points < 2 or clusters < 2:
         return counts.withColumn("cluster_id", F.lit(0))
-    hashing = HashingTF(inputCol="members", outputCol="features", numFeatures=_DIMENSIONS, binary=True)
+    hashing = HashingTF(
+        inputCol="members", outputCol="features", numFeatures=_DIMENSIONS, binary=True
+    )
     vectors = hashing.transform(counts.withColumn("members", haplotype_members(F.col("haplotype"))))
     k_means = KMeans(
         k=clusters, weightCol="sample_count", predictionCol="cluster_id", seed=seed, tol=0.02

@@ -6,7 +6,7 @@ from it by as much as its own recent samples did, and the less the fewer samples
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -73,7 +73,9 @@ def forecast_shares(
     levels = []
     for k in classes:
         expected = F.col("total") * F.get(F.lit(fitted[:, k].tolist()), "weeks_ago")
-        seen, due = (F.sum(recency * count) + _COUNTRY_PRIOR for count in (F.col(f"n{k}"), expected))
+        seen, due = (
+            F.sum(recency * count) + _COUNTRY_PRIOR for count in (F.col(f"n{k}"), expected)
+        )
         levels.append(F.coalesce(seen / due, F.lit(1.0)))
     countries = weekly.groupBy("country").agg(F.array(*levels).alias("levels"))
 
@@ -104,7 +106,8 @@ def _fit_trend(weeks: np.ndarray, counts: np.ndarray) -> np.ndarray:
     trend = np.zeros((2, classes))
     for _ in range(200):
         shares = _shares(trend, weeks)
-        gradient = (design.T @ (counts - totals[:, None] * shares)).ravel() - precision * trend.ravel()
+        residuals = counts - totals[:, None] * shares
+        gradient = (design.T @ residuals).ravel() - precision * trend.ravel()
         curvature = np.diag(precision) + sum(
             total * np.kron(np.outer(row, row), np.diag(share) - np.outer(share, share))
             for total, row, share in zip(totals, design, shares)

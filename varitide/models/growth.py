@@ -72,7 +72,7 @@ def _daily_slopes(
 
 
 def _daily_slope(days: np.ndarray, totals: np.ndarray, members: int, mean_day: float) -> float:
-    """Newton's method with step halving. Counted from the members' mean day, their days sum to 0."""
+    """Newton's method with step halving. Days are counted from the members' mean day."""
     design = np.stack([np.ones(len(days)), days - mean_day])
     weights, observed = totals / totals.sum(), np.array([members / totals.sum(), 0.0])
 

@@ -49,7 +49,9 @@ def _contract(links: DataFrame, level: int) -> tuple[DataFrame, DataFrame | None
     forward = F.struct("a", "b")
     backward = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     by_node = links.select(F.inline(F.array(forward, backward))).hint("rebalance", "a")
-    local = by_node.mapInArrow(partial(_local_roots, level), "node long, root long, at_home boolean")
+    local = by_node.mapInArrow(
+        partial(_local_roots, level), "node long, root long, at_home boolean"
+    )
     seen = local.groupBy("node").agg(
         F.min(F.when(F.col("at_home"), F.col("root"))).alias("component"),
         F.collect_set("root").alias("roots"),  # at most one per task

@@ -142,7 +142,9 @@ def backfill(samples: DataFrame, wait_days: int = 21) -> DataFrame:
         )
     )
     shares = {
-        f"{view}_share": F.try_divide(f"{view}_count", _total_per("collection_week", f"{view}_count"))
+        f"{view}_share": F.try_divide(
+            f"{view}_count", _total_per("collection_week", f"{view}_count")
+        )
         for view in ("early", "final")
     }
     return counts.withColumns(shares).where(F.col("lineage_group").isNotNull())

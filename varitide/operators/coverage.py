@@ -37,7 +37,9 @@ def volume_rollup(samples: DataFrame, periods: Periods = MONTHS, depth: int = 3)
 
     repeating = KeyFilter(repeated_accessions(samples), "accession_id")
     repeated = repeating.passing(with_accession(samples))
-    repeats = by_place(repeated, "accession_id").select(*cell, (F.col("volume") - 1).alias("repeats"))
+    repeats = by_place(repeated, "accession_id").select(
+        *cell, (F.col("volume") - 1).alias("repeats")
+    )
     return (
         by_place(samples, "pango_lineage")
         .unionByName(repeats, allowMissingColumns=True)

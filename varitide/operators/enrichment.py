@@ -54,7 +54,9 @@ def with_columns(samples: DataFrame, *columns: str, needed_by: str) -> DataFrame
     site. A missing column that can't be derived is an error.
     """
     present = samples.columns
-    derivable = [name for name in dict.fromkeys(columns) if name in _RECIPES and name not in present]
+    derivable = [
+        name for name in dict.fromkeys(columns) if name in _RECIPES and name not in present
+    ]
     require_columns(samples, [name for name in columns if name not in derivable], needed_by)
     if derivable:
         samples = enrich(samples, *derivable)

@@ -100,7 +100,7 @@ def cooccurrence(
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-zero upper triangle of XᵀWX, for X the 0/1 matrix of haplotypes and W their counts."""
+    """The non-zero upper triangle of XᵀWX, for 0/1 haplotypes X and their counts W."""
     for batch in batches:
         for offset in range(0, len(batch), _BLOCK_HAPLOTYPES):
             block = batch.slice(offset, _BLOCK_HAPLOTYPES)
@@ -160,7 +160,8 @@ def local_clusters(samples: DataFrame) -> DataFrame:
         F.col(f"print_{salt}").bitwiseXOR(F.xxhash64(F.lit(salt), "member")).alias(f"print_{salt}")
         for salt in (0, 1)
     ]
-    probes = nodes.withColumn("member", F.explode(members)).select(F.col("node").alias("a"), *less_one)
+    probes = nodes.withColumn("member", F.explode(members))
+    probes = probes.select(F.col("node").alias("a"), *less_one)
     targets = lookup_side(nodes.select(F.col("node").alias("b"), "print_0", "print_1"))
     links = probes.join(targets, ["print_0", "print_1"]).select("a", "b")
     return (

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varitide.functions.dates import age_at_sampling, full_date, week_label
@@ -15,8 +15,9 @@ from varitide.functions.measures import has_several
 from varitide.functions.origin import is_own_lab, swab_number
 from varitide.functions.text import matches_whole
 from varitide.operators.enrichment import enrich
+from varitide.operators.people import IDENTITY, person_clusters
 from varitide.operators.revisions import with_accession
-from varitide.runtime import lookup_side
+from varitide.runtime import lookup_side, materialize
 from varitide.site import DEFAULT_SITE, Site
 
 AGE_BANDS = ((0, 17), (18, 64), (65, 120))
@@ -28,6 +29,10 @@ def _swabbed(samples: DataFrame, site: Site) -> DataFrame:
     return own.where(F.col("sample_id").isNotNull())
 
 
+def _is_positive() -> Column:
+    return matches_whole(F.col("test_result"), "(?i)positive|true")
+
+
 def sequence_links(samples: DataFrame, registry: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each own sample with a summary of its registry records.
 
@@ -55,8 +60,9 @@ def weekly_coverage(tests: DataFrame, samples: DataFrame, site: Site = DEFAULT_S
     A row that was entered twice counts once.
     """
     sequenced = _swabbed(samples, site).select("sample_id", F.lit(True).alias("is_sequenced"))
-    positive = matches_whole(F.col("test_result"), "(?i)positive|true")
-    positives, of_them_sequenced = F.count_if(positive), F.count_if(positive & F.col("is_sequenced"))
+    positive = _is_positive()
+    positives = F.count_if(positive)
+    of_them_sequenced = F.count_if(positive & F.col("is_sequenced"))
     return (
         tests.distinct()
         .join(lookup_side(sequenced.distinct()), "sample_id", "left")
@@ -92,3 +98,38 @@ def lineages_by_age(
     )
     band_total = F.sum("sample_count").over(Window.partitionBy("age_band"))
     return cells.withColumn("share", F.col("sample_count") / band_total)
+
+
+def reinfections(
+    registry: DataFrame, samples: DataFrame, min_gap_days: int = 90, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Each time that a person was infected again at least `min_gap_days` after the time before.
+
+    A swab shows an infection if it tested positive or was sequenced. Its lineage is given if all
+    of that day's sequences agree on it.
+    """
+    registry = materialize(registry)
+    sequenced = _swabbed(samples, site).groupBy("sample_id")
+    sequenced = sequenced.agg(
+        F.lit(True).alias("is_sequenced"),
+        F.min("pango_lineage").alias("least"),
+        F.max("pango_lineage").alias("greatest"),
+    )
+    persons = person_clusters(registry).where(F.col("record_count") > 1)
+    infected_days = (
+        registry.join(lookup_side(persons.select(*IDENTITY, "person_key")), list(IDENTITY))
+        .join(lookup_side(sequenced), "sample_id", "left")
+        .where(_is_positive() | F.col("is_sequenced"))
+        .groupBy("person_key", full_date(F.col("sampled_on")).alias("sampled_on"))
+        .agg(F.when(F.min("least") == F.max("greatest"), F.min("least")).alias("lineage"))
+    )
+    # A person has one row per day here, however many records they have.
+    timeline = Window.partitionBy("person_key").orderBy("sampled_on")
+    return infected_days.select(
+        "person_key",
+        F.lag("sampled_on").over(timeline).alias("previous_sampled_on"),
+        "sampled_on",
+        F.datediff("sampled_on", F.lag("sampled_on").over(timeline)).alias("gap_days"),
+        F.lag("lineage").over(timeline).alias("previous_lineage"),
+        "lineage",
+    ).where(F.col("gap_days") >= min_gap_days)

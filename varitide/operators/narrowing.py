@@ -1,4 +1,4 @@
-"""Cutting a huge table down to the rows of some keys, without a shuffle and for any number of keys."""
+"""Cutting a huge table down to the rows of any number of keys, without a shuffle."""
 
 from __future__ import annotations
 
@@ -22,7 +22,8 @@ class KeyFilter:
     def __init__(self, keys: DataFrame, column: str):
         self._column = column
         word, bit = self._place()
-        self._words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        self._words = F.broadcast(words)
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """The rows whose key may be among the keys."""

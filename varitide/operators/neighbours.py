@@ -65,7 +65,9 @@ def nearest_outside(
     targets = sets.where(F.col("outside_samples") > 0)
     queries = sets.where(F.col("outside_samples") == 0)
     # An own set that also occurs outside needs no search.
-    twins = targets.where("has_own").select("members", "neighbour_id", F.lit(1.0).alias("similarity"))
+    twins = targets.where("has_own").select(
+        "members", "neighbour_id", F.lit(1.0).alias("similarity")
+    )
     answers = _search(queries, targets, tolerance, miss_rate).unionByName(twins)
     return (
         merged.where("is_own")
@@ -99,17 +101,21 @@ def _merged_samples(samples: DataFrame, site: Site) -> DataFrame:
     return single.unionByName(united).withColumn("members", F.sort_array("members"))
 
 
-def _search(queries: DataFrame, targets: DataFrame, tolerance: float, miss_rate: float) -> DataFrame:
+def _search(
+    queries: DataFrame, targets: DataFrame, tolerance: float, miss_rate: float
+) -> DataFrame:
     """Each query's ``members`` with the best neighbour that the bands turn up."""
     audited = queries.orderBy(F.xxhash64("members")).select("node", "members").take(_AUDITED_SETS)
     exact = _exact_best(dict(audited), targets)
-    found = queries.select("node", "members", "neighbour_id", F.lit(None).cast("double").alias("similarity"))
+    found = queries.select(
+        "node", "members", "neighbour_id", F.lit(None).cast("double").alias("similarity")
+    )
     first_band = 0
     for count in _BANDS_PER_PASS:
         bands, first_band = range(first_band, first_band + count), first_band + count
         found = materialize(_improved(found, targets, bands))
-        reached = found.where(F.col("node").isin(list(exact))).select("node", "similarity").collect()
-        misses = sum(exact[node] - (similarity or 0) > tolerance for node, similarity in reached)
+        reached = found.where(F.col("node").isin(list(exact))).collect()
+        misses = sum(exact[row.node] - (row.similarity or 0) > tolerance for row in reached)
         log.info("%d bands: %d of %d audited sets missed", first_band, misses, len(audited))
         if misses <= miss_rate * len(audited):
             break
@@ -133,7 +139,9 @@ def _improved(found: DataFrame, targets: DataFrame, bands: range) -> DataFrame:
     offered = KeyFilter(asked, "bucket").passing(offered.select("pick", "rank", bucket))
     picks = offered.groupBy("bucket").agg(F.max_by("pick", "rank").alias("pick"))
     pairs = asked.join(lookup_side(picks), "bucket").drop("bucket")
-    picked = targets.select(F.col("node").alias("pick"), F.col("members").alias("theirs"), "neighbour_id")
+    picked = targets.select(
+        F.col("node").alias("pick"), F.col("members").alias("theirs"), "neighbour_id"
+    )
     shared = F.size(F.array_intersect("members", "theirs"))
     compared = (
         picked.join(lookup_side(pairs.distinct()), "pick")
@@ -177,11 +185,15 @@ def _exact_best(audited: dict[int, list[int]], targets: DataFrame) -> dict[int,
     """The true best similarity of each of the few audited sets, from one pass over all targets."""
     if not audited:
         return {}
-    scanned = targets.select("members").mapInArrow(partial(_scan, audited), "node long, best double")
+    scanned = targets.select("members").mapInArrow(
+        partial(_scan, audited), "node long, best double"
+    )
     return dict(scanned.groupBy("node").max("best").collect())
 
 
-def _scan(audited: dict[int, list[int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(
+    audited: dict[int, list[int]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     own = pa.array(list(audited.values()), pa.list_(pa.int64()))
     vocabulary = np.unique(own.flatten())
 

@@ -23,7 +23,9 @@ class Running(NamedTuple):
     aggregate: Callable[[str], Column] = F.sum
 
 
-def _sliced(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+def _sliced(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
+) -> DataFrame:
     grouped = rows.withColumn("_group", F.struct(*group_by) if group_by else F.lit(0))
     ranged = grouped.repartitionByRange(*group_by, *order_by)
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
@@ -35,7 +37,7 @@ def with_running(
     group_by: Sequence[str] = (),
     **totals: Running,
 ) -> DataFrame:
-    """Add each total over the group's rows up to and including the row, in an order without ties."""
+    """Add each total over the group's rows up to the row itself, in an order without ties."""
     values = {name: total.value for name, total in totals.items()}
     sliced = _sliced(rows.withColumns(values), group_by, order_by)
 
@@ -116,7 +118,7 @@ def runs(
 
 
 def _seams(pieces: DataFrame) -> DataFrame:
-    """For the groups that span slices: the runs completed before each slice, and what follows it."""
+    """For groups that span slices: the runs completed before each slice, and what follows it."""
     slices = pieces.groupBy("_group", "_slice").agg(
         F.count("*").alias("pieces"),
         F.min("starts_at").alias("first_at"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +20,16 @@ NO_NAME = "Без имени"
 
 # Evidence for a match, in bits, from each way in which a field can compare. Different names rule
 # a match out, because relatives share addresses and twins share birthdays.
-NAME_BITS = {"same": 12, "same_but_patronymic": 11, "similar": 8, "part": 5, "missing": 0}
-ADDRESS_BITS = {"same": 10, "same_town": 3, "missing": 0, "different": -3}
-BIRTH_BITS = {"same_day": 10, "same_year": 4, "missing": 0, "different": -6}
+EVIDENCE_BITS = {
+    "name": {"same": 12, "same_but_patronymic": 11, "similar": 8, "part": 5, "missing": 0},
+    "address": {"same": 10, "same_town": 3, "missing": 0, "different": -3},
+    "birth": {"same_day": 10, "same_year": 4, "missing": 0, "different": -6},
+}
 # The evidence at which a match is as likely as not.
 EVEN_ODDS_BITS = 14
 
+# A patronymic follows surname and given name, or is recognised by its ending.
 _PATRONYMIC = r"\A(\S+ \S+) .+\z|\A(\S+) \S+(?:вич|вна|чна)\z"
-# No name is longer. Longer text is still compared as a whole, but not letter by letter.
-_LONGEST_NAME = 80
 
 
 def person_clusters(registry: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def probable_matches(registry: DataFrame) -> DataFrame:
     combined = clues
     for field in fields:
         combined = combined.withColumn(field, F.explode(field))
-    combined = combined.withColumn("bits", sum(F.col(f"{field}.bits") for field in fields))
+    combined = combined.withColumn("bits", sum(map(_bits, fields)))
     combined = combined.where(F.col("bits") >= EVEN_ODDS_BITS)
 
     def key(side: str) -> Column:
@@ -120,6 +121,11 @@ def probable_matches(registry: DataFrame) -> DataFrame:
     )
 
 
+def _bits(field: str) -> Column:
+    levels = EVIDENCE_BITS[field]
+    return F.create_map(*map(F.lit, chain(*levels.items())))[F.col(f"{field}.level")]
+
+
 def _folded(text: Column) -> Column:
     """Lower-case words without punctuation, and with ё written as е; null if there are none."""
     words = F.regexp_replace(F.translate(F.lower(text), "ё", "е"), r"[^\p{L}\p{N}]+", " ")
@@ -157,9 +163,11 @@ def _comparable_entries(registry: DataFrame) -> DataFrame:
 def _with_spellings(entries: DataFrame) -> DataFrame:
     """Add ``spellings``: what the name shares with another one when each loses at most a letter."""
     name = F.col("short_name")
-    names = entries.where(name.contains(" ") & (F.length(name) <= _LONGEST_NAME)).select(name)
+    names = entries.where(name.contains(" ")).select(name)
     gaps = names.distinct().withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
-    shortened = gaps.select(name, F.xxhash64(F.overlay(name, F.lit(""), "gap", 1)).alias("spelling"))
+    shortened = gaps.select(
+        name, F.xxhash64(F.overlay(name, F.lit(""), "gap", 1)).alias("spelling")
+    )
     shared = shortened.groupBy("spelling").agg(has_several(F.xxhash64(name)).alias("is_shared"))
     spellings = (
         shortened.join(lookup_side(shared.where("is_shared")), "spelling", "semi")
@@ -169,67 +177,70 @@ def _with_spellings(entries: DataFrame) -> DataFrame:
     return entries.join(lookup_side(spellings), "short_name", "left")
 
 
-class _Clues:
-    """Builds the ways in which one field of an entry can meet the same field of another."""
+def _clue(level: str, key: Column, own: str = "any", other: str = "any") -> Column:
+    """One way in which a field can agree; null where the key is.
 
-    def __init__(self, bits: dict[str, int]):
-        self._bits = bits
+    Two entries agree at a level if their keys are equal and each is the kind that the other seeks.
+    """
+    clue = F.struct(
+        F.lit(level).alias("level"),
+        F.xxhash64(F.lit(f"{level} {own} {other}"), key).alias("filed_as"),
+        F.xxhash64(F.lit(f"{level} {other} {own}"), key).alias("seeks"),
+    )
+    return F.when(key.isNotNull(), clue)
+
+
+def _one_detailed(level: str, key: Column, is_detailed: Column) -> list[Column]:
+    """Clues for an equal key where exactly one of the two entries says more than the key."""
+    return [
+        _clue(level, F.when(is_detailed, key), "detailed", "vague"),
+        _clue(level, F.when(~is_detailed, key), "vague", "detailed"),
+    ]
+
+
+def _not_both_detailed(level: str, key: Column, is_detailed: Column) -> list[Column]:
+    """The same, or neither says more. Two detailed entries are compared by their details."""
+    return [*_one_detailed(level, key, is_detailed), _clue(level, F.when(~is_detailed, key))]
 
-    def meets(self, level: str, key: Column, own: str = "any", other: str = "any") -> Column:
-        """A clue that meets those with an equal key and the roles swapped; null for a null key."""
-        clue = F.struct(
-            F.lit(level).alias("level"),
-            F.lit(self._bits[level]).alias("bits"),
-            F.xxhash64(F.lit(f"{level} {own} {other}"), key).alias("filed_as"),
-            F.xxhash64(F.lit(f"{level} {other} {own}"), key).alias("seeks"),
-        )
-        return F.when(key.isNotNull(), clue)
 
-    def unless_both(self, level: str, key: Column, detailed: Column) -> list[Column]:
-        """Clues that meet on an equal key, except when both entries are more detailed than it."""
-        return [
-            self.meets(level, F.when(detailed, key), "detailed", "vague"),
-            self.meets(level, F.when(~detailed, key), "vague", "detailed"),
-            self.meets(level, F.when(~detailed, key), "vague", "vague"),
-        ]
+def _missing(is_known: Column) -> list[Column]:
+    return _not_both_detailed("missing", F.lit(""), is_known)
 
 
 def _name_clues() -> Column:
-    clues = _Clues(NAME_BITS)
     name, short = F.col("name"), F.col("short_name")
-    has_both = short.contains(" ")
+    is_whole, has_patronymic = short.contains(" "), name != short
     words = [F.substring_index(short, " ", side) for side in (1, -1)]
     fixed = F.array(
-        clues.meets("same", F.when(has_both, name)),
-        *clues.unless_both("same_but_patronymic", F.when(has_both, short), name != short)[:2],
-        clues.meets("similar", F.when(has_both & (name != short), short)),
-        *[clues.meets("part", F.when(has_both, word), "detailed", "vague") for word in words],
-        *clues.unless_both("part", short, has_both)[1:],
-        *clues.unless_both("missing", F.lit(""), name.isNotNull()),
+        _clue("same", F.when(is_whole, name)),
+        *_one_detailed("same_but_patronymic", F.when(is_whole, short), has_patronymic),
+        _clue("similar", F.when(is_whole & has_patronymic, short)),
+        *[_clue("part", F.when(is_whole, word), "detailed", "vague") for word in words],
+        _clue("part", F.when(~is_whole, short), "vague", "detailed"),
+        _clue("part", F.when(~is_whole, short)),
+        *_missing(name.isNotNull()),
     )
-    misspelt = F.transform("spellings", lambda spelling: clues.meets("similar", spelling))
+    misspelt = F.transform("spellings", lambda spelling: _clue("similar", spelling))
     return F.concat(fixed, F.coalesce(misspelt, F.array()))
 
 
 def _address_clues() -> Column:
-    clues = _Clues(ADDRESS_BITS)
     place = F.col("place")
-    has_house = place.rlike("[0-9]")
+    has_house, town = place.rlike("[0-9]"), first_capture(place, r"(\p{L}{3,})")
     return F.array(
-        clues.meets("same", F.when(has_house, place)),
-        *clues.unless_both("same_town", first_capture(place, r"(\p{L}{3,})"), has_house),
-        *clues.unless_both("missing", F.lit(""), place.isNotNull()),
-        clues.meets("different", F.when(place.isNotNull(), "")),
+        _clue("same", F.when(has_house, place)),
+        *_not_both_detailed("same_town", town, has_house),
+        *_missing(place.isNotNull()),
+        _clue("different", F.when(place.isNotNull(), "")),
     )
 
 
 def _birth_clues() -> Column:
-    clues = _Clues(BIRTH_BITS)
     day, is_known = F.col("birth_day"), F.size("birth_years") > 0
     return F.array(
-        clues.meets("same_day", day),
-        *clues.unless_both("same_year", F.get("birth_years", 0), day.isNotNull()),
-        *clues.unless_both("same_year", F.get("birth_years", 1), day.isNotNull()),
-        *clues.unless_both("missing", F.lit(""), is_known),
-        clues.meets("different", F.when(is_known, "")),
+        _clue("same_day", day),
+        *_not_both_detailed("same_year", F.get("birth_years", 0), day.isNotNull()),
+        *_not_both_detailed("same_year", F.get("birth_years", 1), day.isNotNull()),
+        *_missing(is_known),
+        _clue("different", F.when(is_known, "")),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,18 @@ def placed_samples(samples: DataFrame, periods: Periods) -> DataFrame:
     return periods.select(samples).where(placed)
 
 
-def region_counts(samples: DataFrame, lineages: Sequence[str], periods: Periods = WEEKS) -> DataFrame:
+def region_counts(
+    samples: DataFrame, lineages: Sequence[str], periods: Periods = WEEKS
+) -> DataFrame:
     """``sequencing_volume`` and ``lineage_count`` per region and period, from one aggregation.
 
     Only samples with an accession are counted. Works on streams too.
     """
     if not lineages:
         raise ValueError("the regional analysis needs at least one lineage glob")
-    samples = with_columns(samples, "accession_id", "pango_lineage", needed_by="the regional analysis")
+    samples = with_columns(
+        samples, "accession_id", "pango_lineage", needed_by="the regional analysis"
+    )
     cells = placed_samples(samples, periods).groupBy("region_code", periods.column)
     return cells.agg(
         F.count("accession_id").alias("sequencing_volume"),
@@ -41,6 +46,22 @@ def with_proportion(cells: DataFrame, count: str = "lineage_count") -> DataFrame
     return cells.withColumn("proportion", whole_percent(F.col(count), F.col("sequencing_volume")))
 
 
+def with_interval(cells: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Add ``share`` and its Wilson score interval, which tells "0 of 3" from "0 of 300"."""
+    z_squared = NormalDist().inv_cdf((1 + confidence) / 2) ** 2
+    count, volume = F.col("lineage_count"), F.nullifzero("sequencing_volume")
+    share = count / volume
+    centre = (count + z_squared / 2) / (volume + z_squared)
+    margin = F.sqrt(z_squared * (count * (1 - share) + z_squared / 4)) / (volume + z_squared)
+    return cells.withColumns(
+        {
+            "share": share,
+            "share_low": F.when(share == 0, 0.0).otherwise(centre - margin),
+            "share_high": F.when(share == 1, 1.0).otherwise(centre + margin),
+        }
+    )
+
+
 def first_occurrence(period: str) -> Column:
     """Aggregate: the first period with a rounded percentage above 0, so traces don't count."""
     return F.min(F.when(F.col("proportion") > 0, F.col(period)))

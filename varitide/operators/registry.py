@@ -15,7 +15,9 @@ from varitide.registry_scheme import STANDARD_SCHEME, RegistryScheme
 from varitide.schema import column_named, require_columns
 
 
-def _applied(rows: DataFrame, names: Iterable[str], change: Callable[[Column], Column]) -> DataFrame:
+def _applied(
+    rows: DataFrame, names: Iterable[str], change: Callable[[Column], Column]
+) -> DataFrame:
     return rows.withColumns({name: change(column_named(name)) for name in names})
 
 
@@ -91,7 +93,9 @@ def normalize_sheet(
     return conform(repaired, [*keep, *scheme.columns])
 
 
-def normalize(sheets: Mapping[str, DataFrame], scheme: RegistryScheme = STANDARD_SCHEME) -> DataFrame:
+def normalize(
+    sheets: Mapping[str, DataFrame], scheme: RegistryScheme = STANDARD_SCHEME
+) -> DataFrame:
     """The common table of all the sheets, given by source id."""
     tables = [normalize_sheet(sheet, source_id, scheme) for source_id, sheet in sheets.items()]
     return reduce(DataFrame.unionByName, tables)

@@ -43,7 +43,8 @@ def deduplicate(samples: DataFrame) -> DataFrame:
     values = [name for name in samples.columns if name != "accession_id"]
     kept = with_accession(samples).groupBy("accession_id")
     kept = kept.agg(last_submitted(values).alias("kept"), F.count("*").alias("source_rows"))
-    return kept.select("accession_id", "kept.*", "source_rows").select(*samples.columns, "source_rows")
+    kept = kept.select("accession_id", "kept.*", "source_rows")
+    return kept.select(*samples.columns, "source_rows")
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def standing_updates(updates: DataFrame, *columns: str) -> DataFrame:
 
 
 def never_updated(samples: DataFrame, updates: DataFrame) -> DataFrame:
-    """The samples with an accession that no update names: safe to train on when testing on updates."""
+    """The samples with an accession that no update names, which a model may train on."""
     updated = lookup_side(with_accession(updates).select("accession_id").distinct())
     return with_accession(samples).join(updated, "accession_id", "anti")
 
@@ -71,7 +72,7 @@ def _lineage_calls(updates: DataFrame) -> DataFrame:
 
 
 def reassignments(samples: DataFrame, updates: DataFrame) -> DataFrame:
-    """How many accessions the updates added, withdrew, moved between lineages or left as they were."""
+    """How many accessions the updates added, withdrew, reassigned or left as they were."""
     new = latest_updates(_lineage_calls(updates)).withColumnRenamed("pango_lineage", "new_lineage")
     new = materialize(new)
     calls = samples.select("accession_id", "submission_date", "pango_lineage")
@@ -93,7 +94,7 @@ def reassignments(samples: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def assignment_history(updates: DataFrame) -> DataFrame:
-    """Each accession's versions: the periods in which its lineage and withdrawal stayed the same."""
+    """Each accession's versions: the periods in which its lineage and withdrawal held."""
     calls = _lineage_calls(updates).distinct()
     versions = runs(calls, ["accession_id"], UPDATE_ORDER, ["pango_lineage", "is_withdrawn"])
     return versions.select(

@@ -144,12 +144,16 @@ def lineage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINEAGE_SHARES_SQL = lineages.composition_sql("collection_month")
 
-_FAMILY_COLUMNS = dict(zip([*LINEAGE_GROUPS, RARE_LABEL], ["ba1", "ba5", "xbb", "bq1", "delta", "rare"]))
+_FAMILY_COLUMNS = dict(
+    zip([*LINEAGE_GROUPS, RARE_LABEL], ["ba1", "ba5", "xbb", "bq1", "delta", "rare"])
+)
 
 
 def pivot_lineage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly shares of the five families and of the pooled lineages, side by side."""
-    matrix = composition.share_matrix(lineage_shares(spark, data_dir), MONTHS, list(_FAMILY_COLUMNS))
+    matrix = composition.share_matrix(
+        lineage_shares(spark, data_dir), MONTHS, list(_FAMILY_COLUMNS)
+    )
     return matrix.toDF("collection_month", *_FAMILY_COLUMNS.values())
 
 
@@ -251,7 +255,8 @@ def token_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOKEN_FREQUENCY_SQL = f"""
-SELECT substitution, count(*) AS hits, count(*) / (SELECT count(*) FROM sample_metadata) AS frequency
+SELECT substitution, count(*) AS hits,
+    count(*) / (SELECT count(*) FROM sample_metadata) AS frequency
 FROM {_MENTIONS} GROUP BY 1
 """
 

@@ -95,7 +95,7 @@ SELECT accession_id, collection_date, pango_lineage, {sql.DERIVED} FROM {sql.SAM
 def export_prepared_samples(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the samples of January to August 2022 as CSV, each with its label in the lineage mix."""
+    """Write the samples of January to August 2022 as CSV, each with its label in the mix."""
     path = f"{inputs.output_folder(spark, output)}/prepared.csv"
     days = Periods("day", "2022-01-01", "2022-09")
     return export_prepared(inputs.samples(spark, data_dir), path, days).select(
@@ -134,7 +134,7 @@ SINK_COMPRESSED_SQL = SINK_TSV_SQL
 
 
 def sink_prepared_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export all samples with their labels in the lineage mix as CSV, and return it as read back."""
+    """Export all samples with their labels in the mix as CSV, and return it as read back."""
     path = f"{inputs.output_folder(spark, output)}/prepared.csv"
     export_prepared(inputs.samples(spark, data_dir, spread=True), path, Periods())
     return read_delimited(spark, path, [*SAMPLE_COLUMNS, "lineage_prepared"], separator=",")

@@ -31,6 +31,25 @@ def region_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
 REGION_PROPORTION_SQL = region_cells_sql("collection_week", FOLLOWED_LINEAGES)
 
 
+def region_proportion_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each weekly regional share of BA.5 is, given how little may have been sequenced."""
+    counts = regions.region_counts(inputs.samples(spark, data_dir), FOLLOWED_LINEAGES)
+    return regions.with_interval(counts)
+
+
+REGION_PROPORTION_INTERVALS_SQL = f"""
+SELECT * EXCLUDE (proportion, n, z, spread),
+    (share + z * z / (2 * n) - spread) / (1 + z * z / n) AS share_low,
+    (share + z * z / (2 * n) + spread) / (1 + z * z / n) AS share_high
+FROM (
+    SELECT *, nullif(sequencing_volume, 0) AS n, 1.959963984540054::DOUBLE AS z,
+        lineage_count / n AS share,
+        z * sqrt(share * (1 - share) / n + z * z / (4 * n * n)) AS spread
+    FROM ({REGION_PROPORTION_SQL})
+)
+"""
+
+
 def region_proportion_own_lab_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly percentage of BQ.1 and XBB among own samples, from their first occurrence."""
     return regions.region_proportion(
@@ -42,7 +61,9 @@ def region_proportion_own_lab_clipped(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-_OWN_MONTHS = f"(FROM {sql.SAMPLES} WHERE own_lab AND collection_month BETWEEN '2021-06' AND '2023-02')"
+_OWN_MONTHS = f"""(
+    FROM {sql.SAMPLES} WHERE own_lab AND collection_month BETWEEN '2021-06' AND '2023-02'
+)"""
 
 REGION_PROPORTION_OWN_LAB_CLIPPED_SQL = f"""
 FROM ({region_cells_sql("collection_month", ("BQ.1", "BQ.1.*", "XBB*"), _OWN_MONTHS)})
@@ -183,7 +204,8 @@ WITH active AS (
     SELECT DISTINCT region_code, (day - DATE '0001-01-01') // 7 AS week_no
     FROM {sql.SAMPLES} WHERE region_code IS NOT NULL AND day IS NOT NULL
 ), idle AS (
-    SELECT region_code, unnest(range(min(week_no), (SELECT max(week_no) FROM active) + 1)) AS week_no
+    SELECT region_code,
+        unnest(range(min(week_no), (SELECT max(week_no) FROM active) + 1)) AS week_no
     FROM active GROUP BY region_code
     EXCEPT FROM active
 ), islands AS (

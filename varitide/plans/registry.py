@@ -105,11 +105,11 @@ def registry_weekly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.weekly_coverage(tests, inputs.samples(spark, data_dir))
 
 
+_IS_POSITIVE = "translate(test_result, 'POSITVERU', 'positveru') IN ('positive', 'true')"
+
 REGISTRY_WEEKLY_COVERAGE_SQL = f"""
 WITH tests AS (
-    SELECT DISTINCT *,
-        translate(test_result, 'POSITVERU', 'positveru') IN ('positive', 'true') AS is_positive
-    FROM {sql.REGISTRY} WHERE source_id <> 'gz'
+    SELECT DISTINCT *, {_IS_POSITIVE} AS is_positive FROM {sql.REGISTRY} WHERE source_id <> 'gz'
 )
 SELECT *, sequenced_count / nullif(positive_count, 0) AS sequenced_share FROM (
     SELECT {sql.week(sql.full_date("sampled_on"))} AS sampling_week, count(*) AS test_count,
@@ -123,7 +123,9 @@ SELECT *, sequenced_count / nullif(positive_count, 0) AS sequenced_share FROM (
 
 def lineage_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineage mix of own samples by the patient's age."""
-    return linkage.lineages_by_age(inputs.samples(spark, data_dir), inputs.registry(spark, data_dir))
+    return linkage.lineages_by_age(
+        inputs.samples(spark, data_dir), inputs.registry(spark, data_dir)
+    )
 
 
 LINEAGE_BY_AGE_BAND_SQL = f"""
@@ -176,3 +178,27 @@ GROUP BY 1, 2, 3
 def registry_probable_person_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely matches of a person across registries, despite spelling, gaps and ages for dates."""
     return people.probable_matches(inputs.registry(spark, data_dir))
+
+
+def registry_reinfections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People infected again after 90 days or more, with the lineages where they are known."""
+    return linkage.reinfections(inputs.registry(spark, data_dir), inputs.samples(spark, data_dir))
+
+
+REGISTRY_REINFECTIONS_SQL = f"""
+WITH infected AS (
+    SELECT person_key, {sql.full_date("sampled_on")} AS swabbed_on,
+        CASE WHEN count(DISTINCT pango_lineage) = 1 THEN min(pango_lineage) END AS lineage
+    FROM {sql.REGISTRY} r
+    JOIN ({REGISTRY_PERSON_CLUSTERS_SQL}) USING (full_name, address, birth)
+    LEFT JOIN {_SWABBED} s ON s.sample_id = r.sample_id
+    WHERE {_IS_POSITIVE} OR s.sample_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT now.person_key, earlier.swabbed_on AS previous_sampled_on, now.swabbed_on AS sampled_on,
+    (now.swabbed_on - earlier.swabbed_on)::INT AS gap_days, earlier.lineage AS previous_lineage,
+    now.lineage
+FROM infected now
+ASOF JOIN infected earlier
+    ON now.person_key = earlier.person_key AND now.swabbed_on > earlier.swabbed_on
+WHERE gap_days >= 90
+"""

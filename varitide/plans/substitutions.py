@@ -179,7 +179,8 @@ def substitution_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 SUBSTITUTION_HOTSPOTS_SQL = f"""
 WITH changes AS (
     SELECT *, count(*) OVER (PARTITION BY gene, pos, new_residue) AS carriers
-    FROM (SELECT DISTINCT sample_no, gene, pos, new_residue FROM {sql.CHANGES} WHERE pos IS NOT NULL)
+    FROM (SELECT DISTINCT sample_no, gene, pos, new_residue FROM {sql.CHANGES})
+    WHERE pos IS NOT NULL
 )
 SELECT gene, pos, count(DISTINCT sample_no) AS changed_rows,
     count(DISTINCT sample_no) / (SELECT count(*) FROM sample_metadata) AS frequency,

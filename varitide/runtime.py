@@ -6,9 +6,11 @@ Everything that is kept goes under ``spark.checkpoint.dir``, so it outlives any
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,7 @@ T = TypeVar("T")
 BROADCAST_LIMIT_SETTING = "spark.varitide.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _BYTES_PER_FIELD = 16
+_SETTINGS_LOCK = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -98,6 +101,18 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     return passed.withColumns({name: F.col(f"_once.{name}") for name in names}).drop("_once")
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for one step that has no option of its own for it."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor() as pool:

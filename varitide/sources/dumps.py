@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from varitide.functions.cells import blank_null_tokens, cell_problem, parse_cell
 from varitide.runtime import lookup_side, materialize, stage
 from varitide.schema import LENGTH_RANGE, SAMPLE_COLUMNS, SAMPLE_FIELDS
+from varitide.sources.tables import arriving_files
 from varitide.sources.unpacking import UNPACKED_SCHEMA, unpack_files
 
 ARCHIVE_MEMBER = "metadata.tsv"
@@ -44,8 +45,8 @@ def _file_row() -> list[Column]:
 def dumps_arriving_at(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The dumps in a folder as a stream. Each is loaded into a row, so it must be below 2 GiB."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder, schema=schema).select(*_file_row())
+    reader = arriving_files(spark, schema, files_per_batch)
+    return reader.load(folder, format="binaryFile").select(*_file_row())
 
 
 def dump_files_at(

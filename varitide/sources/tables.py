@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from varitide.runtime import leaves_cores_idle
+from varitide.runtime import leaves_cores_idle, session_setting
 from varitide.schema import SAMPLE_COLUMNS, UPDATE_STAMP_SCHEMA, schema_of
 from varitide.sources.files import refuse_overlap
 
@@ -51,30 +52,26 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Fa
     return table
 
 
+def arriving_files(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A stream reader that, unlike Spark's default, never skips a new file for its old date."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow the files of ``<folder>/<name>.parquet`` as they arrive."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = arriving_files(spark, TABLE_SCHEMAS[name], files_per_batch)
     # Written as a glob, the path may name a single file as well as a folder.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{folder}/{{{name}.parquet}}"
-    )
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-@contextmanager
-def exact_column_names(rows: DataFrame) -> Iterator[None]:
+def exact_column_names(rows: DataFrame) -> AbstractContextManager:
     """Let a write keep names from the data that differ only in case, like ``BA.2`` and ``ba.2``."""
     if len({name.lower() for name in rows.columns}) == len(rows.columns):
-        yield
-        return
-    conf = rows.sparkSession.conf
-    before = conf.get("spark.sql.caseSensitive")
-    conf.set("spark.sql.caseSensitive", "true")
-    try:
-        yield
-    finally:
-        conf.set("spark.sql.caseSensitive", before)
+        return nullcontext()
+    return session_setting(rows.sparkSession, "spark.sql.caseSensitive", "true")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

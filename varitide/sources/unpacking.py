@@ -179,7 +179,9 @@ def _record_batch(file_id: int, headers: list[str], records: list[list[str]]) ->
     return _unpacked_batch(len(records), {**columns, "file_id": [file_id] * len(records)})
 
 
-def _unpack_file(file_id: int, name: str, packed: BinaryIO, member: str) -> Iterator[pa.RecordBatch]:
+def _unpack_file(
+    file_id: int, name: str, packed: BinaryIO, member: str
+) -> Iterator[pa.RecordBatch]:
     closing = {"file_id": file_id, "file_name": name, "file_status": "ok", "rows_read": 0}
     try:
         records = _records(name, packed, member)

@@ -25,9 +25,9 @@ def live_extract(
 ) -> StreamJob:
     """Append the chosen samples, enriched, to ``<folder>/samples``, each exactly once."""
     kept = enrich(select_samples(arrivals, locations, lineages), site=site)
-    path = f"{folder}/samples"
+    spark, path = kept.sparkSession, f"{folder}/samples"
     writer = kept.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, folder, lambda: kept.sparkSession.read.schema(kept.schema).parquet(path))
+    return StreamJob(spark, writer, folder, lambda: spark.read.schema(kept.schema).parquet(path))
 
 
 def live_region_proportion(

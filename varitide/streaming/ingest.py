@@ -37,7 +37,8 @@ class DumpWarehouse:
 
     def follow(self, arrivals: DataFrame) -> StreamJob:
         """The job that loads a stream of ``file_id``, ``file_name`` and ``file_bytes``."""
-        return StreamJob(arrivals.writeStream.foreachBatch(self.load), self._folder, self.records)
+        writer = arrivals.writeStream.foreachBatch(self.load)
+        return StreamJob(self._spark, writer, self._folder, self.records)
 
     def load(self, files: DataFrame, batch_no: int) -> None:
         """Load the batch's new deliveries. Copies are told apart by digest, not by moving files."""
@@ -46,8 +47,10 @@ class DumpWarehouse:
         offered = files.groupBy("file_name", F.sha2("file_bytes", 256).alias("content_sha256"))
         offered = offered.agg(F.min("file_id").alias("file_id"))
         known = self._ledger.read()
-        new = lookup_side(offered.join(known.select(*_DELIVERY), _DELIVERY, "anti").drop("file_name"))
-        # Spark clears checkpoints that are no longer used, so a long stream leaves no copies behind.
+        new = lookup_side(
+            offered.join(known.select(*_DELIVERY), _DELIVERY, "anti").drop("file_name")
+        )
+        # Spark can clear unused checkpoints, so a long stream need not leave copies behind.
         scan = scan_dumps(files.join(new, "file_id", "semi"), store=materialize)
         records = scan.records().hint("rebalance")
         write_table(records, f"{self._folder}/records/batch={batch_no}")
@@ -67,7 +70,7 @@ class DumpWarehouse:
 
 
 def monthly_intake(records: DataFrame) -> DataFrame:
-    """Per collection month: the loaded records, their accessions, and the deliveries behind them."""
+    """Per collection month: the loaded records, their accessions and their deliveries."""
     month = month_label(F.col("collection_date")).alias("collection_month")
     return records.groupBy(month).agg(
         F.count("*").alias("row_count"),

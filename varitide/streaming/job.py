@@ -10,11 +10,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from varitide.runtime import session_setting
 from varitide.sources.keyed_table import KeyedTable
 
+_PARTS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -24,6 +27,7 @@ class StreamJob:
         current: Reads the result as of the last finished batch, also while the stream runs.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     current: Callable[[], DataFrame]
@@ -39,7 +43,10 @@ class StreamJob:
 
     def _started(self, **trigger) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        # State is divided for good at the first start, and every part costs files in every batch.
+        parts = min(int(self.spark.conf.get(_PARTS)), self.spark.sparkContext.defaultParallelism)
+        with session_setting(self.spark, _PARTS, str(parts)):
+            return writer.trigger(**trigger).start()
 
 
 def commit_batch(table: KeyedTable, rows: DataFrame, batch_no: int) -> None:
@@ -64,4 +71,4 @@ def keep_current(
     """
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(partial(commit_batch, table))
-    return StreamJob(writer, folder, lambda: present(table.read()))
+    return StreamJob(table.spark, writer, folder, lambda: present(table.read()))

@@ -22,7 +22,7 @@ def live_samples(updates: DataFrame, folder: str, site: Site = DEFAULT_SITE) ->
     """Keep each sample's current, enriched state in a `SampleStore` at the folder."""
     store = SampleStore(updates.sparkSession, folder, [*SAMPLE_COLUMNS, *DERIVED_COLUMNS])
     writer = enrich(updates, site=site).writeStream.foreachBatch(store.merge)
-    return StreamJob(writer, folder, store.samples)
+    return StreamJob(updates.sparkSession, writer, folder, store.samples)
 
 
 def live_alerts(updates: DataFrame, watchlist: DataFrame, folder: str) -> StreamJob:
@@ -55,4 +55,5 @@ def live_alerts(updates: DataFrame, watchlist: DataFrame, folder: str) -> Stream
         rows = changed.join(raised, _ALERT_KEY, "left").fillna({"raised_in_batch": batch_no})
         commit_batch(table, rows, batch_no)
 
-    return StreamJob(alerts.writeStream.outputMode("update").foreachBatch(store), folder, table.read)
+    writer = alerts.writeStream.outputMode("update").foreachBatch(store)
+    return StreamJob(updates.sparkSession, writer, folder, table.read)
