@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from varitide.functions.text import matches_whole
+from varitide.functions.text import matches_whole, regex_literal
 from varitide.schema import Field
 
 # Whole cells that mean "no value".
@@ -14,28 +14,35 @@ NULL_TOKENS = (
     "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN", "None",
 )
 
-_NUMBER = r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))"
+_NO_VALUE = "|".join(map(regex_literal, NULL_TOKENS))
+_VALUE_OF_TYPE = {
+    "boolean": "True|False",
+    "bigint": "[+-]?[0-9]+",
+    "float": r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))",
+}
+
+# These expressions are applied to every column at once. They are kept short so that the code Spark
+# generates for a whole row stays small enough for the JVM to compile.
 
 
 def blank_null_tokens(cell: Column) -> Column:
-    """The cell, or null if it is empty or one of `NULL_TOKENS`."""
-    tokens = F.expr("array(" + ", ".join(f"'{token}'" for token in NULL_TOKENS) + ")")
-    longest = max(map(len, NULL_TOKENS))
-    return F.when((F.octet_length(cell) > longest) | ~F.array_contains(tokens, cell), cell)
+    """The cell, or null if it is one of `NULL_TOKENS`."""
+    return F.when(~cell.isin(*NULL_TOKENS), cell)
 
 
 def parse_cell(cell: Column, field: Field) -> Column:
-    """The cell as the field's type; null if it has no value or doesn't parse."""
-    if field.type == "boolean":
-        return F.when(cell == "True", True).when(cell == "False", False)
-    if field.type == "float":
-        return F.when(matches_whole(cell, _NUMBER), cell.try_cast("float"))
-    if field.type == "bigint":
-        return F.when(matches_whole(cell, "[+-]?[0-9]+"), cell.try_cast("bigint"))
-    return blank_null_tokens(cell)
-
-
-def cell_problem(cell: Column, field: Field) -> Column:
-    """A message if the cell has a value that isn't of the field's type, else null."""
-    unparsed = parse_cell(cell, field).isNull() & blank_null_tokens(cell).isNotNull()
-    return F.when(unparsed, F.concat(F.lit(f"{field.header} can't be read from: "), cell))
+    """A readable cell as the field's type; null if it has no value."""
+    value = blank_null_tokens(cell)
+    return value if field.type == "string" else value.try_cast(field.type)
+
+
+def is_unreadable(cell: Column, field: Field) -> Column:
+    """Whether a typed field's cell has a value that isn't of that type."""
+    malformed = ~matches_whole(cell, f"{_VALUE_OF_TYPE[field.type]}|{_NO_VALUE}")
+    if field.type != "bigint":
+        return malformed
+    return malformed | (cell.try_cast("bigint").isNull() & ~matches_whole(cell, _NO_VALUE))
+
+
+def unreadable_message(cell: Column, field: Field) -> Column:
+    return F.concat(F.lit(f"{field.header} can't be read from: "), cell)

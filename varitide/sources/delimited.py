@@ -12,7 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varitide.functions.cells import blank_null_tokens, cell_problem, parse_cell
+from varitide.functions.cells import (
+    blank_null_tokens,
+    is_unreadable,
+    parse_cell,
+    unreadable_message,
+)
 from varitide.functions.text import flag_text
 from varitide.schema import KNOWN_FIELDS, column_named, require_columns
 from varitide.sources.files import (
@@ -54,9 +59,8 @@ def _typed_column(header: str) -> Column:
     cell, field = column_named(header), _FIELD_OF_HEADER.get(header)
     if field is None or field.type == "string":
         return blank_null_tokens(cell).alias(field.name if field else header)
-    problem = cell_problem(cell, field)
-    failure = F.when(problem.isNotNull(), F.raise_error(problem))
-    return F.coalesce(parse_cell(cell, field), failure).alias(field.name)
+    failure = F.when(is_unreadable(cell, field), F.raise_error(unreadable_message(cell, field)))
+    return failure.otherwise(parse_cell(cell, field)).alias(field.name)
 
 
 def read_delimited(

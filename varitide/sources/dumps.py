@@ -7,7 +7,7 @@ the steps that follow, and lets a flaw near the end of a file withdraw the recor
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,8 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from varitide.functions.cells import blank_null_tokens, cell_problem, parse_cell
-from varitide.runtime import lookup_side, materialize, stage
+from varitide.functions.cells import (
+    blank_null_tokens,
+    is_unreadable,
+    parse_cell,
+    unreadable_message,
+)
+from varitide.runtime import computed_once, lookup_side, materialize, stage
 from varitide.schema import LENGTH_RANGE, SAMPLE_COLUMNS, SAMPLE_FIELDS
 from varitide.sources.tables import arriving_files
 from varitide.sources.unpacking import UNPACKED_SCHEMA, unpack_files
@@ -134,29 +139,34 @@ def scan_dumps(
     if not member:
         raise ValueError("name the archive member that holds the table")
     cells = files.mapInArrow(partial(unpack_files, member), from_arrow_schema(UNPACKED_SCHEMA))
-    problems = [
-        cell_problem(F.col(field.name), field) for field in SAMPLE_FIELDS if field.type != "string"
-    ]
     typed = cells.withColumns(
         {
             **{field.name: parse_cell(F.col(field.name), field) for field in SAMPLE_FIELDS},
             "other_columns": F.transform_values(
                 "other_columns", lambda _, cell: blank_null_tokens(cell)
             ),
-            "problem": F.coalesce("problem", *problems),
+            "problem": F.coalesce("problem", *_cell_problems(length_range)),
         }
     )
-    if length_range:
-        implausible = ~F.col("sequence_length").between(*length_range)
-        message = F.when(implausible, "Sequence length is outside {} to {}".format(*length_range))
-        typed = typed.withColumn("problem", F.coalesce("problem", message))
     is_record = F.col("file_status").isNull()
     if keep is not None:
-        typed = typed.where(keep | ~is_record | F.col("problem").isNotNull())
+        has_problem = F.col("problem").isNotNull()
+        typed = computed_once(typed, "problem").where(keep | ~is_record | has_problem)
     staged = store(typed.select("file_id", *columns, *_FILE_COLUMNS, "problem"))
     return DumpScan(_file_outcomes(staged), staged.where(is_record).select("file_id", *columns))
 
 
+def _cell_problems(length_range: tuple[int, int] | None) -> Iterator[Column]:
+    """For each way in which a record can reject its file: the reason if it does, else null."""
+    for field in SAMPLE_FIELDS:
+        if field.type != "string":
+            cell = F.col(field.name)
+            yield F.when(is_unreadable(cell, field), unreadable_message(cell, field))
+    if length_range:
+        implausible = ~F.col("sequence_length").try_cast("bigint").between(*length_range)
+        yield F.when(implausible, "Sequence length is outside {} to {}".format(*length_range))
+
+
 def _file_outcomes(staged: DataFrame) -> DataFrame:
     status = F.col("file_status")
     files = staged.groupBy("file_id").agg(
