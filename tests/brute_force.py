@@ -485,7 +485,7 @@ def check_recombinant_screen(rows: list[tuple], data_dir: str) -> None:
     by_lineage, by_sample = defaultdict(list), defaultdict(list)
     for row in table(data_dir, "sample_metadata"):
         if found := substitutions_of(row):
-            by_lineage[row["pango_lineage"]].append(found)
+            by_lineage[(row["pango_lineage"] or "").strip(" ").upper()].append(found)
             by_sample[row["accession_id"], row["pango_lineage"]].append(found)
     typical = {}
     for parent in {parent for row in rows for parent in row[2:4]}:

@@ -1,4 +1,4 @@
-"""The commands, chained as an analyst would: from a packed dump to the reports."""
+"""The commands, chained as an analyst would: from a made-up dump to the reports."""
 
 from __future__ import annotations
 

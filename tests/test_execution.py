@@ -1,4 +1,4 @@
-"""What the plans look like: pruned scans, pushed filters, few shuffles, checked broadcasts."""
+"""How jobs run: pruned scans, pushed filters, few shuffles, checked broadcasts, retries."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
-from tests.builders import eight_samples, frame
+from tests.builders import eight_samples, frame, written_rows
+from varitide.jobs.extract import ExtractOptions, extract_table
 from varitide.jobs.staging import MonthlyTable
 from varitide.operators import regions, substitutions
 from varitide.operators.enrichment import enrich
@@ -82,6 +84,19 @@ def test_a_side_is_broadcast_by_its_measured_size(spark, samples, plan):
     assert "SortMergeJoin" in steps(plan(samples.join(wide, "accession_id")))
 
 
+@pytest.mark.parametrize("compression", [None, "xz"])
+def test_a_task_that_dies_midway_doubles_neither_rows_nor_counts(spark, tmp_path, compression):
+    def dies_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up: the executor is lost")
+
+    rows = spark.range(100_000, numPartitions=2).mapInArrow(dies_on_first_attempt, "id long")
+    extract = extract_table(rows, str(tmp_path), ExtractOptions(compression=compression))
+    assert (extract.rows_read, extract.rows_kept) == (100_000, 100_000)
+    assert sorted(int(row["id"]) for row in written_rows(extract.path)) == list(range(100_000))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -184,3 +184,12 @@ def test_labels_from_the_data_stay_column_names(spark, tmp_path):
     assert pq.read_table(tmp_path / "table").column_names == labels
     assert written_rows(tmp_path / "text") == [dict(zip(labels, "1234"))]
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(ValueError, match="refusing to write .* over .*notes.txt"):
+            write_table(spark.range(1), str(path))
+    assert notes.read_text() == "keep"

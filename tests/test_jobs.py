@@ -1,4 +1,7 @@
-"""What the batch jobs write and report, and what happens when they are run again."""
+"""What the batch jobs write and report, and what happens when they are run again.
+
+The people and the damaged files in these tests are made up.
+"""
 
 from __future__ import annotations
 

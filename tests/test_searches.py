@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 import random
 
+import pytest
+
 from tests import brute_force
 from tests.builders import deliver, frame
 from tests.compare import assert_same_rows, rows_of
@@ -20,7 +22,7 @@ def sample(substitutions, **columns) -> dict:
 def test_mosaics_are_found_and_look_alikes_are_not(spark):
     places = [f"{gene}_A{pos}" for gene in ("NSP2", "NSP12", "Spike", "N") for pos in (5, 40, 300)]
     first, second, extra = ([place + residue for place in places] for residue in "CDE")
-    profiles = {"B.1": first, "B.2": second, "C.1": first + extra}
+    profiles = {"B.1": first, "B.2": second, "C.1": first + extra, "b.1 ": first}
     rows = [sample(profile, pango_lineage=name) for name, profile in profiles.items()] * 10
     suspects = {
         "mosaic": ("B.1", [*first[:7], *second[7:], "E_A1F"]),
@@ -41,17 +43,23 @@ def test_mosaics_are_found_and_look_alikes_are_not(spark):
     assert_same_rows(recombinants.screen(frame(spark, [*rows, rows[30], {}]), aliases), expected)
 
 
-def test_the_neighbour_search_widens_until_its_audit_passes(spark, tmp_path, monkeypatch, caplog):
+@pytest.mark.parametrize(
+    ("passes", "logged"),
+    [((2, 400, 400), ["2 bands", "402 bands"]), ((2,), ["2 bands", "hashing misses"])],
+    ids=["more bands", "exact scan"],
+)
+def test_a_failed_audit_widens_the_search(spark, tmp_path, monkeypatch, caplog, passes, logged):
     chance = random.Random(3)
     vocabulary = [f"Spike_A{number}C" for number in range(12)]
     rows = [
         sample(chance.sample(vocabulary, 6), accession_id=str(n), virus_name="-OWN-" * (n < 40))
         for n in range(100)
     ]
-    monkeypatch.setattr(neighbours, "_BANDS_PER_PASS", (2, 400, 400))
+    monkeypatch.setattr(neighbours, "_BANDS_PER_PASS", passes)
+    monkeypatch.setattr(neighbours, "_AUDITED_SETS", 15)
     with caplog.at_level(logging.INFO, neighbours.__name__):
         found = rows_of(neighbours.nearest_outside(frame(spark, rows)))
-    assert [record.args[0] for record in caplog.records] == [2, 402]
+    assert [" ".join(message.split()[:2]).strip(":") for message in caplog.messages] == logged
     deliver(tmp_path, "sample_metadata", rows)
     brute_force.check_nearest_outside_sample(found, str(tmp_path))
 

@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from varitide.jobs.extract import ExtractOptions, export_prepared, extract_files, extract_table
@@ -24,6 +25,7 @@ from varitide.site import DEFAULT_SITE, Site
 from varitide.sources.delimited import COMPRESSIONS, is_packed, read_delimited, write_delimited
 from varitide.sources.dumps import dump_files_at, scan_dumps
 from varitide.sources.fasta import fasta_files_at
+from varitide.sources.files import input_files
 from varitide.sources.tables import write_table
 
 
@@ -37,10 +39,11 @@ def _periods(args: Namespace) -> Periods:
 
 def _samples(spark: SparkSession, args: Namespace) -> DataFrame:
     """The input of an analysis, with whichever derived columns it lacks and can be given."""
+    files = dump_files_at(spark, args.metadata)
     if args.metadata.rstrip("/").endswith(".parquet"):
         samples = spark.read.parquet(args.metadata)
-    elif is_packed(args.metadata):
-        scan = scan_dumps(dump_files_at(spark, args.metadata))
+    elif any(map(is_packed, input_files(files))):
+        scan = scan_dumps(files)
         set_aside(scan.rejected(), f"{args.output_dir}/input.rejected", "rejected dumps")
         samples = scan.records().drop("file_id", "other_columns")
     else:
@@ -138,7 +141,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     groups = {
         n: ArgumentParser(add_help=False) for n in ("input", "site", "lineage", "time", "gene")
     }
-    groups["input"].add_argument("metadata", help="a text file or folder, a dump, or *.parquet")
+    groups["input"].add_argument("metadata", help="text or packed dumps, or *.parquet")
     site = groups["site"]
     site.add_argument("--country", default=DEFAULT_SITE.country)
     site.add_argument("--region-override", default=DEFAULT_SITE.region_override)
@@ -161,6 +164,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="varitide", description="Viral genomic surveillance on Spark.")
     parser.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
+    parser.add_argument("--spark-log-level", default="ERROR")
     commands, shared = parser.add_subparsers(required=True), _shared_options()
 
     def command(action: Callable[[SparkSession, Namespace], None], *uses: str) -> Callable:
@@ -219,7 +223,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("varitide").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    spark.sparkContext.setLogLevel(args.spark_log_level)
     try:
-        args.action(SparkSession.getActiveSession() or build_session(args.master), args)
-    except ValueError as error:
+        args.action(spark, args)
+    except (ValueError, AnalysisException) as error:
         parser.error(str(error))

@@ -33,6 +33,11 @@ def is_called(lineage: Column) -> Column:
     return lineage.isNotNull() & (lineage != UNASSIGNED)
 
 
+def tidy_name(lineage: Column) -> Column:
+    """The lineage without slips of case or edge spaces; null if none was called."""
+    return F.nullif(F.upper(F.trim(lineage)), F.lit(UNASSIGNED.upper()))
+
+
 def class_labels(groups: Groups = LINEAGE_GROUPS) -> list[str]:
     """Every value that `lineage_class` can take."""
     return [*groups, RARE_LABEL]

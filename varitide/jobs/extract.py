@@ -18,7 +18,7 @@ from varitide.schema import DERIVED_FIELDS, SAMPLE_FIELDS
 from varitide.site import DEFAULT_SITE, Site
 from varitide.sources.delimited import COMPRESSIONS, under_file_headers, write_delimited
 from varitide.sources.dumps import DumpScan, dump_files_at, scan_dumps
-from varitide.sources.files import refuse_overlap
+from varitide.sources.files import check_replaceable
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def extract_dumps(files: DataFrame, folder: str, options: ExtractOptions) -> Ext
     """
     spark, path = files.sparkSession, options.path_in(folder)
     for output in (path, f"{path}.rejected"):
-        refuse_overlap(files, output)
+        check_replaceable(output, files)
     scan = scan_dumps(files, keep=options.condition())
     records = enrich(scan.records(), site=options.site) if options.enriched else scan.records()
     table = records.select(*_file_columns(scan, options.enriched))

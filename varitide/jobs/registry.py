@@ -14,7 +14,7 @@ from varitide.operators.registry import conform, normalize_sheet
 from varitide.registry_scheme import STANDARD_SCHEME, RegistryScheme
 from varitide.runtime import materialize, run_together
 from varitide.sources.delimited import write_delimited
-from varitide.sources.files import refuse_overlap
+from varitide.sources.files import check_replaceable
 from varitide.sources.keyed_table import KeyedTable
 from varitide.sources.workbooks import scan_workbooks, workbooks_at
 
@@ -60,7 +60,7 @@ def export_workbooks(
     layouts = {source: scheme.source(source).read for source in sources or scheme.sources}
     rejected_path = f"{folder}/{'+'.join(layouts)}.rejected"
     for output in (rejected_path, *(f"{folder}/{source}.tsv" for source in layouts)):
-        refuse_overlap(workbooks, output)
+        check_replaceable(output, workbooks)
     scan = scan_workbooks(workbooks, layouts)
     set_aside(scan.rejected(), rejected_path, "rejected workbooks")
     sheets = {source: scan.sheet(source) for source in layouts}

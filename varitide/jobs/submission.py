@@ -11,7 +11,7 @@ from varitide.jobs.reports import set_aside
 from varitide.operators.sequences import with_metadata
 from varitide.runtime import materialize, run_together
 from varitide.sources.fasta import fasta_records
-from varitide.sources.files import refuse_overlap
+from varitide.sources.files import check_replaceable
 
 
 def build_package(
@@ -24,7 +24,7 @@ def build_package(
     """
     package_path = f"{folder}/package"
     for source in (fasta_files, samples):
-        refuse_overlap(source, package_path)
+        check_replaceable(package_path, source)
     records = with_metadata(fasta_records(fasta_files), samples).withColumns(
         {"sequence_sha256": F.sha2("sequence", 256), "accession_id": F.col("metadata.accession_id")}
     )

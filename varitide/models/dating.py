@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varitide.functions.dates import YEAR_PATTERN, full_date
-from varitide.functions.lineages import is_called
+from varitide.functions.lineages import tidy_name
 from varitide.functions.origin import country
 from varitide.functions.substitutions import substitution_set
 from varitide.functions.text import matches_whole
@@ -24,7 +24,7 @@ _SHARPNESS = 3.0
 
 def _clues() -> Column:
     """The lineage, the lineage in the country, and each substitution."""
-    lineage = F.when(is_called(F.col("pango_lineage")), F.upper(F.trim("pango_lineage")))
+    lineage = tidy_name(F.col("pango_lineage"))
     in_country = F.concat(F.lit("in "), country(F.col("location_path")), F.lit(" "), lineage)
     named = F.array(F.concat(F.lit("lineage "), lineage), in_country)
     return F.concat(F.array_compact(named), substitution_set(F.col("aa_substitutions")))

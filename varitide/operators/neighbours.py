@@ -6,19 +6,22 @@ looks at a random part of all substitutions, and sets that agree on that part sh
 they have beyond it is chance, so the best bet in a bucket is its most ordinary outside set. That
 is one aggregation however full a bucket is, and the work grows in step with the samples.
 
-The answer is then audited: an exact scan finds the true best for a random sample of own sets, and
-the search adds bands for as long as too many answers fall short of it.
+The answer is then audited. An exact scan finds the true best for a fixed number of own sets, drawn
+in proportion to their samples, so a set that many samples share is always answered exactly. While
+too many answers fall short, the search adds bands. If that doesn't help either, which takes data
+without any family resemblance, the exact scan handles all sets.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from varitide.functions.hashing import scramble
@@ -27,19 +30,19 @@ from varitide.functions.substitutions import substitution_list
 from varitide.operators.components import with_node_ids
 from varitide.operators.narrowing import KeyFilter
 from varitide.operators.revisions import repeated_accessions, with_accession
-from varitide.runtime import computed_once, lookup_side, materialize
+from varitide.runtime import lookup_side, materialize
 from varitide.site import DEFAULT_SITE, Site
 
 log = logging.getLogger(__name__)
 
 # The bands that the search starts with, and those it adds after each failed audit.
-_BANDS_PER_PASS = (48, 96, 192, 384)
+_BANDS_PER_PASS = (48, 96, 384)
 # The part of all substitutions that the strictest and the most lenient band look at.
 _BAND_SHARES = (0.6, 0.06)
 # One band in this many is a min-hash, which also finds a neighbour for a set unlike any other.
 _MIN_HASH_EVERY = 12
 _AUDITED_SETS = 256
-_AUDIT_BLOCK = 2048
+_SCAN_BLOCK = 2048
 
 
 def nearest_outside(
@@ -59,16 +62,16 @@ def nearest_outside(
         merged.groupBy("members").agg(
             F.min(F.when(outside, F.col("accession_id"))).alias("neighbour_id"),
             F.count_if(outside).alias("outside_samples"),
-            F.max("is_own").alias("has_own"),
+            F.count_if("is_own").alias("own_samples"),
         )
     )
     targets = sets.where(F.col("outside_samples") > 0)
     queries = sets.where(F.col("outside_samples") == 0)
+    found = _search(queries, targets, tolerance, miss_rate)
+    found = queries.select("node", "members").join(found.hint("merge"), "node", "left").drop("node")
     # An own set that also occurs outside needs no search.
-    twins = targets.where("has_own").select(
-        "members", "neighbour_id", F.lit(1.0).alias("similarity")
-    )
-    answers = _search(queries, targets, tolerance, miss_rate).unionByName(twins)
+    twins = targets.where(F.col("own_samples") > 0).withColumn("similarity", F.lit(1.0))
+    answers = found.unionByName(twins.select(*found.columns))
     return (
         merged.where("is_own")
         .join(lookup_side(answers), "members")
@@ -104,28 +107,39 @@ def _merged_samples(samples: DataFrame, site: Site) -> DataFrame:
 def _search(
     queries: DataFrame, targets: DataFrame, tolerance: float, miss_rate: float
 ) -> DataFrame:
-    """Each query's ``members`` with the best neighbour that the bands turn up."""
-    audited = queries.orderBy(F.xxhash64("members")).select("node", "members").take(_AUDITED_SETS)
-    exact = _exact_best(dict(audited), targets)
-    found = queries.select(
-        "node", "members", "neighbour_id", F.lit(None).cast("double").alias("similarity")
-    )
-    first_band = 0
+    """``node``, ``similarity`` and ``neighbour_id`` of each query that has a neighbour."""
+    # The smallest values of -log(random) / weight are a sample in proportion to the weights.
+    draw = -F.log(1 - _random_fraction("members")) / F.col("own_samples")
+    audited = queries.orderBy(draw).take(_AUDITED_SETS)
+    exact = materialize(_best(_scanned(audited, targets)))
+    truth = dict(exact.select("node", "similarity").collect())
+
+    found, first_band = exact.limit(0), 0
     for count in _BANDS_PER_PASS:
         bands, first_band = range(first_band, first_band + count), first_band + count
-        found = materialize(_improved(found, targets, bands))
-        reached = found.where(F.col("node").isin(list(exact))).collect()
-        misses = sum(exact[row.node] - (row.similarity or 0) > tolerance for row in reached)
+        found = materialize(_best(found, _bucket_picks(queries, targets, bands)))
+        reached = found.where(F.col("node").isin(list(truth))).collect()
+        misses = len(truth) - sum(truth[row.node] - row.similarity <= tolerance for row in reached)
         log.info("%d bands: %d of %d audited sets missed", first_band, misses, len(audited))
         if misses <= miss_rate * len(audited):
-            break
-    else:
-        log.warning("the neighbour search still misses %d of %d audited sets", misses, len(audited))
-    return found.drop("node")
+            return _best(found, exact)
+
+    log.warning("hashing misses too many neighbours; scanning for all of them, which is slow")
+    remaining = queries.toLocalIterator()
+    while some := list(islice(remaining, _SCAN_BLOCK)):
+        found = materialize(_best(found, _scanned(some, targets)))
+    return found
+
 
+def _best(*candidates: DataFrame) -> DataFrame:
+    columns = ("node", "similarity", "neighbour_id")
+    rows = reduce(DataFrame.unionByName, [frame.select(*columns) for frame in candidates])
+    best = rows.groupBy("node").agg(F.max(F.struct(*columns[1:])).alias("best"))
+    return best.select("node", "best.*").where(F.col("similarity") > 0)
 
-def _improved(found: DataFrame, targets: DataFrame, bands: range) -> DataFrame:
-    """Compare each query with the pick of each of its buckets, and keep its best so far."""
+
+def _bucket_picks(queries: DataFrame, targets: DataFrame, bands: range) -> DataFrame:
+    """Each query beside the pick of each of its buckets, with their exact ``similarity``."""
 
     @F.arrow_udf("array<bigint>")
     def buckets(sets: pa.Array) -> pa.Array:
@@ -133,30 +147,24 @@ def _improved(found: DataFrame, targets: DataFrame, bands: range) -> DataFrame:
 
     bucket = F.explode_outer(buckets("members")).alias("bucket")
     # The most often sampled set, and among those the smallest.
-    ordinariness = F.col("outside_samples") + 1 / (F.size("members") + _tie_break("members"))
-    asked = found.select("node", bucket)
-    offered = targets.select(F.col("node").alias("pick"), ordinariness.alias("rank"), "members")
-    offered = KeyFilter(asked, "bucket").passing(offered.select("pick", "rank", bucket))
-    picks = offered.groupBy("bucket").agg(F.max_by("pick", "rank").alias("pick"))
-    pairs = asked.join(lookup_side(picks), "bucket").drop("bucket")
-    picked = targets.select(
-        F.col("node").alias("pick"), F.col("members").alias("theirs"), "neighbour_id"
-    )
-    shared = F.size(F.array_intersect("members", "theirs"))
-    compared = (
-        picked.join(lookup_side(pairs.distinct()), "pick")
-        .join(found.select("node", "members").hint("merge"), "node")
-        .withColumn("similarity", shared / (F.size("members") + F.size("theirs") - shared))
+    ordinariness = F.col("outside_samples") + 1 / (F.size("members") + _random_fraction("members"))
+    targets = targets.withColumnRenamed("node", "pick")
+    asked = queries.select("node", bucket)
+    offered = targets.withColumn("rank", ordinariness).select("pick", "rank", bucket)
+    picks = KeyFilter(asked, "bucket").passing(offered).groupBy("bucket")
+    picks = lookup_side(picks.agg(F.max_by("pick", "rank").alias("pick")))
+    pairs = lookup_side(asked.join(picks, "bucket").drop("bucket").distinct())
+    shared = F.size(F.array_intersect("members", "own"))
+    return (
+        targets.join(pairs, "pick")
+        .join(queries.select("node", F.col("members").alias("own")).hint("merge"), "node")
+        .withColumn("similarity", shared / (F.size("members") + F.size("own") - shared))
     )
-    compared = computed_once(compared, "similarity").where(F.col("similarity") > 0)
-    best = F.max(F.struct("similarity", "neighbour_id")).alias("best")
-    merged = found.unionByName(compared.select(*found.columns)).groupBy("node")
-    return merged.agg(F.first("members").alias("members"), best).select("node", "members", "best.*")
 
 
-def _tie_break(column: str) -> Column:
-    """A fraction below 1 that depends only on the value, so that reruns pick alike."""
-    return F.pmod(F.xxhash64(column), F.lit(2**20)) / 2**20
+def _random_fraction(column: str) -> Column:
+    """A fraction below 1 that depends only on the value, so that reruns choose alike."""
+    return F.pmod(F.xxhash64(column), F.lit(2**40)) / 2**40
 
 
 def _flat(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -181,20 +189,17 @@ def _buckets(bands: range, sets: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.stack(buckets, axis=1).ravel())
 
 
-def _exact_best(audited: dict[int, list[int]], targets: DataFrame) -> dict[int, float]:
-    """The true best similarity of each of the few audited sets, from one pass over all targets."""
-    if not audited:
-        return {}
-    scanned = targets.select("members").mapInArrow(
-        partial(_scan, audited), "node long, best double"
-    )
-    return dict(scanned.groupBy("node").max("best").collect())
+def _scanned(queries: list[Row], targets: DataFrame) -> DataFrame:
+    """For each of a bounded number of queries, the true best of every partition of the targets."""
+    scan = partial(_scan, {query.node: query.members for query in queries})
+    targets = targets.select("members", "neighbour_id").where(F.lit(bool(queries)))
+    return targets.mapInArrow(scan, "node long, similarity double, neighbour_id string")
 
 
 def _scan(
-    audited: dict[int, list[int]], batches: Iterator[pa.RecordBatch]
+    queries: dict[int, list[int]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    own = pa.array(list(audited.values()), pa.list_(pa.int64()))
+    own = pa.array(list(queries.values()), pa.list_(pa.int64()))
     vocabulary = np.unique(own.flatten())
 
     def as_matrix(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -206,10 +211,14 @@ def _scan(
         return matrix, sizes
 
     own_matrix, own_sizes = as_matrix(own)
-    best = np.zeros(len(own))
+    best, names = np.zeros(len(own)), np.full(len(own), "", dtype=object)
     for batch in batches:
-        for offset in range(0, len(batch), _AUDIT_BLOCK):
-            matrix, sizes = as_matrix(batch["members"].slice(offset, _AUDIT_BLOCK))
+        for offset in range(0, len(batch), _SCAN_BLOCK):
+            block = batch.slice(offset, _SCAN_BLOCK)
+            matrix, sizes = as_matrix(block["members"])
             shared = matrix @ own_matrix.T
-            best = np.maximum(best, (shared / (sizes[:, None] + own_sizes - shared)).max(axis=0))
-    yield pa.record_batch({"node": pa.array(list(audited), pa.int64()), "best": best})
+            similarity = shared / (sizes[:, None] + own_sizes - shared)
+            leaders = block["neighbour_id"].take(similarity.argmax(axis=0)).to_pylist()
+            names = np.where(similarity.max(axis=0) > best, np.array(leaders, dtype=object), names)
+            best = np.maximum(best, similarity.max(axis=0))
+    yield pa.record_batch({"node": list(queries), "similarity": best, "neighbour_id": names})

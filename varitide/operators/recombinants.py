@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varitide.functions.lineages import ancestry
+from varitide.functions.lineages import ancestry, tidy_name
 from varitide.functions.substitutions import gene_of, position, substitution_list
 from varitide.operators.aliases import with_full_lineage
 from varitide.operators.components import with_node_ids
@@ -51,7 +51,9 @@ def screen(
         min_gain: How many fewer mismatches the mosaic must leave than the best single lineage.
         min_lineage_rows: Samples that a lineage needs before it can be named as a parent.
     """
-    profiles = typical_sets(samples).where(F.col("lineage_rows") >= min_lineage_rows)
+    # A mistyped name would pass for a lineage of its own, unrelated to the one that it means.
+    tidied = samples.withColumn("pango_lineage", tidy_name(F.col("pango_lineage")))
+    profiles = typical_sets(tidied).where(F.col("lineage_rows") >= min_lineage_rows)
     parents = lookup_side(
         with_full_lineage(profiles, aliases).select(
             F.col("pango_lineage").alias("parent"),
@@ -116,7 +118,7 @@ def _gains(parents: DataFrame) -> DataFrame:
 
 def _suspects(samples: DataFrame, parents: DataFrame, gains: DataFrame, needed: int) -> DataFrame:
     """The distinct samples with enough markers that are foreign to the lineage they were given."""
-    own = samples.join(parents, F.col("pango_lineage") == F.col("parent"), "left")
+    own = samples.join(parents, tidy_name(F.col("pango_lineage")) == F.col("parent"), "left")
     packed = F.col("aa_substitutions")
     extra = F.array_except(substitution_list(packed), F.coalesce("typical", F.array()))
     rows = own.select("accession_id", "pango_lineage", packed, extra.alias("extra"))

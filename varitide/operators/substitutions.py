@@ -261,10 +261,8 @@ def hotspots(samples: DataFrame) -> DataFrame:
     # Each sample counts once per change ("Spike_614G") and once per position ("Spike_614"),
     # however its list spells the old residue or pads the number.
     listed = F.array_join(S.substitution_list(F.col("aa_substitutions")), ",")
-    changes = samples.select(F.regexp_replace(listed, "_[A-Za-z]+0*(?=[0-9])", "_").alias("text"))
-    positions = F.regexp_replace("text", "(_[0-9]+)[A-Za-z]+", "$1")
-    both = F.array_remove(F.array_distinct(F.split(F.concat_ws(",", "text", positions), ",")), "")
-    tally = Tally.of(changes, both)
+    both = F.regexp_replace(listed, "([^_,]+_)[A-Za-z]+0*([0-9]+)([^,]+)", "$1$2$3,$1$2")
+    tally = Tally.of(samples, F.array_remove(F.array_distinct(F.split(both, ",")), ""))
 
     key, hits, residue = F.col("substitution"), F.col("hits"), F.col("residue")
 

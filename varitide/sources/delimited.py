@@ -22,9 +22,9 @@ from varitide.functions.text import flag_text
 from varitide.schema import KNOWN_FIELDS, column_named, require_columns
 from varitide.sources.files import (
     change_part_suffix,
+    check_replaceable,
     find,
     input_files,
-    refuse_overlap,
     write_bytes,
 )
 from varitide.sources.tables import exact_column_names
@@ -113,7 +113,7 @@ def write_delimited(
     if compression not in (None, *COMPRESSIONS):
         raise ValueError(f"compression must be one of {COMPRESSIONS}, not {compression!r}")
     spark, headers = rows.sparkSession, rows.columns
-    refuse_overlap(rows, path)
+    check_replaceable(path, rows)
     cells = rows.toDF(*[f"cell_{index}" for index in range(len(headers))])
     cells = cells.withColumns(
         {name: flag_text(F.col(name)) for name, kind in cells.dtypes if kind == "boolean"}

@@ -57,7 +57,10 @@ def dumps_arriving_at(spark: SparkSession, folder: str, files_per_batch: int = 1
 def dump_files_at(
     spark: SparkSession, paths: str | Sequence[str], inline_bytes: int = INLINE_FILE_BYTES
 ) -> DataFrame:
-    """The dumps in the given files, folders or globs, one row each, ready for `scan_dumps`."""
+    """The dumps in the given files, folders or globs, one row each, ready for `scan_dumps`.
+
+    As everywhere in Spark, files of no bytes and names that start with ``_`` or ``.`` are not seen.
+    """
     listed = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
     files = listed.select(*_file_row(), F.col("_metadata.file_path").alias("file_uri"), "length")
     small = files.where(F.col("length") <= inline_bytes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 from functools import partial
 from typing import NamedTuple
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varitide.runtime import run_together
 
+# Part files, markers and partition folders: all that even an unfinished output holds.
+_WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
+
 
 class FileEntry(NamedTuple):
     path: str
@@ -55,14 +59,21 @@ def input_files(rows: DataFrame) -> list[str]:
     return strings.join(" \n", rows._jdf.inputFiles()).split()
 
 
-def refuse_overlap(source: DataFrame, output: str) -> None:
-    """Fail if replacing the output would destroy one of the files that the source reads."""
+def check_replaceable(output: str, source: DataFrame) -> None:
+    """Fail unless the output is new or an earlier output, and none of it is read by the source."""
+    spark = source.sparkSession
+    file_system, path = _locate(spark, output)
+    if not file_system.exists(path):
+        return
 
     def comparable(uri: str) -> str:
         return uri.replace(":///", ":/", 1).rstrip("/") + "/"
 
-    file_system, path = _locate(source.sparkSession, output)
     target = comparable(path.toString())
-    for uri in input_files(source) if file_system.exists(path) else ():
+    for uri in input_files(source):
         if comparable(unquote(uri)).startswith(target):
             raise ValueError(f"refusing to write {output} over the input {uri}")
+    if not find(spark, output, "_SUCCESS"):
+        for entry in file_system.listStatus(path):
+            if not _WRITTEN_BY_SPARK.match(entry.getPath().getName()):
+                raise ValueError(f"refusing to write {output} over {entry.getPath().toString()}")

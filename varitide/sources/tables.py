@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from varitide.runtime import leaves_cores_idle, session_setting
 from varitide.schema import SAMPLE_COLUMNS, UPDATE_STAMP_SCHEMA, schema_of
-from varitide.sources.files import refuse_overlap
+from varitide.sources.files import check_replaceable
 
 TABLE_SCHEMAS = {
     "sample_metadata": schema_of(SAMPLE_COLUMNS),
@@ -76,7 +76,7 @@ def exact_column_names(rows: DataFrame) -> AbstractContextManager:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the Parquet table at the path. Its ``_SUCCESS`` marker shows that it is complete."""
-    refuse_overlap(rows, path)
+    check_replaceable(path, rows)
     with exact_column_names(rows):
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
