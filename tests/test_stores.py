@@ -30,6 +30,8 @@ def test_a_merge_replaces_all_rows_of_its_keys_and_compaction_changes_nothing(sp
     assert_same_rows(table.read(1), [("a", 5), ("b", 3), (None, 4)])
     assert_same_rows(table.changed_keys(1, 3), [(None,), ("b",), ("c",)])
     assert len(table.superseded()) == 3
+    with pytest.raises(ValueError, match="checkpoint was reset"):
+        table.merge(spark.createDataFrame([("from another stream", 0)], PAIRS), version=0)
 
 
 def test_a_merge_that_stops_midway_leaves_the_last_state_and_can_be_run_again(spark, tmp_path):

@@ -11,13 +11,15 @@ from tests import brute_force
 from tests.awkward import write_awkward_tables
 from tests.builders import deliver, frame, packed, tsv, update
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from varitide.jobs.stores import SampleStore
+from varitide.operators.enrichment import enrich
 from varitide.operators.filters import MONTHS
 from varitide.plans.catalog import standing_queries
 from varitide.sources.dumps import dumps_arriving_at
 from varitide.sources.tables import stream_table
 from varitide.streaming.analyses import live_composition
 from varitide.streaming.ingest import DumpWarehouse
-from varitide.streaming.updates import live_alerts
+from varitide.streaming.updates import live_alerts, live_samples
 
 STREAMED_TABLES = {
     "stream_extract_samples": "sample_metadata",
@@ -93,6 +95,15 @@ def test_earlier_samples_are_relabelled_when_their_group_crosses_the_cutoff(spar
         running.stop()
 
 
+def test_the_feed_can_continue_from_a_stored_dump(spark, tmp_path):
+    folder = str(tmp_path / "store")
+    dump = enrich(frame(spark, [{"accession_id": name, "pango_lineage": "B"} for name in "AB"]))
+    SampleStore(spark, folder, dump.columns).load(dump)
+    deliver(tmp_path, "sample_updates", [update(1, 1, "A", "XBB.1")])
+    current = live_samples(stream_table(spark, str(tmp_path), "sample_updates"), folder).catch_up()
+    assert_same_rows(current.select("accession_id", "lineage_group"), [("A", "XBB.*"), ("B", "B")])
+
+
 def test_an_alert_is_raised_once_and_corrected_by_a_late_update(spark, tmp_path):
     entry = {"watch_id": 1, "watch_label": "watched", "lineage_glob": "X*"}
     watchlist = frame(spark, [entry], "lineage_watchlist")

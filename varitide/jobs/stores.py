@@ -45,12 +45,8 @@ class SampleStore:
         if self.table.version() < 0:
             self.table.replace(dump.select(*self._columns))
 
-    def merge(self, updates: DataFrame, batch_no: int | None = None) -> None:
-        """Apply the updates that are newer than what the store holds, all of them or none.
-
-        Args:
-            batch_no: A stream's batch number, under which the merge is committed only once.
-        """
+    def merge(self, updates: DataFrame) -> None:
+        """Apply the updates that are newer than what the store holds, all of them or none."""
         updates = updates.select(*self._columns, *_STAMP)
         order = F.struct(*UPDATE_ORDER)
         held = self.table.read().where(F.col("update_id").isNotNull())
@@ -60,8 +56,8 @@ class SampleStore:
         run_together(
             updates.sparkSession,
             [
-                partial(self._unusable.merge, without_accession(updates).distinct(), batch_no),
-                partial(self.table.merge, newer, batch_no),
+                partial(self._unusable.merge, without_accession(updates).distinct()),
+                partial(self.table.merge, newer),
             ],
         )
 

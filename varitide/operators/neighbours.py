@@ -211,14 +211,15 @@ def _scan(
         return matrix, sizes
 
     own_matrix, own_sizes = as_matrix(own)
-    best, names = np.zeros(len(own)), np.full(len(own), "", dtype=object)
+    best = [(0.0, "")] * len(own)
     for batch in batches:
         for offset in range(0, len(batch), _SCAN_BLOCK):
-            block = batch.slice(offset, _SCAN_BLOCK)
+            # Ties go to the greatest accession, however the targets are partitioned.
+            block = batch.slice(offset, _SCAN_BLOCK).sort_by([("neighbour_id", "descending")])
             matrix, sizes = as_matrix(block["members"])
             shared = matrix @ own_matrix.T
             similarity = shared / (sizes[:, None] + own_sizes - shared)
             leaders = block["neighbour_id"].take(similarity.argmax(axis=0)).to_pylist()
-            names = np.where(similarity.max(axis=0) > best, np.array(leaders, dtype=object), names)
-            best = np.maximum(best, similarity.max(axis=0))
-    yield pa.record_batch({"node": list(queries), "similarity": best, "neighbour_id": names})
+            best = list(map(max, best, zip(similarity.max(axis=0), leaders)))
+    highest, names = zip(*best)
+    yield pa.record_batch({"node": list(queries), "similarity": highest, "neighbour_id": names})

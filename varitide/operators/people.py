@@ -74,40 +74,22 @@ def probable_matches(registry: DataFrame) -> DataFrame:
     ``equally_good`` partners. The ``*_agreement`` columns say how each field compared.
     """
     entries = _with_spellings(with_node_ids(_comparable_entries(registry)))
-    fields = {"name": _name_clues(), "address": _address_clues(), "birth": _birth_clues()}
     clues = materialize(
         entries.select(
             "node",
             "source_id",
             F.struct(*IDENTITY).alias("entry"),
-            *[F.array_compact(ways).alias(field) for field, ways in fields.items()],
+            F.xxhash64(*IDENTITY).alias("tie_break"),
+            F.array_compact(_name_clues()).alias("name"),
+            F.array_compact(_address_clues()).alias("address"),
+            F.array_compact(_birth_clues()).alias("birth"),
         )
     )
-    combined = clues
-    for field in fields:
-        combined = combined.withColumn(field, F.explode(field))
-    combined = combined.withColumn("bits", sum(map(_bits, fields)))
-    combined = combined.where(F.col("bits") >= EVEN_ODDS_BITS)
-
-    def key(side: str) -> Column:
-        return F.xxhash64(*[f"{field}.{side}" for field in fields]).alias("key")
-
-    filed = combined.groupBy(key("filed_as"), "bits", F.col("source_id").alias("match_source_id"))
-    filed = filed.agg(F.min("node").alias("match_node"), F.count("*").alias("equally_good"))
-    agreement = F.struct(*[F.col(f"{field}.level").alias(f"{field}_agreement") for field in fields])
-    sought = combined.select("node", "source_id", "bits", agreement.alias("how"), key("seeks"))
-    # Joined to a stored side, a key that very many entries look up can be split across tasks.
-    best = (
-        sought.join(materialize(filed).hint("merge"), ["key", "bits"])
-        .where(F.col("source_id") != F.col("match_source_id"))
-        .groupBy("node", "source_id", "match_source_id")
-        .agg(F.max(F.struct("bits", "how", "equally_good", "match_node")).alias("best"))
-        .select("node", "source_id", "match_source_id", "best.*")
-    )
     odds = F.pow(2.0, F.col("bits") - EVEN_ODDS_BITS) / F.col("equally_good")
     texts = lookup_side(clues.select("node", "entry"))
     return (
-        best.join(texts, "node")
+        _best_partners(clues)
+        .join(texts, "node")
         .join(texts.toDF("match_node", "match"), "match_node")
         .select(
             "source_id",
@@ -121,6 +103,36 @@ def probable_matches(registry: DataFrame) -> DataFrame:
     )
 
 
+def _best_partners(clues: DataFrame) -> DataFrame:
+    """Per entry and other source, the partner met through the strongest combination of clues."""
+    fields = list(EVIDENCE_BITS)
+    for field in fields:
+        clues = clues.withColumn(field, F.explode(field))
+    weighed = clues.withColumn("bits", sum(map(_bits, fields)))
+    likely = weighed.where(F.col("bits") >= EVEN_ODDS_BITS)
+
+    def key(side: str) -> Column:
+        return F.xxhash64(*[f"{field}.{side}" for field in fields]).alias("key")
+
+    filed = likely.groupBy(key("filed_as"), "bits", F.col("source_id").alias("match_source_id"))
+    filed = filed.agg(
+        F.count("*").alias("equally_good"),
+        F.max("tie_break").alias("tie_break"),
+        F.max_by("node", "tie_break").alias("match_node"),
+    )
+    agreement = F.struct(*[F.col(f"{field}.level").alias(f"{field}_agreement") for field in fields])
+    sought = likely.select("node", "source_id", "bits", agreement.alias("how"), key("seeks"))
+    best = F.max(F.struct("bits", "how", "equally_good", "tie_break", "match_node"))
+    # Joined to a stored side, a key that very many entries look up can be split across tasks.
+    return (
+        sought.join(materialize(filed).hint("merge"), ["key", "bits"])
+        .where(F.col("source_id") != F.col("match_source_id"))
+        .groupBy("node", "source_id", "match_source_id")
+        .agg(best.alias("best"))
+        .select("node", "source_id", "match_source_id", "best.*")
+    )
+
+
 def _bits(field: str) -> Column:
     levels = EVIDENCE_BITS[field]
     return F.create_map(*map(F.lit, chain(*levels.items())))[F.col(f"{field}.level")]

@@ -47,6 +47,16 @@ class KeyedTable:
         """The last committed version, or -1 for a table that has none."""
         return max((version for version, _ in self._commits()), default=-1)
 
+    def is_replay(self, version: int) -> bool:
+        """Whether this is the last version again, which a stream repeats after a stop."""
+        last = self.version()
+        if version < last:
+            raise ValueError(
+                f"{self.path} is at version {last}, beyond {version}: "
+                "it belongs to another stream, or the stream's checkpoint was reset"
+            )
+        return version == last
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the last."""
         live = self._live_commits(version)
@@ -82,9 +92,9 @@ class KeyedTable:
             version: The number to commit under, by default the next. A stream passes its batch
                 number, so that a batch replayed after a restart changes nothing.
         """
-        last = self.version()
-        version = last + 1 if version is None else version
-        if version <= last:
+        if version is None:
+            version = self.version() + 1
+        elif self.is_replay(version):
             return
         write_table(rows, self._folder(version, _CHANGES))
         if len(self._live_commits()) > self.compact_after:

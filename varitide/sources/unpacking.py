@@ -15,7 +15,7 @@ import tarfile
 import zipfile
 import zlib
 from collections.abc import Iterator
-from contextlib import ExitStack
+from contextlib import contextmanager
 from itertools import zip_longest
 from typing import BinaryIO
 
@@ -198,16 +198,21 @@ def _unpack_file(
     yield _unpacked_batch(1, {column: [value] for column, value in closing.items()})
 
 
+@contextmanager
+def _opened(file: dict) -> Iterator[BinaryIO]:
+    if file["file_bytes"] is not None:
+        yield io.BytesIO(file["file_bytes"])
+        return
+    # Arrow knows the storage that Hadoop calls s3a as s3.
+    storage, path = FileSystem.from_uri(file["file_uri"].replace("s3a://", "s3://", 1))
+    with storage.open_input_file(path) as handle:
+        yield io.BufferedReader(_StoredFile(handle), _DRAIN_BYTES)
+
+
 def unpack_files(member: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn files, given by ``file_bytes`` or else by ``file_uri``, into `UNPACKED_SCHEMA` rows."""
     csv.field_size_limit(_LONGEST_CELL)
     for batch in batches:
         for file in batch.to_pylist():
-            with ExitStack() as opened:
-                if file["file_bytes"] is not None:
-                    packed = io.BytesIO(file["file_bytes"])
-                else:
-                    storage, path = FileSystem.from_uri(file["file_uri"])
-                    handle = opened.enter_context(storage.open_input_file(path))
-                    packed = io.BufferedReader(_StoredFile(handle), _DRAIN_BYTES)
+            with _opened(file) as packed:
                 yield from _unpack_file(file["file_id"], file["file_name"], packed, member)

@@ -42,7 +42,7 @@ class DumpWarehouse:
 
     def load(self, files: DataFrame, batch_no: int) -> None:
         """Load the batch's new deliveries. Copies are told apart by digest, not by moving files."""
-        if batch_no <= self._ledger.version():
+        if self._ledger.is_replay(batch_no):
             return
         offered = files.groupBy("file_name", F.sha2("file_bytes", 256).alias("content_sha256"))
         offered = offered.agg(F.min("file_id").alias("file_id"))

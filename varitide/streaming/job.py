@@ -51,11 +51,11 @@ class StreamJob:
 
 def commit_batch(table: KeyedTable, rows: DataFrame, batch_no: int) -> None:
     """Merge the output of a stateful stream's batch exactly once."""
-    if batch_no > table.version():
-        table.merge(rows, batch_no)
-    else:
-        # A replayed batch is already stored, but Spark rebuilds its state only if it is computed.
+    if table.is_replay(batch_no):
+        # The batch is already stored, but Spark rebuilds its state only if it is computed.
         rows.write.format("noop").mode("overwrite").save()
+    else:
+        table.merge(rows, batch_no)
 
 
 def keep_current(

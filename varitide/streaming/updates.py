@@ -19,9 +19,12 @@ _ALERT_KEY = ["watch_label", "country"]
 
 
 def live_samples(updates: DataFrame, folder: str, site: Site = DEFAULT_SITE) -> StreamJob:
-    """Keep each sample's current, enriched state in a `SampleStore` at the folder."""
+    """Keep each sample's current, enriched state in a `SampleStore` at the folder.
+
+    The store may already hold a dump. A replayed batch has nothing newer, so it changes nothing.
+    """
     store = SampleStore(updates.sparkSession, folder, [*SAMPLE_COLUMNS, *DERIVED_COLUMNS])
-    writer = enrich(updates, site=site).writeStream.foreachBatch(store.merge)
+    writer = enrich(updates, site=site).writeStream.foreachBatch(lambda rows, _: store.merge(rows))
     return StreamJob(updates.sparkSession, writer, folder, store.samples)
 
 
