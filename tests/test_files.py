@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -86,16 +87,42 @@ def test_the_plain_reader_fails_rather_than_guess(spark, tmp_path):
         read_delimited(spark, str(tmp_path / "b.tsv")).collect()
 
 
-@pytest.mark.parametrize("inline_bytes", [0, 2**20], ids=["opened by path", "loaded into rows"])
-def test_every_packing_gives_the_same_records(spark, tmp_path, inline_bytes):
+@pytest.mark.parametrize("piece_bytes", [30, 2**20], ids=["opened by path", "loaded into rows"])
+def test_every_packing_gives_the_same_records(spark, tmp_path, piece_bytes):
     for packing in PACKINGS:
         (tmp_path / f"dump 1.{packing}").write_bytes(packed(f"a.{packing}", TABLE))
-    scan = scan_dumps(dump_files_at(spark, str(tmp_path), inline_bytes))
+    scan = scan_dumps(dump_files_at(spark, str(tmp_path), piece_bytes))
     records = scan.records().select("accession_id", "sequence_length", "other_columns.Extra")
     assert_same_rows(records, [("A", 29800, "x"), ("B", None, None)] * len(PACKINGS))
     assert scan.other_headers() == ["Extra"]
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 23, 100])
+def test_pieces_of_a_plain_dump_hold_every_record_once(piece_bytes):
+    lines = [["Note", "Host", "Virus name"], [], *([note, "h", n] for n, note in enumerate(NOTES))]
+    table = tsv(*lines, ["short"], [], ["x", "y", "a\nb\nc"], line_end="\r\n") + b"no\tline\tend"
+
+    def records(*pieces) -> list[dict]:
+        file = {"file_id": 1, "file_name": "a.tsv", "file_bytes": table}
+        batch = pa.RecordBatch.from_pylist([{**file, "piece": piece} for piece in pieces])
+        rows = pa.Table.from_batches(unpacking.unpack_files("", [batch])).to_pylist()
+        assert {row["file_status"] for row in rows} == {None, "ok"}
+        return [row for row in rows if row["file_status"] is None]
+
+    pieces = [(start, start + piece_bytes) for start in range(0, len(table), piece_bytes)]
+    assert records(*pieces) == records(None)
+
+
+def test_a_dump_in_pieces_is_accepted_or_rejected_whole(spark, tmp_path):
+    table = TABLE + tsv([1, "C", "two\nlines"], [2, "D", ""]) * 500
+    (tmp_path / "good.tsv").write_bytes(table)
+    (tmp_path / "bad.tsv").write_bytes(table + b"many")
+    scan = scan_dumps(dump_files_at(spark, str(tmp_path), piece_bytes=2000))
+    outcomes = scan.files.select("file_name", "file_status", "rows_read")
+    assert_same_rows(outcomes, [("good.tsv", "ok", 1002), ("bad.tsv", "unreadable", None)])
+    assert scan.records().count() == 1002
+
+
 def test_a_flawed_dump_gives_no_records_and_a_reason(spark):
     # These files are damaged on purpose.
     unreadable = {

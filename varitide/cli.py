@@ -39,10 +39,10 @@ def _periods(args: Namespace) -> Periods:
 
 def _samples(spark: SparkSession, args: Namespace) -> DataFrame:
     """The input of an analysis, with whichever derived columns it lacks and can be given."""
-    files = dump_files_at(spark, args.metadata)
     if args.metadata.rstrip("/").endswith(".parquet"):
-        samples = spark.read.parquet(args.metadata)
-    elif any(map(is_packed, input_files(files))):
+        return complete(spark.read.parquet(args.metadata), _site(args))
+    files = dump_files_at(spark, args.metadata)
+    if any(map(is_packed, input_files(files))):
         scan = scan_dumps(files)
         set_aside(scan.rejected(), f"{args.output_dir}/input.rejected", "rejected dumps")
         samples = scan.records().drop("file_id", "other_columns")

@@ -1,8 +1,8 @@
 """Delivered metadata dumps, plain, compressed or archived, read into one typed table.
 
-A packed file can only be unpacked from its start, so that step runs one file per task and does
-nothing else. Its output is staged as Parquet, which spreads even one huge dump over all cores for
-the steps that follow, and lets a flaw near the end of a file withdraw the records before it.
+Python only unpacks the files and splits them into cells; Spark types, checks and filters these.
+The result is staged as Parquet, which spreads even one huge archive over all cores for the steps
+that follow, and lets a flaw near the end of a file withdraw the records before it.
 """
 
 from __future__ import annotations
@@ -29,8 +29,7 @@ from varitide.sources.unpacking import UNPACKED_SCHEMA, unpack_files
 ARCHIVE_MEMBER = "metadata.tsv"
 RECORD_COLUMNS = (*SAMPLE_COLUMNS, "other_columns")
 
-# Larger files are opened by the task that unpacks them instead of being loaded into a row.
-INLINE_FILE_BYTES = 64 * 2**20
+PIECE_BYTES = 128 * 2**20
 # Spark's CSV reader takes 20,480 columns; a wider output could not be read again.
 MAX_OTHER_COLUMNS = 20_000
 
@@ -55,17 +54,29 @@ def dumps_arriving_at(spark: SparkSession, folder: str, files_per_batch: int = 1
 
 
 def dump_files_at(
-    spark: SparkSession, paths: str | Sequence[str], inline_bytes: int = INLINE_FILE_BYTES
+    spark: SparkSession, paths: str | Sequence[str], piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """The dumps in the given files, folders or globs, one row each, ready for `scan_dumps`.
+    """The dumps in the given files, folders or globs, ready for `scan_dumps`.
 
-    As everywhere in Spark, files of no bytes and names that start with ``_`` or ``.`` are not seen.
+    Files up to `piece_bytes` are loaded into rows. Larger ones are opened by the tasks that read
+    them: a packed one by one task, and a plain one by one task per piece. As everywhere in Spark,
+    files of no bytes and names that start with ``_`` or ``.`` are not seen.
     """
     listed = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
     files = listed.select(*_file_row(), F.col("_metadata.file_path").alias("file_uri"), "length")
-    small = files.where(F.col("length") <= inline_bytes)
-    large = files.where(F.col("length") > inline_bytes).drop("file_bytes")
-    return small.unionByName(large, allowMissingColumns=True).drop("length")
+    small = files.where(F.col("length") <= piece_bytes).drop("length")
+
+    name, start = F.col("file_name"), F.col("start")
+    is_plain = name.rlike(r"\.[ct]sv\z") & ~name.contains(".tar.")
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))
+    large = (
+        files.where(F.col("length") > piece_bytes)
+        .withColumn("start", F.explode_outer(F.when(is_plain, starts)))
+        .withColumn("piece", F.when(is_plain, F.array(start, start + piece_bytes)))
+        .select("file_id", "file_name", "file_uri", "piece")
+    )
+    tasks = large.count()
+    return small.unionByName(large.repartition(tasks), allowMissingColumns=True) if tasks else small
 
 
 @dataclass(frozen=True)
@@ -173,7 +184,8 @@ def _cell_problems(length_range: tuple[int, int] | None) -> Iterator[Column]:
 def _file_outcomes(staged: DataFrame) -> DataFrame:
     status = F.col("file_status")
     files = staged.groupBy("file_id").agg(
-        *[F.max(name).alias(name) for name in _FILE_COLUMNS],
+        *[F.max(name).alias(name) for name in ("file_name", "file_status", "headers")],
+        F.sum("rows_read").alias("rows_read"),
         F.min("problem").alias("problem"),
         F.count_if(status.isNull()).alias("rows_kept"),
     )

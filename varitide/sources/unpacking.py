@@ -14,9 +14,9 @@ import lzma
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from itertools import zip_longest
+from itertools import chain, zip_longest
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -29,7 +29,7 @@ _DRAIN_BYTES = 2**20
 # A longer cell is a quote that was never closed, which would otherwise swallow the file.
 _LONGEST_CELL = 2**28
 
-# A file gives its records and then one closing row, the only one with a `file_status`.
+# A file or piece gives its records and then a closing row, the only one with a `file_status`.
 UNPACKED_SCHEMA = pa.schema(
     [
         ("file_id", pa.int64()),
@@ -127,13 +127,44 @@ def _member_lines(stream: BinaryIO, member: str) -> Iterator[str]:
         raise Rejected("missing_member", f"the archive has no member {member}")
 
 
-def _records(name: str, packed: BinaryIO, member: str) -> Iterator[list[str]]:
-    suffixes = name.rsplit("/", 1)[-1].lstrip(".").split(".")[1:]
+def _parsed(lines: Iterable[str]) -> Iterator[list[str]]:
+    return filter(None, csv.reader(lines, delimiter="\t", strict=True))
+
+
+def _piece_lines(table: BinaryIO, width: int, start: int, end: int) -> Iterator[str]:
+    """The lines of one byte range of a plain table that has been read up to its header.
+
+    A line break may lie inside a quoted cell, so a piece runs from the first line past `start` that
+    is a whole record on its own to the first such line past `end`. Should one of these be quoted
+    text after all, the piece before it ends inside a quote, and the file is reported.
+    """
+    has_begun = start == 0
+    if not has_begun:
+        table.seek(max(start, table.tell() - 1))
+        table.readline()
+    position = table.tell()
+    for line in table:
+        if position > end or not has_begun:
+            is_record = line.count(b"\t") + 1 == width and line.count(b'"') % 2 == 0
+            if position > end and (is_record or not has_begun):
+                return
+            has_begun = has_begun or is_record
+        if has_begun:
+            yield line.decode()
+        position += len(line)
+
+
+def _records(file: dict, packed: BinaryIO, member: str) -> Iterator[list[str]]:
+    """The header and then the records of a file, or of the piece of it that the row names."""
+    suffixes = file["file_name"].rsplit("/", 1)[-1].lstrip(".").split(".")[1:]
     if not {"tar", "tsv", "csv"}.intersection(suffixes):
         raise Rejected("bad_suffix", "the name has no .tar, .tsv or .csv suffix")
     stream = _decompressed(packed, suffixes[-1])
-    lines = _member_lines(stream, member) if "tar" in suffixes else _lines(stream)
-    return filter(None, csv.reader(lines, delimiter="\t", strict=True))
+    records = _parsed(_member_lines(stream, member) if "tar" in suffixes else _lines(stream))
+    if not file.get("piece"):
+        return records
+    header = next(records, [])
+    return chain([header], _parsed(_piece_lines(stream, len(header), *file["piece"])))
 
 
 def _distinct_headers(headers: list[str]) -> list[str]:
@@ -179,12 +210,11 @@ def _record_batch(file_id: int, headers: list[str], records: list[list[str]]) ->
     return _unpacked_batch(len(records), {**columns, "file_id": [file_id] * len(records)})
 
 
-def _unpack_file(
-    file_id: int, name: str, packed: BinaryIO, member: str
-) -> Iterator[pa.RecordBatch]:
+def _unpack_file(file: dict, packed: BinaryIO, member: str) -> Iterator[pa.RecordBatch]:
+    file_id, name = file["file_id"], file["file_name"]
     closing = {"file_id": file_id, "file_name": name, "file_status": "ok", "rows_read": 0}
     try:
-        records = _records(name, packed, member)
+        records = _records(file, packed, member)
         closing["headers"] = _distinct_headers(next(records, []))
         if not closing["headers"]:
             raise ValueError("the table has no header")
@@ -215,4 +245,4 @@ def unpack_files(member: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for batch in batches:
         for file in batch.to_pylist():
             with _opened(file) as packed:
-                yield from _unpack_file(file["file_id"], file["file_name"], packed, member)
+                yield from _unpack_file(file, packed, member)
