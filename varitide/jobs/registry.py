@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from varitide.functions.text import matches_whole, null_if_empty
 from varitide.jobs.reports import set_aside
-from varitide.operators.registry import conform, normalize_sheet
+from varitide.operators.registry import conform, normalize
 from varitide.registry_scheme import STANDARD_SCHEME, RegistryScheme
 from varitide.runtime import materialize, run_together
 from varitide.sources.delimited import write_delimited
@@ -32,9 +32,7 @@ def export_sheets(
     Args:
         keep: Sheet columns to return in front of the common ones; they are not written.
     """
-    tables = {
-        source: normalize_sheet(rows, source, scheme, keep) for source, rows in sheets.items()
-    }
+    tables = {source: normalize({source: rows}, scheme, keep) for source, rows in sheets.items()}
     everything = reduce(DataFrame.unionByName, tables.values())
     writes = [
         partial(write_delimited, conform(table, scheme.columns), f"{folder}/{source}.tsv")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 from varitide.functions.dates import repair_sheet_date, sheet_date_kind
 from varitide.functions.text import cell_text, collapse_whitespace, strip_whitespace
 from varitide.registry_scheme import STANDARD_SCHEME, RegistryScheme
-from varitide.schema import column_named, require_columns
+from varitide.schema import column_named, quoted, require_columns
 
 
 def _applied(
@@ -41,7 +41,7 @@ def join_columns(rows: DataFrame, concat: Mapping[str, Sequence[str]]) -> DataFr
     """Add each new column as its own source columns joined by spaces, with the ends stripped."""
     for name, parts in concat.items():
         require_columns(rows, parts, f"joining {name}")
-        rows = rows.withColumn(name, strip_whitespace(F.concat_ws(" ", *map(column_named, parts))))
+        rows = rows.withColumn(name, strip_whitespace(F.concat_ws(" ", *map(quoted, parts))))
     return rows
 
 
@@ -67,51 +67,49 @@ def conform(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exactly these columns. One that the source doesn't have is null, unlike a blank cell."""
     present = set(rows.columns)
     absent = F.lit(None).cast("string")
-    return rows.select(*[column_named(c) if c in present else absent.alias(c) for c in columns])
+    return rows.select(*[quoted(c) if c in present else absent.alias(c) for c in columns])
 
 
-def tidy_sheet(
+def _mapped(
     sheet: DataFrame, source_id: str, scheme: RegistryScheme, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One source's rows as clean text under the common names, with dates not yet repaired."""
-    source = scheme.source(source_id)
-    require_columns(sheet, source.read.usecols, f"the scheme of {source_id}")
-    rows = sheet.select(*keep, *map(column_named, source.read.usecols))
-    rows = fill_blanks(stringify(rows, source.read.usecols))
-    rows = tidy_whitespace(join_columns(tag_source(rows, source_id), source.concat))
-    return rename_columns(rows, source.rename)
-
-
-def normalize_sheet(
-    sheet: DataFrame,
-    source_id: str,
-    scheme: RegistryScheme = STANDARD_SCHEME,
-    keep: Sequence[str] = (),
+    """One source's rows as text in the common columns, not yet tidied or repaired."""
+    source, needed_by = scheme.source(source_id), f"the scheme of {source_id}"
+    require_columns(sheet, source.read.usecols, needed_by)
+    rows = sheet.select(*keep, *map(quoted, source.read.usecols))
+    rows = tag_source(fill_blanks(stringify(rows, source.read.usecols)), source_id)
+    rows = rename_columns(join_columns(rows, source.concat), source.rename)
+    require_columns(rows, scheme.date_columns, needed_by)
+    return conform(rows, [*keep, *scheme.columns])
+
+
+def _tidied(
+    sheets: Mapping[str, DataFrame], scheme: RegistryScheme, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One source's rows as rows of the common table, after any columns named in `keep`."""
-    repaired = repair_dates(tidy_sheet(sheet, source_id, scheme, keep), scheme.date_columns)
-    return conform(repaired, [*keep, *scheme.columns])
+    tables = [_mapped(sheet, source_id, scheme, keep) for source_id, sheet in sheets.items()]
+    return tidy_whitespace(reduce(DataFrame.unionByName, tables))
+
+
+def _kept_dates(scheme: RegistryScheme) -> list[str]:
+    return [name for name in scheme.date_columns if name in scheme.columns]
 
 
 def normalize(
-    sheets: Mapping[str, DataFrame], scheme: RegistryScheme = STANDARD_SCHEME
+    sheets: Mapping[str, DataFrame],
+    scheme: RegistryScheme = STANDARD_SCHEME,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The common table of all the sheets, given by source id."""
-    tables = [normalize_sheet(sheet, source_id, scheme) for source_id, sheet in sheets.items()]
-    return reduce(DataFrame.unionByName, tables)
+    """The common table of the sheets, given by source id, after any columns named in `keep`."""
+    return repair_dates(_tidied(sheets, scheme, keep), _kept_dates(scheme))
 
 
 def date_audit(
     sheets: Mapping[str, DataFrame], scheme: RegistryScheme = STANDARD_SCHEME
 ) -> DataFrame:
     """Per source and date column, how many cells there are of each kind before the repair."""
-    dates = list(scheme.date_columns)
-    tidied = [
-        conform(tidy_sheet(sheet, source_id, scheme), ["source_id", *dates])
-        for source_id, sheet in sheets.items()
-    ]
-    kinds = _applied(reduce(DataFrame.unionByName, tidied), dates, sheet_date_kind)
-    cells = kinds.unpivot("source_id", list(map(column_named, dates)), "column_name", "cell_kind")
+    dates = list(map(quoted, _kept_dates(scheme)))
+    cells = _tidied(sheets, scheme).unpivot("source_id", dates, "column_name", "cell")
+    cells = cells.withColumn("cell_kind", sheet_date_kind(F.col("cell"))).drop("cell")
     counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("cell_count"))
     rows = F.sum("cell_count").over(Window.partitionBy("source_id", "column_name"))
     return counts.withColumn("share", F.col("cell_count") / rows)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varitide.jobs.registry import MergedRegistry, export_sheets, export_workbooks
 from varitide.operators import linkage, people
-from varitide.operators.registry import date_audit, normalize_sheet
+from varitide.operators.registry import date_audit
 from varitide.plans import inputs
 from varitide.plans import sql_parts as sql
 from varitide.sources.tables import read_table
@@ -59,8 +59,8 @@ def merge_registry_sources(
 ) -> DataFrame:
     """Load the registries one after another into a table with one record per sample number."""
     merged = MergedRegistry(spark, f"{inputs.output_folder(spark, output)}/merged_registry")
-    for source_id, sheet in inputs.sheets(spark, data_dir).items():
-        merged.load(source_id, normalize_sheet(sheet, source_id))
+    for source_id in inputs.REGISTRY_TABLES:
+        merged.load(source_id, inputs.registry(spark, data_dir, source_id))
     return merged.records()
 
 

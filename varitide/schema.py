@@ -64,9 +64,13 @@ def schema_of(names: Iterable[str]) -> str:
     return ", ".join(f"{name} {types[name]}" for name in names)
 
 
+def quoted(name: str) -> str:
+    """How Spark must be given exactly this column name, which may hold dots, stars or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it has dots, stars or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], needed_by: str) -> None:
