@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -167,9 +167,15 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--spark-log-level", default="ERROR")
     commands, shared = parser.add_subparsers(required=True), _shared_options()
 
-    def command(action: Callable[[SparkSession, Namespace], None], *uses: str) -> Callable:
-        name, parents = action.__name__.lstrip("_"), [shared[group] for group in uses]
-        added = commands.add_parser(name, help=action.__doc__, parents=parents)
+    def command(action: Callable, *uses: str, epilog: str | None = None) -> Callable:
+        added = commands.add_parser(
+            action.__name__.lstrip("_"),
+            help=action.__doc__,
+            description=action.__doc__,
+            epilog=epilog,
+            parents=[shared[group] for group in uses],
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         added.add_argument("--output-dir", default=".")
         added.set_defaults(action=action)
         return added.add_argument
@@ -212,9 +218,11 @@ def _parser() -> ArgumentParser:
     option("workbooks", nargs="+", help="files, folders or globs")
     option("--scheme", help="a YAML or JSON file; the standard scheme by default")
 
-    option = command(_query)
-    option("name", choices=sorted(standing_queries()), metavar="name")
-    option("data_dir")
+    queries = standing_queries()
+    purposes = [f"{name}: {query.purpose}" for name, query in sorted(queries.items())]
+    option = command(_query, epilog="\n".join(purposes))
+    option("name", choices=queries, metavar="name", help="one of those below")
+    option("data_dir", help="the folder of the tables")
     return parser
 
 
