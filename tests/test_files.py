@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from collections.abc import Iterator
+from contextlib import suppress
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +17,7 @@ from tests.compare import assert_same_rows, rows_of
 from varitide.sources import unpacking
 from varitide.sources.delimited import read_delimited, under_file_headers, write_delimited
 from varitide.sources.dumps import dump_files_at, scan_dumps
-from varitide.sources.sheets import SheetLayout, read_sheet
+from varitide.sources.sheets import DAMAGE, SheetLayout, read_sheet
 from varitide.sources.tables import write_table
 
 NOTES = [
@@ -156,6 +160,33 @@ def test_a_flawed_dump_gives_no_records_and_a_reason(spark):
     assert scan.records().count() == 1
 
 
+def damaged_copies(content: bytes, count: int = 3000) -> Iterator[bytes]:
+    """The file cut short or with a few bytes overwritten, on purpose and at random."""
+    chance = random.Random(6)
+    for _ in range(count):
+        copy = bytearray(content)
+        for _ in range(chance.randint(1, 3)):
+            copy[chance.randrange(len(copy))] = chance.randrange(256)
+        yield bytes(copy) if chance.random() < 0.8 else content[: chance.randrange(len(content))]
+
+
+@pytest.mark.parametrize("packing", PACKINGS)
+def test_no_damage_to_a_dump_fails_its_task(packing):
+    name = f"a.{packing}"
+    files = [
+        {"file_id": 0, "file_name": name, "file_bytes": content}
+        for content in damaged_copies(packed(name, TABLE), 500)
+    ]
+    batches = unpacking.unpack_files("metadata.tsv", [pa.RecordBatch.from_pylist(files)])
+    assert len(pa.Table.from_batches(batches)["file_status"].drop_null()) == len(files)
+
+
+def test_no_damage_to_a_workbook_fails_its_task():
+    for content in damaged_copies(workbook([["a"], ["text"], [Styled(1)]])):
+        with suppress(*DAMAGE):
+            read_sheet(content, SheetLayout(("a",), "Data"))
+
+
 def test_odd_but_readable_dumps(spark):
     table = b'\xef\xbb\xbf\r\nNote\tHost\tNote\r\n"a\r\nb"\t\tsecond\r\n\r\nshort\n'
     table += b"x" * 300_000

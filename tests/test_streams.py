@@ -15,8 +15,9 @@ from varitide.jobs.stores import SampleStore
 from varitide.operators.enrichment import enrich
 from varitide.operators.filters import MONTHS
 from varitide.plans.catalog import standing_queries
+from varitide.plans.streams import STREAM_WATCHLIST_ALERTS_SQL
 from varitide.sources.dumps import dumps_arriving_at
-from varitide.sources.tables import stream_table
+from varitide.sources.tables import read_table, stream_table
 from varitide.streaming.analyses import live_composition
 from varitide.streaming.ingest import DumpWarehouse
 from varitide.streaming.updates import live_alerts, live_samples
@@ -61,6 +62,19 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, tmp_path, name, table):
         assert ledger.where("problem IS NOT NULL").count() == 4
 
 
+def test_many_small_batches_are_compacted_and_give_the_same_alerts(spark, tmp_path):
+    whole, arrived = tmp_path / "whole", tmp_path / "arrived"
+    write_awkward_tables(whole)
+    updates = brute_force.table(whole, "sample_updates")
+    for first in range(19):
+        deliver(arrived, "sample_updates", updates[first::19])
+    feed = stream_table(spark, str(arrived), "sample_updates", files_per_batch=1)
+    watchlist = read_table(spark, str(whole), "lineage_watchlist")
+    alerts = live_alerts(feed, watchlist, str(tmp_path)).catch_up().drop("raised_in_batch")
+    assert_matches_sql(alerts.toArrow(), STREAM_WATCHLIST_ALERTS_SQL, str(whole))
+    assert list(tmp_path.glob("alerts/full/*/_SUCCESS"))
+
+
 def test_dumps_are_loaded_from_a_folder_as_they_are_delivered(spark, tmp_path):
     inbox, warehouse = tmp_path / "inbox", DumpWarehouse(spark, str(tmp_path / "warehouse"))
     inbox.mkdir()

@@ -2,8 +2,8 @@
 
 Each version is one folder, and counts only once Spark has committed it::
 
-    0000000000-full/      every row
-    0000000001-changes/   all rows of the keys that changed
+    full/table_version=0/      every row
+    changes/table_version=1/   all rows of the keys that changed
 
 A merge therefore costs as much as its changes, a write that stops midway leaves the last version
 readable, and a replayed version is skipped. A table has one writer at a time. Nothing is ever
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from varitide.sources.files import find
 from varitide.sources.tables import write_table
 
 _FULL, _CHANGES = "full", "changes"
+_VERSION = "table_version"
 
 
 @dataclass(frozen=True)
@@ -60,26 +60,23 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the last."""
         live = self._live_commits(version)
-        if not live:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        if len(live) == 1:
-            return self._folder_rows(*live[0])
-        parts = [self._folder_rows(*commit).withColumn("_at", F.lit(commit[0])) for commit in live]
-        key = F.struct(*self.keys)
-        changes = reduce(DataFrame.unionByName, parts[1:])
-        newest = changes.groupBy(key.alias("_key")).agg(F.max("_at").alias("_newest"))
-        rows = parts[0].unionByName(changes).join(lookup_side(newest), key == F.col("_key"), "left")
-        current = rows.where(F.col("_at") == F.coalesce("_newest", "_at"))
-        return current.drop("_at", "_key", "_newest")
+        first = self._rows(live[:1])
+        if len(live) < 2:
+            return first.drop(_VERSION)
+        key, changes = F.struct(*self.keys), self._rows(live[1:])
+        newest = changes.groupBy(key.alias("_key")).agg(F.max(_VERSION).alias("_newest"))
+        rows = first.unionByName(changes).join(lookup_side(newest), key == F.col("_key"), "left")
+        current = rows.where(F.col(_VERSION) == F.coalesce("_newest", _VERSION))
+        return current.drop(_VERSION, "_key", "_newest")
 
     def changed_keys(self, after: int, until: int) -> DataFrame:
         """The distinct keys that merges touched from one version, exclusive, to another."""
-        parts = [
-            self._folder_rows(version, kind)
+        merges = [
+            (version, kind)
             for version, kind in self._commits()
             if kind == _CHANGES and after < version <= until
         ]
-        return reduce(DataFrame.unionByName, parts, self.read(-1)).select(*self.keys).distinct()
+        return self._rows(merges).select(*self.keys).distinct()
 
     def replace(self, rows: DataFrame) -> None:
         """Commit the rows as the whole of the next version."""
@@ -106,15 +103,20 @@ class KeyedTable:
         return [self._folder(*commit) for commit in self._commits() if commit not in live]
 
     def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:010d}-{kind}"
+        return f"{self.path}/{kind}/{_VERSION}={version}"
 
-    def _folder_rows(self, version: int, kind: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(version, kind))
+    def _rows(self, commits: list[tuple[int, str]]) -> DataFrame:
+        """One scan of commits of the same kind, with each row's version."""
+        if not commits:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        base = f"{self.path}/{commits[0][1]}"
+        folders = [self._folder(*commit) for commit in commits]
+        return self.spark.read.schema(self.schema).option("basePath", base).parquet(*folders)
 
     def _commits(self) -> list[tuple[int, str]]:
-        markers = find(self.spark, self.path, f"[0-9]*-{{{_FULL},{_CHANGES}}}/_SUCCESS")
-        names = (marker.path.split("/")[-2].split("-") for marker in markers)
-        return sorted((int(version), kind) for version, kind in names)
+        markers = find(self.spark, self.path, f"{{{_FULL},{_CHANGES}}}/{_VERSION}=*/_SUCCESS")
+        folders = (marker.path.split("/")[-3:-1] for marker in markers)
+        return sorted((int(name.partition("=")[2]), kind) for kind, name in folders)
 
     def _live_commits(self, until: int | None = None) -> list[tuple[int, str]]:
         """The last full version and the changes after it."""

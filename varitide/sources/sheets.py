@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -17,8 +18,8 @@ from xml.etree.ElementTree import Element
 
 # Everything that a damaged or incomplete workbook can raise while it is read.
 DAMAGE = (
-    EOFError, LookupError, OverflowError, RuntimeError, ValueError, ElementTree.ParseError,
-    zipfile.BadZipFile, zlib.error,
+    EOFError, LookupError, OSError, OverflowError, RuntimeError, ValueError,
+    ElementTree.ParseError, lzma.LZMAError, zipfile.BadZipFile, zlib.error,
 )
 
 _EPOCH_1900 = date(1899, 12, 30)
