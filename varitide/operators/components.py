@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varitide.functions.hashing import scramble
-from varitide.runtime import lookup_side, materialize, materialize_measuring, spread
+from varitide.operators.joins import lookup_join
+from varitide.runtime import materialize, materialize_measuring, spread
 
 
 def with_node_ids(rows: DataFrame) -> DataFrame:
@@ -36,8 +37,8 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         levels.append(labels)
     components = levels.pop()
     for labels in [*reversed(levels), nodes.withColumn("component", F.col("node"))]:
-        merged = lookup_side(components.toDF("component", "_merged_into"))
-        components = labels.join(merged, "component", "left").withColumn(
+        merged = components.toDF("component", "_merged_into")
+        components = lookup_join(labels, merged, ["component"], "left").withColumn(
             "component", F.coalesce("_merged_into", "component")
         )
         components = components.select(*labels.columns)

@@ -5,10 +5,11 @@ Everything that is kept goes under ``spark.checkpoint.dir``, so it outlives any
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -23,6 +24,12 @@ BROADCAST_LIMIT_SETTING = "spark.varitide.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _BYTES_PER_FIELD = 16
 _SETTINGS_LOCK = threading.RLock()
+_STAGING_SETTINGS = {
+    # Nothing can need a step's shuffle files once its result is stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,11 +79,58 @@ def spread(materialized: DataFrame) -> DataFrame:
     return materialize(materialized.repartition(cores))
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a private copy of their session, for a write that needs other settings."""
+    spark = rows.sparkSession
+    private = spark.newSession()
+    inherited = private.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            private.conf.set(name, value)
+    view = f"handover_{uuid.uuid4().hex}"
+    rows.toDF(*[f"_{place}" for place in range(len(rows.columns))]).createGlobalTempView(view)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        return private.table(f"{database}.{view}").toDF(*rows.columns)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def locate(spark: SparkSession, path: str):
+    """Spark's own Hadoop client for the path, and the path in its full form."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(hadoop_path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Keep wide rows as Parquet, which later readers can prune and split anew."""
-    path = scratch_path(rows.sparkSession, "staged")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Keep many or wide rows as Parquet, which later readers can prune and split anew.
+
+    The shuffles behind the rows are released at once, and the copy when the application ends.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "staged")
+    with_settings(rows, _STAGING_SETTINGS).write.parquet(path)
+    file_system, written = locate(spark, path)
+    file_system.deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The library's own setting, else Spark's threshold where the user has set one."""
+    given = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
+    given = given or spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    if not given:
+        return DEFAULT_BROADCAST_LIMIT
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", given.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def measure_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows computed once, and whether they are within the broadcast limit."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(rows.columns)
+    kept, size = materialize_measuring(rows, F.sum(row_bytes))
+    return kept, size <= broadcast_limit(rows.sparkSession)
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -85,10 +139,8 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     Within the limit it is broadcast. Beyond it the join is a sort-merge join, whose hot keys
     adaptive execution splits across tasks.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(rows.columns)
-    kept, size = materialize_measuring(rows, F.sum(row_bytes))
-    return kept.hint("broadcast" if size <= limit else "merge")
+    kept, fits = measure_for_broadcast(rows)
+    return kept.hint("broadcast" if fits else "merge")
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:

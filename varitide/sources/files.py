@@ -10,7 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varitide.runtime import run_together
+from varitide.runtime import locate, run_together
 
 # Part files, markers and partition folders: all that even an unfinished output holds.
 _WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
@@ -21,22 +21,16 @@ class FileEntry(NamedTuple):
     size: int
 
 
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(hadoop_path)
-
-
 def find(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry]:
     """What matches a Hadoop glob below the folder, whose own name is taken literally."""
     escaped = "".join("\\" + char if char in "\\*?[]{}" else char for char in folder)
-    file_system, glob = _locate(spark, f"{escaped}/{pattern}")
+    file_system, glob = locate(spark, f"{escaped}/{pattern}")
     found = file_system.globStatus(glob) or []
     return [FileEntry(item.getPath().toString(), item.getLen()) for item in found]
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     with closing(file_system.create(target, True)) as stream:
         stream.write(content)
 
@@ -45,8 +39,8 @@ def change_part_suffix(spark: SparkSession, folder: str, old: str, new: str) ->
     """Give the part files that were just written the suffix that tells readers their format."""
 
     def rename(path: str) -> None:
-        file_system, source = _locate(spark, path)
-        if not file_system.rename(source, _locate(spark, path.removesuffix(old) + new)[1]):
+        file_system, source = locate(spark, path)
+        if not file_system.rename(source, locate(spark, path.removesuffix(old) + new)[1]):
             raise OSError(f"could not rename {path}")
 
     parts = find(spark, folder, f"part-*{old}")
@@ -62,7 +56,7 @@ def input_files(rows: DataFrame) -> list[str]:
 def check_replaceable(output: str, source: DataFrame) -> None:
     """Fail unless the output is new or an earlier output, and none of it is read by the source."""
     spark = source.sparkSession
-    file_system, path = _locate(spark, output)
+    file_system, path = locate(spark, output)
     if not file_system.exists(path):
         return
 
