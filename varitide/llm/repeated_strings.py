@@ -151,7 +151,7 @@ def _anchor_runs(data: np.ndarray, borders: np.ndarray, current: _Pass) -> tuple
     # With its position in the low bits, the smallest hash is also the leftmost of equal ones.
     low_bits = np.uint64(2 ** (2**_POSITION_BITS + current.window).bit_length() - 1)
     tagged = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64)
-    smallest = _slide(tagged, current.anchor_bytes, current.window, np.minimum)
+    smallest = _slide(tagged, 1, current.window - current.anchor_bytes + 1, np.minimum)
     opens = changes(smallest)
     opens[borders[(borders >= 0) & (borders < len(opens))]] = True
     starts, lengths = runs_of(opens)
@@ -160,7 +160,7 @@ def _anchor_runs(data: np.ndarray, borders: np.ndarray, current: _Pass) -> tuple
 
 
 def _slide(values: np.ndarray, width: int, wanted: int, combine) -> np.ndarray:
-    """Turn values that each sum up `width` bytes into those of `wanted` bytes, by doubling."""
+    """Turn values that each sum up `width` positions into those of `wanted` ones, by doubling."""
     while step := min(width, wanted - width):
         values, width = combine(values[:-step], values[step:]), width + step
     return values
