@@ -31,15 +31,16 @@ def grouped_chunks(
     batches: Iterable[pa.RecordBatch], group: str, column: str, size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Like `chunks`, for rows sorted by the number `group`, of which none is cut in two."""
-    held = None
+    held = []
     for chunk in chunks(batches, column, size):
-        held = chunk if held is None else pa.concat_batches([held, chunk])
-        groups = held[group].to_numpy()
-        if complete := np.searchsorted(groups, groups[-1]):
-            yield held.slice(0, complete)
-            held = held.slice(complete)
-    if held is not None:
-        yield held
+        groups = chunk[group].to_numpy()
+        complete = np.searchsorted(groups, groups[-1])
+        if complete or held and held[0][group][0].as_py() != groups[-1]:
+            yield pa.concat_batches([*held, chunk.slice(0, complete)])
+            held = []
+        held.append(chunk.slice(complete))
+    if held:
+        yield pa.concat_batches(held)
 
 
 def columns_at(batch: pa.RecordBatch, names: Sequence[str], rows: np.ndarray) -> dict:

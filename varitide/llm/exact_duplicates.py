@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from varitide.llm.arrays import changes, runs_of
 from varitide.llm.documents import KEY, keyed, only, row_number, seniority
+from varitide.llm.parcels import gathered
 from varitide.llm.quotient_filter import FILTER_SCHEMA, QuotientFilter
 from varitide.operators.joins import salted_join
 from varitide.runtime import stage
@@ -25,7 +26,6 @@ from varitide.runtime import stage
 # A shard holds about a million fingerprints, and there are at least 64 shards.
 _ROW_BITS_PER_SHARD = 20
 _FEWEST_SHARD_BITS = 6
-_MOST_ROWS_IN_MEMORY = 2**22
 
 
 def _normalised() -> Column:
@@ -90,7 +90,7 @@ def _suspects(digests: DataFrame, spare_bits: int) -> DataFrame:
 
 def _build_filters(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition's filters. The bits of a fingerprint above the lowest `bits` name its shard."""
-    for held in _fingerprints(batches):
+    for held in gathered(batch["fingerprint"].to_numpy() for batch in batches):
         fingerprints, counts = np.unique(held, return_counts=True)
         shards, filters = fingerprints >> bits, []
         for start, length in zip(*runs_of(changes(shards))):
@@ -100,19 +100,6 @@ def _build_filters(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.RecordBatch.from_pylist(filters)
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """All of a partition at once, or a very large one in several parts."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch["fingerprint"].to_numpy())
-        rows += len(batch)
-        if rows >= _MOST_ROWS_IN_MEMORY:
-            yield np.concatenate(held)
-            held, rows = [], 0
-    if rows:
-        yield np.concatenate(held)
-
-
 def _counted_twice(shard: pa.Table) -> pa.Table:
     parts = [QuotientFilter(**row) for row in shard.drop_columns("shard").to_pylist()]
     merged = QuotientFilter.merge(parts)

@@ -15,51 +15,65 @@ Hashes only route windows. Whether two are equal is always decided on their byte
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varitide.functions.hashing import scramble
-from varitide.llm.arrays import (
-    bytes_of,
-    changes,
-    chunks,
-    columns_at,
-    grouped_chunks,
-    offsets_of,
-    owners_of,
-    ranges,
-    runs_of,
-)
+from varitide.llm.arrays import bytes_of, changes, chunks, offsets_of, owners_of, ranges, runs_of
 from varitide.llm.documents import KEY, KEY_SCHEMA, keyed
-from varitide.llm.suffix_sort import WORD_BYTES, sort_suffixes, words_at_every_byte
-from varitide.operators.joins import salted_join
+from varitide.llm.parcels import PARCEL_SCHEMA, delivered, gathered, pack, unpack
+from varitide.llm.suffix_sort import WORD_BYTES, sort_suffixes, word_columns, words_at_every_byte
 from varitide.runtime import stage
 
 # A piece is a stretch of a document from some offset: at first, all of it.
-_PIECE = [*KEY, "offset"]
-_ANCHOR_SCHEMA = f"{KEY_SCHEMA}, offset int, anchor long, start int, windows int, lead int"
+_PIECE = ["doc_rank", "piece"]
+# A run of windows with one anchor is a number with three digits: its start in the piece, its number
+# of windows, and its lead, the anchor's offset in the first of them.
+_RUN_DIGITS = (2**31, 2**15, 2**15)
+_SIGHTING = np.dtype([(name, np.int64) for name in ("anchor", *_PIECE, "run", "copies")])
 _VERDICT_SCHEMA = f"{KEY_SCHEMA}, offset int, stop int, content binary"
 _RESULT_SCHEMA = "doc_id long, n_bytes long, kept binary, removed array<struct<start:int,stop:int>>"
-# So many bytes are worked on at a time, which keeps the arrays in the processor's cache.
-_POSITION_BITS = 16
-_SORT_BYTES = 2**18
+
+# So many of the commonest anchors are dealt over several shards, which bounds their broadcast.
+_MOST_DEALT_ANCHORS = 2**20
+_RUNS_PER_SHARD = 2**18
+_FEWEST_RUNS_PER_SHARD = 2**12
+# So many windows are worked on at a time, which keeps the arrays in the processor's cache.
+_WINDOWS_AT_A_TIME = 2**16
+_POSITION_BITS = np.uint64(2 * _WINDOWS_AT_A_TIME - 1)
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Pass(NamedTuple):
     window: int
     anchor_bytes: int
-    seed: int
+    bucket_size: int
+    seed: int = 0
+    shards: int = 1
+
+    @property
+    def choices(self) -> int:
+        """How many places a window has for its anchor, and so the most windows in a run."""
+        return self.window - self.anchor_bytes + 1
+
+    @property
+    def fragment(self) -> np.dtype:
+        longs = [(name, np.int64) for name in ("anchor", *KEY)]
+        numbers = [("start", np.int32), ("windows", np.int16), ("lead", np.int16)]
+        content = ("content", np.uint8, self.choices + self.window - 1)
+        return np.dtype([*longs, *numbers, content, ("crowded", bool)], align=True)
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_length: int = 100, bucket_size: int = 2048
+    docs: DataFrame, min_length: int = 100, bucket_size: int = 4096
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_length` bytes that also starts earlier.
 
@@ -72,162 +86,213 @@ def remove_repeated_strings(
     come last. Further columns are ignored, and an empty table gives no rows.
 
     Args:
-        bucket_size: About how many fragments are sorted together. It bounds a task's memory;
+        bucket_size: The most fragments that are sorted together. It bounds a task's memory;
             results don't depend on it.
     """
-    if min_length < WORD_BYTES or bucket_size < 2:
-        raise ValueError(f"needs a length of at least {WORD_BYTES} and buckets of at least 2")
+    if not WORD_BYTES <= min_length < _RUN_DIGITS[1] or bucket_size < 2:
+        raise ValueError("needs a length from 8 to 32,767 and buckets of at least 2")
     texts = keyed(docs).select("doc_id", *KEY, F.col("text").cast("binary").alias("content"))
     pieces = texts.select(*KEY, F.lit(0).alias("offset"), "content")
-    current, repeats = _Pass(min_length, max(min_length // 3 - 1, WORD_BYTES), 0), []
+    current, repeats = _Pass(min_length, max(min_length // 3 - 1, WORD_BYTES), bucket_size), []
     while not repeats or not pieces.isEmpty():
-        verdicts = _sweep(pieces, current, bucket_size)
+        verdicts = _sweep(pieces.withColumn("piece", F.xxhash64("doc_hash", "offset")), current)
         repeats.append(verdicts.where(F.col("content").isNull()))
         pieces = verdicts.where(F.col("content").isNotNull()).drop("stop")
-        current = _Pass(min_length, min_length, current.seed + 1)
-    cuts = stage(
-        reduce(DataFrame.unionByName, repeats)
-        .groupBy(KEY)
-        .agg(F.collect_list(F.struct("offset", "stop")).alias("cuts"))
-    )
+        current = current._replace(anchor_bytes=min_length, seed=current.seed + 1)
+    cuts = reduce(DataFrame.unionByName, repeats).repartition(*KEY).groupBy(KEY)
+    cuts = stage(cuts.agg(*[F.collect_list(bound).alias(bound) for bound in ("offset", "stop")]))
     return texts.join(cuts, KEY, "left").drop(*KEY).mapInArrow(_cut, _RESULT_SCHEMA)
 
 
-def _sweep(pieces: DataFrame, current: _Pass, bucket_size: int) -> DataFrame:
+def _sweep(pieces: DataFrame, current: _Pass) -> DataFrame:
     """The stretches found to repeat, and with their ``content`` those that are still open."""
-    anchors = stage(pieces.mapInArrow(partial(_find_anchors, current), _ANCHOR_SCHEMA))
-    shared = stage(anchors.groupBy("anchor").count().where("count > 1"))
-    buckets = F.ceil(F.col("count") / bucket_size)
-    bucket = F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), buckets)).alias("bucket")
-    fragment = F.struct(bucket, (buckets > 1).alias("crowded"), "start", "windows", "lead")
-    wanted = stage(
-        salted_join(anchors, shared, ["anchor"], size="count")
-        .groupBy(_PIECE)
-        .agg(F.collect_set(fragment).alias("fragments"))
-    )
-    fields = wanted.schema["fragments"].dataType.elementType.toDDL()
-    return stage(
-        pieces.dropDuplicates(_PIECE)
-        .join(wanted, _PIECE)
-        .mapInArrow(partial(_cut_fragments, current), f"{KEY_SCHEMA}, {fields}, content binary")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", *KEY, "start")
-        .mapInArrow(partial(_sort_buckets, current), _VERDICT_SCHEMA)
-    )
-
-
-def _find_anchors(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per run of windows with one anchor, which lies ``lead`` bytes after the run's start."""
-    for chunk in chunks(batches, "content"):
-        data, offsets = bytes_of(chunk["content"])
-        stops = offsets[1:] - current.window + 1
-        borders, runs = np.concatenate([offsets, stops]), []
-        for base in range(0, len(data) - current.window + 1, 2**_POSITION_BITS):
-            part = data[base : base + 2**_POSITION_BITS + current.window - 1]
-            starts, windows, leads, anchors = _anchor_runs(part, borders - base, current)
-            runs.append((starts + base, windows, leads, anchors))
-        if not runs:
-            continue
-        starts, windows, leads, anchors = np.concatenate(runs, axis=1)
-        rows = np.searchsorted(offsets, starts, side="right") - 1
-        found = {
-            **columns_at(chunk, _PIECE, rows),
-            "anchor": anchors,
-            "start": (starts - offsets[rows]).astype(np.int32) + chunk["offset"].to_numpy()[rows],
-            "windows": windows.astype(np.int32),
-            "lead": leads.astype(np.int32),
-        }
-        yield pa.record_batch(found).filter(starts < stops[rows])
-
-
-def _anchor_runs(data: np.ndarray, borders: np.ndarray, current: _Pass) -> tuple[np.ndarray, ...]:
-    """Start, length, lead and anchor hash of the runs of windows, which also end at the borders."""
-
-    def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (left ^ (left >> np.uint64(29))) * _ODD_FACTOR + right
-
-    hashes = scramble(words_at_every_byte(data), current.seed)
-    hashes = _slide(hashes, WORD_BYTES, current.anchor_bytes, combine)
+    current = current._replace(shards=_shards_for(pieces, current))
+    sightings = delivered(pieces.mapInArrow(partial(_send_sightings, current), PARCEL_SCHEMA))
+    schema = ", ".join(f"{name} long" for name in _SIGHTING.names)
+    shared = stage(sightings.mapInArrow(_keep_shared, schema))
+    crowds = shared.where(F.col("copies") > current.bucket_size).select("anchor", "copies")
+    crowds = crowds.orderBy(F.desc("copies"), "anchor").limit(_MOST_DEALT_ANCHORS).toArrow()
+    anchors, copies = (column.to_numpy() for column in crowds.sort_by("anchor").columns)
+    wanted = shared.groupBy(_PIECE).agg(F.collect_set("run").alias("runs"))
+    send = partial(_send_fragments, current, anchors, copies)
+    fragments = pieces.dropDuplicates(_PIECE).join(wanted, _PIECE).mapInArrow(send, PARCEL_SCHEMA)
+    return stage(delivered(fragments).mapInArrow(partial(_sort_shards, current), _VERDICT_SCHEMA))
+
+
+def _shards_for(pieces: DataFrame, current: _Pass) -> int:
+    """Enough for each to fit a task's memory and, unless there is little to do, for every task."""
+    windows = F.greatest(F.length("content") - current.window + 1, F.lit(0))
+    runs = 2 * (pieces.agg(F.sum(windows)).first()[0] or 0) // (current.choices + 1)
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 1 + max(runs // _RUNS_PER_SHARD, min(2 * tasks, runs // _FEWEST_RUNS_PER_SHARD))
+
+
+def _send_sightings(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An anchor's shard gets one sighting with the task's count. Others, with 0, go anywhere."""
+    found = (part for chunk in chunks(batches, "content") for part in _sightings(chunk, current))
+    for sightings in gathered(found):
+        anchors, first, copies = np.unique(sightings["anchor"], True, return_counts=True)
+        sightings["copies"][first] = copies
+        lots = sightings["piece"] + np.arange(len(sightings)) // _FEWEST_RUNS_PER_SHARD
+        lots[first] = anchors
+        yield pack(sightings, lots % current.shards)
+
+
+def _sightings(chunk: pa.RecordBatch, current: _Pass) -> Iterator[np.ndarray]:
+    data, offsets = bytes_of(chunk["content"])
+    stops = offsets[1:] - current.window + 1
+    borders = np.concatenate([offsets, stops])
+    for base in range(0, len(data) - current.window + 1, _WINDOWS_AT_A_TIME):
+        words = words_at_every_byte(data[base : base + _WINDOWS_AT_A_TIME + current.window - 1])
+        starts, windows, places = _anchor_runs(words, borders - base, current)
+        rows = np.searchsorted(offsets, base + starts, side="right") - 1
+        found = np.zeros(len(rows), _SIGHTING)
+        found["anchor"] = _anchor_hashes(words, places, current)
+        digits = (base + starts - offsets[rows], windows, places - starts)
+        found["run"] = np.ravel_multi_index(digits, _RUN_DIGITS)
+        for name in _PIECE:
+            found[name] = chunk[name].to_numpy()[rows]
+        yield found.compress(base + starts < stops[rows])
+
+
+def _anchor_runs(words: np.ndarray, borders: np.ndarray, current: _Pass) -> tuple[np.ndarray, ...]:
+    """Start, length and anchor position of the runs of windows, which also end at the borders."""
+    hashes = _slide(scramble(words, current.seed), WORD_BYTES, current.anchor_bytes, _chained)
     # With its position in the low bits, the smallest hash is also the leftmost of equal ones.
-    low_bits = np.uint64(2 ** (2**_POSITION_BITS + current.window).bit_length() - 1)
-    tagged = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64)
-    smallest = _slide(tagged, 1, current.window - current.anchor_bytes + 1, np.minimum)
+    tagged = (hashes & ~_POSITION_BITS) | np.arange(len(hashes), dtype=np.uint64)
+    smallest = _slide(tagged, 1, current.choices, np.minimum)
     opens = changes(smallest)
     opens[borders[(borders >= 0) & (borders < len(opens))]] = True
     starts, lengths = runs_of(opens)
-    places = (smallest[starts] & low_bits).view(np.int64)
-    return starts, lengths, places - starts, hashes[places].view(np.int64)
+    return starts, lengths, (smallest[starts] & _POSITION_BITS).view(np.int64)
+
 
+def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left ^ (left >> 29)) * _ODD_FACTOR + right
 
-def _slide(values: np.ndarray, width: int, wanted: int, combine) -> np.ndarray:
+
+def _slide(values: np.ndarray, width: int, wanted: int, combine: Callable) -> np.ndarray:
     """Turn values that each sum up `width` positions into those of `wanted` ones, by doubling."""
     while step := min(width, wanted - width):
         values, width = combine(values[:-step], values[step:]), width + step
     return values
 
 
+def _anchor_hashes(words: np.ndarray, places: np.ndarray, current: _Pass) -> np.ndarray:
+    columns = word_columns(current.anchor_bytes)
+    hashes = (scramble(words[places + column], current.seed) for column in columns)
+    return reduce(_chained, hashes).view(np.int64)
+
+
+def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sightings of anchors that aren't unique. One of each keeps the anchor, with its count."""
+    for sightings in unpack(batches, _SIGHTING):
+        _, first, anchor_of = np.unique(sightings["anchor"], True, return_inverse=True)
+        totals = np.bincount(anchor_of, sightings["copies"]).astype(np.int64)
+        is_shared = (sightings["copies"] == 0) | (totals[anchor_of] > 1)
+        is_first = np.arange(len(sightings)) == first[anchor_of]
+        columns = {name: sightings[name] for name in _SIGHTING.names}
+        columns["anchor"] = sightings["anchor"] * is_first
+        columns["copies"] = totals[anchor_of] * is_first
+        yield pa.record_batch(columns).filter(is_shared)
+
+
+def _send_fragments(
+    current: _Pass, crowded: np.ndarray, copies: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Fragments go to their anchor's shard, or by their place to one of a crowded anchor's."""
+    cut = (part for chunk in chunks(batches, "content") for part in _fragments(chunk, current))
+    for fragments in gathered(cut):
+        lots = fragments["anchor"].copy()
+        places = np.searchsorted(crowded, lots)
+        dealt = fragments["crowded"] = places < np.searchsorted(crowded, lots, side="right")
+        draws = scramble((fragments["doc_hash"] + fragments["start"])[dealt], current.seed)
+        lots[dealt] += draws.view(np.int64) % (copies[places[dealt]] // current.bucket_size + 1)
+        yield pack(fragments, lots % current.shards)
+
+
+def _fragments(chunk: pa.RecordBatch, current: _Pass) -> Iterator[np.ndarray]:
+    data, offsets = bytes_of(chunk["content"])
+    rows = owners_of(chunk["runs"].value_lengths().to_numpy())
+    starts, windows, leads = np.unravel_index(chunk["runs"].flatten().to_numpy(), _RUN_DIGITS)
+    order = np.argsort(starts := starts + offsets[rows])
+    starts, stops, places = starts[order], (starts + windows)[order], (starts + leads)[order]
+    # Repeated rows may have been cut into runs differently, and no window may meet itself.
+    starts[1:] = np.maximum(starts[1:], np.maximum.accumulate(stops)[:-1])
+    runs = np.stack([rows, starts, stops, places])[:, starts < stops]
+
+    words, (width,) = words_at_every_byte(data), current.fragment["content"].shape
+    contents = sliding_window_view(np.pad(data, (0, width)), width)
+    turns = len(order) // _WINDOWS_AT_A_TIME + 1
+    for rows, starts, stops, places in np.array_split(runs, turns, axis=1):
+        fragments = np.zeros(len(rows), current.fragment)
+        fragments["anchor"] = _anchor_hashes(words, places, current)
+        for name in KEY:
+            fragments[name] = chunk[name].to_numpy()[rows]
+        fragments["start"] = starts + (chunk["offset"].to_numpy() - offsets[:-1])[rows]
+        fragments["windows"], fragments["lead"] = stops - starts, places - starts
+        is_used = np.arange(width) < (stops - starts + current.window - 1)[:, None]
+        fragments["content"] = contents[starts] * is_used
+        yield fragments
+
+
+def _sort_shards(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each shard into buckets by anchor and size, and judge a few of those at a time."""
+    for fragments in unpack(batches, current.fragment):
+        order = np.lexsort([fragments[name] for name in reversed(["anchor", *KEY, "start"])])
+        first, sizes = runs_of(changes(fragments["anchor"][order]))
+        opens = ranges(0 * first, sizes) % current.bucket_size == 0
+        is_part = fragments["crowded"][order] | np.repeat(sizes > current.bucket_size, sizes)
+        buckets = np.flatnonzero(opens)
+        turns = offsets_of(fragments["windows"][order])[buckets] // _WINDOWS_AT_A_TIME
+        for some in starmap(slice, pairwise([*buckets[changes(turns)], len(order)])):
+            yield _judge(fragments.take(order[some]), opens[some], is_part[some], current.window)
+
+
+def _judge(
+    fragments: np.ndarray, opens_bucket: np.ndarray, is_part: np.ndarray, window: int
+) -> pa.RecordBatch:
+    """Verdicts on fragments in document order. First in a part of a bucket is not yet first."""
+    data, windows = fragments["content"].ravel(), fragments["windows"].astype(np.int64)
+    suffixes = ranges(np.arange(len(fragments)) * fragments["content"].shape[1], windows)
+    # Within a bucket, only windows with the anchor at the same offset can be equal.
+    alike = ranges(np.cumsum(opens_bucket) * window - fragments["lead"], windows)
+    order, differs = sort_suffixes(data, suffixes, alike, window)
+    is_first = np.empty(len(order), bool)
+    is_first[order] = differs
+
+    opens, before = changes(is_first), offsets_of(windows)
+    opens[before[:-1]] = True
+    runs, lengths = runs_of(opens)
+    rows = np.searchsorted(before, runs, side="right") - 1
+    told = ~is_first[runs] | is_part[rows]
+    runs, rows, sizes = runs[told], rows[told], lengths[told] + window - 1
+    starts, still_open = fragments["start"][rows] + runs - before[rows], is_first[runs]
+    contents = _slices(data, suffixes[runs][still_open], (suffixes[runs] + sizes)[still_open])
+    return pa.record_batch(
+        {
+            **{name: fragments[name][rows] for name in KEY},
+            "offset": starts.astype(np.int32),
+            "stop": (starts + sizes).astype(np.int32),
+            "content": contents.take(pa.array(np.cumsum(still_open) - 1, mask=~still_open)),
+        }
+    )
+
+
 def _slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     content = data.tobytes()
     bounds = zip(starts.tolist(), stops.tolist())
     return pa.array([content[start:stop] for start, stop in bounds], pa.binary())
 
 
-def _cut_fragments(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "content", _SORT_BYTES):
-        data, offsets = bytes_of(chunk["content"])
-        rows = owners_of(chunk["fragments"].value_lengths().to_numpy())
-        wanted = pa.RecordBatch.from_struct_array(chunk["fragments"].flatten())
-        starts = (offsets[:-1] - chunk["offset"].to_numpy())[rows] + wanted["start"].to_numpy()
-        stops = starts + wanted["windows"].to_numpy() + current.window - 1
-        yield pa.record_batch(
-            {
-                **columns_at(chunk, KEY, rows),
-                **dict(zip(wanted.column_names, wanted.columns)),
-                "content": _slices(data, starts, stops),
-            }
-        )
-
-
-def _sort_buckets(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge the windows of fragments that arrive by bucket and then in document order."""
-    for chunk in grouped_chunks(batches, "bucket", "content", _SORT_BYTES):
-        data, offsets = bytes_of(chunk["content"])
-        windows = chunk["windows"].to_numpy()
-        suffixes = ranges(offsets[:-1], windows)
-        bucket_numbers = np.cumsum(changes(chunk["bucket"].to_numpy()))
-        # Within a bucket, only windows with the anchor at the same offset can be equal.
-        alike = ranges(bucket_numbers * current.window - chunk["lead"].to_numpy(), windows)
-        order, differs = sort_suffixes(data, suffixes, alike, current.window)
-        is_first = np.empty(len(order), bool)
-        is_first[order] = differs
-
-        opens, before = changes(is_first), offsets_of(windows)
-        opens[before[:-1]] = True
-        runs, lengths = runs_of(opens)
-        rows = np.searchsorted(before, runs, side="right") - 1
-        told = ~is_first[runs] | chunk["crowded"].to_numpy(zero_copy_only=False)[rows]
-        runs, rows, sizes = runs[told], rows[told], lengths[told] + current.window - 1
-        starts = chunk["start"].to_numpy()[rows] + runs - before[rows]
-        still_open = is_first[runs]
-        contents = _slices(data, suffixes[runs][still_open], (suffixes[runs] + sizes)[still_open])
-        yield pa.record_batch(
-            {
-                **columns_at(chunk, KEY, rows),
-                "offset": starts.astype(np.int32),
-                "stop": (starts + sizes).astype(np.int32),
-                "content": contents.take(pa.array(np.cumsum(still_open) - 1, mask=~still_open)),
-            }
-        )
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "content"):
         data, offsets = bytes_of(chunk["content"])
-        rows = owners_of(chunk["cuts"].value_lengths().fill_null(0).to_numpy())
+        rows = owners_of(chunk["stop"].value_lengths().fill_null(0).to_numpy())
         # A spare position between documents keeps their runs from merging.
         bases = offsets[:-1] + np.arange(len(chunk))
         starts, stops = (
-            np.sort(bases[rows] + bound.to_numpy()) for bound in chunk["cuts"].flatten().flatten()
+            np.sort(bases[rows] + chunk[bound].flatten().to_numpy()) for bound in ("offset", "stop")
         )
         opens = starts > np.append(-1, stops)[:-1]
         rows = rows[opens]

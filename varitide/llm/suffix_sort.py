@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from varitide.llm.arrays import changes, owners_of, ranges, runs_of
+from varitide.llm.arrays import changes, offsets_of, owners_of, runs_of
 
 WORD_BYTES = 8
 SHALLOW_WORDS = 2
@@ -23,6 +23,11 @@ def words_at_every_byte(data: np.ndarray) -> np.ndarray:
     return np.ndarray((count,), ">u8", data, strides=(1,)).astype(np.uint64)
 
 
+def word_columns(length: int) -> np.ndarray:
+    """Where the words of a string start. The last overlaps the one before rather than the end."""
+    return np.minimum(np.arange(0, length, WORD_BYTES), length - WORD_BYTES)
+
+
 def sort_suffixes(
     data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -35,8 +40,7 @@ def sort_suffixes(
         from the one before, in its bucket or within the depth.
     """
     words = words_at_every_byte(data)
-    # The last word overlaps the one before rather than reach beyond the depth.
-    columns = np.minimum(np.arange(0, depth, WORD_BYTES), depth - WORD_BYTES)
+    columns = word_columns(depth)
     order = np.argsort(buckets, kind="stable")
     opens = changes(buckets[order])
     _multikey_quicksort(words, columns[:SHALLOW_WORDS], starts, order, opens)
@@ -101,11 +105,18 @@ class _BlindTries:
 
     def ranks(self) -> np.ndarray:
         """For each suffix, the place of its leaf among all leaves from left to right."""
-        front = np.arange(self.roots)
-        while (inner := self.links[front] >= 0).any():
-            front = ranges(np.where(inner, self.roots + 2 * self.links[front], front), 1 + inner)
-        ranks = np.empty(len(self.starts), np.int64)
-        ranks[~self.links[front]] = np.arange(len(front))
+        levels = [self.links[: self.roots]]
+        while len(nodes := levels[-1][levels[-1] >= 0]):
+            levels.append(self.links[self.roots :].reshape(-1, 2)[nodes].ravel())
+        # Count the leaves below each link from the bottom up, then hand out places from the top.
+        leaves = [np.ones(len(level), np.int64) for level in levels]
+        for depth in reversed(range(len(levels) - 1)):
+            leaves[depth][levels[depth] >= 0] = leaves[depth + 1][::2] + leaves[depth + 1][1::2]
+        ranks, places = np.empty(len(self.starts), np.int64), offsets_of(leaves[0])[:-1]
+        for level, below in zip(levels, [*leaves[1:], leaves[0][:0]]):
+            ranks[~level[level < 0]] = places[level < 0]
+            places = np.repeat(places[level >= 0], 2)
+            places[1::2] += below[::2]
         return ranks[self.leaf_of]
 
     def _insert(self, waiting: np.ndarray, at: np.ndarray) -> None:
@@ -147,12 +158,14 @@ class _BlindTries:
 
     def _first_difference(self, suffixes: np.ndarray, others: np.ndarray) -> np.ndarray:
         left, right = self.starts[suffixes], self.starts[others]
+        differs = np.zeros((len(self.columns), len(suffixes)), bool)
+        for row, column in zip(differs, self.columns):
+            np.not_equal(self.words[column:].take(left), self.words[column:].take(right), out=row)
+        unequal = np.flatnonzero(differs.any(axis=0))
+        first = differs[:, unequal].argmax(axis=0)
+        ours, theirs = (self.words[side[unequal] + self.columns[first]] for side in (left, right))
         bits = np.full(len(suffixes), _NO_DIFFERENCE)
-        for index, column in reversed(list(enumerate(self.columns))):
-            words = self.words[column:]
-            difference = words.take(left) ^ words.take(right)
-            unequal = np.flatnonzero(difference != 0)
-            bits[unequal] = 64 * index + _leading_zeros(difference[unequal])
+        bits[unequal] = 64 * first + _leading_zeros(ours ^ theirs)
         return bits
 
 
