@@ -79,7 +79,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: SeedRule = SeedRu
     stretch of the document, counted from 0, that its verified seeds cover.
     """
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    wanted = stage(_seeds(items, rule, None).drop("first_word", "last_word").distinct())
+    wanted = _seeds(items, rule, None).where(F.col("n_words") >= rule.shortest_item)
+    wanted = stage(wanted.drop("first_word", "last_word").distinct())
     found = stage(_seeds(keyed(docs), rule, _sieve(wanted)).drop("n_words"))
     hits = lookup_join(found, wanted.withColumnRenamed("context", "item_context"), ["seed"])
     needed = F.least(F.lit(rule.window - rule.substitutions), "n_words")
