@@ -87,7 +87,7 @@ class LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's ``doc_id``, most likely ``language``, its ``score`` and whether it is ``rejected``.
+    """Each row's ``doc_id``, likeliest ``language``, its ``score`` and whether it is ``rejected``.
 
     The score is a calibrated probability. A text is rejected if that is below the model's
     threshold, or if most of its letters never occurred in training. A null, empty or letterless
@@ -233,7 +233,7 @@ def _descend(subwords: np.ndarray, labels: np.ndarray, n_languages: int) -> np.n
 def _calibrate(
     means: np.ndarray, lengths: np.ndarray, labels: np.ndarray, precision: float
 ) -> tuple[float, ...]:
-    """The sharpness and growth of least log loss, and the lowest threshold that is precise enough."""
+    """The sharpness and growth of least log loss, and the lowest precise enough threshold."""
     if not len(labels):
         return ()
 

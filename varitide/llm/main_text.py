@@ -101,6 +101,12 @@ def _main_blocks(forest: Forest) -> np.ndarray:
     return (forest.chars > 0) & np.where(forest.below(marked)[forest.root], marked, by_landmark)
 
 
+def _filler(random: np.random.Generator) -> list[str]:
+    """An article with blocks of every length from a word to a long paragraph."""
+    lengths = 100 ** random.random(random.integers(1, _BLOCKS_PER_LAYOUT))
+    return [" ".join(random.choice(_FILLER.split(), round(length))) for length in [5, *lengths]]
+
+
 def _label_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "html"):
         for page in chunk.to_pylist():
@@ -108,8 +114,7 @@ def _label_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = Forest([page["html"]])
             blocks = list(compress(own.texts, _main_blocks(own)))[:_BLOCKS_PER_LAYOUT]
             pages = [page["html"]] if blocks else []
-            lengths = [1, *random.integers(1, 9, random.integers(1, _BLOCKS_PER_LAYOUT))]
-            blocks = blocks or [" ".join([_FILLER] * length) for length in lengths]
+            blocks = blocks or _filler(random)
             seeds = random.integers(2**62, size=_LAYOUTS_PER_PAGE).tolist()
             forest = Forest([*pages, *[random_page(blocks, seed) for seed in seeds]])
             nodes = random.permutation(len(forest.texts))[:NODES_PER_TRAINING_PAGE]
