@@ -22,11 +22,20 @@ _SALTS_PER_PARTITION = 4
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Broadcast the lookup if its measured size allows, and otherwise use `salted_join`."""
+    """Broadcast the lookup if its measured size allows, and otherwise use `salted_join`.
+
+    The rows' columns keep their order, and the lookup's follow them.
+    """
     lookup, fits = measure_for_broadcast(lookup)
     if fits:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+        joined = rows.join(F.broadcast(lookup), list(on), how)
+    else:
+        joined = salted_join(rows, lookup, on, how)
+    # Spark moves the key columns to the front.
+    places = [*on, *[name for name in rows.columns if name not in on]]
+    order = [*map(places.index, rows.columns), *range(len(places), len(joined.columns))]
+    by_place = joined.toDF(*map(str, range(len(order)))).select(*map(str, order))
+    return by_place.toDF(*[joined.columns[place] for place in order])
 
 
 def salted_join(
