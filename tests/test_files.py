@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import random
 from collections.abc import Iterator
 from contextlib import suppress
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import Styled, frame, packed, tsv, workbook, written_rows
 from tests.compare import assert_same_rows, rows_of
-from varitide.sources import unpacking
+from varitide.sources import delimited, unpacking
 from varitide.sources.delimited import read_delimited, under_file_headers, write_delimited
 from varitide.sources.dumps import dump_files_at, scan_dumps
 from varitide.sources.sheets import DAMAGE, SheetLayout, read_sheet
@@ -51,8 +56,7 @@ def test_every_value_survives_being_written_and_read(spark, tmp_path, compressio
     assert {row["Is complete?"] for row in written} == {"False", ""}
     as_dump = scan_dumps(dump_files_at(spark, path)).records().select(*samples.columns)
     assert_same_rows(as_dump, rows_of(samples))
-    if compression != "xz":
-        assert_same_rows(read_delimited(spark, path), rows_of(samples))
+    assert_same_rows(read_delimited(spark, path), rows_of(samples))
 
 
 @pytest.mark.parametrize("compression", [None, "gz", "xz"])
@@ -68,27 +72,54 @@ def test_an_xz_part_of_many_batches_is_one_readable_file(spark, tmp_path):
     assert [int(row["id"]) for row in written_rows(tmp_path)] == list(range(35_000))
 
 
+def test_xz_output_is_marked_complete_only_under_its_final_names(spark, tmp_path, monkeypatch):
+    write_delimited(spark.range(3), str(tmp_path), compression="xz")
+    assert (tmp_path / "_SUCCESS").exists()
+    monkeypatch.setattr(delimited, "change_part_suffix", mock.Mock(side_effect=KeyboardInterrupt))
+    with pytest.raises(KeyboardInterrupt):
+        write_delimited(spark.range(3), str(tmp_path), compression="xz")
+    assert not (tmp_path / "_SUCCESS").exists()
+
+
 def test_files_of_different_layouts_are_read_by_header(spark, tmp_path):
     (tmp_path / "a.tsv").write_bytes(TABLE)
     (tmp_path / "b.tsv.gz").write_bytes(
         packed("b.gz", tsv(["Accession ID", "Own lab"], ["C", True]))
     )
-    paths = [str(tmp_path / "a.tsv"), str(tmp_path / "b.tsv.gz")]
-    samples = read_delimited(spark, paths, line_breaks_in_cells=False)
+    samples = read_delimited(spark, str(tmp_path))
     assert samples.columns == ["sequence_length", "accession_id", "Extra", "own_lab"]
     expected = [(29800, "A", "x", None), (None, "B", None, None), (None, "C", None, True)]
     assert_same_rows(samples, expected)
     with pytest.raises(ValueError, match="pango_lineage"):
-        read_delimited(spark, paths, ["pango_lineage"])
+        read_delimited(spark, str(tmp_path), ["pango_lineage"])
+
+
+@pytest.mark.parametrize(
+    "flaw, reason",
+    [
+        (b"long\tC\n", "Sequence length can't be read from: long"),
+        (b"-5\tC\n", "Sequence length is outside"),
+        (b"1\tC\tx\textra\n", "more cells than the header"),
+        (b'1\t"C\n2\tD\n', "never closed"),
+        (b'1\t"C"D\n', "after its closing quote"),
+    ],
+)
+def test_a_flaw_fails_one_reader_and_is_reported_by_the_other(spark, tmp_path, flaw, reason):
+    (tmp_path / "a.tsv").write_bytes(TABLE + flaw)
+    with pytest.raises(PySparkException, match=reason):
+        read_delimited(spark, str(tmp_path), ["accession_id"]).where("accession_id = 'A'").count()
+    assert reason in scan_dumps(dump_files_at(spark, str(tmp_path))).rejected().first().problem
 
 
-def test_the_plain_reader_fails_rather_than_guess(spark, tmp_path):
-    (tmp_path / "a.tsv.xz").write_bytes(packed("a.tsv.xz", TABLE))
-    with pytest.raises(ValueError, match="packed"):
-        read_delimited(spark, str(tmp_path / "a.tsv.xz"))
-    (tmp_path / "b.tsv").write_bytes(TABLE + tsv(["long", "C"]))
-    with pytest.raises(PySparkException, match="Sequence length can't be read from: long"):
-        read_delimited(spark, str(tmp_path / "b.tsv")).collect()
+def test_every_delivered_file_gets_a_status(spark, tmp_path):
+    (tmp_path / "late").mkdir()
+    good = ["ok+%20.tsv", "_late.tsv", ".hidden.tsv", "late/nested.tsv"]
+    for name in [*good, "zero.tsv.gz", "_SUCCESS"]:
+        (tmp_path / name).write_bytes(TABLE if name in good else b"")
+    files = scan_dumps(dump_files_at(spark, str(tmp_path))).files
+    expected = [(name.removeprefix("late/"), "ok", 2) for name in good]
+    expected.append(("zero.tsv.gz", "unreadable", None))
+    assert_same_rows(files.select("file_name", "file_status", "rows_read"), expected)
 
 
 @pytest.mark.parametrize("piece_bytes", [30, 2**20], ids=["opened by path", "loaded into rows"])
@@ -101,27 +132,54 @@ def test_every_packing_gives_the_same_records(spark, tmp_path, piece_bytes):
     assert scan.other_headers() == ["Extra"]
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 23, 100])
-def test_pieces_of_a_plain_dump_hold_every_record_once(piece_bytes):
-    lines = [["Note", "Host", "Virus name"], [], *([note, "h", n] for n, note in enumerate(NOTES))]
-    table = tsv(*lines, ["short"], [], ["x", "y", "a\nb\nc"], line_end="\r\n") + b"no\tline\tend"
+def cells_in_pieces(table: bytes, piece_bytes: int) -> list[tuple] | None:
+    """The notes, hosts and names of a table that is read in pieces; None if it is rejected."""
+    file = {"file_id": 1, "file_name": "a.tsv", "file_bytes": table}
+    probes = [
+        unpacking.probe_quoting(file, start, start + piece_bytes, "\t")
+        for start in range(0, len(table), piece_bytes)
+    ]
+    pieces = unpacking.chain_pieces(probes, len(table))
+    batch = pa.RecordBatch.from_pylist([{**file, "piece": piece} for piece in pieces])
+    rows = pa.Table.from_batches(unpacking.unpack_files(unpacking.Layout(), [batch]))
+    records = rows.filter(rows["file_status"].is_null())
+    cells = rows_of(records.select(["sample_note", "host_species", "virus_name"]))
+    return None if rows["problem"].drop_null() else cells
 
-    def records(*pieces) -> list[dict]:
-        file = {"file_id": 1, "file_name": "a.tsv", "file_bytes": table}
-        batch = pa.RecordBatch.from_pylist([{**file, "piece": piece} for piece in pieces])
-        rows = pa.Table.from_batches(unpacking.unpack_files("", [batch])).to_pylist()
-        assert {row["file_status"] for row in rows} == {None, "ok"}
-        return [row for row in rows if row["file_status"] is None]
 
-    pieces = [(start, start + piece_bytes) for start in range(0, len(table), piece_bytes)]
-    assert records(*pieces) == records(None)
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 23, 100, 10_000])
+def test_pieces_of_a_plain_dump_hold_every_record_once(piece_bytes):
+    rows = [(note, "h", str(n)) for n, note in enumerate([*NOTES, "pasted:\nx\ty\tz\nend"] * 2)]
+    table = b'\xef\xbb\xbf\r\n\n"Note"\tHost\tVirus name\n' + tsv([], *rows, line_end="\r\n")
+    table += b'5" tall\n\nno\tline\tend'
+    expected = [*rows, ('5" tall', None, None), ("no", "line", "end")]
+    assert cells_in_pieces(table, piece_bytes) == expected
+
+
+@settings(max_examples=1500, deadline=None, database=None)
+@given(
+    st.lists(st.sampled_from(['"', '""', '\t"', '"\n', "\t", "\n", "\r\n", "a", "é"])).map("".join),
+    st.integers(1, 60),
+    st.integers(1, 60),
+)
+def test_any_text_is_split_as_the_standard_library_does(body, piece_bytes, block_bytes):
+    try:
+        parsed = csv.reader(io.StringIO(body, newline="\n"), delimiter="\t", strict=True)
+        expected = [(*cells, *[None] * (3 - len(cells))) for cells in parsed if cells]
+        expected = expected if all(len(cells) == 3 for cells in expected) else None
+    except csv.Error:
+        expected = None
+    with mock.patch.object(unpacking, "BLOCK_BYTES", block_bytes):
+        assert cells_in_pieces(f"Note\tHost\tVirus name\n{body}".encode(), piece_bytes) == expected
 
 
 def test_a_dump_in_pieces_is_accepted_or_rejected_whole(spark, tmp_path):
-    table = TABLE + tsv([1, "C", "two\nlines"], [2, "D", ""]) * 500
+    table = TABLE + tsv([1, "C", "pasted:\n3\ty\tz\nend"], [2, "D", ""]) * 500
     (tmp_path / "good.tsv").write_bytes(table)
     (tmp_path / "bad.tsv").write_bytes(table + b"many")
-    scan = scan_dumps(dump_files_at(spark, str(tmp_path), piece_bytes=2000))
+    files = dump_files_at(spark, str(tmp_path), piece_bytes=2000)
+    assert files.select(F.spark_partition_id()).distinct().count() > 8
+    scan = scan_dumps(files)
     outcomes = scan.files.select("file_name", "file_status", "rows_read")
     assert_same_rows(outcomes, [("good.tsv", "ok", 1002), ("bad.tsv", "unreadable", None)])
     assert scan.records().count() == 1002
@@ -177,7 +235,7 @@ def test_no_damage_to_a_dump_fails_its_task(packing):
         {"file_id": 0, "file_name": name, "file_bytes": content}
         for content in damaged_copies(packed(name, TABLE), 500)
     ]
-    batches = unpacking.unpack_files("metadata.tsv", [pa.RecordBatch.from_pylist(files)])
+    batches = unpacking.unpack_files(unpacking.Layout(), [pa.RecordBatch.from_pylist(files)])
     assert len(pa.Table.from_batches(batches)["file_status"].drop_null()) == len(files)
 
 
@@ -198,7 +256,7 @@ def test_odd_but_readable_dumps(spark):
 
 def test_a_flaw_after_the_first_batch_withdraws_the_whole_dump(spark):
     line = tsv([1, "A" * 1000])
-    table = TABLE + line * (2 * unpacking.BATCH_CHARACTERS // 1000)
+    table = TABLE + line * (2 * unpacking.BLOCK_BYTES // 1000)
     files = {"good.tsv.gz": packed("a.gz", table), "bad.tsv.gz": packed("a.gz", table + b"many")}
     counts = scan_dumps(dumps(spark, files)).records().groupBy("file_id").count()
     assert rows_of(counts) == [(0, table.count(b"\n") - 1)]

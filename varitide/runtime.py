@@ -7,11 +7,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,7 +21,6 @@ T = TypeVar("T")
 BROADCAST_LIMIT_SETTING = "spark.varitide.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _BYTES_PER_FIELD = 16
-_SETTINGS_LOCK = threading.RLock()
 _STAGING_SETTINGS = {
     # Nothing can need a step's shuffle files once its result is stored.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -103,14 +100,14 @@ def locate(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(hadoop_path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Keep many or wide rows as Parquet, which later readers can prune and split anew.
 
     The shuffles behind the rows are released at once, and the copy when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "staged")
-    with_settings(rows, _STAGING_SETTINGS).write.parquet(path)
+    with_settings(rows, {**_STAGING_SETTINGS, **(settings or {})}).write.parquet(path)
     file_system, written = locate(spark, path)
     file_system.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)
@@ -153,18 +150,6 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     return passed.withColumns({name: F.col(f"_once.{name}") for name in names}).drop("_once")
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for one step that has no option of its own for it."""
-    with _SETTINGS_LOCK:
-        before = spark.conf.get(name)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, before)
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -6,33 +6,29 @@ import csv
 import io
 import lzma
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varitide.functions.cells import (
-    blank_null_tokens,
-    is_unreadable,
-    parse_cell,
-    unreadable_message,
-)
 from varitide.functions.text import flag_text
-from varitide.schema import KNOWN_FIELDS, column_named, require_columns
-from varitide.sources.files import (
-    change_part_suffix,
-    check_replaceable,
-    find,
-    input_files,
-    write_bytes,
+from varitide.schema import KNOWN_FIELDS, LENGTH_RANGE, SAMPLE_FIELDS
+from varitide.sources.dumps import (
+    checked_rows,
+    column_under,
+    dump_files_at,
+    headers_in,
+    unpacked_rows,
 )
-from varitide.sources.tables import exact_column_names
+from varitide.sources.files import change_part_suffix, check_replaceable, find, write_bytes
+from varitide.sources.tables import SUCCESS_MARKER_OPTION, exact_column_names
+from varitide.sources.unpacking import Layout
 
 COMPRESSIONS = ("gz", "xz")
 
-_FIELD_OF_HEADER = {field.header: field for field in KNOWN_FIELDS}
 _HEADER_OF_COLUMN = {field.name: field.header for field in KNOWN_FIELDS}
+_CHECKED_HEADERS = [field.header for field in SAMPLE_FIELDS if field.type != "string"]
 
 # Quotes are doubled, backslashes are ordinary, edge spaces stay, and nulls are empty cells.
 _DIALECT = {
@@ -44,57 +40,40 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_NOT_NATIVE_SUFFIXES = {"tar", "tgz", "xz", "zip", "zst"}
 _XZ_STREAM_END = "YZ"
 _XZ_PRESET = 2
 
 
-def is_packed(path: str) -> bool:
-    """Whether the name shows a packing that Spark's own reader would silently take for text."""
-    suffixes = path.rstrip("/").rsplit("/", 1)[-1].split(".")[1:]
-    return not _NOT_NATIVE_SUFFIXES.isdisjoint(suffixes)
-
-
-def _typed_column(header: str) -> Column:
-    cell, field = column_named(header), _FIELD_OF_HEADER.get(header)
-    if field is None or field.type == "string":
-        return blank_null_tokens(cell).alias(field.name if field else header)
-    failure = F.when(is_unreadable(cell, field), F.raise_error(unreadable_message(cell, field)))
-    return failure.otherwise(parse_cell(cell, field)).alias(field.name)
-
-
 def read_delimited(
     spark: SparkSession,
     paths: str | Sequence[str],
     columns: Sequence[str] | None = None,
     *,
     separator: str = "\t",
-    line_breaks_in_cells: bool = True,
+    length_range: tuple[int, int] | None = LENGTH_RANGE,
 ) -> DataFrame:
-    """Read plain, gzip or bzip2 metadata files with Spark's own reader, typed by header.
+    """Read metadata files of any packing, each by its own header, without staging them.
 
-    Known headers get their table names and types; others stay as text. A cell that isn't of its
-    column's type fails the read. For archives, or to set bad files aside and carry on, use
-    `varitide.sources.dumps`.
+    Known headers get their table names and types; others stay as text. The rules are those of
+    `varitide.sources.dumps.scan_dumps`, but a file that it would set aside fails this read.
 
     Args:
-        paths: Files or folders. Each may have its own header, but one folder has one header.
-        columns: The columns to return; it is an error if one is missing.
-        line_breaks_in_cells: Turn this off where no cell spans lines, and Spark splits each
-            plain file across tasks.
+        paths: Files, folders or globs.
+        columns: The columns to cut out and return; it is an error if no file has one of them.
     """
-    layouts = []
-    for path in [paths] if isinstance(paths, str) else paths:
-        reader = spark.read.options(**_DIALECT, sep=separator, multiLine=line_breaks_in_cells)
-        cells = reader.csv(path, header=True, enforceSchema=False)
-        if any(map(is_packed, input_files(cells))):
-            raise ValueError(f"{path} holds packed files; read them with varitide.sources.dumps")
-        layouts.append(cells.select(*map(_typed_column, cells.columns)))
-    samples = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layouts)
-    if columns is None:
-        return samples
-    require_columns(samples, columns, "the read")
-    return samples.select(*map(column_named, columns))
+    files = dump_files_at(spark, paths, separator=separator)
+    problem = F.col("problem")
+    fail = F.when(problem.isNotNull(), F.raise_error(F.concat_ws(": ", "file_name", problem)))
+    openings = unpacked_rows(files, Layout(separator=separator), header_only=True)
+    present = headers_in(openings.withColumn("headers", fail.otherwise(F.col("headers"))))
+    wanted = present if columns is None else [_HEADER_OF_COLUMN.get(name, name) for name in columns]
+    if missing := [name for name, header in zip(columns or [], wanted) if header not in present]:
+        raise ValueError(f"the read needs the missing column(s) {missing}; found {present}")
+    layout = Layout(separator=separator, headers={*wanted, *_CHECKED_HEADERS})
+    record = F.array(F.struct(*map(column_under, wanted)))
+    # No later filter moves below a generator, so none can hide a flaw.
+    rows = F.inline(fail.when(F.col("file_status").isNull(), record))
+    return checked_rows(files, layout, length_range).select(rows)
 
 
 def under_file_headers(samples: DataFrame) -> DataFrame:
@@ -123,11 +102,10 @@ def write_delimited(
     if compression == "xz":
         _write_xz(cells, headers, path, options)
         change_part_suffix(spark, path, ".txt", f".{extension}.xz")
+        write_bytes(spark, f"{path}/_SUCCESS", b"")
         return
-    with exact_column_names(rows):
-        writer = cells.toDF(*headers).write.options(**options, extension=extension)
-        codec = "gzip" if compression else "none"
-        writer.csv(path, mode="overwrite", header=True, compression=codec)
+    writer = exact_column_names(cells.toDF(*headers)).write.options(**options, extension=extension)
+    writer.csv(path, mode="overwrite", header=True, compression="gzip" if compression else "none")
 
 
 def _write_xz(cells: DataFrame, headers: list[str], path: str, options: dict[str, str]) -> None:
@@ -143,6 +121,8 @@ def _write_xz(cells: DataFrame, headers: list[str], path: str, options: dict[str
     lines = cells.select(F.to_csv(F.struct("*"), options).cast("binary").alias("line"))
     streams = lines.mapInArrow(partial(_xz_streams, header), "stream binary")
     writer = streams.select(F.col("stream").cast("string")).write.mode("overwrite")
+    # The output is complete only once its parts have their final names.
+    writer = writer.option(SUCCESS_MARKER_OPTION, "false")
     writer.text(path, compression="none", lineSep=_XZ_STREAM_END)
     # Spark writes the first part even if it has no rows, and no bytes are not an xz file.
     for part in find(cells.sparkSession, path, "part-00000-*"):

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,62 +22,118 @@ from varitide.functions.cells import (
     parse_cell,
     unreadable_message,
 )
-from varitide.runtime import computed_once, lookup_side, materialize, stage
-from varitide.schema import LENGTH_RANGE, SAMPLE_COLUMNS, SAMPLE_FIELDS
+from varitide.operators.joins import lookup_join
+from varitide.runtime import computed_once, materialize, stage
+from varitide.schema import KNOWN_FIELDS, LENGTH_RANGE, SAMPLE_COLUMNS, SAMPLE_FIELDS
+from varitide.sources.files import WHOLE_FILE_ROWS, files_at
 from varitide.sources.tables import arriving_files
-from varitide.sources.unpacking import UNPACKED_SCHEMA, unpack_files
+from varitide.sources.unpacking import (
+    UNPACKED_SCHEMA,
+    Layout,
+    chain_pieces,
+    probe_quoting,
+    unpack_files,
+)
 
-ARCHIVE_MEMBER = "metadata.tsv"
 RECORD_COLUMNS = (*SAMPLE_COLUMNS, "other_columns")
 
-PIECE_BYTES = 128 * 2**20
+PIECE_BYTES = 16 * 2**20
 # Spark's CSV reader takes 20,480 columns; a wider output could not be read again.
-MAX_OTHER_COLUMNS = 20_000
+MAX_COLUMNS = 20_000
 
 _FILE_COLUMNS = ("file_name", "file_status", "headers", "rows_read")
 _HEADERS = [field.header for field in SAMPLE_FIELDS]
 _PROFILE_HEADERS = ["Accession ID", "Pango lineage", "AA Substitutions"]
+_FIELD_OF_HEADER = {field.header: field for field in KNOWN_FIELDS}
+_FILE_SCHEMA = "file_id bigint, file_name string, file_uri string"
+
 
+def dumps_arriving_at(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The dumps in a folder as a stream. Each is loaded into a row, so it must be below 2 GiB.
 
-def _file_row() -> list[Column]:
-    return [
+    A stream takes a name that starts with ``_`` or ``.`` for a file that is still being copied.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    arrived = arriving_files(spark, schema, files_per_batch).load(folder, format="binaryFile")
+    return arrived.select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").alias("file_bytes"),
-    ]
-
-
-def dumps_arriving_at(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The dumps in a folder as a stream. Each is loaded into a row, so it must be below 2 GiB."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = arriving_files(spark, schema, files_per_batch)
-    return reader.load(folder, format="binaryFile").select(*_file_row())
+    )
 
 
 def dump_files_at(
-    spark: SparkSession, paths: str | Sequence[str], piece_bytes: int = PIECE_BYTES
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    piece_bytes: int = PIECE_BYTES,
+    separator: str = "\t",
 ) -> DataFrame:
-    """The dumps in the given files, folders or globs, ready for `scan_dumps`.
+    """Every file in the given files, folders or globs, ready for `scan_dumps`.
 
     Files up to `piece_bytes` are loaded into rows. Larger ones are opened by the tasks that read
-    them: a packed one by one task, and a plain one by one task per piece. As everywhere in Spark,
-    files of no bytes and names that start with ``_`` or ``.`` are not seen.
+    them: a packed one by one task, and a plain one by one task per piece. The records are the same
+    either way.
     """
-    listed = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-    files = listed.select(*_file_row(), F.col("_metadata.file_path").alias("file_uri"), "length")
-    small = files.where(F.col("length") <= piece_bytes).drop("length")
-
-    name, start = F.col("file_name"), F.col("start")
-    is_plain = name.rlike(r"\.[ct]sv\z") & ~name.contains(".tar.")
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))
-    large = (
-        files.where(F.col("length") > piece_bytes)
-        .withColumn("start", F.explode_outer(F.when(is_plain, starts)))
-        .withColumn("piece", F.when(is_plain, F.array(start, start + piece_bytes)))
-        .select("file_id", "file_name", "file_uri", "piece")
+    loaded, others = files_at(spark, paths, piece_bytes)
+    if others.isEmpty():
+        return loaded.drop("size")
+    name, size = F.col("file_name"), F.col("size")
+    is_split = (size > piece_bytes) & name.rlike(r"\.[ct]sv\z") & ~name.contains(".tar.")
+    parts = others.where(~is_split).withColumn("file_bytes", F.when(size == 0, F.lit(b"")))
+    if not (large := others.where(is_split)).isEmpty():
+        parts = parts.unionByName(_pieces(large, piece_bytes, separator), allowMissingColumns=True)
+    parts = parts.repartition(parts.count())
+    return loaded.unionByName(parts, allowMissingColumns=True).drop("size")
+
+
+def _pieces(files: DataFrame, piece_bytes: int, separator: str) -> DataFrame:
+    """Cut plain files between records.
+
+    Whether a line break ends a record depends on all quotes before it. So the byte ranges are first
+    probed in parallel for both cases, and then one small row per range settles which holds.
+    """
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            found = probe_quoting(row, row["start"], row["start"] + piece_bytes, separator)
+            cuts = pa.array([found.pop("first_cut")], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_pylist([row | found]).append_column("first_cut", cuts)
+
+    def settle(ranges: pa.Table) -> pa.Table:
+        probes = ranges.sort_by("start").to_pylist()
+        pieces = chain_pieces(probes, probes[0]["size"])
+        return ranges.select(labels).take([0] * len(pieces)).append_column("piece", [pieces])
+
+    labels = ["file_id", "file_name", "file_uri"]
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(piece_bytes))
+    ranges = files.select(*labels, "size", F.explode(starts).alias("start"))
+    probed = ranges.repartition(ranges.count()).mapInArrow(
+        probe, f"{ranges.schema.toDDL()}, ends_quoted array<boolean>, first_cut array<bigint>"
     )
-    tasks = large.count()
-    return small.unionByName(large.repartition(tasks), allowMissingColumns=True) if tasks else small
+    pieces = probed.groupBy("file_id").applyInArrow(settle, f"{_FILE_SCHEMA}, piece array<bigint>")
+    return materialize(pieces)
+
+
+def headers_in(files: DataFrame) -> list[str]:
+    """The different ``headers`` of files, in the order in which they first appear."""
+    placed = files.select("file_name", F.posexplode("headers").alias("place", "header"))
+    first_seen = placed.groupBy("header").agg(F.min(F.struct("file_name", "place")))
+    found = first_seen.take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the dumps have more than {MAX_COLUMNS} columns")
+    return [header for header, _ in sorted(found, key=lambda row: row[::-1])]
+
+
+def column_under(header: str) -> Column:
+    """The records' column with this header: under its table name and type if it is a known one."""
+    field = _FIELD_OF_HEADER.get(header)
+    if field in SAMPLE_FIELDS:
+        return F.col(field.name)
+    cell = F.try_element_at("other_columns", F.lit(header))
+    if field is None or field.type == "string":
+        return cell.alias(field.name if field else header)
+    failure = F.when(is_unreadable(cell, field), F.raise_error(unreadable_message(cell, field)))
+    return failure.otherwise(parse_cell(cell, field)).alias(field.name)
 
 
 @dataclass(frozen=True)
@@ -100,15 +157,15 @@ class DumpScan:
 
     def records(self) -> DataFrame:
         """The typed records of accepted files; unknown columns are the map ``other_columns``."""
-        return self.unpacked.join(lookup_side(self.rejected().select("file_id")), "file_id", "anti")
+        return lookup_join(self.unpacked, self.rejected().select("file_id"), ["file_id"], "anti")
+
+    def table(self) -> DataFrame:
+        """The records with exactly the columns that the accepted files have, unknown ones too."""
+        return self.records().select(*map(column_under, headers_in(self.files)))
 
     def other_headers(self) -> list[str]:
         """The headers of accepted files that are not sample columns, sorted."""
-        others = self.files.select(F.explode(F.array_except("headers", F.lit(_HEADERS))))
-        found = others.distinct().take(MAX_OTHER_COLUMNS + 1)
-        if len(found) > MAX_OTHER_COLUMNS:
-            raise ValueError(f"the dumps have more than {MAX_OTHER_COLUMNS} unknown columns")
-        return sorted(header for (header,) in found)
+        return sorted(set(headers_in(self.files)) - set(_HEADERS))
 
     def audit(self) -> DataFrame:
         """Per file: its status, its row counts, and the headers that it lacks or adds."""
@@ -133,13 +190,14 @@ def scan_dumps(
     files: DataFrame,
     keep: Column | None = None,
     columns: Sequence[str] = RECORD_COLUMNS,
-    member: str = ARCHIVE_MEMBER,
+    layout: Layout = Layout(),
     length_range: tuple[int, int] | None = LENGTH_RANGE,
-    store: Callable[[DataFrame], DataFrame] = stage,
+    as_text: bool = False,
+    store: Callable[[DataFrame], DataFrame] = partial(stage, settings=WHOLE_FILE_ROWS),
 ) -> DumpScan:
     """Read every file once. A bad file gives no records at all and never stops the others.
 
-    A file with a ``.tar`` suffix holds its table in `member`; one with ``.tsv`` or ``.csv`` is the
+    A file with a ``.tar`` suffix holds its table as a member; one with ``.tsv`` or ``.csv`` is the
     table, tab-separated either way. A last suffix ``gz``, ``bz2``, ``xz``, ``zip`` or ``zst`` names
     the compression. Columns are found by header, and every typed cell must parse.
 
@@ -148,20 +206,10 @@ def scan_dumps(
         keep: A condition on the typed columns. Other records are checked but not staged.
         columns: The record columns to stage.
         length_range: A sequence length outside it rejects the file too; None accepts any.
+        as_text: Whether typed cells, once checked, stay as they were written.
         store: How to keep the unpacked rows until they are read.
     """
-    if not member:
-        raise ValueError("name the archive member that holds the table")
-    cells = files.mapInArrow(partial(unpack_files, member), from_arrow_schema(UNPACKED_SCHEMA))
-    typed = cells.withColumns(
-        {
-            **{field.name: parse_cell(F.col(field.name), field) for field in SAMPLE_FIELDS},
-            "other_columns": F.transform_values(
-                "other_columns", lambda _, cell: blank_null_tokens(cell)
-            ),
-            "problem": F.coalesce("problem", *_cell_problems(length_range)),
-        }
-    )
+    typed = checked_rows(files, layout, length_range, as_text)
     is_record = F.col("file_status").isNull()
     if keep is not None:
         has_problem = F.col("problem").isNotNull()
@@ -170,6 +218,26 @@ def scan_dumps(
     return DumpScan(_file_outcomes(staged), staged.where(is_record).select("file_id", *columns))
 
 
+def unpacked_rows(files: DataFrame, layout: Layout, header_only: bool = False) -> DataFrame:
+    """Each file's records as text, and then its closing row, which has a ``file_status``."""
+    if not layout.member:
+        raise ValueError("name the archive member that holds the table")
+    unpack = partial(unpack_files, layout, header_only=header_only)
+    return files.mapInArrow(unpack, from_arrow_schema(UNPACKED_SCHEMA))
+
+
+def checked_rows(
+    files: DataFrame, layout: Layout, length_range: tuple[int, int] | None, as_text: bool = False
+) -> DataFrame:
+    """`unpacked_rows` with nulls and types, and a ``problem`` wherever a row rejects its file."""
+    fields = [field._replace(type="string") if as_text else field for field in SAMPLE_FIELDS]
+    values = {field.name: parse_cell(F.col(field.name), field) for field in fields}
+    others = F.transform_values("other_columns", lambda _, cell: blank_null_tokens(cell))
+    problem = F.coalesce("problem", *_cell_problems(length_range))
+    cells = unpacked_rows(files, layout)
+    return cells.withColumns({**values, "other_columns": others, "problem": problem})
+
+
 def _cell_problems(length_range: tuple[int, int] | None) -> Iterator[Column]:
     """For each way in which a record can reject its file: the reason if it does, else null."""
     for field in SAMPLE_FIELDS:

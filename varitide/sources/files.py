@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varitide.runtime import locate, run_together
 
 # Part files, markers and partition folders: all that even an unfinished output holds.
 _WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
+# What writers leave beside their part files. Every other file in a folder is a delivery.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_report\.json|\..+\.crc")
+
+# Parquet's default batch of 4,096 rows is too many for a table with a whole file in each row.
+WHOLE_FILE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
 
 
 class FileEntry(NamedTuple):
@@ -21,14 +29,96 @@ class FileEntry(NamedTuple):
     size: int
 
 
+class StoredFile(NamedTuple):
+    uri: str
+    size: int
+    modified: int
+
+
+def _literal(path: str) -> str:
+    return "".join("\\" + char if char in "\\*?[]{}" else char for char in path)
+
+
+def _short(uri: str) -> str:
+    return uri.replace(":///", ":/", 1)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry]:
     """What matches a Hadoop glob below the folder, whose own name is taken literally."""
-    escaped = "".join("\\" + char if char in "\\*?[]{}" else char for char in folder)
-    file_system, glob = locate(spark, f"{escaped}/{pattern}")
+    file_system, glob = locate(spark, f"{_literal(folder)}/{pattern}")
     found = file_system.globStatus(glob) or []
     return [FileEntry(item.getPath().toString(), item.getLen()) for item in found]
 
 
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> list[StoredFile]:
+    """Every file in the given files, folders or globs, whatever its name or size."""
+
+    def below(file_system, status) -> Iterator[StoredFile]:
+        path = status.getPath()
+        uri = _short(path.toUri().toString())
+        if _BOOKKEEPING.fullmatch(uri.rpartition("/")[2]):
+            return
+        if not status.isDirectory():
+            yield StoredFile(uri, status.getLen(), status.getModificationTime())
+            return
+        for child in file_system.listStatus(path):
+            yield from below(file_system, child)
+
+    files = set()
+    for path in [paths] if isinstance(paths, str) else paths:
+        file_system, glob = locate(spark, path)
+        matches = file_system.globStatus(glob)
+        if not matches:
+            raise ValueError(f"nothing was found at {path}")
+        files.update(file for match in matches for file in below(file_system, match))
+    return sorted(files)
+
+
+def files_at(
+    spark: SparkSession, paths: str | Sequence[str], most_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """`list_files` as two tables with ``file_id``, ``file_name``, ``file_uri`` and ``size``.
+
+    Returns:
+        The files that Spark loads itself, with their ``file_bytes``; and the others, which are
+        larger than `most_bytes`, or which Spark overlooks for being empty or for their names.
+    """
+    stored = list_files(spark, paths)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    seen = reader.load(paths if isinstance(paths, str) else list(paths))
+    visible = set(map(_short, input_files(seen)))
+    others = [file for file in stored if file.uri not in visible or not 0 < file.size <= most_bytes]
+    table = pa.table(
+        {
+            "file_uri": pa.array([file.uri for file in others], pa.string()),
+            "size": pa.array([file.size for file in others], pa.int64()),
+        }
+    )
+    loaded = seen.where(F.col("length").between(1, most_bytes)).select(
+        F.regexp_replace("_metadata.file_path", r"^(\w+):///", "$1:/").alias("file_uri"),
+        F.col("length").alias("size"),
+        F.col("content").alias("file_bytes"),
+    )
+    name = F.regexp_replace(F.substring_index("file_uri", "/", -1), r"\+", "%2B")
+    labels = {"file_id": F.xxhash64("file_uri"), "file_name": F.url_decode(name)}
+    return loaded.withColumns(labels), spark.createDataFrame(table).withColumns(labels)
+
+
+def identity_of(rows: DataFrame) -> str | None:
+    """Text that changes whenever the rows may have: their plan, and their files' sizes and dates.
+
+    None for rows that don't follow from files alone.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = plan.collectLeaves()
+    kinds = {leaves.apply(index).nodeName() for index in range(leaves.size())}
+    uris = [_literal(unquote(uri)) for uri in input_files(rows)]
+    if kinds != {"LogicalRelation"} or not uris or not plan.deterministic():
+        return None
+    steps = re.sub(r'"jvmId":"[^"]*"', "", plan.canonicalized().toJSON())
+    return repr((steps, list_files(rows.sparkSession, uris)))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, target = locate(spark, path)
     with closing(file_system.create(target, True)) as stream:
@@ -61,7 +151,7 @@ def check_replaceable(output: str, source: DataFrame) -> None:
         return
 
     def comparable(uri: str) -> str:
-        return uri.replace(":///", ":/", 1).rstrip("/") + "/"
+        return _short(uri).rstrip("/") + "/"
 
     target = comparable(path.toString())
     for uri in input_files(source):

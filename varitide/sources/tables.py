@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from varitide.runtime import leaves_cores_idle, session_setting
+from varitide.runtime import leaves_cores_idle, with_settings
 from varitide.schema import SAMPLE_COLUMNS, UPDATE_STAMP_SCHEMA, schema_of
 from varitide.sources.files import check_replaceable
 
+SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 TABLE_SCHEMAS = {
     "sample_metadata": schema_of(SAMPLE_COLUMNS),
     "sample_updates": f"{UPDATE_STAMP_SCHEMA}, {schema_of(SAMPLE_COLUMNS)}",
@@ -67,19 +68,18 @@ def stream_table(
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def exact_column_names(rows: DataFrame) -> AbstractContextManager:
+def exact_column_names(rows: DataFrame) -> DataFrame:
     """Let a write keep names from the data that differ only in case, like ``BA.2`` and ``ba.2``."""
     if len({name.lower() for name in rows.columns}) == len(rows.columns):
-        return nullcontext()
-    return session_setting(rows.sparkSession, "spark.sql.caseSensitive", "true")
+        return rows
+    return with_settings(rows, {"spark.sql.caseSensitive": "true"})
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the Parquet table at the path. Its ``_SUCCESS`` marker shows that it is complete."""
     check_replaceable(path, rows)
-    with exact_column_names(rows):
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = exact_column_names(rows).write.option(SUCCESS_MARKER_OPTION, "true")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:

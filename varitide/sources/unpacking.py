@@ -7,27 +7,28 @@ cells mean, and whether the file is accepted, is decided in `varitide.sources.du
 from __future__ import annotations
 
 import bz2
-import csv
+import codecs
 import gzip
 import io
 import lzma
+import math
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from itertools import chain, zip_longest
-from typing import BinaryIO
+from itertools import chain
+from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
 from varitide.schema import SAMPLE_FIELDS
+from varitide.sources.records import Lines, Records, records_in
 
-BATCH_CHARACTERS = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
 _DRAIN_BYTES = 2**20
-# A longer cell is a quote that was never closed, which would otherwise swallow the file.
-_LONGEST_CELL = 2**28
 
 # A file or piece gives its records and then a closing row, the only one with a `file_status`.
 UNPACKED_SCHEMA = pa.schema(
@@ -44,11 +45,26 @@ UNPACKED_SCHEMA = pa.schema(
 )
 
 _DAMAGE = (
-    EOFError, OSError, ValueError, NotImplementedError, csv.Error, lzma.LZMAError,
+    EOFError, OSError, ValueError, NotImplementedError, lzma.LZMAError,
     tarfile.TarError, zipfile.BadZipFile, zlib.error,
 )
 
 
+class Layout(NamedTuple):
+    """Where a file has its table, and which of its cells to cut out.
+
+    Attributes:
+        member: The table's name in an archive.
+        headers: The columns that are needed; all by default.
+        keep_repeats: Whether a repeated header gives a further column, ``Note.1``, or is ignored.
+    """
+
+    member: str = "metadata.tsv"
+    separator: str = "\t"
+    headers: Collection[str] | None = None
+    keep_repeats: bool = True
+
+
 class Rejected(Exception):
     """The file is not a usable dump; the arguments are its status and the reason."""
 
@@ -104,21 +120,22 @@ def _decompressed(packed: BinaryIO, suffix: str) -> BinaryIO:
     return codec.open(packed) if codec else packed
 
 
-def _lines(table: BinaryIO) -> Iterator[str]:
-    encoding = "utf-8-sig"
-    for line in table:
-        yield line.decode(encoding)
-        encoding = "utf-8"
+def _blocks(table: BinaryIO, size: float = math.inf) -> Iterator[bytes]:
+    """The lines that start within the next `size` bytes, many at a time, each with its break."""
+    while size > 0 and (block := table.read(min(BLOCK_BYTES, size))):
+        block += b"" if block.endswith(b"\n") else table.readline()
+        size -= len(block)
+        yield block if block.endswith(b"\n") else block + b"\n"
 
 
-def _member_lines(stream: BinaryIO, member: str) -> Iterator[str]:
+def _member_blocks(stream: BinaryIO, member: str) -> Iterator[bytes]:
     """The member's lines. The archive is read to its end, since only that shows it is intact."""
     found, reader = False, _CountingReader(stream)
     with tarfile.open(fileobj=reader, mode="r|") as archive:
         for entry in archive:
             if entry.name == member and entry.isfile() and not found:
                 found = True
-                yield from _lines(archive.extractfile(entry))
+                yield from _blocks(archive.extractfile(entry))
     while reader.read(_DRAIN_BYTES):
         pass
     if reader.position < archive.offset + tarfile.BLOCKSIZE:
@@ -127,100 +144,71 @@ def _member_lines(stream: BinaryIO, member: str) -> Iterator[str]:
         raise Rejected("missing_member", f"the archive has no member {member}")
 
 
-def _parsed(lines: Iterable[str]) -> Iterator[list[str]]:
-    return filter(None, csv.reader(lines, delimiter="\t", strict=True))
-
-
-def _piece_lines(table: BinaryIO, width: int, start: int, end: int) -> Iterator[str]:
-    """The lines of one byte range of a plain table that has been read up to its header.
-
-    A line break may lie inside a quoted cell, so a piece runs from the first line past `start` that
-    is a whole record on its own to the first such line past `end`. Should one of these be quoted
-    text after all, the piece before it ends inside a quote, and the file is reported.
-    """
-    has_begun = start == 0
-    if not has_begun:
-        table.seek(max(start, table.tell() - 1))
-        table.readline()
-    position = table.tell()
-    for line in table:
-        if position > end or not has_begun:
-            is_record = line.count(b"\t") + 1 == width and line.count(b'"') % 2 == 0
-            if position > end and (is_record or not has_begun):
-                return
-            has_begun = has_begun or is_record
-        if has_begun:
-            yield line.decode()
-        position += len(line)
-
-
-def _records(file: dict, packed: BinaryIO, member: str) -> Iterator[list[str]]:
-    """The header and then the records of a file, or of the piece of it that the row names."""
+def _table(file: dict, packed: BinaryIO, layout: Layout) -> tuple[list[str], Iterator[Records]]:
+    """A file's header, and its records or those of the piece of it that the row names."""
     suffixes = file["file_name"].rsplit("/", 1)[-1].lstrip(".").split(".")[1:]
     if not {"tar", "tsv", "csv"}.intersection(suffixes):
         raise Rejected("bad_suffix", "the name has no .tar, .tsv or .csv suffix")
     stream = _decompressed(packed, suffixes[-1])
-    records = _parsed(_member_lines(stream, member) if "tar" in suffixes else _lines(stream))
-    if not file.get("piece"):
-        return records
-    header = next(records, [])
-    return chain([header], _parsed(_piece_lines(stream, len(header), *file["piece"])))
-
-
-def _distinct_headers(headers: list[str]) -> list[str]:
-    """Number the repeats of a header, so that their cells are kept as further columns."""
-    taken: dict[str, None] = {}
-    for header in headers:
-        name, repeat = header, 0
-        while name in taken:
+    start, stop = file.get("piece") or (0, math.inf)
+    blocks = _member_blocks(stream, layout.member) if "tar" in suffixes else _blocks(stream, stop)
+    opening = next(blocks, b"").removeprefix(codecs.BOM_UTF8)
+    records = records_in(chain([opening], blocks), layout.separator)
+    if (first := next(records, None)) is None:
+        raise ValueError("the table has no header")
+    header = first.pop_first()
+    if not start:
+        return header, chain([first], records)
+    stream.seek(start)
+    return header, records_in(_blocks(stream, stop - start), layout.separator)
+
+
+def _places(header: list[str], keep_repeats: bool) -> dict[str, int]:
+    """Each column's name and place. A repeat is numbered, and takes no name that the header has."""
+    places, given = {}, set(header)
+    for place, cell in enumerate(header):
+        name, repeat = cell, 0
+        while keep_repeats and (name in places or repeat and name in given):
             repeat += 1
-            name = f"{header}.{repeat}"
-        taken[name] = None
-    return list(taken)
-
-
-def _in_batches(records: Iterator[list[str]]) -> Iterator[list[list[str]]]:
-    batch, size = [], 0
-    for record in records:
-        batch.append(record)
-        size += sum(map(len, record)) + len(record)
-        if size >= BATCH_CHARACTERS:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch
+            name = f"{cell}.{repeat}"
+        places.setdefault(name, place)
+    return places
 
 
 def _unpacked_batch(length: int, columns: dict) -> pa.RecordBatch:
-    arrays = [
-        pa.array(columns[field.name], field.type)
-        if columns.get(field.name)
-        else pa.nulls(length, field.type)
-        for field in UNPACKED_SCHEMA
-    ]
+    arrays = [columns.get(field.name) or pa.nulls(length, field.type) for field in UNPACKED_SCHEMA]
     return pa.record_batch(arrays, schema=UNPACKED_SCHEMA)
 
 
-def _record_batch(file_id: int, headers: list[str], records: list[list[str]]) -> pa.RecordBatch:
-    if max(map(len, records)) > len(headers):
-        raise ValueError("a record has more cells than the header")
-    by_header = dict(zip(headers, zip_longest(*records)))
-    columns = {field.name: by_header.pop(field.header, None) for field in SAMPLE_FIELDS}
-    columns["other_columns"] = [list(zip(by_header, row)) for row in zip(*by_header.values())]
-    return _unpacked_batch(len(records), {**columns, "file_id": [file_id] * len(records)})
+def _record_batch(file_id: int, places: dict[str, int], records: Records) -> pa.RecordBatch:
+    count, others = len(records), {name: records.column(place) for name, place in places.items()}
+    columns = {field.name: others.pop(field.header, None) for field in SAMPLE_FIELDS}
+    if others:
+        rows, keys = np.divmod(np.arange(count * len(others)), len(others))
+        columns["other_columns"] = pa.MapArray.from_arrays(
+            np.arange(count + 1, dtype=np.int32) * len(others),
+            pa.array(list(others)).take(keys),
+            pa.concat_arrays(others.values()).take(keys * count + rows),
+        )
+    return _unpacked_batch(count, {**columns, "file_id": pa.repeat(file_id, count)})
 
 
-def _unpack_file(file: dict, packed: BinaryIO, member: str) -> Iterator[pa.RecordBatch]:
+def _unpack_file(
+    file: dict, packed: BinaryIO, layout: Layout, header_only: bool
+) -> Iterator[pa.RecordBatch]:
     file_id, name = file["file_id"], file["file_name"]
     closing = {"file_id": file_id, "file_name": name, "file_status": "ok", "rows_read": 0}
     try:
-        records = _records(file, packed, member)
-        closing["headers"] = _distinct_headers(next(records, []))
-        if not closing["headers"]:
-            raise ValueError("the table has no header")
-        for batch in _in_batches(records):
-            yield _record_batch(file_id, closing["headers"], batch)
-            closing["rows_read"] += len(batch)
+        header, batches = _table(file, packed, layout)
+        places = _places(header, layout.keep_repeats)
+        closing["headers"] = list(places)
+        if layout.headers is not None:
+            places = {name: place for name, place in places.items() if name in layout.headers}
+        for records in [] if header_only else filter(len, batches):
+            if records.widths.max() > len(header):
+                raise ValueError("a record has more cells than the header")
+            yield _record_batch(file_id, places, records)
+            closing["rows_read"] += len(records)
     except Rejected as rejection:
         closing["file_status"], closing["problem"] = rejection.args
     except _DAMAGE as error:
@@ -229,8 +217,9 @@ def _unpack_file(file: dict, packed: BinaryIO, member: str) -> Iterator[pa.Recor
 
 
 @contextmanager
-def _opened(file: dict) -> Iterator[BinaryIO]:
-    if file["file_bytes"] is not None:
+def opened(file: dict) -> Iterator[BinaryIO]:
+    """The content of a row's ``file_bytes``, or else of the file at its ``file_uri``."""
+    if file.get("file_bytes") is not None:
         yield io.BytesIO(file["file_bytes"])
         return
     # Arrow knows the storage that Hadoop calls s3a as s3.
@@ -239,10 +228,48 @@ def _opened(file: dict) -> Iterator[BinaryIO]:
         yield io.BufferedReader(_StoredFile(handle), _DRAIN_BYTES)
 
 
-def unpack_files(member: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unpack_files(
+    layout: Layout, batches: Iterator[pa.RecordBatch], header_only: bool = False
+) -> Iterator[pa.RecordBatch]:
     """Turn files, given by ``file_bytes`` or else by ``file_uri``, into `UNPACKED_SCHEMA` rows."""
-    csv.field_size_limit(_LONGEST_CELL)
     for batch in batches:
         for file in batch.to_pylist():
-            with _opened(file) as packed:
-                yield from _unpack_file(file, packed, member)
+            with opened(file) as packed:
+                yield from _unpack_file(file, packed, layout, header_only)
+
+
+def probe_quoting(file: dict, start: int, stop: int, separator: str) -> dict[str, list]:
+    """Read the lines of a plain file that start in a byte range, without knowing what came before.
+
+    Returns, for a range that begins outside a quoted cell and for one that begins inside, whether
+    it ``ends_quoted`` and its ``first_cut``: where its first record ends, if any does.
+    """
+    quoted, cuts = [False, True], [None, None]
+    with opened(file) as table:
+        table.seek(max(start - 1, 0))
+        if start:
+            table.readline()
+        elif table.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+            table.seek(0)
+        position = table.tell()
+        for block in _blocks(table, max(stop - position, 0 if start else 1)):
+            for case in range(len(quoted)):
+                lines = Lines(block, separator, quoted[case])
+                if cuts[case] is None:
+                    # No cut follows blank lines alone, so the first piece always has the header.
+                    ends = lines.unquoted(ord("\n"))
+                    ends = ends[ends >= len(block) - len(block.lstrip(b"\r\n"))]
+                    cuts[case] = position + int(ends[0]) + 1 if len(ends) else None
+                quoted[case] = lines.ends_quoted
+            position += len(block)
+    return {"ends_quoted": quoted, "first_cut": cuts}
+
+
+def chain_pieces(probes: list[dict], size: int) -> list[list[int]]:
+    """Byte ranges of whole records, from `probe_quoting` of all of a file's ranges in order."""
+    cuts, quoted = [], False
+    for probe in probes:
+        cuts.append(probe["first_cut"][quoted])
+        quoted = probe["ends_quoted"][quoted]
+    cuts = [cut for cut in cuts[1:] if cut is not None and cut < size]
+    return [[start, stop] for start, stop in zip([0, *cuts], [*cuts, size])]

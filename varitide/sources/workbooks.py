@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from varitide.runtime import stage
+from varitide.sources.files import WHOLE_FILE_ROWS, files_at
 from varitide.sources.sheets import DAMAGE, SheetLayout, read_sheet
+from varitide.sources.unpacking import opened
 
 _BATCH_ROWS = 20_000
+_LARGEST_ROW = 128 * 2**20
 
 # A workbook gives its rows and one closing row, the only one without a `row_no`.
 _DECODED_SCHEMA = pa.schema(
@@ -32,12 +35,13 @@ _DECODED_SCHEMA = pa.schema(
 
 def workbooks_at(spark: SparkSession, source_id: str, paths: str | Sequence[str]) -> DataFrame:
     """One source's workbooks in the given files, folders or globs, ready for `scan_workbooks`."""
-    listed = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-    return listed.select(
-        F.xxhash64("path").alias("workbook_id"),
+    loaded, others = files_at(spark, paths, _LARGEST_ROW)
+    return loaded.unionByName(others, allowMissingColumns=True).select(
+        F.col("file_id").alias("workbook_id"),
         F.lit(source_id).alias("source_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("file_bytes"),
+        "file_name",
+        "file_bytes",
+        "file_uri",
     )
 
 
@@ -48,10 +52,12 @@ def _decode(
     for book in (book for batch in batches for book in batch.to_pylist()):
         origin = {"workbook_id": book["workbook_id"], "source_id": book["source_id"]}
         closing = {**origin, "file_name": book["file_name"]}
+        with opened(book) as stream:
+            content = stream.read()
         try:
             if book["source_id"] not in layouts:
                 raise ValueError(f"the scheme has no source {book['source_id']!r}")
-            rows = read_sheet(book["file_bytes"], layouts[book["source_id"]])
+            rows = read_sheet(content, layouts[book["source_id"]])
         except DAMAGE as error:
             closing["problem"] = str(error) or repr(error)
         else:
@@ -88,7 +94,11 @@ class WorkbookScan:
         return self.workbooks().where(F.col("problem").isNotNull()).drop("row_count")
 
 
-def scan_workbooks(workbooks: DataFrame, layouts: Mapping[str, SheetLayout]) -> WorkbookScan:
+def scan_workbooks(
+    workbooks: DataFrame,
+    layouts: Mapping[str, SheetLayout],
+    store: Callable[[DataFrame], DataFrame] = partial(stage, settings=WHOLE_FILE_ROWS),
+) -> WorkbookScan:
     """Decode every workbook once, by the layout of its ``source_id``.
 
     Blank cells become empty text, booleans ``True`` or ``False``, whole numbers lose their decimal
@@ -96,4 +106,4 @@ def scan_workbooks(workbooks: DataFrame, layouts: Mapping[str, SheetLayout]) ->
     unknown source, or lacks its sheet or a column gives no rows and never stops the others.
     """
     decoded = workbooks.mapInArrow(partial(_decode, layouts), from_arrow_schema(_DECODED_SCHEMA))
-    return WorkbookScan(stage(decoded), layouts)
+    return WorkbookScan(store(decoded), layouts)

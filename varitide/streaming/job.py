@@ -13,16 +13,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from varitide.runtime import session_setting
 from varitide.sources.keyed_table import KeyedTable
 
-_PARTS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to run. With the same folder it resumes where it stopped.
 
+    Its state is divided for good at the first start, by ``spark.sql.shuffle.partitions``.
+
     Attributes:
         current: Reads the result as of the last finished batch, also while the stream runs.
     """
@@ -43,10 +42,7 @@ class StreamJob:
 
     def _started(self, **trigger) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        # State is divided for good at the first start, and every part costs files in every batch.
-        parts = min(int(self.spark.conf.get(_PARTS)), self.spark.sparkContext.defaultParallelism)
-        with session_setting(self.spark, _PARTS, str(parts)):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
 
 def commit_batch(table: KeyedTable, rows: DataFrame, batch_no: int) -> None:
