@@ -7,7 +7,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from varitide.functions.dates import repair_sheet_date, sheet_date_kind
 from varitide.functions.text import cell_text, collapse_whitespace, strip_whitespace
@@ -22,10 +21,10 @@ def _applied(
 
 
 def stringify(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Turn the columns into text as a spreadsheet shows it; nulls stay null."""
+    """Turn the columns into text as a spreadsheet shows it; null becomes empty text."""
     schema = rows.schema
-    typed = [schema[name] for name in columns if schema[name].dataType != StringType()]
-    return rows.withColumns({f.name: cell_text(column_named(f.name), f.dataType) for f in typed})
+    texts = {name: cell_text(column_named(name), schema[name].dataType) for name in columns}
+    return rows.withColumns({name: F.coalesce(text, F.lit("")) for name, text in texts.items()})
 
 
 def fill_blanks(rows: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def _mapped(
     source, needed_by = scheme.source(source_id), f"the scheme of {source_id}"
     require_columns(sheet, source.read.usecols, needed_by)
     rows = sheet.select(*keep, *map(quoted, source.read.usecols))
-    rows = tag_source(fill_blanks(stringify(rows, source.read.usecols)), source_id)
+    rows = tag_source(stringify(rows, source.read.usecols), source_id)
     rows = rename_columns(join_columns(rows, source.concat), source.rename)
     require_columns(rows, scheme.date_columns, needed_by)
     return conform(rows, [*keep, *scheme.columns])

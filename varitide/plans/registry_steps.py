@@ -46,10 +46,12 @@ def stringify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STRINGIFY_COLUMNS_SQL = """
-SELECT * REPLACE (
-    sampled_at::DATE::VARCHAR AS sampled_at,
-    CASE detected WHEN true THEN 'True' WHEN false THEN 'False' END AS detected)
-FROM registry_pcr_2223
+SELECT coalesce(COLUMNS(*), '') FROM (
+    SELECT * REPLACE (
+        sampled_at::DATE::VARCHAR AS sampled_at,
+        CASE detected WHEN true THEN 'True' WHEN false THEN 'False' END AS detected)
+    FROM registry_pcr_2223
+)
 """
 
 

@@ -42,7 +42,7 @@ class RegistryScheme:
             unknown = set(source["read"]) - {field.name for field in fields(SheetLayout)}
             if unknown:
                 raise ValueError(f"source {source_id} has unknown read option(s) {sorted(unknown)}")
-            layout = SheetLayout(**{**source["read"], "usecols": tuple(source["read"]["usecols"])})
+            layout = SheetLayout(**{"usecols": None, **source["read"]})
             sources[source_id] = SourceScheme(
                 layout, source.get("concat") or {}, source.get("rename") or {}
             )
@@ -85,7 +85,7 @@ STANDARD_SETTINGS = {
         "pcr_21-22": {
             "read": {
                 "sheet_name": "Data",
-                "header": 2,
+                "skiprows": [0, 1],
                 "usecols": [
                     "lab_code", "patient", "home_address", "age_or_birth", "swab_date", "outcome",
                 ],

@@ -9,10 +9,10 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from itertools import islice
+from itertools import count, islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -36,17 +36,38 @@ class SheetLayout:
     Attributes:
         usecols: The headers of the columns to read.
         sheet_name: The sheet's name, or its position from 0.
-        skiprows: Rows to pass over at the top.
-        header: The header's position, from 0, among the rows after those.
+        skiprows: How many rows to pass over at the top, or which rows, counted from 0.
+        header: The header's position, from 0, among the remaining rows.
         nrows: How many rows to read below the header; all by default.
     """
 
-    usecols: tuple[str, ...]
+    usecols: Sequence[str]
     sheet_name: str | int = 0
-    skiprows: int = 0
+    skiprows: int | Sequence[int] = 0
     header: int = 0
     nrows: int | None = None
 
+    def __post_init__(self) -> None:
+        skipped = self.skiprows if isinstance(self.skiprows, (list, tuple)) else [self.skiprows]
+        numbers = {
+            "skiprows": skipped,
+            "header": [self.header],
+            "nrows": [] if self.nrows is None else [self.nrows],
+            "sheet_name": [] if isinstance(self.sheet_name, str) else [self.sheet_name],
+        }
+        for option, values in numbers.items():
+            if not all(type(value) is int and value >= 0 for value in values):
+                raise ValueError(f"the read option {option} can't be {getattr(self, option)!r}")
+        is_list = isinstance(self.usecols, (list, tuple))
+        if not is_list or not all(isinstance(header, str) for header in self.usecols):
+            raise ValueError(f"the read option usecols must list headers, not {self.usecols!r}")
+
+    def skipped_rows(self) -> Container[int]:
+        """The rows to pass over, counted from 1 as in the sheet."""
+        if isinstance(self.skiprows, int):
+            return range(1, self.skiprows + 1)
+        return {row + 1 for row in self.skiprows}
+
 
 def _string(item: Element) -> str:
     runs = [*item.findall("{*}t"), *item.findall("{*}r/{*}t")]
@@ -136,8 +157,9 @@ def read_sheet(content: bytes, layout: SheetLayout) -> list[tuple[int, list[str]
 
     The format limits a sheet to about a million rows, so the result fits in a task's memory.
     """
-    header_row = layout.skiprows + layout.header + 1
-    rows = _Workbook(content).rows(layout.sheet_name)
+    skipped = layout.skipped_rows()
+    header_row = next(islice((row for row in count(1) if row not in skipped), layout.header, None))
+    rows = (row for row in _Workbook(content).rows(layout.sheet_name) if row[0] not in skipped)
     row_no, headers = next((row for row in rows if row[0] >= header_row), (0, {}))
     place = {text: column for column, text in reversed(headers.items()) if row_no == header_row}
     missing = [name for name in layout.usecols if name not in place]
