@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from itertools import product
 
 from tests.compare import assert_same_rows
@@ -77,19 +78,58 @@ def evidence(one: tuple, other: tuple) -> int:
     return bits["name"].get(name, -99) + bits["address"][address] + bits["birth"][birth]
 
 
+def all_pairs(found: people.ProbableMatches, min_score: float = 0.0) -> set[tuple]:
+    groups, pairs = defaultdict(list), set()
+    for group, *member in found.members.collect():
+        groups[group].append(tuple(member))
+    for row in found.matches.where(f"match_score >= {min_score}").collect():
+        members = groups[row.match_group]
+        assert len(members) == row.equally_good
+        assert row[5:8] == (members[0][1:] if len(members) == 1 else (None,) * 3)
+        pairs |= {(*row[:4], *member) for member in members}
+    return pairs
+
+
+def test_recall_and_false_matches_on_planted_people(spark):
+    chance = random.Random(8)
+
+    def word() -> str:
+        return "".join(chance.choice("бвгдклмнпрст") + chance.choice("аеиоу") for _ in range(3))
+
+    surnames, given_names = ([word() for _ in range(count)] for count in (150, 25))
+    rows, person_of = [], {}
+    for person in range(1000):
+        # Two relatives share each surname and address.
+        name = f"{surnames[person // 2 % 150]} {chance.choice(given_names)}"
+        home, year = f"Град ул. Новая, {person // 2}", chance.randrange(1940, 2020)
+        born, gap = f"{year}-{chance.randint(1, 12):02}-15", chance.randrange(6)
+        rewritten = (
+            chance.choice([name, name.upper(), name[:gap] + name[gap + 1 :], f"{name} Ильич"]),
+            chance.choice([home, home, home, "Град", "Село ул. Дальняя, 1", ""]),
+            chance.choice([born, born, str(year), str(2022 - year)]),
+        )
+        for entry in (("a", name, home, born), ("b", *rewritten)):
+            rows.append((*entry, "2022-12-31"))
+            person_of[entry] = person
+    pairs = all_pairs(people.probable_matches(spark.createDataFrame(rows, ENTRY)), 0.5)
+    right = sum(person_of[pair[:4]] == person_of[pair[4:]] for pair in pairs)
+    print(f"recall {right / len(rows):.3f}, false matches {1 - right / len(pairs):.3f}")
+    assert right > 0.75 * len(rows) and right > 0.97 * len(pairs)
+
+
 def test_probable_matches_equal_those_of_comparing_every_pair(spark):
     chance = random.Random(5)
     entries = {s: chance.sample(list(product(NAMES, ADDRESSES, BIRTHS)), 60) for s in "abc"}
     rows = [(source, *entry, "2022-03-01") for source in entries for entry in entries[source]]
-    found = people.probable_matches(spark.createDataFrame(rows + rows[:5], ENTRY)).collect()
+    found = people.probable_matches(spark.createDataFrame(rows + rows[:5], ENTRY))
 
-    expected = []
+    expected = set()
     for source, other in product(entries, repeat=2):
         for entry in entries[source] if source != other else ():
-            bits = [evidence(entry, partner) for partner in entries[other]]
-            if max(bits) >= people.EVEN_ODDS_BITS:
-                expected.append((source, *entry, other, max(bits)))
-    assert_same_rows([(*row[:5], evidence(row[1:4], row[5:8])) for row in found], expected)
+            bits = {partner: evidence(entry, partner) for partner in entries[other]}
+            best = max(*bits.values(), people.EVEN_ODDS_BITS)
+            expected |= {(source, *entry, other, *one) for one in bits if bits[one] == best}
+    assert all_pairs(found) == expected
 
 
 def test_a_nameless_entry_at_a_crowded_address_scores_low(spark):
@@ -97,8 +137,9 @@ def test_a_nameless_entry_at_a_crowded_address_scores_low(spark):
     rows = [
         ("a", "Без имени", HOME, "1985", ""), ("a", "Жилец11 Имя11", HOME, BORN, ""), *residents
     ]
-    found = people.probable_matches(spark.createDataFrame(rows, ENTRY)).where("source_id = 'a'")
-    nameless, named = sorted(found.collect())
+    found = people.probable_matches(spark.createDataFrame(rows, ENTRY))
+    assert found.members.count() == len(residents) + 3
+    nameless, named = sorted(found.matches.where("source_id = 'a'").collect())
     assert (nameless.equally_good, named.equally_good) == (len(residents), 1)
     assert nameless.match_score < 0.01 and named.match_score > 0.99
 

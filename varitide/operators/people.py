@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from itertools import chain, combinations
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varitide.functions.dates import full_date, stated_age, stated_birth_year
 from varitide.functions.measures import has_several
 from varitide.functions.text import first_capture, null_if_empty
 from varitide.operators.components import with_components, with_node_ids
-from varitide.runtime import lookup_side, materialize
+from varitide.operators.joins import lookup_join
+from varitide.runtime import materialize
 
 IDENTITY = ("full_name", "address", "birth")
 
@@ -50,8 +52,8 @@ def person_clusters(registry: DataFrame) -> DataFrame:
     ]
     keyed = entries.select("node", F.explode(F.array(*shared_values)).alias("values")).dropna()
     hubs = keyed.groupBy("values").agg(F.min("node").alias("b"), F.count("*").alias("entries"))
-    hubs = lookup_side(hubs.where(F.col("entries") > 1))
-    links = keyed.join(hubs, "values").select(F.col("node").alias("a"), "b").where("a != b")
+    linked = lookup_join(keyed, hubs.where(F.col("entries") > 1), ["values"])
+    links = linked.select(F.col("node").alias("a"), "b").where("a != b")
 
     members = with_components(entries, links)
     people = members.groupBy("component").agg(
@@ -59,19 +61,31 @@ def person_clusters(registry: DataFrame) -> DataFrame:
         F.count("*").alias("entry_count"),
         F.sum("records").alias("record_count"),
     )
-    return members.join(lookup_side(people), "component").select(*IDENTITY, *people.columns[1:])
+    return lookup_join(members, people, ["component"]).select(*IDENTITY, *people.columns[1:])
 
 
-def probable_matches(registry: DataFrame) -> DataFrame:
-    """For each entry, its most likely counterpart in each other source, if there is a likely one.
+class ProbableMatches(NamedTuple):
+    """Every best counterpart of every entry, in two tables that grow in step with the entries.
+
+    Attributes:
+        matches: Per entry and other source, each ``match_group`` of best counterparts, with its
+            size as ``equally_good``, how each field compared, and the counterpart itself where the
+            group has only one. ``match_score`` is the probability that the evidence gives one
+            counterpart, with the odds shared out among the group.
+        members: The entries of each ``match_group``.
+    """
+
+    matches: DataFrame
+    members: DataFrame
+
+
+def probable_matches(registry: DataFrame) -> ProbableMatches:
+    """For each entry, its most likely counterparts in each other source, if there are likely ones.
 
     Every way in which two fields can compare is an equality of derived keys. An entry is therefore
     filed under each combination of keys that would amount to a likely match, and looks up the same
-    combinations. All partners under one combination are equally good, so one of them stands for
-    all: the best match is found exactly, and a crowded address costs no more than any other.
-
-    ``match_score`` is the probability that the evidence gives, with the odds shared out among the
-    ``equally_good`` partners. The ``*_agreement`` columns say how each field compared.
+    combinations. All partners under one combination are equally good and form one group: the best
+    matches are found exactly, and a crowded address costs no more than any other.
     """
     entries = _with_spellings(with_node_ids(_comparable_entries(registry)))
     clues = materialize(
@@ -79,32 +93,35 @@ def probable_matches(registry: DataFrame) -> DataFrame:
             "node",
             "source_id",
             F.struct(*IDENTITY).alias("entry"),
-            F.xxhash64(*IDENTITY).alias("tie_break"),
+            F.xxhash64(F.to_json(F.struct("source_id", *IDENTITY))).alias("entry_hash"),
             F.array_compact(_name_clues()).alias("name"),
             F.array_compact(_address_clues()).alias("address"),
             F.array_compact(_birth_clues()).alias("birth"),
         )
     )
+    likely = _likely_combinations(clues)
+    best, entries = materialize(_best_groups(likely)), clues.select("node", "source_id", "entry")
+    files = best.groupBy("match_group").agg(F.min("file").alias("file"))
+    members = lookup_join(likely.select("node", "file"), files, ["file"]).distinct()
+    members = members.join(entries, "node").select("match_group", "source_id", "entry.*")
+
+    partners = clues.select(F.col("node").alias("match_node"), F.col("entry").alias("match"))
     odds = F.pow(2.0, F.col("bits") - EVEN_ODDS_BITS) / F.col("equally_good")
-    texts = lookup_side(clues.select("node", "entry"))
-    return (
-        _best_partners(clues)
-        .join(texts, "node")
-        .join(texts.toDF("match_node", "match"), "match_node")
-        .select(
-            "source_id",
-            "entry.*",
-            "match_source_id",
-            *[F.col(f"match.{name}").alias(f"match_{name}") for name in IDENTITY],
-            "how.*",
-            "equally_good",
-            (odds / (1 + odds)).alias("match_score"),
-        )
+    matches = lookup_join(best.join(entries, "node"), partners, ["match_node"], "left").select(
+        "source_id",
+        "entry.*",
+        F.col("file.source_id").alias("match_source_id"),
+        *[F.col(f"match.{name}").alias(f"match_{name}") for name in IDENTITY],
+        "match_group",
+        "how.*",
+        "equally_good",
+        (odds / (1 + odds)).alias("match_score"),
     )
+    return ProbableMatches(matches, members)
 
 
-def _best_partners(clues: DataFrame) -> DataFrame:
-    """Per entry and other source, the partner met through the strongest combination of clues."""
+def _likely_combinations(clues: DataFrame) -> DataFrame:
+    """Each entry's strong combinations of clues: the ``file`` it goes in, the ``key`` it seeks."""
     fields = list(EVIDENCE_BITS)
     for field in fields:
         clues = clues.withColumn(field, F.explode(field))
@@ -114,22 +131,36 @@ def _best_partners(clues: DataFrame) -> DataFrame:
     def key(side: str) -> Column:
         return F.xxhash64(*[f"{field}.{side}" for field in fields]).alias("key")
 
-    filed = likely.groupBy(key("filed_as"), "bits", F.col("source_id").alias("match_source_id"))
-    filed = filed.agg(
-        F.count("*").alias("equally_good"),
-        F.max("tie_break").alias("tie_break"),
-        F.max_by("node", "tie_break").alias("match_node"),
+    how = F.struct(*[F.col(f"{field}.level").alias(f"{field}_agreement") for field in fields])
+    file = F.struct(key("filed_as"), "source_id").alias("file")
+    return likely.select(
+        "node", "source_id", "entry_hash", "bits", how.alias("how"), file, key("seeks")
+    )
+
+
+def _best_groups(likely: DataFrame) -> DataFrame:
+    """Per entry and other source, the groups that it meets through its strongest combinations."""
+    # Files with the same entries are the same group.
+    groups = (
+        likely.select("file", "node", "entry_hash")
+        .distinct()
+        .groupBy("file")
+        .agg(
+            F.bit_xor("entry_hash").alias("match_group"),
+            F.count("*").alias("equally_good"),
+            F.when(F.count("*") == 1, F.min("node")).alias("match_node"),
+        )
     )
-    agreement = F.struct(*[F.col(f"{field}.level").alias(f"{field}_agreement") for field in fields])
-    sought = likely.select("node", "source_id", "bits", agreement.alias("how"), key("seeks"))
-    best = F.max(F.struct("bits", "how", "equally_good", "tie_break", "match_node"))
-    # Joined to a stored side, a key that very many entries look up can be split across tasks.
+    sought = likely.select("node", "source_id", "bits", "how", "key")
+    met = lookup_join(sought, groups.withColumn("key", F.col("file.key")), ["key"])
+    strongest = F.max("bits").over(Window.partitionBy("node", "file.source_id"))
     return (
-        sought.join(materialize(filed).hint("merge"), ["key", "bits"])
-        .where(F.col("source_id") != F.col("match_source_id"))
-        .groupBy("node", "source_id", "match_source_id")
-        .agg(best.alias("best"))
-        .select("node", "source_id", "match_source_id", "best.*")
+        met.where(F.col("source_id") != F.col("file.source_id"))
+        .groupBy("node", "match_group", "equally_good", "match_node")
+        .agg(F.max(F.struct("bits", "how", "file")).alias("best"))
+        .select("node", "match_group", "equally_good", "match_node", "best.*")
+        .withColumn("is_best", F.col("bits") == strongest)
+        .where("is_best")
     )
 
 
@@ -182,11 +213,11 @@ def _with_spellings(entries: DataFrame) -> DataFrame:
     )
     shared = shortened.groupBy("spelling").agg(has_several(F.xxhash64(name)).alias("is_shared"))
     spellings = (
-        shortened.join(lookup_side(shared.where("is_shared")), "spelling", "semi")
+        lookup_join(shortened, shared.where("is_shared"), ["spelling"], "semi")
         .groupBy(name)
         .agg(F.collect_set("spelling").alias("spellings"))
     )
-    return entries.join(lookup_side(spellings), "short_name", "left")
+    return lookup_join(entries, spellings, ["short_name"], "left")
 
 
 def _clue(level: str, key: Column, own: str = "any", other: str = "any") -> Column:

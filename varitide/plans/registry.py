@@ -9,7 +9,7 @@ from varitide.operators import linkage, people
 from varitide.operators.registry import date_audit
 from varitide.plans import inputs
 from varitide.plans import sql_parts as sql
-from varitide.sources.tables import read_table
+from varitide.sources.tables import read_table, write_table
 
 
 def extract_registry_workbooks(
@@ -175,9 +175,13 @@ GROUP BY 1, 2, 3
 """
 
 
-def registry_probable_person_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely matches of a person across registries, despite spelling, gaps and ages for dates."""
-    return people.probable_matches(inputs.registry(spark, data_dir))
+def registry_probable_person_matches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Likely matches of a person across registries. Tied ones are listed in ``match_groups``."""
+    found = people.probable_matches(inputs.registry(spark, data_dir))
+    write_table(found.members, f"{inputs.output_folder(spark, output)}/match_groups")
+    return found.matches
 
 
 def registry_reinfections(spark: SparkSession, data_dir: str) -> DataFrame:
