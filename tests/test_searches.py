@@ -46,7 +46,7 @@ def test_mosaics_are_found_and_look_alikes_are_not(spark):
 @pytest.mark.parametrize(
     ("passes", "logged"),
     [((2, 400, 400), ["2 bands", "402 bands"]), ((2,), ["2 bands", "hashing misses"])],
-    ids=["more bands", "exact scan"],
+    ids=["more bands", "exact join"],
 )
 def test_a_failed_audit_widens_the_search(spark, tmp_path, monkeypatch, caplog, passes, logged):
     chance = random.Random(3)
@@ -64,6 +64,42 @@ def test_a_failed_audit_widens_the_search(spark, tmp_path, monkeypatch, caplog,
     brute_force.check_nearest_outside_sample(found, str(tmp_path))
 
 
+def test_sets_without_family_resemblance_are_answered_by_the_join(spark, tmp_path, caplog):
+    chance = random.Random(9)
+    vocabulary = [f"Spike_A{number}C" for number in range(300)]
+    rows = [
+        sample(chance.sample(vocabulary, 30), accession_id=str(n), virus_name="-OWN-" * (n < 400))
+        for n in range(2000)
+    ]
+    found = rows_of(neighbours.nearest_outside(frame(spark, rows)))
+    assert "joining on rare substitutions" in caplog.text
+    deliver(tmp_path, "sample_metadata", rows)
+    assert brute_force.check_nearest_outside_sample(found, str(tmp_path)) == 0
+
+
+def test_recall_and_false_calls_on_planted_mosaics(spark):
+    chance = random.Random(10)
+    profiles = {
+        f"B.{n}": {position: f"Spike_A{position}C" for position in chance.sample(range(1200), 25)}
+        for n in range(12)
+    }
+    rows, parents_of = [], {}
+    for number in range(2000):
+        left, right = chance.sample(sorted(profiles), 2)
+        cut = chance.randrange(200, 1000) if number < 100 else 1200
+        carried = [name for position, name in profiles[left].items() if position < cut]
+        carried += [name for position, name in profiles[right].items() if position >= cut]
+        # Every sample loses a few substitutions to poor coverage, and has a few of its own.
+        carried = [name for name in carried if chance.random() > 0.03]
+        carried += [f"Spike_A{chance.randrange(1200)}{chance.choice('CDE')}" for _ in range(3)]
+        rows.append(sample(carried, accession_id=str(number), pango_lineage=left))
+        parents_of[str(number)] = (left, right) if number < 100 else None
+    calls = rows_of(recombinants.screen(frame(spark, rows), frame(spark, [], "lineage_aliases")))
+    right = sum(parents_of[call[0]] == call[2:4] for call in calls)
+    print(f"recall {right / 100:.2f}, false calls {len(calls) - right}")
+    assert right >= 80 and len(calls) - right <= 2
+
+
 def test_an_accession_is_own_if_any_of_its_rows_is(spark):
     rows = [
         sample(["N_A1C"], accession_id="own", virus_name="-OWN-"),

@@ -9,7 +9,8 @@ is one aggregation however full a bucket is, and the work grows in step with the
 The answer is then audited. An exact scan finds the true best for a fixed number of own sets, drawn
 in proportion to their samples, so a set that many samples share is always answered exactly. While
 too many answers fall short, the search adds bands. If that doesn't help either, which takes data
-without any family resemblance, the exact scan handles all sets.
+without any family resemblance, a join on each set's rarest substitutions finds whatever is better
+than its answer by more than the tolerance.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from varitide.functions.hashing import scramble
 from varitide.functions.origin import is_own_lab
 from varitide.functions.substitutions import substitution_list
 from varitide.operators.components import with_node_ids
-from varitide.operators.narrowing import KeyFilter
+from varitide.operators.joins import lookup_join
 from varitide.operators.revisions import repeated_accessions, with_accession
 from varitide.runtime import lookup_side, materialize
 from varitide.site import DEFAULT_SITE, Site
@@ -42,7 +42,8 @@ _BAND_SHARES = (0.6, 0.06)
 # One band in this many is a min-hash, which also finds a neighbour for a set unlike any other.
 _MIN_HASH_EVERY = 12
 _AUDITED_SETS = 256
-_SCAN_BLOCK = 2048
+# The audit compares blocks of sets as matrices of at most this many cells.
+_SCAN_CELLS = 2**22
 
 
 def nearest_outside(
@@ -72,15 +73,8 @@ def nearest_outside(
     # An own set that also occurs outside needs no search.
     twins = targets.where(F.col("own_samples") > 0).withColumn("similarity", F.lit(1.0))
     answers = found.unionByName(twins.select(*found.columns))
-    return (
-        merged.where("is_own")
-        .join(lookup_side(answers), "members")
-        .select(
-            "accession_id",
-            F.size("members").alias("substitution_count"),
-            "neighbour_id",
-            "similarity",
-        )
+    return lookup_join(merged.where("is_own"), answers, ["members"]).select(
+        "accession_id", F.size("members").alias("substitution_count"), "neighbour_id", "similarity"
     )
 
 
@@ -91,15 +85,16 @@ def _merged_samples(samples: DataFrame, site: Site) -> DataFrame:
     hashes = F.transform(substitution_list(packed), lambda substitution: F.xxhash64(substitution))
     rows = with_accession(samples).select("accession_id", is_own, packed)
     # Only the few accessions that have several rows are unpacked and regrouped.
-    repeating = KeyFilter(repeated_accessions(samples), "accession_id")
+    repeating = repeated_accessions(samples).withColumn("repeats", F.lit(True))
+    rows = lookup_join(rows, repeating, ["accession_id"], "left")
     united = (
-        repeating.passing(rows)
+        rows.where("repeats")
         .distinct()
         .withColumn("member", F.explode_outer(hashes))
         .groupBy("accession_id")
         .agg(F.max("is_own").alias("is_own"), F.collect_set("member").alias("members"))
     )
-    single = repeating.failing(rows)
+    single = rows.where(F.col("repeats").isNull())
     single = single.select("accession_id", "is_own", F.array_distinct(hashes).alias("members"))
     return single.unionByName(united).withColumn("members", F.sort_array("members"))
 
@@ -124,11 +119,33 @@ def _search(
         if misses <= miss_rate * len(audited):
             return _best(found, exact)
 
-    log.warning("hashing misses too many neighbours; scanning for all of them, which is slow")
-    remaining = queries.toLocalIterator()
-    while some := list(islice(remaining, _SCAN_BLOCK)):
-        found = materialize(_best(found, _scanned(some, targets)))
-    return found
+    log.warning("hashing misses too many neighbours; joining on rare substitutions, which is slow")
+    return _best(found, exact, _challengers(queries, targets, found, tolerance))
+
+
+def _challengers(
+    queries: DataFrame, targets: DataFrame, found: DataFrame, tolerance: float
+) -> DataFrame:
+    """Each query beside all targets that could beat its answer by more than the tolerance.
+
+    A target with a similarity above ``bar`` has more than that share of the query's members. So it
+    has one of any other share of them, and the rarest lead to the fewest targets.
+    """
+    size = F.size("members")
+    targets = targets.withColumnRenamed("node", "pick")
+    postings = targets.select("pick", size.alias("other"), F.explode("members").alias("member"))
+    bar = (F.coalesce("similarity", F.lit(0.0)) + tolerance).alias("bar")
+    asked = queries.join(found.drop("neighbour_id"), "node", "left")
+    asked = asked.select("node", bar, size.alias("own"), F.explode("members").alias("member"))
+    carriers = postings.groupBy("member").count()
+    counted = lookup_join(asked.where("bar < 1"), carriers, ["member"], "left")
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "member")))["member"]
+    enough = (F.col("own") - F.floor(F.col("own") * F.col("bar"))).cast("int")
+    probes = counted.groupBy("node", "bar", "own").agg(F.slice(by_rarity, 1, enough).alias("rare"))
+    probes = probes.select("node", "bar", "own", F.explode("rare").alias("member"))
+    sizes_allow = F.least("own", "other") > F.col("bar") * F.greatest("own", "other")
+    pairs = lookup_join(postings, probes, ["member"]).where(sizes_allow)
+    return _compared(pairs.select("node", "pick").distinct(), queries, targets)
 
 
 def _best(*candidates: DataFrame) -> DataFrame:
@@ -149,14 +166,19 @@ def _bucket_picks(queries: DataFrame, targets: DataFrame, bands: range) -> DataF
     # The most often sampled set, and among those the smallest.
     ordinariness = F.col("outside_samples") + 1 / (F.size("members") + _random_fraction("members"))
     targets = targets.withColumnRenamed("node", "pick")
-    asked = queries.select("node", bucket)
+    asked = materialize(queries.select("node", bucket))
     offered = targets.withColumn("rank", ordinariness).select("pick", "rank", bucket)
-    picks = KeyFilter(asked, "bucket").passing(offered).groupBy("bucket")
-    picks = lookup_side(picks.agg(F.max_by("pick", "rank").alias("pick")))
-    pairs = lookup_side(asked.join(picks, "bucket").drop("bucket").distinct())
+    offered = lookup_join(offered, asked.select("bucket").distinct(), ["bucket"], "semi")
+    picks = offered.groupBy("bucket").agg(F.max_by("pick", "rank").alias("pick"))
+    pairs = lookup_join(asked, picks, ["bucket"]).drop("bucket").distinct()
+    return _compared(pairs, queries, targets)
+
+
+def _compared(pairs: DataFrame, queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of each pair of a query's ``node`` and a target's ``pick``."""
     shared = F.size(F.array_intersect("members", "own"))
     return (
-        targets.join(pairs, "pick")
+        targets.join(lookup_side(pairs), "pick")
         .join(queries.select("node", F.col("members").alias("own")).hint("merge"), "node")
         .withColumn("similarity", shared / (F.size("members") + F.size("own") - shared))
     )
@@ -212,10 +234,11 @@ def _scan(
 
     own_matrix, own_sizes = as_matrix(own)
     best = [(0.0, "")] * len(own)
+    block_size = max(_SCAN_CELLS // len(vocabulary), 1)
     for batch in batches:
-        for offset in range(0, len(batch), _SCAN_BLOCK):
+        for offset in range(0, len(batch), block_size):
             # Ties go to the greatest accession, however the targets are partitioned.
-            block = batch.slice(offset, _SCAN_BLOCK).sort_by([("neighbour_id", "descending")])
+            block = batch.slice(offset, block_size).sort_by([("neighbour_id", "descending")])
             matrix, sizes = as_matrix(block["members"])
             shared = matrix @ own_matrix.T
             similarity = shared / (sizes[:, None] + own_sizes - shared)
