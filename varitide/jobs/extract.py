@@ -68,18 +68,18 @@ def _finished(path: str, rows_read: int, rows_kept: int, samples: DataFrame) ->
 
 
 def extract_table(samples: DataFrame, folder: str, options: ExtractOptions) -> Extract:
-    """Filter, enrich and write typed samples in one pass, replacing an earlier extract."""
+    """Filter, enrich and write typed samples, replacing an earlier extract.
 
-    def kept(rows: DataFrame) -> DataFrame:
-        rows = rows.where(options.condition())
-        return enrich(rows, site=options.site) if options.enriched else rows
-
-    path, counts = options.path_in(folder), Observation()
-    counted = samples.observe(
-        counts, F.count("*").alias("read"), F.count_if(options.condition()).alias("kept")
-    )
-    write_delimited(under_file_headers(kept(counted)), path, compression=options.compression)
-    return _finished(path, counts.get["read"], counts.get["kept"], kept(samples))
+    The rows read are counted on their own, so that the filter can reach the scan.
+    """
+    kept = samples.where(options.condition())
+    kept = enrich(kept, site=options.site) if options.enriched else kept
+    path, written = options.path_in(folder), Observation()
+    counted = kept.observe(written, F.count("*").alias("rows"))
+    write_delimited(under_file_headers(counted), path, compression=options.compression)
+    rows_kept = written.get["rows"]
+    rows_read = samples.count() if options.locations or options.lineages else rows_kept
+    return _finished(path, rows_read, rows_kept, kept)
 
 
 def extract_dumps(files: DataFrame, folder: str, options: ExtractOptions) -> Extract:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from varitide.jobs.reports import set_aside
 from varitide.operators.sequences import with_metadata
-from varitide.runtime import materialize, run_together
+from varitide.runtime import materialize, run_together, stage
 from varitide.sources.fasta import fasta_records
-from varitide.sources.files import check_replaceable
+from varitide.sources.files import WHOLE_FILE_ROWS, check_replaceable
 
 
 def build_package(
@@ -25,9 +25,9 @@ def build_package(
     package_path = f"{folder}/package"
     for source in (fasta_files, samples):
         check_replaceable(package_path, source)
-    records = with_metadata(fasta_records(fasta_files), samples).withColumns(
-        {"sequence_sha256": F.sha2("sequence", 256), "accession_id": F.col("metadata.accession_id")}
-    )
+    hashed = fasta_records(fasta_files).withColumn("sequence_sha256", F.sha2("sequence", 256))
+    records = with_metadata(stage(hashed, WHOLE_FILE_ROWS), samples)
+    records = records.withColumn("accession_id", F.col("metadata.accession_id"))
     is_ready = F.col("package_status") == "ready"
     package = records.where(is_ready).select(
         "accession_id", "virus_name", "metadata", "sequence_sha256", "sequence"

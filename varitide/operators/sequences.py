@@ -2,54 +2,48 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varitide.functions.measures import has_several
-from varitide.operators.narrowing import KeyFilter
+from varitide.operators.joins import lookup_join
 from varitide.operators.revisions import last_submitted, with_accession
-from varitide.runtime import lookup_side, materialize
+from varitide.runtime import stage
+from varitide.sources.files import WHOLE_FILE_ROWS
 
 _COUNTED_BASES = ("N", "GC", "AT")
 
 
-def _per_name(records: DataFrame, samples: DataFrame, *summaries: Column) -> DataFrame:
-    """Summaries of the metadata of the records' names, which are few among the world's samples."""
-    named = KeyFilter(records, "virus_name").passing(samples)
-    return lookup_side(named.groupBy("virus_name").agg(*summaries))
+def _described(records: DataFrame, samples: DataFrame, *summaries: Column) -> DataFrame:
+    """The records with summaries of the metadata of their names, which are few among all."""
+    named = lookup_join(samples, records.select("virus_name").distinct(), ["virus_name"], "semi")
+    return lookup_join(records, named.groupBy("virus_name").agg(*summaries), ["virus_name"], "left")
 
 
-def _count_bases(sequences: pa.Array) -> pa.Array:
-    """Spark's string functions need a pass and a copy per letter for this, and take far longer."""
-    letters = [sequence.upper() for sequence in sequences.cast(pa.large_binary()).to_pylist()]
-    counts = [
-        pa.array([sum(map(sequence.count, bases.encode())) for sequence in letters], pa.int64())
-        for bases in _COUNTED_BASES
-    ]
-    return pa.StructArray.from_arrays(counts, _COUNTED_BASES)
+def _count_bases(bases: str) -> Column:
+    """How many of a sequence's letters are one of the bases, in either case."""
+    size, letters = F.octet_length("sequence"), map(F.lit, bases + bases.lower())
+    return sum(size - F.octet_length(F.replace("sequence", letter)) for letter in letters)
 
 
 def check_sequences(records: DataFrame, samples: DataFrame) -> DataFrame:
     """Each record's length, N and GC fractions, and whether all stated lengths agree with it."""
-    count_bases = F.arrow_udf(_count_bases, ", ".join(f"{bases} long" for bases in _COUNTED_BASES))
-    counted = materialize(
-        records.select(
-            "fasta_id",
-            "record_no",
-            "virus_name",
-            F.length("sequence").cast("bigint").alias("measured_length"),
-            count_bases("sequence").alias("bases"),
-        )
+    measures = records.select(
+        "fasta_id",
+        "record_no",
+        "virus_name",
+        F.length("sequence").cast("bigint").alias("measured_length"),
+        F.struct(*[_count_bases(bases).alias(bases) for bases in _COUNTED_BASES]).alias("bases"),
     )
-    stated = _per_name(
+    counted = stage(measures, WHOLE_FILE_ROWS)
+    stated = _described(
         counted,
         samples,
         F.min("sequence_length").alias("shortest"),
         F.max("sequence_length").alias("longest"),
     )
     length = F.col("measured_length")
-    return counted.join(stated, "virus_name", "left").select(
+    return stated.select(
         "fasta_id",
         "record_no",
         "virus_name",
@@ -67,7 +61,7 @@ def with_metadata(records: DataFrame, samples: DataFrame) -> DataFrame:
     last submitted row is then the metadata. Otherwise it is ``empty``, ``no_metadata`` or
     ``ambiguous``.
     """
-    described = _per_name(
+    described = _described(
         records,
         with_accession(samples),
         has_several(F.col("accession_id")).alias("is_ambiguous"),
@@ -80,7 +74,7 @@ def with_metadata(records: DataFrame, samples: DataFrame) -> DataFrame:
         .otherwise("ready")
     )
     metadata = F.struct(*[F.col("latest")[name].alias(name) for name in samples.columns])
-    return records.join(described, "virus_name", "left").select(
+    return described.select(
         *records.columns,
         status.alias("package_status"),
         F.when(status == "ready", metadata).alias("metadata"),
