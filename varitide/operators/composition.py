@@ -16,10 +16,11 @@ from varitide.functions.measures import commonest
 from varitide.operators.enrichment import with_columns, with_day
 from varitide.operators.filters import MONTHS, WEEKS, Periods
 from varitide.operators.frequency import count_samples, frequent, overall_frequencies
+from varitide.operators.joins import lookup_join
 from varitide.operators.matrices import to_matrix
 from varitide.operators.ordering import numbered
 from varitide.operators.regions import placed_samples
-from varitide.runtime import lookup_side, materialize
+from varitide.runtime import materialize
 from varitide.site import RARE_LABEL
 
 RARE_CUTOFF = 0.01
@@ -38,12 +39,10 @@ def group_counts(samples: DataFrame, periods: Periods = WEEKS) -> DataFrame:
     return count_samples(_with_groups(periods.select(samples)), periods.column, "lineage_group")
 
 
-def _pooled(rows: DataFrame, counts: DataFrame, cutoff: float, rare_label: str) -> DataFrame:
+def _common_groups(counts: DataFrame, cutoff: float) -> DataFrame:
+    """The groups that keep their own name as ``lineage_prepared``."""
     common = frequent(overall_frequencies(counts, "lineage_group"), cutoff)
-    common = lookup_side(common.select(F.col("lineage_group").alias("_common")))
-    labelled = rows.join(common, F.col("lineage_group") == F.col("_common"), "left")
-    prepared = F.coalesce("_common", F.lit(rare_label))
-    return labelled.withColumn("lineage_prepared", prepared).drop("_common")
+    return common.select("lineage_group", F.col("lineage_group").alias("lineage_prepared"))
 
 
 def pool_rare_lineages(
@@ -53,16 +52,19 @@ def pool_rare_lineages(
 
     Samples without a lineage count in the total and get the rare label too.
     """
-    samples = _with_groups(samples)
-    counts = materialize(count_samples(samples, "lineage_group"))
-    return _pooled(samples, counts, cutoff, rare_label)
+    samples = _with_groups(samples).drop("lineage_prepared")
+    common = _common_groups(materialize(count_samples(samples, "lineage_group")), cutoff)
+    labelled = lookup_join(samples, common, ["lineage_group"], "left")
+    return labelled.fillna({"lineage_prepared": rare_label})
 
 
 def pooled_shares(
     counts: DataFrame, period: str, cutoff: float = RARE_CUTOFF, rare_label: str = RARE_LABEL
 ) -> DataFrame:
     """Turn stored `group_counts` into each label's count and share of its period."""
-    cells = _pooled(counts, counts, cutoff, rare_label).groupBy(period, "lineage_prepared")
+    labelled = counts.join(_common_groups(counts, cutoff), "lineage_group", "left")
+    by_period = labelled.fillna({"lineage_prepared": rare_label}).repartition(period)
+    cells = by_period.groupBy(period, "lineage_prepared")
     cells = cells.agg(F.sum("sample_count").alias("sample_count"))
     return cells.withColumn("share", F.col("sample_count") / _total_per(period))
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from varitide.operators.enrichment import with_columns
 from varitide.operators.ordering import Running, row_counter, with_running
-from varitide.runtime import lookup_side, materialize
+from varitide.runtime import materialize
+from varitide.schema import column_named, quoted
 
 
 def count_samples(samples: DataFrame, *keys: Column | str) -> DataFrame:
@@ -29,13 +30,14 @@ def value_frequencies(samples: DataFrame, column: str, group_by: Sequence[str] =
     keeps one row that has only its total.
     """
     samples = with_columns(samples, column, *group_by, needed_by="the frequency table")
+    keys = list(map(quoted, group_by))
     if group_by:
-        samples = samples.dropna(subset=list(group_by))
-    counts = materialize(count_samples(samples, *group_by, column))
-    count, has_value = F.col("sample_count"), F.col(column).isNotNull()
+        samples = samples.dropna(subset=keys)
+    counts = materialize(count_samples(samples, *keys, quoted(column)))
+    count, has_value = F.col("sample_count"), column_named(column).isNotNull()
     if group_by:
-        totals = counts.groupBy(*group_by).agg(F.sum(count).alias("total_count"))
-        table = lookup_side(totals).join(counts, list(group_by))
+        totals = counts.groupBy(*keys).agg(F.sum(count).alias("total_count"))
+        table = totals.join(counts, list(group_by))
         table = table.where(has_value | (count == F.col("total_count")))
         table = table.withColumn("sample_count", F.when(has_value, count))
     else:
@@ -49,13 +51,12 @@ def frequency_table(samples: DataFrame, column: str, group_by: Sequence[str] = (
     Ties are ordered by value, and each gets its own running share.
     """
     frequencies = value_frequencies(samples, column, group_by)
-    count = F.col("sample_count")
-    table = with_running(
-        frequencies, [count.desc(), column], group_by, so_far=Running(count), row_no=row_counter()
-    )
+    count, keys = F.col("sample_count"), list(map(quoted, group_by))
+    order = [count.desc(), quoted(column)]
+    table = with_running(frequencies, order, keys, so_far=Running(count), row_no=row_counter())
     cumulative = F.when(count.isNotNull(), F.col("so_far") / F.col("total_count"))
-    table = table.select(*frequencies.columns, cumulative.alias("cum_frequency"), "row_no")
-    return table.orderBy(*group_by, "row_no")
+    shown = [*map(quoted, frequencies.columns), cumulative.alias("cum_frequency"), "row_no"]
+    return table.select(*shown).orderBy(*keys, "row_no")
 
 
 def with_report_headers(table: DataFrame, column: str, group_by: Sequence[str] = ()) -> DataFrame:

@@ -25,10 +25,13 @@ class Running(NamedTuple):
 
 def _sliced(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
-) -> DataFrame:
+) -> tuple[DataFrame, bool]:
+    """The rows with their ``_group`` and ``_slice``, and whether they needed several slices."""
     grouped = rows.withColumn("_group", F.struct(*group_by) if group_by else F.lit(0))
     ranged = grouped.repartitionByRange(*group_by, *order_by)
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    numbered_slices = ranged.withColumn("_slice", F.spark_partition_id())
+    sliced, last_slice = materialize_measuring(numbered_slices, F.max("_slice"))
+    return sliced, last_slice > 0
 
 
 def with_running(
@@ -39,12 +42,16 @@ def with_running(
 ) -> DataFrame:
     """Add each total over the group's rows up to the row itself, in an order without ties."""
     values = {name: total.value for name, total in totals.items()}
-    sliced = _sliced(rows.withColumns(values), group_by, order_by)
+    sliced, is_cut = _sliced(rows.withColumns(values), group_by, order_by)
 
     def accumulated(window: Window, last_row: int) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, last_row)
         return {name: total.aggregate(name).over(frame) for name, total in totals.items()}
 
+    if not is_cut:
+        whole = accumulated(Window.partitionBy("_group").orderBy(*order_by), Window.currentRow)
+        return sliced.coalesce(1).withColumns(whole).drop("_group", "_slice")
+
     # What earlier slices hold of a group enters each later slice as one extra leading row.
     across = Window.partitionBy("_group").orderBy("_slice")
     carried = (
@@ -86,7 +93,8 @@ def runs(
     )
     piece = Window.partitionBy("_group", "_slice")
     inside = piece.orderBy("starts_at")
-    openers = _sliced(events, group_by, ["starts_at"]).withColumns(
+    sliced, _ = _sliced(events, group_by, ["starts_at"])
+    openers = sliced.withColumns(
         {
             "place": F.row_number().over(inside),
             "end": F.count("*").over(piece) + 1,

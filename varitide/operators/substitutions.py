@@ -18,7 +18,7 @@ from varitide.operators.frequency import frequent
 from varitide.operators.ordering import numbered
 from varitide.operators.regions import with_proportion
 from varitide.operators.tallies import Tally, tally_rows
-from varitide.runtime import lookup_side, materialize
+from varitide.runtime import materialize
 from varitide.schema import require_columns
 
 TIMELINE_CUTOFF = 0.5
@@ -104,7 +104,7 @@ def period_mentions(
 def only_frequent(rows: DataFrame, tally: Tally, cutoff: float) -> DataFrame:
     """The rows whose ``substitution`` reaches the cutoff over all samples of the tally."""
     selected = frequent(tally.overall(), cutoff).select("substitution")
-    return rows.join(lookup_side(selected), "substitution", "semi").select(*rows.columns)
+    return rows.join(selected, "substitution", "semi").select(*rows.columns)
 
 
 def timeline_from(stored_mentions: DataFrame, periods: Periods, cutoff: float) -> DataFrame:
