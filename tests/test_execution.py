@@ -4,20 +4,26 @@ from __future__ import annotations
 
 import re
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.builders import eight_samples, frame, written_rows
+from varitide.jobs import extract
 from varitide.jobs.extract import ExtractOptions, extract_table
 from varitide.jobs.staging import MonthlyTable
+from varitide.jobs.submission import build_package
 from varitide.operators import regions, substitutions
 from varitide.operators.enrichment import enrich
 from varitide.operators.filters import Periods, select_samples
 from varitide.operators.haplotypes import top_haplotypes
+from varitide.operators.joins import lookup_join
 from varitide.operators.revisions import deduplicate
 from varitide.plans import inputs
 from varitide.runtime import BROADCAST_LIMIT_SETTING, lookup_side, shared_folder
+from varitide.sources.keyed_table import KeyedTable
 
 
 @pytest.fixture
@@ -53,6 +59,51 @@ def test_an_extract_pushes_its_filters_and_stays_in_the_jvm(samples, plan):
     assert set(steps(text)) <= {"Scan", "ColumnarToRow", "Filter", "Project"}
 
 
+def test_an_extract_pushes_the_prefixes_of_any_globs(samples, tmp_path, plan):
+    options = ExtractOptions(["Russia", "^Asia ?/"], ["BA.1.*", "BA.[!1]", "AY.?"])
+    with mock.patch.object(extract, "write_delimited", wraps=extract.write_delimited) as write:
+        extract_table(samples, str(tmp_path), options)
+    (pushed,) = re.findall("PushedFilters: .*", plan(write.call_args.args[0]))
+    assert all(f"StringStartsWith(pango_lineage,{start})" in pushed for start in ("AY.", "BA."))
+
+
+def test_a_package_reads_its_sequences_once(spark, samples, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = frame(spark, [{"fasta_id": 1, "fasta_text": ">a\nACGT"}], "fasta_files")
+    manifest = build_package(files.mapInArrow(counted, files.schema), samples, str(tmp_path))
+    assert manifest.count() == reads.value == 1
+
+
+def test_a_merge_shuffles_only_the_stored_rows_of_its_keys(spark, tmp_path, plan):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
+    table.replace(spark.range(1000))
+    table.merge(spark.range(500))
+    found = steps(plan(table.read(only=spark.range(3))))
+    assert "BroadcastHashJoin" in found and "Exchange" not in found
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_key_on_a_third_of_the_rows_overloads_no_task(spark, hot_key):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set("spark.sql.shuffle.partitions", "30")
+    rows = plain.range(90_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    lookup = plain.range(45_000).selectExpr("id AS key", "id AS found")
+    joined = lookup_join(rows, lookup, ["key"], "left")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
+    assert joined.columns == ["id", "key", "found"]
+    assert max(task[1] for task in tasks) < 2 * 90_000 / 30
+    assert sum(task[1] for task in tasks) == 90_000
+    assert sum(task[2] for task in tasks) == (30_000 if hot_key == "NULL" else 60_000)
+
+
 def test_cleaning_the_registries_needs_no_shuffle_and_no_python(spark, data_root, plan):
     found = set(steps(plan(inputs.registry(spark, f"{data_root}/sf0.001"))))
     assert found <= {"Scan", "ColumnarToRow", "Project", "Union"}
@@ -92,9 +143,9 @@ def test_a_task_that_dies_midway_doubles_neither_rows_nor_counts(spark, tmp_path
             raise OSError("made up: the executor is lost")
 
     rows = spark.range(100_000, numPartitions=2).mapInArrow(dies_on_first_attempt, "id long")
-    extract = extract_table(rows, str(tmp_path), ExtractOptions(compression=compression))
-    assert (extract.rows_read, extract.rows_kept) == (100_000, 100_000)
-    assert sorted(int(row["id"]) for row in written_rows(extract.path)) == list(range(100_000))
+    written = extract_table(rows, str(tmp_path), ExtractOptions(compression=compression))
+    assert (written.rows_read, written.rows_kept) == (100_000, 100_000)
+    assert sorted(int(row["id"]) for row in written_rows(written.path)) == list(range(100_000))
 
 
 def test_a_cluster_must_name_its_shared_folder():

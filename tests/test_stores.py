@@ -34,6 +34,23 @@ def test_a_merge_replaces_all_rows_of_its_keys_and_compaction_changes_nothing(sp
         table.merge(spark.createDataFrame([("from another stream", 0)], PAIRS), version=0)
 
 
+def test_small_merges_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], compact_after=1)
+    table.replace(spark.range(1000, numPartitions=7))
+    for merges in range(1, 5):
+        table.merge(spark.range(1, numPartitions=1))
+        assert bool(table.superseded()) == (merges == 4)
+    assert_same_rows(table.read(only=spark.range(-1, 2)), [(0,), (1,)])
+
+
+def test_a_started_store_refuses_another_dump(spark, tmp_path):
+    store, dump = SampleStore(spark, str(tmp_path)), [{"accession_id": "A"}, {"virus_name": "B"}]
+    store.load(frame(spark, dump))
+    store.load(frame(spark, dump[::-1]))
+    with pytest.raises(ValueError, match="started from other rows"):
+        store.load(frame(spark, [{"accession_id": "A"}, {"accession_id": "B"}]))
+
+
 def test_a_merge_that_stops_midway_leaves_the_last_state_and_can_be_run_again(spark, tmp_path):
     store = SampleStore(spark, str(tmp_path))
     store.load(frame(spark, [{"accession_id": "A", "pango_lineage": "old"}]))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varitide.operators.filters import MONTHS, Periods
-from varitide.operators.narrowing import KeyFilter
+from varitide.operators.joins import lookup_join
 from varitide.operators.regions import region_counts, with_proportion
 from varitide.operators.revisions import (
     UPDATE_ORDER,
@@ -41,15 +41,14 @@ class SampleStore:
         self._unusable = KeyedTable(spark, f"{path}/without_accession", schema, ["update_id"])
 
     def load(self, dump: DataFrame) -> None:
-        """Start from the dump as it is. A store that has already been started is left alone."""
-        if self.table.version() < 0:
-            self.table.replace(dump.select(*self._columns))
+        """Start from the dump as it is. Loading it again changes nothing; another is refused."""
+        self.table.start_from(dump.select(*self._columns))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the updates that are newer than what the store holds, all of them or none."""
         updates = updates.select(*self._columns, *_STAMP)
         order = F.struct(*UPDATE_ORDER)
-        held = self.table.read().where(F.col("update_id").isNotNull())
+        held = self.table.read(only=with_accession(updates)).where(F.col("update_id").isNotNull())
         held = held.select(F.col("accession_id").alias("held_id"), order.alias("held_order"))
         outdated = (F.col("accession_id") == F.col("held_id")) & (order <= F.col("held_order"))
         newer = latest_updates(updates).join(held, outdated, "anti")
@@ -61,9 +60,9 @@ class SampleStore:
             ],
         )
 
-    def samples(self, version: int | None = None) -> DataFrame:
+    def samples(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The samples that stand, with ``update_id`` and ``issued_at``, null for dump rows."""
-        rows = self.table.read(version)
+        rows = self.table.read(version, only)
         return rows.where(~F.col("is_withdrawn").eqNullSafe(True)).drop("is_withdrawn")
 
     def updates_without_accession(self) -> DataFrame:
@@ -114,10 +113,10 @@ class RegionalFigures:
         return region_counts(with_accession(samples), self._lineages, self._periods)
 
     def _moved_cells(self, done: int, target: int) -> DataFrame:
-        changed = KeyFilter(self._store.table.changed_keys(done, target), "accession_id")
+        changed = self._store.table.changed_keys(done, target)
         terms = self._table.read().withColumn("moved", F.lit(False))
         for version, sign in ((done, -1), (target, 1)):
-            counts = self._counts(changed.passing(self._store.samples(version)))
+            counts = self._counts(self._store.samples(version, only=changed))
             signed = {name: sign * F.col(name) for name in self._CHANGE_OF}
             changes = {change: signed[name] for name, change in self._CHANGE_OF.items()}
             terms = terms.unionByName(
@@ -152,7 +151,8 @@ class HistoryStore:
         """Take in a batch of updates. After a stop, recording the same batch again completes it."""
         calls = with_accession(updates).select(*self._CALL_COLUMNS, *_STAMP)
         self._calls.merge(calls.distinct())
-        affected = KeyFilter(calls, "accession_id").passing(self._calls.read())
+        named = calls.select("accession_id").distinct()
+        affected = lookup_join(self._calls.read(), named, ["accession_id"], "semi")
         self._versions.merge(assignment_history(affected))
 
     def versions(self) -> DataFrame:

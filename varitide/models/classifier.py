@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from varitide.functions.lineages import class_labels, lineage_class
 from varitide.functions.substitutions import substitution_set
+from varitide.operators.joins import lookup_join
 from varitide.operators.tallies import tally_rows, with_sample_marker
-from varitide.runtime import lookup_side
+from varitide.runtime import materialize
 from varitide.site import DEFAULT_SITE, Site
 
 # A substitution needs this many training carriers before it has a vote.
@@ -59,14 +60,15 @@ class LineageClassifier:
             "substitution",
             *[(weight * F.col("shares")[k]).alias(f"vote_{k}") for k in range(len(labels))],
         )
-        return cls(labels, lookup_side(votes))
+        return cls(labels, materialize(votes))
 
     def predict(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """``predicted_class`` and its ``confidence`` for rows that the keys tell apart."""
         found = with_sample_marker(substitution_set(F.col("aa_substitutions")))
-        ballots = rows.select(*keys, F.explode(found).alias("carried")).join(
-            self.votes, F.col("carried").eqNullSafe(F.col("substitution")), "left"
-        )
+        # No substitution is empty text, so that can stand for null in the join.
+        carried = rows.select(*keys, F.explode(found).alias("substitution"))
+        sides = [side.fillna({"substitution": ""}) for side in (carried, self.votes)]
+        ballots = lookup_join(*sides, ["substitution"], "left")
         # Exact sums, so that equal lists get equal answers in whatever order they are added up.
         sums = [
             F.coalesce(F.sum(F.ceil(F.col(f"vote_{k}") * 1e6)), F.lit(1))

@@ -13,8 +13,9 @@ from varitide.functions.origin import country
 from varitide.functions.substitutions import substitution_set
 from varitide.functions.text import matches_whole
 from varitide.operators.enrichment import with_day
+from varitide.operators.joins import lookup_join
 from varitide.operators.tallies import tally_rows
-from varitide.runtime import lookup_side
+from varitide.runtime import materialize
 
 # A clue's spread counts one further sample that lies this many days from its mean.
 _DOUBT_DAYS = 150
@@ -60,7 +61,7 @@ class DateModel:
             "mean_day",
             F.pow(spread, -_SHARPNESS).alias("weight"),
         )
-        return cls(lookup_side(clues), median)
+        return cls(materialize(clues), median)
 
     def estimate(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """``actual_date`` and ``estimated_date`` for rows that the keys tell apart.
@@ -71,9 +72,9 @@ class DateModel:
         text = F.col("collection_date")
         weighted = F.sum(F.col("weight") * F.col("mean_day")) / F.sum("weight")
         day = F.coalesce(F.round(weighted).cast("int"), F.lit(self.median_day))
+        carried = rows.select(*keys, text, F.explode_outer(_clues()).alias("clue"))
         guesses = (
-            rows.select(*keys, text, F.explode_outer(_clues()).alias("clue"))
-            .join(self.clues, "clue", "left")
+            lookup_join(carried, self.clues, ["clue"], "left")
             .groupBy(*keys, text)
             .agg(F.date_from_unix_date(day).alias("guess"))
         )

@@ -10,7 +10,7 @@ from varitide.functions.origin import country, place_levels
 from varitide.operators.enrichment import with_columns
 from varitide.operators.filters import MONTHS, Periods
 from varitide.operators.frequency import count_samples
-from varitide.operators.narrowing import KeyFilter
+from varitide.operators.joins import lookup_join
 from varitide.operators.regions import placed_samples
 from varitide.operators.revisions import repeated_accessions, with_accession
 from varitide.runtime import computed_once, materialize
@@ -35,8 +35,8 @@ def volume_rollup(samples: DataFrame, periods: Periods = MONTHS, depth: int = 3)
         placed = counts.select("*", F.posexplode(enclosing).alias("place_depth", "place"))
         return placed.groupBy(*cell, key).agg(F.sum("volume").alias("volume"))
 
-    repeating = KeyFilter(repeated_accessions(samples), "accession_id")
-    repeated = repeating.passing(with_accession(samples))
+    placed = with_accession(samples).select("accession_id", "location_path", periods.column)
+    repeated = lookup_join(placed, repeated_accessions(samples), ["accession_id"], "semi")
     repeats = by_place(repeated, "accession_id").select(
         *cell, (F.col("volume") - 1).alias("repeats")
     )

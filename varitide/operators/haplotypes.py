@@ -15,7 +15,6 @@ from varitide.functions.substitutions import SPIKE, haplotype, haplotype_members
 from varitide.operators.components import with_components, with_node_ids
 from varitide.operators.filters import MONTHS, Periods
 from varitide.operators.frequency import count_samples
-from varitide.operators.narrowing import KeyFilter
 from varitide.runtime import lookup_side, materialize, materialize_measuring, spread
 
 # Sizes of the dense blocks in which co-occurrence is multiplied out.
@@ -164,8 +163,6 @@ def local_clusters(samples: DataFrame) -> DataFrame:
     probes = nodes.withColumn("member", F.explode(members))
     probes = probes.select(F.col("node").alias("a"), *less_one)
     targets = lookup_side(nodes.select(F.col("node").alias("b"), "print_0", "print_1"))
-    # Nearly all probes find nothing, and most of these can be dropped before any shuffle.
-    probes = KeyFilter(nodes, "print_0").passing(probes)
     links = probes.join(targets, ["print_0", "print_1"]).select("a", "b")
     return (
         with_components(nodes, links)

@@ -15,9 +15,10 @@ from varitide.functions.measures import has_several
 from varitide.functions.origin import is_own_lab, swab_number
 from varitide.functions.text import matches_whole
 from varitide.operators.enrichment import enrich
+from varitide.operators.joins import lookup_join
 from varitide.operators.people import IDENTITY, person_clusters
 from varitide.operators.revisions import with_accession
-from varitide.runtime import lookup_side, materialize
+from varitide.runtime import materialize
 from varitide.site import DEFAULT_SITE, Site
 
 AGE_BANDS = ((0, 17), (18, 64), (65, 120))
@@ -49,7 +50,7 @@ def sequence_links(samples: DataFrame, registry: DataFrame, site: Site = DEFAULT
         .alias("link_status"),
     )
     sequenced = _swabbed(with_accession(samples), site).select("accession_id", "sample_id")
-    links = sequenced.distinct().join(lookup_side(records), "sample_id", "left")
+    links = lookup_join(sequenced.distinct(), records, ["sample_id"], "left")
     links = links.fillna({"record_count": 0, "source_ids": "", "link_status": "unmatched"})
     return links.select("accession_id", *records.columns)
 
@@ -64,8 +65,7 @@ def weekly_coverage(tests: DataFrame, samples: DataFrame, site: Site = DEFAULT_S
     positives = F.count_if(positive)
     of_them_sequenced = F.count_if(positive & F.col("is_sequenced"))
     return (
-        tests.distinct()
-        .join(lookup_side(sequenced.distinct()), "sample_id", "left")
+        lookup_join(tests.distinct(), sequenced.distinct(), ["sample_id"], "left")
         .groupBy(week_label(full_date(F.col("sampled_on"))).alias("sampling_week"))
         .agg(
             F.count("*").alias("test_count"),
@@ -91,8 +91,7 @@ def lineages_by_age(
     banded = ages.select("sample_id", F.coalesce(*labels, F.lit("unknown")).alias("age_band"))
     called = _swabbed(with_accession(samples).where(F.col("pango_lineage").isNotNull()), site)
     cells = (
-        enrich(called, "lineage_group", site=site)
-        .join(lookup_side(banded.distinct()), "sample_id")
+        lookup_join(enrich(called, "lineage_group", site=site), banded.distinct(), ["sample_id"])
         .groupBy("age_band", "lineage_group")
         .agg(F.count_distinct("accession_id").alias("sample_count"))
     )
@@ -116,9 +115,9 @@ def reinfections(
         F.max("pango_lineage").alias("greatest"),
     )
     persons = person_clusters(registry).where(F.col("record_count") > 1)
+    swabs = lookup_join(registry, persons.select(*IDENTITY, "person_key"), IDENTITY)
     infected_days = (
-        registry.join(lookup_side(persons.select(*IDENTITY, "person_key")), list(IDENTITY))
-        .join(lookup_side(sequenced), "sample_id", "left")
+        lookup_join(swabs, sequenced, ["sample_id"], "left")
         .where(_is_positive() | F.col("is_sequenced"))
         .groupBy("person_key", full_date(F.col("sampled_on")).alias("sampled_on"))
         .agg(F.when(F.min("least") == F.max("greatest"), F.min("least")).alias("lineage"))

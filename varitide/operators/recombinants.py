@@ -16,6 +16,7 @@ from varitide.functions.lineages import ancestry, tidy_name
 from varitide.functions.substitutions import gene_of, position, substitution_list
 from varitide.operators.aliases import with_full_lineage
 from varitide.operators.components import with_node_ids
+from varitide.operators.joins import lookup_join
 from varitide.operators.signatures import typical_sets
 from varitide.runtime import computed_once, lookup_side
 
@@ -118,8 +119,9 @@ def _gains(parents: DataFrame) -> DataFrame:
 
 def _suspects(samples: DataFrame, parents: DataFrame, gains: DataFrame, needed: int) -> DataFrame:
     """The distinct samples with enough markers that are foreign to the lineage they were given."""
-    own = samples.join(parents, tidy_name(F.col("pango_lineage")) == F.col("parent"), "left")
-    packed = F.col("aa_substitutions")
+    packed, parent = F.col("aa_substitutions"), tidy_name(F.col("pango_lineage")).alias("parent")
+    called = samples.select("accession_id", "pango_lineage", packed, parent)
+    own = lookup_join(called, parents.select("parent", "typical"), ["parent"], "left")
     extra = F.array_except(substitution_list(packed), F.coalesce("typical", F.array()))
     rows = own.select("accession_id", "pango_lineage", packed, extra.alias("extra"))
     rows = with_node_ids(computed_once(rows, "extra").where(F.size("extra") >= needed).distinct())

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varitide.operators.frequency import count_samples
-from varitide.operators.narrowing import KeyFilter
+from varitide.operators.joins import lookup_join
 from varitide.operators.ordering import runs
-from varitide.runtime import lookup_side, materialize
+from varitide.runtime import materialize
 
 # Updates take effect in this order, whatever order they arrive in.
 UPDATE_ORDER = ("issued_at", "update_id")
@@ -62,8 +62,8 @@ def standing_updates(updates: DataFrame, *columns: str) -> DataFrame:
 
 def never_updated(samples: DataFrame, updates: DataFrame) -> DataFrame:
     """The samples with an accession that no update names, which a model may train on."""
-    updated = lookup_side(with_accession(updates).select("accession_id").distinct())
-    return with_accession(samples).join(updated, "accession_id", "anti")
+    updated = with_accession(updates).select("accession_id").distinct()
+    return lookup_join(with_accession(samples), updated, ["accession_id"], "anti")
 
 
 def _lineage_calls(updates: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def reassignments(samples: DataFrame, updates: DataFrame) -> DataFrame:
     new = latest_updates(_lineage_calls(updates)).withColumnRenamed("pango_lineage", "new_lineage")
     new = materialize(new)
     calls = samples.select("accession_id", "submission_date", "pango_lineage")
-    old = deduplicate(KeyFilter(new, "accession_id").passing(with_accession(calls)))
+    old = deduplicate(lookup_join(calls, new.select("accession_id"), ["accession_id"], "semi"))
     old = old.withColumnRenamed("pango_lineage", "old_lineage")
     in_dump, withdrawn = F.col("source_rows").isNotNull(), F.col("is_withdrawn")
     kind = (

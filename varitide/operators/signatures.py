@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from varitide.functions.lineages import is_called, parent_name
 from varitide.functions.substitutions import has_substitutions, substitution_set
 from varitide.operators.frequency import frequent
+from varitide.operators.joins import lookup_join
 from varitide.operators.tallies import Tally
-from varitide.runtime import computed_once, lookup_side, materialize
+from varitide.runtime import computed_once, materialize
 
 TYPICAL_SHARE = 0.5
 
@@ -87,12 +88,12 @@ def outlier_samples(
     samples: DataFrame, share: float = TYPICAL_SHARE, min_distance: int = 10
 ) -> DataFrame:
     """Samples that differ from their lineage's typical set in at least `min_distance` ways."""
-    profiles = lookup_side(typical_sets(samples, share).drop("lineage_rows"))
+    profiles = typical_sets(samples, share).drop("lineage_rows")
+    called = _profiled(samples).select("accession_id", "pango_lineage", "aa_substitutions")
     found, typical = F.col("found"), F.coalesce("typical", F.array())
     shared = F.size(F.array_intersect(found, typical))
     compared = (
-        _profiled(samples)
-        .join(profiles, "pango_lineage", "left")
+        lookup_join(called, profiles, ["pango_lineage"], "left")
         .withColumn("found", substitution_set(F.col("aa_substitutions")))
         .select(
             "accession_id",

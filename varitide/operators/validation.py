@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from varitide.functions.dates import full_date
 from varitide.functions.origin import region_code
 from varitide.functions.substitutions import is_well_formed
+from varitide.operators.joins import lookup_join
 from varitide.operators.revisions import repeated_accessions
-from varitide.runtime import lookup_side
 from varitide.schema import LENGTH_RANGE
 from varitide.site import DEFAULT_SITE, Site
 
@@ -33,8 +33,8 @@ def _failures(site: Site) -> dict[str, Column]:
 
 def with_failed_rules(samples: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Add ``failed_rules``: the names of all rules that the sample fails, empty if it is clean."""
-    repeated = lookup_side(repeated_accessions(samples).toDF("_repeated"))
-    flagged = samples.join(repeated, F.col("accession_id") == F.col("_repeated"), "left")
+    repeated = repeated_accessions(samples).withColumn("_repeated", F.lit(True))
+    flagged = lookup_join(samples, repeated, ["accession_id"], "left")
     names = [F.when(fails, name) for name, fails in _failures(site).items()]
     return flagged.withColumn("failed_rules", F.array_compact(F.array(*names))).drop("_repeated")
 

@@ -15,16 +15,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varitide.runtime import lookup_side
+from varitide.operators.joins import lookup_join
+from varitide.schema import quoted
 from varitide.sources.files import find
 from varitide.sources.tables import write_table
 
 _FULL, _CHANGES = "full", "changes"
 _VERSION = "table_version"
+# What Spark, too, reckons for opening a file.
+_OPEN_COST_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -33,8 +36,9 @@ class KeyedTable:
 
     Attributes:
         keys: The key columns. Null is a key like any other, and a key may have several rows.
-        compact_after: After this many merges the table is written in full again, which bounds the
-            number of folders that a reader has to combine.
+        compact_after: After this many merges the table is written in full again, as soon as the
+            changes cost a reader half as much as the rest. Rewriting so never takes more than a
+            few times the work of the merges before it.
     """
 
     spark: SparkSession
@@ -57,17 +61,24 @@ class KeyedTable:
             )
         return version == last
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the last."""
-        live = self._live_commits(version)
-        first = self._rows(live[:1])
-        if len(live) < 2:
-            return first.drop(_VERSION)
-        key, changes = F.struct(*self.keys), self._rows(live[1:])
-        newest = changes.groupBy(key.alias("_key")).agg(F.max(_VERSION).alias("_newest"))
-        rows = first.unionByName(changes).join(lookup_side(newest), key == F.col("_key"), "left")
-        current = rows.where(F.col(_VERSION) == F.coalesce("_newest", _VERSION))
-        return current.drop(_VERSION, "_key", "_newest")
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows as of a version, by default the last.
+
+        Args:
+            only: Rows with the key columns. Other keys are dropped before versions are compared.
+        """
+        live, key = self._live_commits(version), F.struct(*self.keys).alias("_key")
+        rows = self._rows(live[:1]).select("*", key)
+        if len(live) > 1:
+            changes = self._rows(live[1:]).select("*", key)
+            rows = rows.unionByName(changes)
+        if only is not None:
+            rows = changes = lookup_join(rows, only.select(key).distinct(), ["_key"], "semi")
+        if len(live) > 1:
+            newest = changes.groupBy("_key").agg(F.max(_VERSION).alias("_newest"))
+            rows = lookup_join(rows, newest, ["_key"], "left")
+            rows = rows.where(F.col(_VERSION) == F.coalesce("_newest", _VERSION))
+        return rows.drop(_VERSION, "_key", "_newest")
 
     def changed_keys(self, after: int, until: int) -> DataFrame:
         """The distinct keys that merges touched from one version, exclusive, to another."""
@@ -78,6 +89,18 @@ class KeyedTable:
         ]
         return self._rows(merges).select(*self.keys).distinct()
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Commit the rows as the first version, or make sure that it has exactly these."""
+
+        def fingerprint(table: DataFrame) -> Row:
+            row_hash = F.xxhash64(F.to_json(F.struct(*map(quoted, rows.columns))))
+            return table.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
+
+        if self.version() < 0:
+            self.replace(rows)
+        elif fingerprint(rows) != fingerprint(self.read(0)):
+            raise ValueError(f"{self.path} was started from other rows; use a new folder")
+
     def replace(self, rows: DataFrame) -> None:
         """Commit the rows as the whole of the next version."""
         write_table(rows, self._folder(self.version() + 1, _FULL))
@@ -94,7 +117,8 @@ class KeyedTable:
         elif self.is_replay(version):
             return
         write_table(rows, self._folder(version, _CHANGES))
-        if len(self._live_commits()) > self.compact_after:
+        live = self._live_commits()
+        if len(live) > self.compact_after and 2 * self._cost(live[1:]) >= self._cost(live[:1]):
             write_table(self.read(), self._folder(version, _FULL))
 
     def superseded(self) -> list[str]:
@@ -105,6 +129,11 @@ class KeyedTable:
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{kind}/{_VERSION}={version}"
 
+    def _cost(self, commits: list[tuple[int, str]]) -> int:
+        """The bytes that reading the commits is worth."""
+        parts = [find(self.spark, self._folder(*commit), "part-*") for commit in commits]
+        return sum(part.size + _OPEN_COST_BYTES for files in parts for part in files)
+
     def _rows(self, commits: list[tuple[int, str]]) -> DataFrame:
         """One scan of commits of the same kind, with each row's version."""
         if not commits:
