@@ -13,7 +13,7 @@ from tests import brute_force
 from tests.awkward import write_awkward_tables
 from tests.builders import frame
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from varitide.operators import narrowing
+from varitide.operators import components
 from varitide.operators.aliases import resolve_aliases
 from varitide.operators.components import with_components
 from varitide.operators.ordering import Running, row_counter, runs, with_running
@@ -63,7 +63,9 @@ def test_runs_join_up_across_slices(spark):
     assert_same_rows(found.selectExpr(*shown), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("links_per_task", [0, 250_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "_LINKS_PER_TASK", links_per_task)
     chain = [(node, node + 1) for node in range(3000)]
     star = [(-1, node) for node in range(4000, 6000)]
     ring = [(7000, 7001), (7001, 7002), (7002, 7000), (7001, 7000), (8000, 8000)]
@@ -98,7 +100,9 @@ def awkward_dir(tmp_path_factory) -> str:
     "name",
     [
         "approx_monthly_diversity",
+        "collection_date_estimate",
         "frequency_grouped",
+        "lineage_group_classifier",
         "lineage_assignment_history",
         "lineage_outlier_samples",
         "lineage_reassignments",
@@ -107,15 +111,15 @@ def awkward_dir(tmp_path_factory) -> str:
         "nearest_outside_sample",
         "refresh_region_proportion",
         "registry_person_clusters",
+        "registry_reinfections",
         "submission_package",
         "substitution_cooccurrence",
         "upsert_samples",
+        "validate_samples",
         "watchlist_region_proportion",
     ],
 )
-def test_results_do_not_depend_on_size(spark, awkward_dir, monkeypatch, name):
-    # Two words are as crowded by these keys as the real bitmap is by hundreds of millions.
-    monkeypatch.setattr(narrowing, "_WORDS", 2)
+def test_results_do_not_depend_on_size(spark, awkward_dir, name):
     query = standing_queries()[name]
     result = query.run(spark, awkward_dir).toArrow()
     if query.sql:

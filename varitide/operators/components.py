@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,6 +15,8 @@ from varitide.functions.hashing import scramble
 from varitide.operators.joins import lookup_join
 from varitide.runtime import materialize, materialize_measuring, spread
 
+_LINKS_PER_TASK = 250_000
+
 
 def with_node_ids(rows: DataFrame) -> DataFrame:
     """Give each row a unique ``node``. The result is kept, so the numbers survive any retry."""
@@ -31,9 +34,9 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         nodes: Rows with a unique bigint ``node``.
         links: Pairs of nodes as ``a`` and ``b``, in either direction, repeats allowed.
     """
-    levels = []
-    while links is not None:
-        labels, links = _contract(links, len(levels))
+    levels, remaining = [], math.inf
+    while remaining:
+        labels, links, remaining = _contract(links, len(levels), remaining <= _LINKS_PER_TASK)
         levels.append(labels)
     components = levels.pop()
     for labels in [*reversed(levels), nodes.withColumn("component", F.col("node"))]:
@@ -45,11 +48,15 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return components
 
 
-def _contract(links: DataFrame, level: int) -> tuple[DataFrame, DataFrame | None]:
-    """Label each linked node with its merged set; also return the links between sets, if any."""
+def _contract(links: DataFrame, level: int, are_few: bool) -> tuple[DataFrame, DataFrame, int]:
+    """Label each linked node with its merged set; also return the links between sets, and a bound.
+
+    Few links are merged by one task, which saves all further levels.
+    """
     forward = F.struct("a", "b")
     backward = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    by_node = links.select(F.inline(F.array(forward, backward))).hint("rebalance", "a")
+    by_node = links.select(F.inline(F.array(forward, backward)))
+    by_node = by_node.repartition(1) if are_few else by_node.hint("rebalance", "a")
     local = by_node.mapInArrow(
         partial(_local_roots, level), "node long, root long, at_home boolean"
     )
@@ -57,13 +64,10 @@ def _contract(links: DataFrame, level: int) -> tuple[DataFrame, DataFrame | None
         F.min(F.when(F.col("at_home"), F.col("root"))).alias("component"),
         F.collect_set("root").alias("roots"),  # at most one per task
     )
-    seen, unsettled = materialize_measuring(seen, F.count_if(F.size("roots") > 1))
-    labels = seen.select("node", "component")
-    if not unsettled:
-        return labels, None
+    seen, remaining = materialize_measuring(seen, F.sum(F.size("roots") - 1))
     others = seen.select("component", F.explode("roots").alias("root")).where("root != component")
     pair = F.least("component", "root").alias("a"), F.greatest("component", "root").alias("b")
-    return labels, others.select(*pair).distinct()
+    return seen.select("node", "component"), others.select(*pair).distinct(), remaining
 
 
 def _local_roots(level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
