@@ -12,7 +12,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import Styled, eight_samples, frame, packed, tsv, workbook, written_rows
+from tests.builders import (
+    Styled,
+    arrow_table,
+    eight_samples,
+    frame,
+    packed,
+    tsv,
+    workbook,
+    written_rows,
+)
 from tests.compare import assert_same_rows
 from varitide.jobs import surveillance
 from varitide.jobs.extract import ExtractOptions, extract_files, extract_table
@@ -183,22 +192,40 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, samples, tmp_path)
     assert_same_rows(counts, [("2021-01", 1), ("2022-01", 3), (None, 1)])
 
 
-def test_a_stopped_run_keeps_finished_outputs_and_redoes_the_rest(samples, tmp_path, monkeypatch):
+RUN_SETTINGS = surveillance.RunSettings(["BA.1*"], ["BA.1*"])
+
+
+def run_on_table(spark, folder: Path):
+    samples = spark.read.parquet(str(folder / "dump.parquet"))
+    return surveillance.run_surveillance(samples, str(folder / "run"), RUN_SETTINGS)
+
+
+def run_on_archive(spark, folder: Path):
+    dump = str(folder / "dump.tar.xz")
+    return surveillance.run_on_dumps(spark, dump, str(folder / "run"), RUN_SETTINGS)
+
+
+def write_dump(folder: Path, rows: list[dict]) -> None:
+    pq.write_table(arrow_table("sample_metadata", rows), folder / "dump.parquet")
+    lines = [[row.get(field.name) for field in SAMPLE_FIELDS] for row in rows]
+    table = tsv([field.header for field in SAMPLE_FIELDS], *lines)
+    (folder / "dump.tar.xz").write_bytes(packed("dump.tar.xz", table))
+
+
+@pytest.mark.parametrize("run", [run_on_table, run_on_archive])
+def test_a_stopped_run_resumes_unless_its_dump_was_replaced(spark, tmp_path, monkeypatch, run):
     def stop(*_):
-        (tmp_path / "substitution_profile").mkdir()
-        (tmp_path / "substitution_profile/part-0").write_text("made up: half a file")
+        unfinished.mkdir()
+        (unfinished / "part-0").write_text("made up: half a file")
         raise KeyboardInterrupt
 
-    settings = surveillance.RunSettings(["BA.1*"], ["BA.1*"])
-    with pytest.raises(ValueError, match="variant_name"):
-        surveillance.run_surveillance(samples.drop("variant_name"), str(tmp_path), settings)
-    assert not list(tmp_path.iterdir())
+    unfinished = tmp_path / "run/substitution_profile"
+    write_dump(tmp_path, eight_samples())
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(surveillance, "profile", stop)
-        surveillance.run_surveillance(samples, str(tmp_path), settings)
-    finished = files_in(tmp_path) - files_in(tmp_path / "substitution_profile")
+        run(spark, tmp_path)
+    finished = files_in(tmp_path) - files_in(unfinished)
 
-    summary = surveillance.run_surveillance(samples.limit(0), str(tmp_path), settings)
     expected = [
         ("enrich_samples", 8, 5),
         ("region_proportion", 3, 3),
@@ -206,5 +233,20 @@ def test_a_stopped_run_keeps_finished_outputs_and_redoes_the_rest(samples, tmp_p
         ("substitution_profile", 3, 5),
         ("substitution_timeline", 2, 3),
     ]
-    assert_same_rows(summary, expected)
+    assert_same_rows(run(spark, tmp_path), expected)
     assert finished < files_in(tmp_path)
+    write_dump(tmp_path, eight_samples() * 2)
+    assert run(spark, tmp_path).first().row_count == 16
+
+
+def test_a_run_reuses_nothing_for_other_rows_of_the_same_files(spark, samples, tmp_path):
+    def stored_rows(rows) -> int:
+        return surveillance.run_surveillance(rows, f"{tmp_path}/run", RUN_SETTINGS).first()[1]
+
+    with pytest.raises(ValueError, match="variant_name"):
+        stored_rows(samples.drop("variant_name"))
+    assert not list(tmp_path.iterdir())
+    write_dump(tmp_path, eight_samples())
+    table = spark.read.parquet(str(tmp_path / "dump.parquet"))
+    choices = [table.where("accession_id < 'E3'"), table.where("accession_id < 'E4'")]
+    assert list(map(stored_rows, [*choices, samples, samples.limit(0)])) == [2, 3, 8, 0]

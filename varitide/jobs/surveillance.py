@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varitide.jobs.reports import set_aside
 from varitide.operators.composition import RARE_CUTOFF, lineage_composition
 from varitide.operators.enrichment import ENRICHMENT_INPUTS, enrich
 from varitide.operators.filters import WEEKS, Periods
@@ -19,7 +21,8 @@ from varitide.operators.substitutions import PROFILE_INPUTS, TIMELINE_CUTOFF, pr
 from varitide.runtime import run_together
 from varitide.schema import require_columns
 from varitide.site import DEFAULT_SITE, Site
-from varitide.sources.files import find, input_files, write_bytes
+from varitide.sources.dumps import dump_files_at, scan_dumps
+from varitide.sources.files import find, identity_of, list_files, write_bytes
 from varitide.sources.tables import store_table
 
 log = logging.getLogger(__name__)
@@ -44,7 +47,7 @@ class RunSettings:
             raise ValueError("the regional analysis and the profile each need a lineage glob")
 
 
-def _analyses(
+def analyses_of(
     samples: DataFrame, settings: RunSettings
 ) -> dict[str, tuple[Callable[[], DataFrame], str]]:
     """Each output's name, with how to compute it and the column that its summary adds up."""
@@ -71,17 +74,46 @@ def _analyses(
     }
 
 
+def read_dumps(spark: SparkSession, paths: str | Sequence[str], folder: str) -> DataFrame:
+    """The samples of dumps of any packing. Rejected files are listed in ``input.rejected``."""
+    scan = scan_dumps(dump_files_at(spark, paths))
+    set_aside(scan.rejected(), f"{folder}/input.rejected", "rejected dumps")
+    return scan.table()
+
+
 def run_surveillance(samples: DataFrame, folder: str, settings: RunSettings) -> DataFrame:
     """Store the five outputs under the folder and return their row counts and totals.
 
-    Called again with the same input files, settings and folder, the run keeps the outputs that it
-    finished and redoes the others. Outputs of other files or settings are replaced.
+    Called again with the same settings and the same query over unchanged files, the run keeps the
+    outputs that it finished and redoes the others. Any other input replaces them all, and so does
+    input that doesn't come from files.
     """
-    spark = samples.sparkSession
-    require_columns(samples, [*ENRICHMENT_INPUTS, *PROFILE_INPUTS], "the surveillance run")
-    identity = repr((settings, sorted(input_files(samples))))
+    return _run(samples.sparkSession, lambda: samples, identity_of(samples), folder, settings)
+
+
+def run_on_dumps(
+    spark: SparkSession, paths: str | Sequence[str], folder: str, settings: RunSettings
+) -> DataFrame:
+    """`run_surveillance` on delivered dumps. A run that resumes doesn't unpack them again."""
+    load = partial(read_dumps, spark, paths, folder)
+    return _run(spark, load, repr(list_files(spark, paths)), folder, settings)
+
+
+def _run(
+    spark: SparkSession,
+    load: Callable[[], DataFrame],
+    input_identity: str | None,
+    folder: str,
+    settings: RunSettings,
+) -> DataFrame:
+    identity = repr((settings, input_identity or uuid.uuid4()))
     marker = f"_finished-{hashlib.sha256(identity.encode()).hexdigest()}"
 
+    def enriched() -> DataFrame:
+        samples = load()
+        require_columns(samples, [*ENRICHMENT_INPUTS, *PROFILE_INPUTS], "the surveillance run")
+        return enrich(samples, site=settings.site)
+
     def output(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         path = f"{folder}/{name}"
         if find(spark, path, marker):
@@ -91,8 +123,8 @@ def run_surveillance(samples: DataFrame, folder: str, settings: RunSettings) ->
         write_bytes(spark, f"{path}/{marker}", b"")
         return table
 
-    stored = output(SAMPLES_OUTPUT, partial(enrich, samples, site=settings.site))
-    analyses = _analyses(stored, settings)
+    stored = output(SAMPLES_OUTPUT, enriched)
+    analyses = analyses_of(stored, settings)
     tables = run_together(
         spark, [partial(output, name, compute) for name, (compute, _) in analyses.items()]
     )
