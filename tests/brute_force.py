@@ -20,11 +20,14 @@ from datetime import date, timedelta
 from pathlib import PurePosixPath
 from xml.dom import minidom
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 
-from tests.compare import assert_same_rows
+from tests.builders import arrow_table
+from tests.compare import assert_same_rows, rows_of, run_sql
 from varitide.functions.cells import NULL_TOKENS
+from varitide.plans.catalog import standing_queries
 from varitide.registry_scheme import STANDARD_SETTINGS
 from varitide.schema import SAMPLE_COLUMNS, SAMPLE_FIELDS
 
@@ -106,7 +109,7 @@ def _typed(cell: str | None, kind: str):
     return parsers[kind](cell)
 
 
-def read_dump(file: dict) -> tuple[str, list[str], list[dict]]:
+def read_dump(file: dict, as_text: bool = False) -> tuple[str, list[str], list[dict]]:
     """A dump's status, headers and typed records, with the whole file in memory."""
     suffixes, content = PurePosixPath(file["file_name"]).suffixes, file["file_bytes"]
     if not {".tar", ".tsv", ".csv"} & set(suffixes):
@@ -124,13 +127,14 @@ def read_dump(file: dict) -> tuple[str, list[str], list[dict]]:
                 return "missing_member", [], []
             content = archive.extractfile("metadata.tsv").read()
         reader = csv.DictReader(io.StringIO(content.decode(), newline=""), delimiter="\t")
+        lines = list(reader)
         records = [
             {field.name: _typed(row.get(field.header), field.type) for field in SAMPLE_FIELDS}
-            for row in reader
+            for row in lines
         ]
     except (ValueError, EOFError, OSError, lzma.LZMAError, tarfile.TarError, zipfile.BadZipFile):
         return "unreadable", [], []
-    return "ok", reader.fieldnames, records
+    return "ok", reader.fieldnames, lines if as_text else records
 
 
 def dump_records(data_dir: str) -> list[dict]:
@@ -169,6 +173,43 @@ def check_extract_dump_archives(rows: list[tuple], data_dir: str) -> None:
     assert_same_rows(rows, expected)
 
 
+def check_dump_column_profile(rows: list[tuple], data_dir: str) -> None:
+    columns = defaultdict(list)
+    for file in table(data_dir, "dump_files"):
+        _, headers, lines = read_dump(file, as_text=True)
+        for header in headers:
+            columns[header].append([_typed(line[header], "string") for line in lines])
+    expected = []
+    for header, files in columns.items():
+        counts = Counter(cell for cells in files for cell in cells if cell is not None)
+        ranked = sorted(counts, key=lambda value: (-counts[value], value))
+        total, filled, covered, needed = sum(map(len, files)), counts.total(), 0, 0
+        while 10 * covered < 9 * filled:
+            covered, needed = covered + counts[ranked[needed]], needed + 1
+        top = (ranked[0], counts[ranked[0]] / total) if ranked else (None, None)
+        expected.append((header, len(files), total, filled, len(counts), *top, needed))
+    assert_same_rows(rows, expected)
+
+
+def check_dump_folder_analyses(rows: list[tuple], data_dir: str) -> None:
+    records = sorted(dump_records(data_dir), key=lambda record: record["file_id"])
+    last = {record["accession_id"]: record["file_id"] for record in records}
+    kept = [r for r in records if not r["accession_id"] or r["file_id"] == last[r["accession_id"]]]
+    shown = {
+        "region_proportion": "collection_week, region_code, lineage_count, proportion::DOUBLE",
+        "lineage_composition": "collection_week, lineage_prepared, sample_count, share",
+        "substitution_profile": "lineage_glob, pos || new_residue, occurrences, proportion",
+        "substitution_timeline": "collection_week, substitution, occurrences, frequency",
+    }
+    queries, expected = standing_queries(), []
+    with duckdb.connect() as database:
+        database.register("sample_metadata", arrow_table("sample_metadata", kept))
+        for name, columns in shown.items():
+            statement = f"SELECT '{name}', {columns} FROM ({queries[name].sql})"
+            expected += database.sql(statement).fetchall()
+    assert_same_rows(rows, expected)
+
+
 def check_stream_dump_ingest(rows: list[tuple], data_dir: str) -> None:
     deliveries = {(f["file_name"], f["file_bytes"]): f for f in table(data_dir, "dump_files")}
     months = defaultdict(list)
@@ -236,7 +277,7 @@ def repaired(text: str) -> str:
     return str(SHEET_EPOCH + timedelta(int(text))) if is_serial else text
 
 
-def check_extract_registry_workbooks(rows: list[tuple], data_dir: str) -> None:
+def cleaned_rows(books: list[dict]) -> list[list]:
     layouts = {
         "gz": "sample_no last_name+first_name city+street born taken",
         "pcr_21-22": "lab_code patient home_address age_or_birth swab_date outcome",
@@ -245,7 +286,7 @@ def check_extract_registry_workbooks(rows: list[tuple], data_dir: str) -> None:
         ),
     }
     expected = []
-    for book in table(data_dir, "registry_workbooks"):
+    for book in books:
         for cells in (read_workbook(book) or {}).values():
             values = [
                 " ".join(word for header in joined.split("+") for word in cells[header].split())
@@ -253,6 +294,24 @@ def check_extract_registry_workbooks(rows: list[tuple], data_dir: str) -> None:
             ]
             values[3:5] = map(repaired, values[3:5])
             expected.append([book["workbook_id"], book["source_id"], *values, None][:8])
+    return expected
+
+
+def check_extract_registry_workbooks(rows: list[tuple], data_dir: str) -> None:
+    assert_same_rows(rows, cleaned_rows(table(data_dir, "registry_workbooks")))
+
+
+def check_stream_registry_ingest(rows: list[tuple], data_dir: str) -> None:
+    at_start = Counter(rows_of(run_sql(standing_queries()["normalize_registry"].sql, data_dir)))
+    books = table(data_dir, "registry_workbooks")
+    deliveries = {(b["source_id"], b["file_name"], b["file_bytes"]): b for b in books}
+    holders = defaultdict(list)
+    for workbook_id, *record in cleaned_rows(list(deliveries.values())):
+        holders[tuple(record)].append(workbook_id)
+    expected = [
+        (*record, at_start[record], len(holders[record]), len(set(holders[record])))
+        for record in {*at_start, *holders}
+    ]
     assert_same_rows(rows, expected)
 
 
@@ -504,9 +563,9 @@ def check_recombinant_screen(rows: list[tuple], data_dir: str) -> None:
 
 
 def check_registry_probable_person_matches(rows: list[tuple], data_dir: str) -> None:
-    """One row per entry and other source, and a partner must find a match in turn."""
+    """One row per entry and group of partners, and a partner must find a match in turn."""
+    assert len({(*row[:5], row[8]) for row in rows}) == len(rows)
     asked = {row[:5] for row in rows}
-    assert len(asked) == len(rows)
     for row in rows:
         assert row[0] != row[4] and 0 < row[-1] <= 1
-        assert (*row[4:8], row[0]) in asked
+        assert row[-2] > 1 or (*row[4:8], row[0]) in asked

@@ -36,10 +36,26 @@ def extract(spark, dump) -> Path:
 
 def test_extracts(extract, tmp_path):
     assert len(written_rows(extract)) == 7
-    run(f"extract {extract} --splittable --lineage AY.* --name again", tmp_path)
+    run(f"extract {extract} --lineage AY.* --name again", tmp_path)
     assert [row["Collection week"] for row in written_rows(tmp_path / "again.tsv")] == ["2020-W53"]
 
 
+def test_deliveries_and_their_columns(dump, tmp_path):
+    run(f"deliveries {dump} --lineage BA.1*", tmp_path)
+    assert len(pq.read_table(tmp_path / "lineage_composition")) == 7
+    run(f"columns {dump}", tmp_path)
+    assert len(written_rows(tmp_path / "column_profile.tsv")) == len(SAMPLE_FIELDS)
+
+
+def test_frequencies_of_an_unknown_column_in_dumps_of_mixed_packing(tmp_path):
+    (tmp_path / "a.tsv").write_bytes(tsv(["Orig. lab", "a`b"], ["x", 1], ["y", 1]))
+    (tmp_path / "a.tsv.xz").write_bytes(packed("a.xz", tsv(["a`b", "Orig. lab"], [1, "y"])))
+    options = ["--column", "Orig. lab", "--group-by", "a`b", "--output-dir", str(tmp_path)]
+    main(["frequency", f"{tmp_path}/a.*", *options])
+    rows = written_rows(tmp_path / "frequency.tsv")
+    assert {row["Orig. lab"]: row["a`b Orig. lab Count"] for row in rows} == {"y": "2", "x": "1"}
+
+
 def test_regional_report(extract, tmp_path):
     run(f"regions {extract} --lineage BA.1 --step month --clip --own-lab-only --matrix", tmp_path)
     assert written_rows(tmp_path / "region_matrix.tsv") == [

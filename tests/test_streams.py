@@ -15,6 +15,7 @@ from varitide.jobs.stores import SampleStore
 from varitide.operators.enrichment import enrich
 from varitide.operators.filters import MONTHS
 from varitide.plans.catalog import standing_queries
+from varitide.plans.inputs import REGISTRY_TABLES
 from varitide.plans.streams import STREAM_WATCHLIST_ALERTS_SQL
 from varitide.sources.dumps import dumps_arriving_at
 from varitide.sources.tables import read_table, stream_table
@@ -27,6 +28,7 @@ STREAMED_TABLES = {
     "stream_region_proportion": "sample_metadata",
     "stream_lineage_composition": "sample_metadata",
     "stream_substitution_timeline": "sample_metadata",
+    "stream_registry_ingest": "registry_workbooks",
     "stream_upsert_samples": "sample_updates",
     "stream_watchlist_alerts": "sample_updates",
     "stream_dump_ingest": "dump_files",
@@ -45,7 +47,8 @@ def forget_last_commit(output: Path) -> None:
 def test_a_restart_neither_loses_nor_doubles_rows(spark, tmp_path, name, table):
     whole, arrived, output = tmp_path / "whole", tmp_path / "arrived", tmp_path / "output"
     write_awkward_tables(whole)
-    deliver(arrived, "lineage_watchlist", brute_force.table(whole, "lineage_watchlist"))
+    for fixed in ("lineage_watchlist", *REGISTRY_TABLES.values()):
+        deliver(arrived, fixed, brute_force.table(whole, fixed))
     rows, query = brute_force.table(whole, table), standing_queries()[name]
 
     deliver(arrived, table, rows[1::2])
@@ -57,7 +60,8 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, tmp_path, name, table):
     if query.sql:
         assert_matches_sql(result, query.sql, str(whole))
     else:
-        brute_force.check_stream_dump_ingest(rows_of(result), str(whole))
+        getattr(brute_force, f"check_{name}")(rows_of(result), str(whole))
+    if table == "dump_files":
         ledger = DumpWarehouse(spark, f"{output}/dump_warehouse").deliveries()
         assert ledger.where("problem IS NOT NULL").count() == 4
 
@@ -87,6 +91,14 @@ def test_dumps_are_loaded_from_a_folder_as_they_are_delivered(spark, tmp_path):
     assert_same_rows(records.select("accession_id", "batch"), [("A", 0), ("B", 1)])
 
 
+def test_state_has_the_configured_number_of_partitions(spark, tmp_path):
+    wide, partitions = spark.newSession(), spark.sparkContext.defaultParallelism + 3
+    wide.conf.set("spark.sql.shuffle.partitions", partitions)
+    deliver(tmp_path, "sample_metadata", [{"pango_lineage": "A"}])
+    live_composition(stream_table(wide, str(tmp_path), "sample_metadata"), str(tmp_path)).catch_up()
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == partitions
+
+
 def test_earlier_samples_are_relabelled_when_their_group_crosses_the_cutoff(spark, tmp_path):
     def arrive(month: str, *lineages: str) -> None:
         rows = [{"collection_date": month, "pango_lineage": lineage} for lineage in lineages]

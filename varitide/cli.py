@@ -9,11 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from varitide.jobs.extract import ExtractOptions, export_prepared, extract_files, extract_table
+from varitide.jobs.deliveries import analyse_folder, profile_dump_columns
+from varitide.jobs.extract import ExtractOptions, export_prepared, extract_files
 from varitide.jobs.registry import export_workbook_files
-from varitide.jobs.reports import set_aside
 from varitide.jobs.submission import build_package
-from varitide.jobs.surveillance import RunSettings, run_surveillance
+from varitide.jobs.surveillance import RunSettings, read_dumps, run_on_dumps, run_surveillance
 from varitide.operators import composition, frequency, regions, substitutions
 from varitide.operators.enrichment import complete
 from varitide.operators.filters import PERIOD_COLUMNS, Periods
@@ -22,10 +22,9 @@ from varitide.registry_scheme import STANDARD_SCHEME, RegistryScheme
 from varitide.runtime import materialize
 from varitide.session import build_session
 from varitide.site import DEFAULT_SITE, Site
-from varitide.sources.delimited import COMPRESSIONS, is_packed, read_delimited, write_delimited
-from varitide.sources.dumps import dump_files_at, scan_dumps
+from varitide.sources.delimited import COMPRESSIONS, write_delimited
+from varitide.sources.dumps import dump_files_at
 from varitide.sources.fasta import fasta_files_at
-from varitide.sources.files import input_files
 from varitide.sources.tables import write_table
 
 
@@ -37,18 +36,19 @@ def _periods(args: Namespace) -> Periods:
     return Periods(args.step, args.start, args.end)
 
 
+def _run_settings(args: Namespace) -> RunSettings:
+    return RunSettings(args.lineage, args.lineage, args.lineage, _periods(args), site=_site(args))
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _samples(spark: SparkSession, args: Namespace) -> DataFrame:
     """The input of an analysis, with whichever derived columns it lacks and can be given."""
-    if args.metadata.rstrip("/").endswith(".parquet"):
+    if _is_table(args.metadata):
         return complete(spark.read.parquet(args.metadata), _site(args))
-    files = dump_files_at(spark, args.metadata)
-    if any(map(is_packed, input_files(files))):
-        scan = scan_dumps(files)
-        set_aside(scan.rejected(), f"{args.output_dir}/input.rejected", "rejected dumps")
-        samples = scan.records().drop("file_id", "other_columns")
-    else:
-        samples = read_delimited(spark, args.metadata, line_breaks_in_cells=not args.splittable)
-    return complete(samples, _site(args))
+    return complete(read_dumps(spark, args.metadata, args.output_dir), _site(args))
 
 
 def _report(table: DataFrame, args: Namespace, name: str) -> None:
@@ -60,11 +60,7 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
     options = ExtractOptions(
         args.location, args.lineage, args.name, args.enrich, args.compress, _site(args)
     )
-    if args.splittable:
-        samples = read_delimited(spark, args.dumps, line_breaks_in_cells=False)
-        extract_table(samples, args.output_dir, options)
-    else:
-        extract_files(spark, args.dumps, args.output_dir, options)
+    extract_files(spark, args.dumps, args.output_dir, options)
 
 
 def _regions(spark: SparkSession, args: Namespace) -> None:
@@ -113,10 +109,22 @@ def _frequency(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Store the enriched samples and the four analyses; run it again to resume."""
-    settings = RunSettings(
-        args.lineage, args.lineage, args.lineage, _periods(args), site=_site(args)
-    )
-    run_surveillance(_samples(spark, args), args.output_dir, settings).show()
+    settings = _run_settings(args)
+    if _is_table(args.metadata):
+        run_surveillance(spark.read.parquet(args.metadata), args.output_dir, settings).show()
+    else:
+        run_on_dumps(spark, args.metadata, args.output_dir, settings).show()
+
+
+def _deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Store the four analyses of overlapping dumps, of which later ones supersede earlier ones."""
+    analyse_folder(spark, args.inbox, args.output_dir, _run_settings(args), args.order)
+
+
+def _columns(spark: SparkSession, args: Namespace) -> None:
+    """Profile every column of some dumps, and store each one's frequency table."""
+    profiles = profile_dump_columns(dump_files_at(spark, args.dumps), args.output_dir)
+    _report(profiles.orderBy("header_name"), args, "column_profile")
 
 
 def _package(spark: SparkSession, args: Namespace) -> None:
@@ -146,11 +154,6 @@ def _shared_options() -> dict[str, ArgumentParser]:
     site.add_argument("--country", default=DEFAULT_SITE.country)
     site.add_argument("--region-override", default=DEFAULT_SITE.region_override)
     site.add_argument("--lab-marker", default=DEFAULT_SITE.lab_marker)
-    site.add_argument(
-        "--splittable",
-        action="store_true",
-        help="the input is plain text without line breaks in cells, so files can be split",
-    )
     groups["lineage"].add_argument(
         "--lineage", action="append", default=[], help="a glob; repeatable"
     )
@@ -210,6 +213,13 @@ def _parser() -> ArgumentParser:
 
     command(_run, "input", "site", "lineage", "time")
 
+    option = command(_deliveries, "site", "lineage", "time")
+    option("inbox", help="the folder of the dumps")
+    option("--order", nargs="+", default=[], help="file names, earliest first; others go by date")
+
+    option = command(_columns)
+    option("dumps", nargs="+", help="files, folders or globs")
+
     option = command(_package, "input", "site")
     option("fasta", nargs="+", help="files, folders or globs")
 

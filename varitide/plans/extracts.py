@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varitide.functions.cells import NULL_TOKENS
+from varitide.jobs.deliveries import profile_dump_columns
 from varitide.jobs.extract import ExtractOptions, export_prepared, extract_dumps, extract_table
 from varitide.jobs.reports import set_aside
 from varitide.jobs.submission import build_package
@@ -14,7 +15,7 @@ from varitide.plans import inputs
 from varitide.plans import sql_parts as sql
 from varitide.schema import DERIVED_COLUMNS, SAMPLE_COLUMNS, SAMPLE_FIELDS
 from varitide.sources.delimited import read_delimited
-from varitide.sources.dumps import dump_files_at, scan_dumps
+from varitide.sources.dumps import scan_dumps
 from varitide.sources.fasta import fasta_records
 from varitide.sources.tables import read_table
 
@@ -33,6 +34,12 @@ def dump_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_dumps(files, keep=location_matches(["Russia"]), columns=()).audit()
 
 
+def dump_column_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How full and varied each column of the dumps is. Its frequency table is stored too."""
+    files = read_table(spark, data_dir, "dump_files", spread=True)
+    return profile_dump_columns(files, inputs.output_folder(spark, output))
+
+
 def extract_dump_archives(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -61,7 +68,7 @@ def extract_samples(spark: SparkSession, data_dir: str, output: str | None = Non
     options = ExtractOptions(["Russia", "^Asia ?/"], ["BA.1.*", "BA.[!1]", "AY.?"])
     folder = inputs.output_folder(spark, output)
     extract = extract_table(inputs.samples(spark, data_dir), folder, options)
-    return read_delimited(spark, extract.path, SAMPLE_COLUMNS)
+    return read_delimited(spark, extract.path, SAMPLE_COLUMNS, length_range=None)
 
 
 # The sample columns after a trip through a text file, which turns the null tokens into nulls.
@@ -115,7 +122,7 @@ def sink_tsv(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     """Export the whole dump as plain tab-separated files, and return it as read back."""
     samples = inputs.samples(spark, data_dir, spread=True)
     extract = extract_table(samples, inputs.output_folder(spark, output), ExtractOptions())
-    return read_delimited(spark, extract.path)
+    return read_delimited(spark, extract.path, length_range=None)
 
 
 SINK_TSV_SQL = f"SELECT {_AS_READ_BACK} FROM sample_metadata"
@@ -126,8 +133,7 @@ def sink_compressed(spark: SparkSession, data_dir: str, output: str | None = Non
     samples = inputs.samples(spark, data_dir, spread=True)
     options = ExtractOptions(compression="xz")
     extract = extract_table(samples, inputs.output_folder(spark, output), options)
-    scan = scan_dumps(dump_files_at(spark, extract.path), length_range=None)
-    return scan.records().select(*SAMPLE_COLUMNS)
+    return read_delimited(spark, extract.path, length_range=None)
 
 
 SINK_COMPRESSED_SQL = SINK_TSV_SQL
@@ -137,7 +143,8 @@ def sink_prepared_csv(spark: SparkSession, data_dir: str, output: str | None = N
     """Export all samples with their labels in the mix as CSV, and return it as read back."""
     path = f"{inputs.output_folder(spark, output)}/prepared.csv"
     export_prepared(inputs.samples(spark, data_dir, spread=True), path, Periods())
-    return read_delimited(spark, path, [*SAMPLE_COLUMNS, "lineage_prepared"], separator=",")
+    columns = [*SAMPLE_COLUMNS, "lineage_prepared"]
+    return read_delimited(spark, path, columns, separator=",", length_range=None)
 
 
 SINK_PREPARED_CSV_SQL = f"""

@@ -17,6 +17,7 @@ from varitide.schema import DERIVED_COLUMNS
 from varitide.sources.tables import read_table, stream_table
 from varitide.streaming import analyses
 from varitide.streaming.ingest import DumpWarehouse, monthly_intake
+from varitide.streaming.registry import LiveRegistry
 from varitide.streaming.updates import live_alerts, live_samples
 
 
@@ -43,6 +44,15 @@ def stream_dump_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return monthly_intake(warehouse.follow(stream_table(spark, data_dir, "dump_files")).catch_up())
 
 
+def stream_registry_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load each delivered workbook once into the registry table, showing what was already known."""
+    register = LiveRegistry(spark, f"{inputs.output_folder(spark, output)}/live_registry")
+    register.start_from(inputs.registry(spark, data_dir))
+    return register.follow(stream_table(spark, data_dir, "registry_workbooks")).catch_up()
+
+
 _STREAMED_LINEAGES = ("BA.1", "BA.1.*")
 
 

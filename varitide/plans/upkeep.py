@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varitide.jobs.deliveries import analyse_deliveries
 from varitide.jobs.quarantine import quarantine_failures
 from varitide.jobs.reports import set_aside
 from varitide.jobs.staging import MonthlyTable
@@ -13,6 +14,11 @@ from varitide.jobs.surveillance import RunSettings, run_surveillance
 from varitide.operators import revisions
 from varitide.plans import inputs, lineages, regional, substitutions
 from varitide.plans import sql_parts as sql
+from varitide.sources.tables import read_table
+
+_RUN_SETTINGS = RunSettings(
+    regional.FOLLOWED_LINEAGES, substitutions.PROFILE_LINEAGES, substitutions.TIMELINE_LINEAGES
+)
 
 
 def _deliveries(updates: DataFrame) -> list[DataFrame]:
@@ -24,11 +30,8 @@ def _deliveries(updates: DataFrame) -> list[DataFrame]:
 
 def surveillance_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the enriched dump and the four analyses. Give the same `output` again to resume."""
-    settings = RunSettings(
-        regional.FOLLOWED_LINEAGES, substitutions.PROFILE_LINEAGES, substitutions.TIMELINE_LINEAGES
-    )
     samples = inputs.samples(spark, data_dir, spread=True)
-    return run_surveillance(samples, inputs.output_folder(spark, output), settings)
+    return run_surveillance(samples, inputs.output_folder(spark, output), _RUN_SETTINGS)
 
 
 SURVEILLANCE_RUN_SQL = " UNION ALL ".join(
@@ -46,6 +49,14 @@ FROM ({rows})
 )
 
 
+def dump_folder_analyses(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the four analyses of overlapping dumps, in which later deliveries supersede earlier."""
+    files = read_table(spark, data_dir, "dump_files", spread=True)
+    return analyse_deliveries(files, inputs.output_folder(spark, output), _RUN_SETTINGS)
+
+
 def validate_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the dump into clean samples and a quarantine, and count the failures per rule."""
     folder = f"{inputs.output_folder(spark, output)}/validated"
