@@ -62,10 +62,9 @@ def matches_any_glob(text: Column, globs: Iterable[str]) -> Column:
     """Whether the whole text matches one of the globs; null for null text."""
     if isinstance(globs, str):
         raise TypeError(f"expected a list of globs, not the single text {globs!r}")
-    globs = list(globs)
-    if not globs:
-        return F.lit(False)
-    matches = reduce(or_, [matches_glob(text, glob) for glob in globs])
-    starts = sorted({_LITERAL_START.match(glob).group() for glob in globs})
+    starts = {glob: _LITERAL_START.match(glob).group() for glob in globs}
+    if all(glob in (start, start + "*") for glob, start in starts.items()):
+        return reduce(or_, [matches_glob(text, glob) for glob in starts] or [F.lit(False)])
     # A scan takes no OR that holds a regular expression, but it does take that of the prefixes.
-    return reduce(or_, map(text.startswith, starts)) & matches if all(starts) else matches
+    has_prefix = reduce(or_, map(text.startswith, sorted(set(starts.values()))))
+    return has_prefix & text.rlike("|".join(f"(?:{glob_regex(glob)})" for glob in starts))
