@@ -64,7 +64,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, by a model that has not seen the held-out fifth of them."""
+    """Each document's language, by a model that has not seen the held-out fifth of them.
+
+    A document without an id is not learnt from either, and its ``held_out`` is null.
+    """
     docs = read_corpus(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     identified = identify_languages(docs, fit_language_model(docs.where(~held_out)))

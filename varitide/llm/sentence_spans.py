@@ -19,8 +19,8 @@ from varitide.llm.documents import KEY, KEY_SCHEMA, keyed
 from varitide.operators.joins import salted_join
 from varitide.runtime import stage
 
-# A line break, an ideographic stop, or a stop with any closing marks before white space.
-_SENTENCE_END = re.compile(r"[.!?…。！？\n](?:(?<=[。！？\n])\s*|[\"'”’»)\]]*\s+)")
+# A line break, an ideographic stop, or a stop and a few other marks before white space.
+_SENTENCE_END = re.compile(r"[.!?…。！？\n](?:(?<=[。！？\n])\s*|[^\w\s]{0,8}\s+)")
 _SPAN = ["span_high", "span_low"]
 _SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, stop int, span_high long, span_low long"
 _DIGEST_BYTES = 16
