@@ -127,7 +127,7 @@ def write_awkward_tables(folder: Path, seed: int = 11) -> None:
         rows = [[draw(SHEET_POOLS[kind]) for kind in kinds.split()] for _ in range(120)]
         deliver(folder, table, [dict(zip(layout.usecols, row)) for row in rows + rows[:9]] + [{}])
         cells = [[_as_cell(value) for value in row] for row in rows]
-        sheet = [["title"]] * layout.header + [layout.usecols, *cells, [None]]
+        sheet = [["title"]] * len(layout.skipped_rows()) + [layout.usecols, *cells, [None]]
         books += [
             (source_id, workbook(sheet)),
             (source_id, workbook([row[::-1] for row in sheet], shared=False, in_1904=True)),

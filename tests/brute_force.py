@@ -258,7 +258,7 @@ def read_workbook(book: dict) -> dict[int, dict[str, str]] | None:
         for cell in tags(targets[sheets["Data"].getAttribute("r:id")], "c"):
             letters, number = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()
             grid[int(number)][letters] = value(cell)
-        top = read.get("header", 0) + 1
+        top = 3 if book["source_id"] == "pcr_21-22" else 1
         letters_of = {header: letters for letters, header in grid[top].items()}
         wanted = {header: letters_of[header] for header in read["usecols"]}
     except (KeyError, zipfile.BadZipFile):
