@@ -27,6 +27,7 @@ MOST_LANGUAGES = 256
 _CHARACTER_BUCKETS, _BUCKETS = 2**16, 2**17
 _LONGEST_SUBWORD = 4
 _DIMENSIONS, _EPOCHS, _BATCH, _LEARNING_RATE = 16, 4, 32, 0.4
+_FEWEST_STEPS = 2000
 _EXCERPTS_PER_TEXT, _SUBWORDS_PER_EXCERPT = 4, 64
 _CALIBRATION_SHARE = 0.2
 _LOTS = 2**62
@@ -217,7 +218,8 @@ def _descend(subwords: np.ndarray, labels: np.ndarray, n_languages: int) -> np.n
     # Starting from zero, a subword that training never sees says nothing.
     embeddings = np.zeros((_BUCKETS, _DIMENSIONS), np.float32)
     layer = random.normal(size=(_DIMENSIONS, n_languages)).astype(np.float32)
-    order = np.concatenate([random.permutation(len(labels)) for _ in range(_EPOCHS)])
+    epochs = max(_EPOCHS, _FEWEST_STEPS * _BATCH // len(labels))
+    order = np.concatenate([random.permutation(len(labels)) for _ in range(epochs)])
     for start in range(0, len(order), _BATCH):
         batch, rate = order[start : start + _BATCH], _LEARNING_RATE * (1 - start / len(order))
         hidden = embeddings[subwords[batch]].mean(axis=1)
