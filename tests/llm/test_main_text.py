@@ -52,9 +52,10 @@ def test_blocks_survive_broken_markup():
     page = (
         "<style>p{}</style>a<![odd]><p>b&nbsp;\tc<br>d<b>e<p>&lt;f&#x21;</i></div><!-- <p>no -->"
         "<table><tr><td>g<td>h<tr><td>i</table>j &am<svg><title>no</title></svg>"
+        f"<div><button><div>no</div>no</div>&#{'0' * 5000}107;&#{'9' * 5000};"
     )
     blocks = list(filter(None, Forest([page]).texts))
-    assert blocks == ["a", "b c de", "<f!", "g", "h", "i", "j &am"]
+    assert blocks == ["a", "b c de", "<f!", "g", "h", "i", "j &am", "k\ufffd"]
 
 
 def test_boosting_learns_an_interaction():

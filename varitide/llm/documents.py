@@ -20,8 +20,12 @@ KEY_SCHEMA = "doc_rank long, doc_hash long"
 _AFTER_EVERY_ID = 2**63 - 1
 
 
+def or_empty(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
 def whole_text(name: str = "text") -> Column:
-    return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
+    return F.make_valid_utf8(or_empty(name))
 
 
 def key_columns(*also: str) -> list[Column]:
@@ -29,7 +33,7 @@ def key_columns(*also: str) -> list[Column]:
     doc_id = F.col("doc_id").cast("long")
     return [
         F.coalesce(doc_id, F.lit(_AFTER_EVERY_ID)).alias("doc_rank"),
-        F.xxhash64(doc_id, F.coalesce("text", F.lit("")), *also).alias("doc_hash"),
+        F.xxhash64(doc_id, or_empty("text"), *also).alias("doc_hash"),
     ]
 
 

@@ -48,6 +48,8 @@ CUES = {
 _CUE_BIT = {token: 1 << bit for bit, tokens in enumerate(CUES.values()) for token in tokens.split()}
 _LABEL_BIT = 1 << len(CUES)
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Nine digits are beyond Unicode already, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{10})0*([0-9]{1,9})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -73,14 +75,16 @@ class _TreeBuilder(HTMLParser):
         # Parent, end of the subtree, depth, kind, cue bits and linked characters of each node.
         self.nodes, self.texts = [[0, 0, 0, _KIND_OF["body"], 0, 0]], [""]
         self._open, self._open_tags = [("", 0)], Counter()
-        self._pieces, self._linked, self._link_depth, self._unseen = [], 0, 0, ""
-        self.feed(html)
+        self._pieces, self._linked, self._link_depth = [], 0, 0
+        # The open tags of an element that shows no text, its own first.
+        self._unseen = Counter()
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         self.close()
         self._close_through("")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen or tag in _UNSEEN:
-            self._unseen = self._unseen or tag
+            self._unseen[tag] += 1
         elif tag in _KIND_OF:
             self._end_block()
             while self._open[-1][0] in ("p", *_CLOSES.get(tag, "").split()):
@@ -96,9 +100,12 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            self._unseen = "" if tag == self._unseen else self._unseen
+        if self._unseen[tag]:
+            self._unseen[tag] -= 1
+            if not next(iter(self._unseen.values())):
+                self._unseen.clear()
         elif self._open_tags[tag]:
+            self._unseen.clear()
             self._close_through(tag)
         elif tag == "a":
             self._link_depth = 0

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varitide.llm.documents import KEY, key_columns, row_number, whole_rows
+from varitide.llm.documents import KEY, key_columns, or_empty, row_number, whole_rows
 from varitide.operators.joins import lookup_join
 from varitide.operators.ordering import Running, row_counter, with_running
 from varitide.runtime import stage
@@ -23,13 +23,12 @@ from varitide.runtime import stage
 
 def _queue() -> Column:
     """The source as a key that joins even where it is null, and sorts null last."""
-    named = F.coalesce("source", F.lit("")).alias("name")
+    named = or_empty("source").alias("name")
     return F.struct(F.col("source").isNull().alias("unnamed"), named).alias("queue")
 
 
 def _word_count() -> Column:
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    return F.coalesce(words, F.lit(0)).cast("long")
+    return F.regexp_count(or_empty("text"), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
