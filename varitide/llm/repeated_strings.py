@@ -33,8 +33,9 @@ from varitide.llm.parcels import PARCEL_SCHEMA, delivered, gathered, pack, unpac
 from varitide.llm.suffix_sort import WORD_BYTES, sort_suffixes, word_columns, words_at_every_byte
 from varitide.runtime import stage
 
-# A piece is a stretch of a document from some offset: at first, all of it.
+# A piece is a stretch of a document from some offset.
 _PIECE = ["doc_rank", "piece"]
+_WINDOWS_PER_PIECE = 2**18
 # A run of windows with one anchor is a number with three digits: its start in the piece, its number
 # of windows, and its lead, the anchor's offset in the first of them.
 _RUN_DIGITS = (2**31, 2**15, 2**15)
@@ -92,7 +93,7 @@ def remove_repeated_strings(
     if not WORD_BYTES <= min_length < _RUN_DIGITS[1] or bucket_size < 2:
         raise ValueError("needs a length from 8 to 32,767 and buckets of at least 2")
     texts = keyed(docs).select("doc_id", *KEY, F.col("text").cast("binary").alias("content"))
-    pieces = texts.select(*KEY, F.lit(0).alias("offset"), "content")
+    pieces = _pieces(texts, min_length)
     current, repeats = _Pass(min_length, max(min_length // 3 - 1, WORD_BYTES), bucket_size), []
     while not repeats or not pieces.isEmpty():
         verdicts = _sweep(pieces.withColumn("piece", F.xxhash64("doc_hash", "offset")), current)
@@ -279,6 +280,14 @@ def _judge(
     )
 
 
+def _pieces(texts: DataFrame, window: int) -> DataFrame:
+    """The texts in overlapping pieces of bounded length, which hold each window once."""
+    last_start = F.greatest(F.length("content") - window, F.lit(0))
+    offsets = F.explode(F.sequence(F.lit(0), last_start, F.lit(_WINDOWS_PER_PIECE)))
+    content = F.substring("content", F.col("offset") + 1, _WINDOWS_PER_PIECE + window - 1)
+    return texts.withColumn("offset", offsets).select(*KEY, "offset", content.alias("content"))
+
+
 def _slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     content = data.tobytes()
     bounds = zip(starts.tolist(), stops.tolist())
