@@ -90,6 +90,11 @@ def test_an_extract_replaces_its_output_but_never_its_input(spark, samples, tmp_
     assert len(written_rows(extract.path)) == 4
 
 
+def test_an_extract_counts_rows_whose_column_names_differ_only_in_case(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id AS Passage", "id AS passage")
+    assert extract_table(rows, str(tmp_path), ExtractOptions()).rows_kept == 3
+
+
 def test_workbooks_are_cleaned_by_a_scheme_from_a_file(spark, tmp_path):
     rows = [
         ["No.", "Last", "First", "City", "Street", "Born", "Taken"],

@@ -19,6 +19,7 @@ from varitide.site import DEFAULT_SITE, Site
 from varitide.sources.delimited import COMPRESSIONS, under_file_headers, write_delimited
 from varitide.sources.dumps import DumpScan, dump_files_at, scan_dumps
 from varitide.sources.files import check_replaceable
+from varitide.sources.tables import exact_column_names
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,9 @@ def extract_table(samples: DataFrame, folder: str, options: ExtractOptions) -> E
     kept = samples.where(options.condition())
     kept = enrich(kept, site=options.site) if options.enriched else kept
     path, written = options.path_in(folder), Observation()
-    counted = kept.observe(written, F.count("*").alias("rows"))
-    write_delimited(under_file_headers(counted), path, compression=options.compression)
+    table = exact_column_names(under_file_headers(kept))
+    counted = table.observe(written, F.count("*").alias("rows"))
+    write_delimited(counted, path, compression=options.compression)
     rows_kept = written.get["rows"]
     rows_read = samples.count() if options.locations or options.lineages else rows_kept
     return _finished(path, rows_read, rows_kept, kept)

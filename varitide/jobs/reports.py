@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from varitide.sources.files import write_bytes
-from varitide.sources.tables import write_table
+from varitide.sources.tables import exact_column_names, write_table
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def report(spark: SparkSession, folder: str, **figures: float | None) -> None:
 def set_aside(rows: DataFrame, path: str, what: str) -> int:
     """Store rows that a job could not use, report their number, and warn if there are any."""
     observation = Observation()
-    write_table(rows.observe(observation, F.count("*").alias("rows")), path)
+    write_table(exact_column_names(rows).observe(observation, F.count("*").alias("rows")), path)
     count = observation.get["rows"]
     report(rows.sparkSession, path, rows=count)
     if count:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from varitide.operators.enrichment import enrich
 from varitide.schema import DERIVED_COLUMNS, SAMPLE_COLUMNS, schema_of
 from varitide.site import DEFAULT_SITE, Site
-from varitide.sources.tables import write_table
+from varitide.sources.tables import exact_column_names, write_table
 
 _MONTH = "collection_month"
 
@@ -34,7 +34,8 @@ class MonthlyTable:
         candidates = samples.where(F.col("collection_date").contains(month))
         rows = enrich(candidates, site=self.site).where(F.col(_MONTH) == month)
         written = Observation()
-        rows = rows.hint("rebalance").observe(written, F.count("*").alias("rows"))
+        rows = exact_column_names(rows).hint("rebalance")
+        rows = rows.observe(written, F.count("*").alias("rows"))
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=_MONTH)
         # A dynamic overwrite replaces only the months that it has rows for.

@@ -69,8 +69,12 @@ def stream_table(
 
 
 def exact_column_names(rows: DataFrame) -> DataFrame:
-    """Let a write keep names from the data that differ only in case, like ``BA.2`` and ``ba.2``."""
-    if len({name.lower() for name in rows.columns}) == len(rows.columns):
+    """Let a write keep names from the data that differ only in case, like ``BA.2`` and ``ba.2``.
+
+    The result may belong to another session, so an observation must be added to it, not before.
+    """
+    are_distinct = len({name.lower() for name in rows.columns}) == len(rows.columns)
+    if are_distinct or rows.sparkSession.conf.get("spark.sql.caseSensitive") == "true":
         return rows
     return with_settings(rows, {"spark.sql.caseSensitive": "true"})
 
