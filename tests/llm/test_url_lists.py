@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents
-from varitide.llm.url_lists import ACTIONS, drop_blocked, judge_captures, validity_intervals
+from varitide.llm.url_lists import ACTIONS, drop_blocked, evaluate_captures, validity_intervals
 
 
 def day(number: int | None) -> datetime | None:
@@ -25,9 +25,9 @@ def captures(spark, rows):
     return documents(spark, numbered, "number long, url string, fetched_at timestamp")
 
 
-def verdicts(spark, visits, log) -> list[bool]:
-    judged = judge_captures(captures(spark, visits), entries(spark, log))
-    return [blocked for _, blocked in sorted(rows_of(judged.select("capture.number", "blocked")))]
+def decisions(spark, visits, log) -> list[bool]:
+    evaluated = evaluate_captures(captures(spark, visits), entries(spark, log))
+    return [row[1] for row in sorted(rows_of(evaluated.select("capture.number", "blocked")))]
 
 
 def test_a_log_becomes_intervals(spark):
@@ -76,7 +76,7 @@ def test_edges_of_time_hosts_and_paths(spark):
         ("", 12): False,
         ("::: no url", 12): False,
     }
-    assert verdicts(spark, list(cases), log) == list(cases.values())
+    assert decisions(spark, list(cases), log) == list(cases.values())
 
 
 def test_random_histories_agree_with_replaying_the_log(spark, as_if_large):
@@ -99,7 +99,7 @@ def test_random_histories_agree_with_replaying_the_log(spark, as_if_large):
         ]
         return max(active, default=(0, False))[1]
 
-    assert verdicts(spark, visits, log) == [replayed(*visit) for visit in visits]
+    assert decisions(spark, visits, log) == [replayed(*visit) for visit in visits]
 
 
 def test_the_filter_keeps_columns_and_repeats_and_takes_empty_tables(spark):

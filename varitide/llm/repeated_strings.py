@@ -40,7 +40,7 @@ _WINDOWS_PER_PIECE = 2**18
 # of windows, and its lead, the anchor's offset in the first of them.
 _RUN_DIGITS = (2**31, 2**15, 2**15)
 _SIGHTING = np.dtype([(name, np.int64) for name in ("anchor", *_PIECE, "run", "copies")])
-_VERDICT_SCHEMA = f"{KEY_SCHEMA}, offset int, stop int, content binary"
+_FINDING_SCHEMA = f"{KEY_SCHEMA}, offset int, stop int, content binary"
 _RESULT_SCHEMA = "doc_id long, n_bytes long, kept binary, removed array<struct<start:int,stop:int>>"
 
 # So many of the commonest anchors are dealt over several shards, which bounds their broadcast.
@@ -96,9 +96,9 @@ def remove_repeated_strings(
     pieces = _pieces(texts, min_length)
     current, repeats = _Pass(min_length, max(min_length // 3 - 1, WORD_BYTES), bucket_size), []
     while not repeats or not pieces.isEmpty():
-        verdicts = _sweep(pieces.withColumn("piece", F.xxhash64("doc_hash", "offset")), current)
-        repeats.append(verdicts.where(F.col("content").isNull()))
-        pieces = verdicts.where(F.col("content").isNotNull()).drop("stop")
+        findings = _sweep(pieces.withColumn("piece", F.xxhash64("doc_hash", "offset")), current)
+        repeats.append(findings.where(F.col("content").isNull()))
+        pieces = findings.where(F.col("content").isNotNull()).drop("stop")
         current = current._replace(anchor_bytes=min_length, seed=current.seed + 1)
     cuts = reduce(DataFrame.unionByName, repeats).repartition(*KEY).groupBy(KEY)
     cuts = stage(cuts.agg(*[F.collect_list(bound).alias(bound) for bound in ("offset", "stop")]))
@@ -117,7 +117,7 @@ def _sweep(pieces: DataFrame, current: _Pass) -> DataFrame:
     wanted = shared.groupBy(_PIECE).agg(F.collect_set("run").alias("runs"))
     send = partial(_send_fragments, current, anchors, copies)
     fragments = pieces.dropDuplicates(_PIECE).join(wanted, _PIECE).mapInArrow(send, PARCEL_SCHEMA)
-    return stage(delivered(fragments).mapInArrow(partial(_sort_shards, current), _VERDICT_SCHEMA))
+    return stage(delivered(fragments).mapInArrow(partial(_sort_shards, current), _FINDING_SCHEMA))
 
 
 def _shards_for(pieces: DataFrame, current: _Pass) -> int:
@@ -238,7 +238,7 @@ def _fragments(chunk: pa.RecordBatch, current: _Pass) -> Iterator[np.ndarray]:
 
 
 def _sort_shards(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each shard into buckets by anchor and size, and judge a few of those at a time."""
+    """Cut each shard into buckets by anchor and size, and sort a few of those at a time."""
     for fragments in unpack(batches, current.fragment):
         order = np.lexsort([fragments[name] for name in reversed(["anchor", *KEY, "start"])])
         first, sizes = runs_of(changes(fragments["anchor"][order]))
@@ -247,13 +247,14 @@ def _sort_shards(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[
         buckets = np.flatnonzero(opens)
         turns = offsets_of(fragments["windows"][order])[buckets] // _WINDOWS_AT_A_TIME
         for some in starmap(slice, pairwise([*buckets[changes(turns)], len(order)])):
-            yield _judge(fragments.take(order[some]), opens[some], is_part[some], current.window)
+            ordered = fragments.take(order[some])
+            yield _find_repeats(ordered, opens[some], is_part[some], current.window)
 
 
-def _judge(
+def _find_repeats(
     fragments: np.ndarray, opens_bucket: np.ndarray, is_part: np.ndarray, window: int
 ) -> pa.RecordBatch:
-    """Verdicts on fragments in document order. First in a part of a bucket is not yet first."""
+    """Findings in fragments in document order. First in a part of a bucket is not yet first."""
     data, windows = fragments["content"].ravel(), fragments["windows"].astype(np.int64)
     suffixes = ranges(np.arange(len(fragments)) * fragments["content"].shape[1], windows)
     # Within a bucket, only windows with the anchor at the same offset can be equal.

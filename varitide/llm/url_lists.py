@@ -39,7 +39,7 @@ def _pattern(labels: Column, segments: Column) -> Column:
 
 
 def _visit() -> list[Column]:
-    """All that a capture's verdict depends on, without nulls."""
+    """All that a capture's decision depends on, without nulls."""
     fetched_at = F.unix_micros(F.col("fetched_at").try_cast("timestamp"))
     return [
         F.coalesce("url", F.lit("")).alias("address"),
@@ -84,7 +84,7 @@ def _precedence() -> Column:
     return F.array_position(F.lit(list(ACTIONS)), F.col("action"))
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
+def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Evaluate every capture (``url``, ``fetched_at``) against the entries active at its fetch.
 
     Of the active entries that cover the URL, the one with the longest host decides, then the one
@@ -94,7 +94,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     A null, empty or hostless URL is not blocked, and neither is anything by an empty list. Without
     a fetch time a capture is judged by the lists' latest state. URLs of any length are matched
-    whole, repeated rows each get their verdict, and an empty table gives no rows.
+    whole, repeated rows each get their decision, and an empty table gives no rows.
     """
     intervals = stage(validity_intervals(entries))
     probes = _probes(stage(captures.select(_visit()).distinct()), intervals)
@@ -102,16 +102,16 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     rank = F.struct(
         F.size(_labels("pattern")), F.size(_segments("pattern")), _precedence(), "list_name"
     )
-    verdicts = active.groupBy("address", "moment").agg(F.max_by("entry", rank).alias("entry"))
+    decisions = active.groupBy("address", "moment").agg(F.max_by("entry", rank).alias("entry"))
     packed = captures.select(*_visit(), F.struct("*").alias("capture"))
-    return lookup_join(packed, verdicts, ["address", "moment"], "left").select(
+    return lookup_join(packed, decisions, ["address", "moment"], "left").select(
         "capture", F.col("entry.action").eqNullSafe("block").alias("blocked"), "entry"
     )
 
 
 def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """The captures that `judge_captures` lets pass, with all their columns."""
-    return judge_captures(captures, entries).where("NOT blocked").select("capture.*")
+    """The captures that `evaluate_captures` lets pass, with all their columns."""
+    return evaluate_captures(captures, entries).where("NOT blocked").select("capture.*")
 
 
 def _probes(visits: DataFrame, intervals: DataFrame) -> DataFrame:
