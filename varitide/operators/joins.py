@@ -6,15 +6,17 @@ and only once a partition is very large. These joins split it in the plan, in an
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varitide.runtime import measure_for_broadcast
+from varitide.schema import quoted
 
-# So many of the largest keys are salted. Any other key holds under 0.01% of the rows.
-HOT_KEYS = 10_000
+# So many of the largest keys are salted. Any other key holds under 0.1% of the rows.
+HOT_KEYS = 1000
 ROWS_PER_SALT = 128
 _SALTS_PER_PARTITION = 4
 
@@ -56,27 +58,21 @@ def salted_join(
         size: The lookup's column with each key's number of rows. The lookup is then read twice.
             Without it the rows are read twice, once to count them.
     """
-    key_hash = F.xxhash64(*on)
-    if size:
-        sizes = lookup.select(key_hash.alias("_key_hash"), F.col(size).alias("count"))
-    else:
-        sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+    key_hash = f"xxhash64({', '.join(map(quoted, on))})"
+    sizes = lookup.selectExpr(key_hash, size) if size else rows.groupBy(F.expr(key_hash)).count()
+    largest = sizes.toDF("hash", "size").where(F.col("size") > ROWS_PER_SALT)
     most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(
-        sizes.where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(HOT_KEYS)
-        .groupBy("_key_hash")
-        .agg(F.least(F.ceil(F.sum("count") / ROWS_PER_SALT), F.lit(most)).alias("_salts"))
-    )
+    tiers = defaultdict(list)
+    for value, count in largest.orderBy(F.desc("size"), "hash").take(HOT_KEYS):
+        tiers[min(2 ** (count // ROWS_PER_SALT).bit_length(), most)].append(f"{value}L")
+    if not tiers:
+        return rows.join(lookup, list(on), how)
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
-
-    is_hot = F.col("_salts").isNotNull()
-    one_salt = F.pmod(F.xxhash64(F.struct("*").cast("string")), "_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    left = with_salts(rows).withColumn("_salt", F.when(is_hot, one_salt).otherwise(0))
-    right = with_salts(lookup).withColumn("_salt", every_salt)
-    left, right = (side.drop("_key_hash", "_salts") for side in (left, right))
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    # As text, a long list of hashes takes one call to the JVM and not one each.
+    salts = F.coalesce(
+        *[F.when(F.expr(f"{key_hash} IN ({', '.join(tier)})"), n) for n, tier in tiers.items()]
+    )
+    one_salt = F.pmod(F.xxhash64(F.struct("*").cast("string")), salts)
+    left = rows.withColumn("_salt", F.when(salts.isNotNull(), one_salt).otherwise(0))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(salts, F.lit(1)) - 1))
+    return left.join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")
