@@ -48,8 +48,9 @@ def group_exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
     texts = keyed(docs)
     sha256 = F.sha2(_normalised(), 256).alias("text_sha256")
     digests = stage(texts.select("doc_id", *KEY, row_number(), sha256))
+    # Suspects grow with the corpus, so they are never broadcast: a trial runs the real plan.
     groups = stage(
-        texts.join(_suspects(digests, spare_bits), KEY)
+        texts.join(_suspects(digests, spare_bits).hint("merge"), KEY)
         .groupBy(_normalised().alias("text"))
         .agg(F.count("*").alias("copies"), F.min(seniority()).alias("first"))
         .select(F.sha2("text", 256).alias("text_sha256"), "copies", "first")
