@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from varitide.llm.arrays import bytes_of, changes, grouped_chunks
 
@@ -40,8 +41,9 @@ def pack(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards[order[first]], "records": parcels})
 
 
-def delivered(parcels: DataFrame) -> DataFrame:
-    return parcels.repartition("shard").sortWithinPartitions("shard")
+def delivered(parcels: DataFrame, tasks: int) -> DataFrame:
+    """Deal the shards to the tasks in turn. Hashing so few keys would load them unevenly."""
+    return parcels.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions("shard")
 
 
 def unpack(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:

@@ -107,25 +107,28 @@ def remove_repeated_strings(
 
 def _sweep(pieces: DataFrame, current: _Pass) -> DataFrame:
     """The stretches found to repeat, and with their ``content`` those that are still open."""
-    current = current._replace(shards=_shards_for(pieces, current))
-    sightings = delivered(pieces.mapInArrow(partial(_send_sightings, current), PARCEL_SCHEMA))
+    tasks, shards = _tasks_and_shards(pieces, current)
+    current = current._replace(shards=shards)
+    sightings = pieces.mapInArrow(partial(_send_sightings, current), PARCEL_SCHEMA)
     schema = ", ".join(f"{name} long" for name in _SIGHTING.names)
-    shared = stage(sightings.mapInArrow(_keep_shared, schema))
+    shared = stage(delivered(sightings, tasks).mapInArrow(_keep_shared, schema))
     crowds = shared.where(F.col("copies") > current.bucket_size).select("anchor", "copies")
     crowds = crowds.orderBy(F.desc("copies"), "anchor").limit(_MOST_DEALT_ANCHORS).toArrow()
     anchors, copies = (column.to_numpy() for column in crowds.sort_by("anchor").columns)
     wanted = shared.groupBy(_PIECE).agg(F.collect_set("run").alias("runs"))
     send = partial(_send_fragments, current, anchors, copies)
     fragments = pieces.dropDuplicates(_PIECE).join(wanted, _PIECE).mapInArrow(send, PARCEL_SCHEMA)
-    return stage(delivered(fragments).mapInArrow(partial(_sort_shards, current), _FINDING_SCHEMA))
+    sort = partial(_sort_shards, current)
+    return stage(delivered(fragments, tasks).mapInArrow(sort, _FINDING_SCHEMA))
 
 
-def _shards_for(pieces: DataFrame, current: _Pass) -> int:
-    """Enough for each to fit a task's memory and, unless there is little to do, for every task."""
+def _tasks_and_shards(pieces: DataFrame, current: _Pass) -> tuple[int, int]:
+    """The usual number of tasks unless there is little to do, and shards that fit their memory."""
     windows = F.greatest(F.length("content") - current.window + 1, F.lit(0))
     runs = 2 * (pieces.agg(F.sum(windows)).first()[0] or 0) // (current.choices + 1)
-    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return 1 + max(runs // _RUNS_PER_SHARD, min(2 * tasks, runs // _FEWEST_RUNS_PER_SHARD))
+    usual = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(usual, runs // _FEWEST_RUNS_PER_SHARD + 1)
+    return tasks, tasks * (runs // (tasks * _RUNS_PER_SHARD) + 1)
 
 
 def _send_sightings(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
