@@ -98,11 +98,8 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     intervals = stage(validity_intervals(entries))
     probes = _probes(stage(captures.select(_visit()).distinct()), intervals)
-    active = _as_of(stage(probes), intervals).select("address", "moment", "entry", "entry.*")
-    rank = F.struct(
-        F.size(_labels("pattern")), F.size(_segments("pattern")), _precedence(), "list_name"
-    )
-    decisions = active.groupBy("address", "moment").agg(F.max_by("entry", rank).alias("entry"))
+    active = _as_of(stage(probes), intervals).groupBy("address", "moment")
+    decisions = active.agg(F.max_by("entry", "entry.rank").dropFields("rank").alias("entry"))
     packed = captures.select(*_visit(), F.struct("*").alias("capture"))
     return lookup_join(packed, decisions, ["address", "moment"], "left").select(
         "capture", F.col("entry.action").eqNullSafe("block").alias("blocked"), "entry"
@@ -140,7 +137,9 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     Probes and intervals are sorted into one timeline per listing, along which the latest interval
     is carried forward. The work is linear however often a pattern is visited or relisted.
     """
-    entry = F.struct("valid_from", "valid_to", *_LISTING, "action").alias("entry")
+    depths = [F.size(parts("pattern")) for parts in (_labels, _segments)]
+    rank = F.struct(*depths, _precedence(), "list_name").alias("rank")
+    entry = F.struct("valid_from", "valid_to", *_LISTING, "action", rank).alias("entry")
     openings = intervals.select(*_LISTING, F.unix_micros("valid_from").alias("moment"), entry)
     timeline = openings.unionByName(probes, allowMissingColumns=True)
     # An opening has no address, and so precedes the probes of the same moment.
