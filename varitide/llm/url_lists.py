@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from varitide.operators.joins import lookup_join
 from varitide.operators.ordering import Running, runs, with_running
-from varitide.runtime import stage
+from varitide.runtime import materialize, spread, stage
 
 # Of entries with the same date, the one that comes later here takes effect.
 ACTIONS = ("remove", "allow", "block")
@@ -97,7 +97,7 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     whole, repeated rows each get their decision, and an empty table gives no rows.
     """
     intervals = stage(validity_intervals(entries))
-    probes = _probes(stage(captures.select(_visit()).distinct()), intervals)
+    probes = _probes(spread(materialize(captures.select(_visit()).distinct())), intervals)
     active = _as_of(stage(probes), intervals).groupBy("address", "moment")
     decisions = active.agg(F.max_by("entry", "entry.rank").dropFields("rank").alias("entry"))
     packed = captures.select(*_visit(), F.struct("*").alias("capture"))
