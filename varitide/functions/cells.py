@@ -27,7 +27,9 @@ _VALUE_OF_TYPE = {
 
 def blank_null_tokens(cell: Column) -> Column:
     """The cell, or null if it is one of `NULL_TOKENS`."""
-    return F.when(~cell.isin(*NULL_TOKENS), cell)
+    # One literal is one call to the JVM, and unlike a set a list doesn't hash the long cells.
+    tokens = F.split(F.lit("\t".join(NULL_TOKENS)), "\t")
+    return F.when(~F.array_contains(tokens, cell), cell)
 
 
 def parse_cell(cell: Column, field: Field) -> Column:
