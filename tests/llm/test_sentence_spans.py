@@ -30,6 +30,10 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return [results[row] for row in rows]
 
 
+def unpunctuated(seed: int, words: int) -> str:
+    return prose(seed, words).replace(".", "")
+
+
 def test_sentences_add_up_to_the_text():
     parts = ["\n", "Version 1.5 works. ", 'He said "stop!"  ', "No stop\n\n", "终于。", "So... ", "x"]
     assert split_sentences("".join(parts)) == parts
@@ -53,8 +57,26 @@ def test_short_phrases_may_repeat_but_one_long_sentence_may_not(spark):
     assert texts == {1: rows[0][1], 2: rows[1][1].replace(f"{sentence} ", "")}
 
 
+def test_text_without_punctuation_is_cut_alike_wherever_it_stands():
+    passage = unpunctuated(1, 60)
+    for text in (passage, f" {unpunctuated(2, 33)}\t{passage.upper()}  {unpunctuated(3, 7)} "):
+        clauses = split_sentences(text)
+        assert "".join(clauses) == text
+        assert set(split_sentences(passage)[1:-1]) < {clause.lower() for clause in clauses}
+
+
+def test_passages_without_punctuation_go_and_their_surroundings_stay(spark):
+    passages = [unpunctuated(n, 51) for n in range(100)]
+    own = [(unpunctuated(1000 + n, 5 + n % 40), unpunctuated(2000 + n, 30)) for n in range(200)]
+    rows = [(n, f"{before} {passages[n % 100]} {after}") for n, (before, after) in enumerate(own)]
+    for doc_id, text, _, n_removed in rows_of(remove_repeated_spans(documents(spark, rows))):
+        assert (n_removed > 0) == (doc_id >= 100) == (text != rows[doc_id][1])
+        assert text.startswith(own[doc_id][0]) and text.endswith(own[doc_id][1])
+
+
 def test_odd_rows_and_a_passage_in_every_document(spark, as_if_large):
     rows = odd_rows() + [(i, f"{prose(i, 18)} {prose(-1000, 27)}") for i in range(300)]
+    rows += [(700, "again " * 3000), (701, "to and fro " * 500)]
     result = remove_repeated_spans(documents(spark, rows)).drop("text")
     assert_same_rows(result, brute_force(rows))
 

@@ -11,6 +11,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,10 @@ from varitide.runtime import stage
 
 # A line break, an ideographic stop, or a stop and a few other marks before white space.
 _SENTENCE_END = re.compile(r"[.!?…。！？\n](?:(?<=[。！？\n])\s*|[^\w\s]{0,8}\s+)")
+_WORD = re.compile(r"\S+")
+# A longer sentence is taken for text without punctuation, and is cut into clauses.
+LONGEST_SENTENCE = 50
+_CLAUSE_REACH = 2
 _SPAN = ["span_high", "span_low"]
 _SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, stop int, span_high long, span_low long"
 _DIGEST_BYTES = 16
@@ -65,9 +70,32 @@ class SpanRule:
 
 
 def split_sentences(text: str) -> list[str]:
-    """The sentences, each with the white space after it, so that they add up to the text."""
+    """The sentences, each with the white space after it, so that they add up to the text.
+
+    More than `LONGEST_SENTENCE` words without an end, as in transcripts, count as their clauses.
+    """
     ends = [0, *[match.end() for match in _SENTENCE_END.finditer(text)], len(text)]
-    return [text[start:stop] for start, stop in pairwise(ends) if start < stop]
+    sentences = []
+    for start, stop in pairwise(ends):
+        sentence = text[start:stop]
+        if stop - start > 2 * LONGEST_SENTENCE and len(sentence.split()) > LONGEST_SENTENCE:
+            sentences += _clauses(sentence)
+        elif sentence:
+            sentences.append(sentence)
+    return sentences
+
+
+def _clauses(sentence: str) -> list[str]:
+    """Cut before each word whose hash is the least of those around it: about every fifth.
+
+    A cut depends on the nearby words alone, so a passage is cut alike wherever it stands.
+    """
+    starts = np.fromiter((word.start() for word in _WORD.finditer(sentence)), np.int64)
+    words = (word.casefold().encode() for word in _WORD.findall(sentence))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+    around = sliding_window_view(hashes, 2 * _CLAUSE_REACH + 1)
+    opens = np.flatnonzero(around[:, _CLAUSE_REACH] == around.min(axis=1)) + _CLAUSE_REACH
+    return [sentence[start:stop] for start, stop in pairwise([0, *starts[opens].tolist(), None])]
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
