@@ -9,8 +9,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
+from tests.llm import layouts
 from tests.llm.corpus import documents, prose, supplied
 from varitide.llm import queries
 from varitide.llm.boosted_trees import fit_trees
@@ -25,6 +28,8 @@ BODY = (
     '<div class="adSlot">Buy two boats and get a third one free, this week only.</div>'
     f"<h2>Slack <em>water</em></h2><p>{ARTICLE[4]}<script>show('<p>no</p>')</script><p>Yes.</p>"
 )
+TAGS = "a article div h1 li my-box p span td tr".split()
+MARKS = ["<{}>", "</{}>", "<{}/>", "<{} class=share>"]
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/a>About us</a></ul>"
 PAGES = [
     f"<title>Tides</title><header>{MENU}</header><main><article>{BODY}</article>"
@@ -58,6 +63,24 @@ def test_blocks_survive_broken_markup():
     assert blocks == ["a", "b c de", "<f!", "g", "h", "i", "j &am", "k\ufffd"]
 
 
+def test_inline_furniture_does_not_split_its_block():
+    page = (
+        "<p>a <span hidden>no <span>no</span></span>b<img class=ad> <ins class=ad>no</ins>c "
+        "<a class=sponsored>d</a> <span class=legal>e</span><p>f<span hidden>never closed</p>g"
+    )
+    assert list(filter(None, Forest([page]).texts)) == ["a b c d e", "f", "g"]
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(MARKS), st.sampled_from(TAGS)), max_size=30))
+def test_any_nesting_gives_a_tree_with_every_word_in_order(marks):
+    page = "".join(f"{mark.format(tag)} {place} " for place, (mark, tag) in enumerate(marks))
+    forest = Forest([page])
+    assert " ".join(forest.texts).split() == list(map(str, range(len(marks))))
+    assert (forest.stop <= forest.stop[forest.parent]).all()
+    assert np.isfinite(forest.features()).all()
+
+
 def test_boosting_learns_an_interaction():
     columns = np.random.default_rng(0).random((4, 4000))
     labels = (columns[0] > 0.3) ^ (columns[1] > 0.6)
@@ -82,6 +105,11 @@ def test_furniture_that_the_supplied_pages_lack_is_removed(spark, model):
     assert extracted(spark, model, PAGES) == ["\n".join(ARTICLE)] * 2
 
 
+def test_common_layouts_give_exactly_the_article(spark, model):
+    texts = dict(zip(layouts.LAYOUTS, extracted(spark, model, list(layouts.LAYOUTS.values()))))
+    assert texts == dict.fromkeys(layouts.LAYOUTS, layouts.ARTICLE)
+
+
 def test_accuracy_on_unseen_layouts(spark, model):
     articles = [[prose(20 * n + i, 4 + 9 * i) for i in range(2 + n % 9)] for n in range(200)]
     texts = extracted(spark, model, [random_page(blocks, n) for n, blocks in enumerate(articles)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -19,7 +20,8 @@ _KINDS = {
     "text": "",
     "box": "body center details dialog div fieldset hgroup section",
     "paragraph": "address blockquote p pre summary",
-    "heading": "h1 h2 h3 h4 h5 h6",
+    "headline": "h1",
+    "heading": "h2 h3 h4 h5 h6",
     "list": "dl menu ol ul",
     "item": "dd dt li",
     "table": "caption table tbody td tfoot th thead tr",
@@ -27,7 +29,12 @@ _KINDS = {
     "landmark": "article aside footer form header main nav",
 }
 _KIND_OF = {tag: kind for kind, tags in enumerate(_KINDS.values()) for tag in tags.split()}
-_UNSEEN = set("button iframe noscript script select style svg template textarea title".split())
+# Elements whose content is a control, a fallback or no text at all, and those without content.
+_UNSEEN = set(
+    "audio button canvas datalist iframe noframes noscript object script select style svg template "
+    "textarea title video".split()
+)
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag closes, beside a paragraph.
 _CLOSES = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 
@@ -47,24 +54,49 @@ CUES = {
 }
 _CUE_BIT = {token: 1 << bit for bit, tokens in enumerate(CUES.values()) for token in tokens.split()}
 _LABEL_BIT = 1 << len(CUES)
+FURNITURE = tuple(cue for cue in CUES if cue not in ("landmark", "content"))
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name with one of these tokens tells a state or a topic, such as "has-comments" or "tag-legal".
+_QUALIFIERS = set("category disabled enabled has no tag topic with without".split())
+# A cue may be run together with a place before it or a kind of container after it.
+_COMPOUND = re.compile(
+    rf"(?:bottom|left|main|page|right|site|sub|top|user)?({'|'.join(_CUE_BIT)})"
+    r"(?:area|bar|block|box|container|links|list|section|slot|wrap|wrapper)?"
+)
 # Nine digits are beyond Unicode already, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{10})0*([0-9]{1,9})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-def _cue_bits(tag: str, attributes: dict[str, str | None]) -> int:
-    bits = _CUE_BIT.get(tag, 0)
-    for name, value in attributes.items():
+def _bits_of(*cues: str) -> int:
+    return sum(1 << list(CUES).index(cue) for cue in cues)
+
+
+_FURNITURE_BITS, _ADVERT_BIT = _bits_of(*FURNITURE), _bits_of("advert")
+
+
+@lru_cache(2**12)
+def _named_cues(names: str) -> int:
+    bits = 0
+    for name in names.split():
+        tokens = [token.lower() for token in _TOKEN.findall(name)]
+        if _QUALIFIERS.isdisjoint(tokens):
+            for match in filter(None, map(_COMPOUND.fullmatch, tokens)):
+                bits |= _CUE_BIT[match[1]]
+    return bits
+
+
+def _cue_bits(tag: str, attributes: list[tuple[str, str | None]]) -> int:
+    bits = _named_cues(tag)
+    for name, value in attributes:
         if name in ("class", "id", "role", "itemprop"):
-            for token in _TOKEN.findall(value or ""):
-                bits |= _CUE_BIT.get(token.lower(), 0)
+            bits |= _named_cues(value or "")
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
             bits |= _CUE_BIT["hidden"]
         elif name == LABEL_ATTRIBUTE:
             bits |= _LABEL_BIT
-    # The body's classes describe the whole layout, such as "has-sidebar".
-    return bits & _LABEL_BIT if tag == "body" else bits
+    # The classes of these two describe the whole layout.
+    return bits & _LABEL_BIT if tag in ("html", "body") else bits
 
 
 class _TreeBuilder(HTMLParser):
@@ -86,18 +118,13 @@ class _TreeBuilder(HTMLParser):
         if self._unseen or tag in _UNSEEN:
             self._unseen[tag] += 1
         elif tag in _KIND_OF:
-            self._end_block()
-            while self._open[-1][0] in ("p", *_CLOSES.get(tag, "").split()):
-                self._close_through(self._open[-1][0])
-            self._add(_KIND_OF[tag], _cue_bits(tag, dict(attrs)), "")
-            self._open.append((tag, len(self.nodes) - 1))
-            self._open_tags[tag] += 1
-        elif tag == "a":
-            self._link_depth = len(self._open)
+            self._open_block(tag, _KIND_OF[tag], _cue_bits(tag, attrs))
         elif tag == "br":
             self._pieces.append(" ")
         elif tag == "hr":
             self._end_block()
+        elif tag not in _VOID:
+            self._open_inline(tag, _cue_bits(tag, attrs))
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen[tag]:
@@ -119,6 +146,29 @@ class _TreeBuilder(HTMLParser):
         # Browsers read ``<![...`` as a comment; the standard parser fails on most such marks.
         return self.parse_bogus_comment(i, report)
 
+    def _open_block(self, tag: str, kind: int, cues: int) -> None:
+        self._end_block()
+        while self._open[-1][0] in ("p", *_CLOSES.get(tag, "").split()):
+            self._close_through(self._open[-1][0])
+        self._add(kind, cues, "")
+        self._open.append((tag, len(self.nodes) - 1))
+        self._open_tags[tag] += 1
+
+    def _open_inline(self, tag: str, cues: int) -> None:
+        """Furniture between blocks becomes a node. In running text it must not split the block."""
+        if cues & _FURNITURE_BITS:
+            in_container = self.nodes[self._open[-1][1]][3] in (_KIND_OF["div"], _KIND_OF["main"])
+            if in_container and not any(map(str.strip, reversed(self._pieces))):
+                self._open_block(tag, _KIND_OF["div"], cues)
+            elif cues & _CUE_BIT["hidden"] or cues & _ADVERT_BIT and tag != "a":
+                self._unseen[tag] += 1
+                return
+        elif self._open_tags[tag]:
+            # Or else its end tag would close the node of the same name around it.
+            self._open_block(tag, _KIND_OF["div"], cues)
+        if tag == "a":
+            self._link_depth = len(self._open)
+
     def _add(self, kind: int, cues: int, text: str) -> None:
         linked = min(self._linked, len(text))
         parent, stop = self._open[-1][1], len(self.nodes) + 1
@@ -157,6 +207,19 @@ class Forest:
         self.parent, self.stop = table[:2] + self.root
         self.depth, self.kind, self._cues, self._linked = table[2:]
         self.chars = np.array([len(text) for text in self.texts])
+        self._cues[self._wrappers()] &= ~_FURNITURE_BITS
+
+    def _wrappers(self) -> np.ndarray:
+        """The nodes around the article, which may be named for what else they hold.
+
+        They have most of the text, all landmarks, and a headline if the page has one.
+        """
+        chars, headlines = self.below(self.chars), self.below(self.kind == _KIND_OF["h1"])
+        landmarks = self.below(self.hints_at("landmark") & ~self.hints_at(*FURNITURE))
+        # Reader comments are often marked up as articles.
+        by_landmark = (headlines[self.root] == 0) & (landmarks > 0) & ~self.hints_at("comments")
+        holds_most = (2 * chars > chars[self.root]) & (landmarks == landmarks[self.root])
+        return holds_most & ((headlines > 0) | by_landmark)
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """The sum over each node's subtree."""
@@ -169,7 +232,7 @@ class Forest:
         return np.cumsum(flags - ended) > 0
 
     def hints_at(self, *cues: str) -> np.ndarray:
-        return self._cues & sum(1 << list(CUES).index(cue) for cue in cues) > 0
+        return self._cues & _bits_of(*cues) > 0
 
     def labelled(self) -> np.ndarray:
         return self._cues & _LABEL_BIT > 0
@@ -197,10 +260,11 @@ class Forest:
         for ancestor in (self.parent, self.parent[self.parent]):
             rows += [self.kind[ancestor], links[ancestor], share[ancestor], prose[ancestor]]
         rows += [self.within(self.hints_at(cue)) for cue in CUES]
-        # A wrapper around the article may be named for what else it holds.
-        wraps = self.below(self.hints_at("landmark")) > self.hints_at("landmark")
-        furniture = self.within(self.hints_at(*list(CUES)[2:]) & ~(wraps & (share > 0.5)))
+        furniture = self.within(self.hints_at(*FURNITURE))
         central = self.within(self.hints_at("landmark", "content")) & ~furniture
         rows += [density(self.chars * furniture), density(self.chars * central)]
-        rows += [rows[-1][self.root], self.within(self.hints_at(*list(CUES)[4:]))]
+        rows += [rows[-1][self.root], self.within(self.hints_at(*FURNITURE[2:]))]
+        # The smallest elements that hold a headline and a fair part of the text with it.
+        headed = (self.below(self.kind == _KIND_OF["h1"]) > 0) & (blocks > 2) & (share > 0.1)
+        rows += [self.within(headed & (self.below(headed) == 1)), headed]
         return np.array(rows, np.float32)

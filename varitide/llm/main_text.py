@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from varitide.llm.arrays import chunks
 from varitide.llm.boosted_trees import BoostedTrees, fit_trees
 from varitide.llm.documents import whole_text
-from varitide.llm.dom import CUES, Forest
-from varitide.llm.page_layouts import random_page
+from varitide.llm.dom import FURNITURE, Forest
+from varitide.llm.page_layouts import random_page, with_short_blocks
 
 NODES_PER_TRAINING_PAGE = 400
 _LAYOUTS_PER_PAGE = 2
 _BLOCKS_PER_LAYOUT = 16
 _FEWEST_TRAINING_PAGES = 100
-_FURNITURE = [cue for cue in CUES if cue not in ("landmark", "content", "header")]
+# An article's own header holds its headline.
+_NEVER_MAIN = [cue for cue in FURNITURE if cue != "header"]
 _FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit."
 
 
@@ -97,7 +98,7 @@ def _extract(model: BoostedTrees, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _main_blocks(forest: Forest) -> np.ndarray:
     marked = forest.within(forest.labelled())
     by_landmark = forest.within(forest.hints_at("landmark"))
-    by_landmark &= ~forest.within(forest.hints_at(*_FURNITURE))
+    by_landmark &= ~forest.within(forest.hints_at(*_NEVER_MAIN))
     return (forest.chars > 0) & np.where(forest.below(marked)[forest.root], marked, by_landmark)
 
 
@@ -116,7 +117,8 @@ def _label_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pages = [page["html"]] if blocks else []
             blocks = blocks or _filler(random)
             seeds = random.integers(2**62, size=_LAYOUTS_PER_PAGE).tolist()
-            forest = Forest([*pages, *[random_page(blocks, seed) for seed in seeds]])
+            pages += [random_page(with_short_blocks(blocks, seed + 1), seed) for seed in seeds]
+            forest = Forest(pages)
             nodes = random.permutation(len(forest.texts))[:NODES_PER_TRAINING_PAGE]
             yield pa.record_batch(
                 {

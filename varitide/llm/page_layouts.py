@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from html import escape
+from itertools import groupby
 from random import Random
 
 from varitide.llm.dom import CUES, LABEL_ATTRIBUTE
@@ -20,6 +21,19 @@ _TAG_OF_CUE = {
     "sidebar": "aside",
     "form": "form",
 }
+_SHORT_WORDS = 5
+# The element around a run of short blocks, and each one's own markup.
+_LISTINGS = [("ul", "<li>{}</li>"), ("ol", "<li><p>{}</li>"), ("table", "<tr><td>{}</tr>")]
+
+
+def with_short_blocks(blocks: Sequence[str], seed: int) -> list[str]:
+    """The article with runs of a few of its words in between, as lists and tables have them."""
+    random, words, mixed = Random(seed), " ".join(blocks).split(), []
+    for block in blocks:
+        run = random.randint(1, 4) if random.random() < 0.2 else 0
+        lengths = [random.randint(1, _SHORT_WORDS) for _ in range(run)]
+        mixed += [block, *[" ".join(random.choices(words, k=length)) for length in lengths]]
+    return mixed
 
 
 def random_page(blocks: Sequence[str], seed: int) -> str:
@@ -38,6 +52,8 @@ class _Layout:
         column = self.article() + self.maybe(self.teasers) + self.maybe(self.comments)
         parts = [self.wrap(column), self.maybe(self.sidebar), self.maybe(self.advert)]
         self.random.shuffle(parts)
+        if self.style != "semantic" and self.random.random() < 0.2:
+            parts = ["<table><tr>", *[f"<td>{part}</td>" for part in parts], "</tr></table>"]
         before = self.maybe(self.notice) + top + self.maybe(self.menu) + self.maybe(self.advert)
         bottom = self.box("footer", self.prose(4, 20) + self.maybe(self.links))
         body = before + self.wrap("".join(parts)) + self.maybe(self.form) + bottom
@@ -104,20 +120,34 @@ class _Layout:
         thread = self.maybe(self.heading) + self.several(comment, 5)
         return self.box("comments", thread, always_hinted)
 
+    def listing(self, blocks: Sequence[str]) -> str:
+        outer, item = self.random.choices(_LISTINGS, [3, 1, 2])[0]
+        return f"<{outer} {LABEL_ATTRIBUTE}>{''.join(map(item.format, blocks))}</{outer}>"
+
+    def paragraph(self, block: str) -> str:
+        """One block of the article, at times with furniture after it."""
+        first, _, rest = block.partition(" ")
+        if len(rest) > 80 and self.random.random() < 0.2:
+            block = f"<a>{first}</a> {rest}"
+        tags = ["p", "h2", "div", "pre", "blockquote p", "ul li", "table tr td"]
+        weights = [24, 1 if len(rest) > 80 else 12, 1, 1, 3, 1, 1]
+        for tag in reversed(self.random.choices(tags, weights)[0].split()):
+            block = f"<{tag} {LABEL_ATTRIBUTE}>{block}</{tag}>"
+        intruder = self.random.choice([self.advert, self.advert, self.notice, self.form])
+        return block + self.maybe(lambda: intruder(True), 0.08) + self.maybe(self.teasers, 0.02)
+
+    def section(self, parts: Sequence[str]) -> str:
+        depth = self.random.choice([0, 0, 0, 1, 2, 3])
+        return "<div>" * depth + "".join(parts) + "</div>" * depth
+
     def article(self) -> str:
         body = []
-        for block in self.blocks[1:]:
-            tags = self.random.choices(
-                ["p", "div", "h2", "pre", "blockquote p", "ul li", "table tr td"], [24] + [1] * 6
-            )[0].split()
-            first, _, rest = block.partition(" ")
-            if len(rest) > 80 and self.random.random() < 0.2:
-                block = f"<a>{first}</a> {rest}"
-            body += [f"<{tag} {LABEL_ATTRIBUTE}>" for tag in tags]
-            body += [block, *[f"</{tag}>" for tag in reversed(tags)]]
-            intruder = self.random.choice([self.advert, self.advert, self.notice, self.form])
-            body += [self.maybe(lambda: intruder(True), 0.08), self.maybe(self.teasers, 0.02)]
-        headline, rest = f"<h1 {LABEL_ATTRIBUTE}>{self.blocks[0]}</h1>", "".join(body)
+        for is_short, run in groupby(self.blocks[1:], lambda text: text.count(" ") < _SHORT_WORDS):
+            as_list = is_short and self.random.random() < 0.6
+            body += [self.listing(list(run))] if as_list else map(self.paragraph, run)
+        headline = f"<h1 {LABEL_ATTRIBUTE}>{self.blocks[0]}</h1>"
+        cut = self.random.randint(0, len(body))
+        rest = self.section(body[:cut]) + self.section(body[cut:])
         headline = self.random.choice([headline, headline, self.box("header", headline)])
         rest = self.random.choice([rest, rest, self.box("content", rest)])
         ending = self.maybe(lambda: self.box("footer", self.links()), 0.2)
