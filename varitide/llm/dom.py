@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
-from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -75,7 +74,6 @@ def _bits_of(*cues: str) -> int:
 _FURNITURE_BITS, _ADVERT_BIT = _bits_of(*FURNITURE), _bits_of("advert")
 
 
-@lru_cache(2**12)
 def _named_cues(names: str) -> int:
     bits = 0
     for name in names.split():
@@ -87,7 +85,7 @@ def _named_cues(names: str) -> int:
 
 
 def _cue_bits(tag: str, attributes: list[tuple[str, str | None]]) -> int:
-    bits = _named_cues(tag)
+    bits = _named_cues(tag) if "-" in tag else _CUE_BIT.get(tag, 0)
     for name, value in attributes:
         if name in ("class", "id", "role", "itemprop"):
             bits |= _named_cues(value or "")
