@@ -1,9 +1,16 @@
 from __future__ import annotations
 
+import re
+from itertools import pairwise
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, in_document_order, odd_rows, prose, supplied
 from varitide.llm import queries
-from varitide.llm.sentence_spans import remove_repeated_spans, split_sentences
+from varitide.llm.sentence_spans import remove_repeated_spans
+from varitide.llm.sentences import Sentences, split_sentences
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
@@ -39,6 +46,18 @@ def test_sentences_add_up_to_the_text():
     assert split_sentences("".join(parts)) == parts
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("aß_İ\u0345Ⓐ.!。) \t\n\xa0\0", max_size=20), max_size=4))
+def test_texts_are_cut_as_a_pattern_cuts_each_alone_in_any_case(texts):
+    end = re.compile(r"(?=([。\n]\s*|[.!][.!。)\0]{0,8}\s+))")
+    together = Sentences(texts)
+    for text, (first, last) in zip(texts, pairwise(together.firsts)):
+        expected = sorted({0, len(text), *[match.end(1) for match in end.finditer(text)]})
+        assert list(together.bounds[first : last + 1] - together.bounds[first]) == expected
+    folded = Sentences([text.casefold() for text in texts])
+    assert list(folded.words_before) == list(together.words_before)
+
+
 def test_only_later_copies_of_a_passage_go(spark):
     passage, before, after = prose(1, 54), prose(2, 30), prose(3, 30)
     rows = [
@@ -76,7 +95,7 @@ def test_passages_without_punctuation_go_and_their_surroundings_stay(spark):
 
 def test_odd_rows_and_a_passage_in_every_document(spark, as_if_large):
     rows = odd_rows() + [(i, f"{prose(i, 18)} {prose(-1000, 27)}") for i in range(300)]
-    rows += [(700, "again " * 3000), (701, "to and fro " * 500)]
+    rows += [(700, "again " * 3000), (701, "to and fro " * 500), (702, "\n" + prose(702, 44, 22))]
     result = remove_repeated_spans(documents(spark, rows)).drop("text")
     assert_same_rows(result, brute_force(rows))
 

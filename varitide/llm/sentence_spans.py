@@ -2,33 +2,26 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varitide.llm.arrays import chunks, columns_at, distinct, offsets_of, owners_of
+from varitide.llm.arrays import changes, chunks, columns_at, distinct, offsets_of, owners_of, ranges
 from varitide.llm.documents import KEY, KEY_SCHEMA, keyed
+from varitide.llm.sentences import Sentences
 from varitide.operators.joins import salted_join
 from varitide.runtime import stage
 
-# A line break, an ideographic stop, or a stop and a few other marks before white space.
-_SENTENCE_END = re.compile(r"[.!?…。！？\n](?:(?<=[。！？\n])\s*|[^\w\s]{0,8}\s+)")
-_WORD = re.compile(r"\S+")
-# A longer sentence is taken for text without punctuation, and is cut into clauses.
-LONGEST_SENTENCE = 50
-_CLAUSE_REACH = 2
 _SPAN = ["span_high", "span_low"]
 _SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, stop int, span_high long, span_low long"
-_DIGEST_BYTES = 16
+# So much text is worked on at a time, which keeps its arrays in the processor's cache.
+_CHUNK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -50,7 +43,7 @@ class SpanRule:
         if self.sentences < 1:
             raise ValueError("a span needs at least one sentence")
 
-    def spans(self, words: np.ndarray, per_text: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def spans(self, words: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and stops of the spans, given each sentence's words and each text's sentences."""
         count, before, text = len(words), offsets_of(words), owners_of(per_text)
         first, after = np.arange(count), np.arange(count) + 1
@@ -69,39 +62,11 @@ class SpanRule:
         return np.divmod(distinct(starts[fits] * (count + 1) + stops[fits]), count + 1)
 
 
-def split_sentences(text: str) -> list[str]:
-    """The sentences, each with the white space after it, so that they add up to the text.
-
-    More than `LONGEST_SENTENCE` words without an end, as in transcripts, count as their clauses.
-    """
-    ends = [0, *[match.end() for match in _SENTENCE_END.finditer(text)], len(text)]
-    sentences = []
-    for start, stop in pairwise(ends):
-        sentence = text[start:stop]
-        if stop - start > 2 * LONGEST_SENTENCE and len(sentence.split()) > LONGEST_SENTENCE:
-            sentences += _clauses(sentence)
-        elif sentence:
-            sentences.append(sentence)
-    return sentences
-
-
-def _clauses(sentence: str) -> list[str]:
-    """Cut before each word whose hash is the least of those around it: about every fifth.
-
-    A cut depends on the nearby words alone, so a passage is cut alike wherever it stands.
-    """
-    starts = np.fromiter((word.start() for word in _WORD.finditer(sentence)), np.int64)
-    words = (word.casefold().encode() for word in _WORD.findall(sentence))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
-    around = sliding_window_view(hashes, 2 * _CLAUSE_REACH + 1)
-    opens = np.flatnonzero(around[:, _CLAUSE_REACH] == around.min(axis=1)) + _CLAUSE_REACH
-    return [sentence[start:stop] for start, stop in pairwise([0, *starts[opens].tolist(), None])]
-
-
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Remove every sentence of a span that also occurs earlier, in this or an earlier document.
 
     Spans are compared by 128-bit hashes, ignoring case and spacing, and are judged on the input.
+    Text without punctuation is compared by its clauses; see `varitide.llm.sentences`.
     Returns for each row ``doc_id``, the remaining ``text``, ``n_sentences`` and ``n_removed``.
 
     A null text is empty, and a text too short for a span stays as it is. Very long texts are
@@ -127,48 +92,49 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "text"):
-        per_text, words, digests = [], [], bytearray()
-        for text in chunk["text"].to_pylist():
-            sentences = split_sentences(text)
-            per_text.append(len(sentences))
-            for sentence in sentences:
-                parts = sentence.casefold().split()
-                words.append(len(parts))
-                digests += xxhash.xxh3_128_digest(" ".join(parts).encode())
-        starts, stops = rule.spans(np.array(words, np.int64), per_text)
-        bounds = zip((starts * _DIGEST_BYTES).tolist(), (stops * _DIGEST_BYTES).tolist())
-        hashes = b"".join([xxhash.xxh3_128_digest(digests[start:stop]) for start, stop in bounds])
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        sentences = Sentences([text.casefold() for text in chunk["text"].to_pylist()])
+        per_text = np.diff(sentences.firsts)
+        starts, stops = rule.spans(np.diff(sentences.words_before), per_text)
         rows = owners_of(per_text)[starts]
-        earlier = offsets_of(per_text)[rows]
         yield pa.record_batch(
             {
                 **columns_at(chunk, KEY, rows),
-                "start": (starts - earlier).astype(np.int32),
-                "stop": (stops - earlier).astype(np.int32),
-                **dict(zip(_SPAN, np.frombuffer(hashes, np.int64).reshape(-1, 2).T)),
+                "start": (starts - sentences.firsts[rows]).astype(np.int32),
+                "stop": (stops - sentences.firsts[rows]).astype(np.int32),
+                **dict(zip(_SPAN, sentences.digests(starts, stops))),
             }
         )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "text"):
-        results = map(_cut_text, chunk["text"].to_pylist(), chunk["cuts"].to_pylist())
-        columns = zip(("text", "n_sentences", "n_removed"), map(pa.array, zip(*results)))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], **dict(columns)})
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        texts = chunk["text"].to_pylist()
+        sentences = Sentences(texts)
+        rows = owners_of(chunk["cuts"].value_lengths().fill_null(0).to_numpy())
+        starts, stops = chunk["cuts"].flatten().flatten().to_numpy().reshape(-1, 2).T
+        removed = np.zeros(sentences.firsts[-1], bool)
+        removed[ranges(sentences.firsts[rows] + starts, stops - starts)] = True
+        for row in distinct(rows):
+            texts[row] = _remainder(sentences, removed, *sentences.firsts[row : row + 2])
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "text": texts,
+                "n_sentences": np.diff(sentences.firsts),
+                "n_removed": np.diff(offsets_of(removed)[sentences.firsts]),
+            }
+        )
 
 
-def _cut_text(text: str, cuts: list[list[int]] | None) -> tuple[str, int, int]:
-    sentences = split_sentences(text)
-    if not cuts:
-        return text, len(sentences), 0
-    removed = {index for start, stop in cuts for index in range(start, stop)}
+def _remainder(sentences: Sentences, removed: np.ndarray, first: int, last: int) -> str:
+    """The sentences from `first` up to `last` that stay."""
     kept = []
-    for goes, run in groupby(range(len(sentences)), removed.__contains__):
-        passage = "".join(sentences[index] for index in run)
-        if not goes:
+    for start, stop in pairwise([*(first + np.flatnonzero(changes(removed[first:last]))), last]):
+        passage = sentences.joined[sentences.bounds[start] : sentences.bounds[stop]]
+        if not removed[start]:
             kept.append(passage)
         elif kept and "\n" in passage and not kept[-1].endswith("\n"):
             # What stood on different lines stays on different lines.
             kept[-1] = kept[-1].rstrip() + "\n"
-    return "".join(kept), len(sentences), len(removed)
+    return "".join(kept)
