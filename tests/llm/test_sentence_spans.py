@@ -3,13 +3,14 @@ from __future__ import annotations
 import re
 from itertools import pairwise
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, in_document_order, odd_rows, prose, supplied
 from varitide.llm import queries
-from varitide.llm.sentence_spans import remove_repeated_spans
+from varitide.llm.sentence_spans import SpanRule, _hash_spans, remove_repeated_spans
 from varitide.llm.sentences import Sentences, split_sentences
 
 
@@ -93,6 +94,28 @@ def test_passages_without_punctuation_go_and_their_surroundings_stay(spark):
         assert text.startswith(own[doc_id][0]) and text.endswith(own[doc_id][1])
 
 
+def test_a_shared_run_of_one_or_two_words_goes_and_its_surroundings_stay(spark):
+    runs = ["again " * 60, "again " * 60, "tick tock " * 30, "tick tock " * 30]
+    own = [(unpunctuated(10 + n, 12), unpunctuated(20 + n, 12)) for n in range(len(runs))]
+    rows = [(n, f"{before} {runs[n]}{after}") for n, (before, after) in enumerate(own)]
+    result = remove_repeated_spans(documents(spark, rows))
+    texts = dict(rows_of(result.select("doc_id", "text")))
+    for doc_id, (before, after) in enumerate(own):
+        assert texts[doc_id].startswith(before) and texts[doc_id].endswith(after)
+    for later in (1, 3):
+        # Up to three words at either end of a run share a clause with its surroundings.
+        assert sum(word in runs[later].split() for word in texts[later].split()) <= 6
+    assert_same_rows(result.drop("text"), brute_force(rows))
+
+
+def test_a_longer_run_of_one_word_gives_no_more_rows_to_shuffle():
+    def span_rows(words: int) -> int:
+        batch = pa.record_batch({"doc_rank": [1], "doc_hash": [1], "text": ["again " * words]})
+        return sum(map(len, _hash_spans(SpanRule(), [batch])))
+
+    assert 1 < span_rows(100) == span_rows(10_000)
+
+
 def test_odd_rows_and_a_passage_in_every_document(spark, as_if_large):
     rows = odd_rows() + [(i, f"{prose(i, 18)} {prose(-1000, 27)}") for i in range(300)]
     rows += [(700, "again " * 3000), (701, "to and fro " * 500), (702, "\n" + prose(702, 44, 22))]

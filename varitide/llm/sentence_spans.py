@@ -12,7 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varitide.llm.arrays import changes, chunks, columns_at, distinct, offsets_of, owners_of, ranges
+from varitide.llm.arrays import (
+    changes,
+    chunks,
+    columns_at,
+    distinct,
+    offsets_of,
+    owners_of,
+    ranges,
+    runs_of,
+)
 from varitide.llm.documents import KEY, KEY_SCHEMA, keyed
 from varitide.llm.sentences import Sentences
 from varitide.operators.joins import salted_join
@@ -74,7 +83,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     come last. Further columns are ignored, and an empty table gives no rows.
     """
     texts = keyed(docs)
-    spans = stage(texts.drop("doc_id").mapInArrow(partial(_hash_spans, rule), _SPAN_SCHEMA))
+    found = stage(texts.drop("doc_id").mapInArrow(partial(_hash_spans, rule), _SPAN_SCHEMA))
+    spans, inner_repeats = found.where("span_high IS NOT NULL"), found.where("span_high IS NULL")
     place = F.struct(*KEY, "start")
     repeated = stage(
         spans.groupBy(_SPAN)
@@ -84,6 +94,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     cuts = stage(
         salted_join(spans, repeated, _SPAN, size="copies")
         .where(place != F.col("first"))
+        .select(*KEY, "start", "stop")
+        .unionByName(inner_repeats.drop(*_SPAN))
         .groupBy(KEY)
         .agg(F.collect_set(F.array("start", "stop")).alias("cuts"))
     )
@@ -92,19 +104,47 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _hash_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's first copy of every span, and without a hash what its later copies cover.
+
+    Those go whatever other documents hold, so they need not be compared with any.
+    """
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
         sentences = Sentences([text.casefold() for text in chunk["text"].to_pylist()])
         per_text = np.diff(sentences.firsts)
         starts, stops = rule.spans(np.diff(sentences.words_before), per_text)
-        rows = owners_of(per_text)[starts]
-        yield pa.record_batch(
-            {
-                **columns_at(chunk, KEY, rows),
-                "start": (starts - sentences.firsts[rows]).astype(np.int32),
-                "stop": (stops - sentences.firsts[rows]).astype(np.int32),
-                **dict(zip(_SPAN, sentences.digests(starts, stops))),
-            }
-        )
+        owners, digests = owners_of(per_text), sentences.digests(starts, stops)
+        new = _is_first_in_text(owners[starts], digests)
+        covered = _merged(owners[starts[~new]], starts[~new], stops[~new])
+        no_digests = [pa.nulls(len(covered[0]), pa.int64())] * len(_SPAN)
+        parts = [(starts[new], stops[new], digests[:, new]), (*covered, no_digests)]
+        for starts, stops, digests in parts:
+            rows = owners[starts]
+            yield pa.record_batch(
+                {
+                    **columns_at(chunk, KEY, rows),
+                    "start": (starts - sentences.firsts[rows]).astype(np.int32),
+                    "stop": (stops - sentences.firsts[rows]).astype(np.int32),
+                    **dict(zip(_SPAN, digests)),
+                }
+            )
+
+
+def _is_first_in_text(rows: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Which spans, given in order, have no earlier copy in their own text."""
+    order, is_first = np.lexsort(digests), np.empty(len(rows), bool)
+    high, low = digests[:, order]
+    is_first[order] = changes(high) | changes(low) | changes(rows[order])
+    return is_first
+
+
+def _merged(
+    rows: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and stops of the stretches that spans, given in order, cover in each text."""
+    opens, reach = changes(rows), np.maximum.accumulate(stops)
+    opens[1:] |= starts[1:] > reach[:-1]
+    firsts, lengths = runs_of(opens)
+    return starts[firsts], reach[firsts + lengths - 1]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

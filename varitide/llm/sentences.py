@@ -90,8 +90,8 @@ class Sentences:
     def _clause_openers(self, bounds: np.ndarray, words_before: np.ndarray) -> np.ndarray:
         """The words of overlong sentences whose hash is the least around: about every fifth.
 
-        That depends on the nearby words alone, so a passage is cut alike wherever it stands. Of
-        equal words only the first counts, so one word said over and over stays one clause.
+        That depends on the nearby words alone, so a passage is cut alike wherever it stands. All
+        words that tie for the least count, so one word said over and over is cut too.
         """
         long = np.flatnonzero(np.diff(words_before) > LONGEST_SENTENCE)
         if not len(long):
@@ -99,11 +99,12 @@ class Sentences:
         text = " ".join(self.joined[bounds[place] : bounds[place + 1]] for place in long)
         words = map(str.encode, text.casefold().split())
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
-        least = sliding_window_view(hashes, 2 * _CLAUSE_REACH + 1).argmin(axis=1)
+        around = sliding_window_view(hashes, 2 * _CLAUSE_REACH + 1)
+        is_least = around[:, _CLAUSE_REACH] == around.min(axis=1)
         lengths = words_before[long + 1] - words_before[long]
         windows = ranges(offsets_of(lengths)[:-1], lengths - 2 * _CLAUSE_REACH)
         middles = ranges(words_before[long] + _CLAUSE_REACH, lengths - 2 * _CLAUSE_REACH)
-        return middles[least[windows] == _CLAUSE_REACH]
+        return middles[is_least[windows]]
 
 
 def split_sentences(text: str) -> list[str]:
