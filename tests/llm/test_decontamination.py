@@ -25,16 +25,19 @@ def benchmark(spark, items):
 
 def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     """Align every document with every item at every shift."""
-    places, needed = defaultdict(list), {}
+    places, needed, short = defaultdict(list), {}, []
     for item_id, text in items:
         words = re.findall(r"[^\W_]+", (text or "").casefold())
+        if 0 < len(words) < 8:
+            short.append((item_id, f" {' '.join(words)} "))
         for place, word in enumerate(words if len(words) >= 8 else []):
             places[word].append((item_id, place))
-            needed[item_id] = min(len(words), 10)
+            needed[item_id] = min(len(words) - 1, 10)
     results = []
     for doc_id, text in rows:
         equal = defaultdict(list)
-        for at, word in enumerate(re.findall(r"[^\W_]+", (text or "").casefold())):
+        words = re.findall(r"[^\W_]+", (text or "").casefold())
+        for at, word in enumerate(words):
             for item_id, place in places.get(word, ()):
                 equal[item_id, at - place].append(at)
         found = {
@@ -42,7 +45,8 @@ def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
             for (item_id, _), ats in equal.items()
             if any(last - first < 13 for first, last in zip(ats, ats[needed[item_id] - 1 :]))
         }
-        results.append((doc_id, bool(found), len(found)))
+        copied = {item_id for item_id, phrase in short if phrase in f" {' '.join(words)} "}
+        results.append((doc_id, bool(found), len(found), len(copied)))
     return results
 
 
@@ -61,6 +65,31 @@ def test_replaced_words_case_and_punctuation_hide_nothing(spark):
     assert rows_of(overlaps.where("doc_id = 1").select("first_word", "last_word")) == [(5, 44)]
 
 
+def test_one_replaced_word_hides_no_item_of_eight_to_ten_words(spark):
+    items = [(length, prose(length, length)) for length in (8, 9, 10)]
+    once = [with_words_replaced(text, [at]) for length, text in items for at in range(length)]
+    twice = [with_words_replaced(text, [0, length - 1]) for length, text in items]
+    rows = [(n, f"{prose(-n - 99, n % 3)} {text}") for n, text in enumerate(twice + once)]
+    clean = drop_contaminated(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(clean.select("doc_id"), [(0,), (1,), (2,)])
+
+
+def test_copies_of_short_items_are_counted_apart_and_drop_nothing(spark):
+    items = {length: prose(length, length) for length in range(1, 9)}
+    rows = [
+        (1, f"{prose(20, 5)} {items[7].upper()} {prose(21, 5)}"),
+        (2, f"{items[1]} {items[3]} " * 50),
+        (3, with_words_replaced(items[7], [4])),
+        (4, " ".join(items[6].split()[:3])),
+        (5, " ".join(items[6].split()[3:])),
+        (6, " ".join(items.values())),
+    ]
+    docs, tests = documents(spark, rows).coalesce(1), benchmark(spark, list(items.items()))
+    clean = [(doc_id, False, 0, copies) for doc_id, copies in enumerate([1, 2, 0, 0, 0], 1)]
+    assert_same_rows(flag_contaminated(docs, tests), [*clean, (6, True, 1, 7)])
+    assert_same_rows(drop_contaminated(docs, tests).select("doc_id"), [row[:1] for row in clean])
+
+
 def test_random_damage_and_odd_rows_agree_with_brute_force(spark, as_if_large):
     chance = random.Random(3)
     items = [(length, prose(length, length)) for length in range(5, 25)]
@@ -82,12 +111,14 @@ def test_empty_tables_overlap_nothing(spark):
     some, none = [(1, prose(1, 30))], []
     assert flag_contaminated(documents(spark, none), benchmark(spark, some)).count() == 0
     flagged = flag_contaminated(documents(spark, some), benchmark(spark, none))
-    assert rows_of(flagged) == [(1, False, 0)]
+    assert rows_of(flagged) == [(1, False, 0, 0)]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         SeedRule(masks=SeedRule().masks[:-1])
+    with pytest.raises(ValueError, match="no mask finds 13 words"):
+        SeedRule(masks=SeedRule().masks[:-2])
 
 
 def test_the_query_on_the_supplied_documents(spark, data_root):

@@ -2,12 +2,12 @@
 
 A spaced seed hashes only the marked positions of a mask, so a replaced word under a gap doesn't
 change it. Seeds of both sides are joined, and each hit is verified on the words around it, which
-travel with the seed. No text is shuffled.
+travel with the seed. No text is shuffled. A short item has one seed, which hashes all its words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varitide.llm.arrays import chunks, columns_at
+from varitide.llm.arrays import changes, chunks, columns_at
 from varitide.llm.documents import KEY, keyed, whole_text, without
 from varitide.llm.words import LETTERS_AND_DIGITS, pattern_hashes, plain_words
 from varitide.operators.joins import lookup_join
@@ -37,29 +37,45 @@ class SeedRule:
     Attributes:
         window: An overlap is a stretch of this many aligned words ...
         substitutions: ... of which at most this many differ.
-        shortest_item: An item too short for that overlaps where all of it occurs, unless it has
-            fewer words than this. Then it is a common phrase rather than evidence.
+        shortest_item: An item too short for that overlaps where all but one of its words occur,
+            unless it has fewer words than this. Then it may be a common phrase rather than
+            evidence, so only its exact copies are found, and they are reported apart.
         masks: ``1`` for a word that a seed hashes, ``0`` for one that it ignores.
     """
 
     window: int = 13
     substitutions: int = 3
     shortest_item: int = 8
-    masks: tuple[str, ...] = ("1111011", "11001111", "11011101", "1101000111", "111000010011")
+    masks: tuple[str, ...] = (
+        "1111011",
+        "11001111",
+        "11011101",
+        "1101000111",
+        "111000010011",
+        # No other mask finds an item of eight words whose second is replaced.
+        "10111111",
+    )
 
     def __post_init__(self) -> None:
         if any(mask != mask.strip("0") for mask in self.masks):
             raise ValueError("a mask must start and end with 1")
         if min(map(len, self.masks)) > self.shortest_item:
             raise ValueError("no mask fits the shortest item")
-        placed = [
-            {shift + place for place in places}
-            for places in self.places
-            for shift in range(self.window - places[-1])
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(seed.isdisjoint(replaced) for seed in placed):
-                raise ValueError(f"no mask finds a window with the words {replaced} replaced")
+        for length in (self.window, *range(self.shortest_item, self.window)):
+            placed = [
+                {shift + place for place in places}
+                for places in self.places
+                for shift in range(length - places[-1])
+            ]
+            needed = min(self.window - self.substitutions, length - self.spare_words)
+            for replaced in combinations(range(length), length - needed):
+                if not any(seed.isdisjoint(replaced) for seed in placed):
+                    raise ValueError(f"no mask finds {length} words with {replaced} replaced")
+
+    @property
+    def spare_words(self) -> int:
+        """How many words may differ even in the shortest item: one, unless the rule is exact."""
+        return min(self.substitutions, 1)
 
     @property
     def places(self) -> list[list[int]]:
@@ -78,15 +94,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: SeedRule = SeedRu
     ``item_id``, the most ``equal_words`` in one window, and ``first_word`` and ``last_word``: the
     stretch of the document, counted from 0, that its verified seeds cover.
     """
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    wanted = _seeds(items, rule, None).where(F.col("n_words") >= rule.shortest_item)
-    wanted = stage(wanted.drop("first_word", "last_word").distinct())
-    found = stage(_seeds(keyed(docs), rule, _sieve(wanted)).drop("n_words"))
-    hits = lookup_join(found, wanted.withColumnRenamed("context", "item_context"), ["seed"])
-    needed = F.least(F.lit(rule.window - rule.substitutions), "n_words")
     return (
-        _with_equal_words(hits, rule)
-        .where(F.col("equal_words") >= needed)
+        _verified_hits(docs, benchmark, rule, short_lengths=())
         .groupBy("doc_id", *KEY, "item_id")
         .agg(
             F.max("equal_words").alias("equal_words"),
@@ -101,14 +110,20 @@ def flag_contaminated(
 ) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, and by how many items (``n_items``).
 
+    ``n_short_items`` counts the items below `SeedRule.shortest_item` that the row holds word for
+    word. They may be common phrases, so they don't make it contaminated.
+
     Null, empty and wordless texts overlap nothing, on either side, and neither does an empty
     table. Very long texts are searched whole. Repeated rows and null or repeated ids each get their
     row; items that share an id, or have none, count as one. Further columns are ignored.
     """
-    counts = stage(find_overlaps(docs, benchmark, rule).groupBy(KEY).count())
-    n_items = F.coalesce("count", F.lit(0))
-    flagged = keyed(docs).join(counts, KEY, "left")
-    return flagged.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"))
+    hits = _verified_hits(docs, benchmark, rule, short_lengths=range(1, rule.shortest_item))
+    items = hits.select(*KEY, "item_id", "is_short").distinct()
+    kinds = {"n_items": ~F.col("is_short"), "n_short_items": F.col("is_short")}
+    counts = items.groupBy(KEY).agg(*[F.count_if(kind).alias(name) for name, kind in kinds.items()])
+    flagged = keyed(docs).join(stage(counts), KEY, "left")
+    flagged = flagged.withColumns({name: F.coalesce(name, F.lit(0)) for name in kinds})
+    return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *kinds)
 
 
 def drop_contaminated(
@@ -118,6 +133,25 @@ def drop_contaminated(
     return without(docs, stage(find_overlaps(docs, benchmark, rule).select(KEY)))
 
 
+def _verified_hits(
+    docs: DataFrame, benchmark: DataFrame, rule: SeedRule, short_lengths: Sequence[int]
+) -> DataFrame:
+    """The seeds that lie in an overlap, and the copies of short items of the given lengths."""
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    is_short, n_words = F.col("is_short"), F.col("n_words")
+    wanted = _seeds(items, rule, short_lengths, None).drop("first_word", "last_word")
+    wanted = stage(wanted.where(is_short | (n_words >= rule.shortest_item)).distinct())
+    if short_lengths:
+        # Documents are hashed only for the lengths that some item has.
+        short_lengths = [n for (n,) in wanted.where(is_short).select(n_words).distinct().collect()]
+    found = _seeds(keyed(docs), rule, short_lengths, _sieve(wanted))
+    found = stage(found.drop("n_words", "is_short"))
+    hits = lookup_join(found, wanted.withColumnRenamed("context", "item_context"), ["seed"])
+    overlap = F.least(F.lit(rule.window - rule.substitutions), n_words - rule.spare_words)
+    needed = F.when(is_short, n_words).otherwise(overlap)
+    return _with_equal_words(hits, rule).where(F.col("equal_words") >= needed)
+
+
 def _with_equal_words(hits: DataFrame, rule: SeedRule) -> DataFrame:
     """Add the most words that agree in any window around each hit."""
     agreeing = sum(
@@ -154,22 +188,34 @@ def _passing(sieve: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return places
 
 
-def _seeds(texts: DataFrame, rule: SeedRule, sieve: np.ndarray | None) -> DataFrame:
+def _seeds(
+    texts: DataFrame, rule: SeedRule, short_lengths: Sequence[int], sieve: np.ndarray | None
+) -> DataFrame:
     """Replace ``text`` by its seeds. ``context`` is null where it reaches beyond the text."""
     added = "seed long, first_word long, last_word long, n_words long, context array<int>"
-    schema = f"{texts.drop('text').schema.toDDL()}, {added}"
-    return texts.mapInArrow(partial(_hash_seeds, rule, sieve), schema)
+    schema = f"{texts.drop('text').schema.toDDL()}, {added}, is_short boolean"
+    return texts.mapInArrow(partial(_hash_seeds, rule, short_lengths, sieve), schema)
 
 
 def _hash_seeds(
-    rule: SeedRule, sieve: np.ndarray | None, batches: Iterator[pa.RecordBatch]
+    rule: SeedRule,
+    short_lengths: Sequence[int],
+    sieve: np.ndarray | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    whole = len(rule.masks)
+    patterns = [*enumerate(rule.places), *[(whole, range(length)) for length in short_lengths]]
     for chunk in chunks(batches, "text"):
         words = plain_words(chunk["text"], LETTERS_AND_DIGITS)
         hashes, labels = words.hashes(), chunk.drop_columns("text").column_names
-        for number, places in enumerate(rule.places):
+        for number, places in patterns:
             seeds = pattern_hashes(hashes, places, number).view(np.int64)
-            passed = np.arange(len(seeds)) if sieve is None else _passing(sieve, seeds)
+            if number != whole:
+                passed = np.arange(len(seeds)) if sieve is None else _passing(sieve, seeds)
+            elif sieve is None:
+                passed = words.offsets[:-1][np.diff(words.offsets) == len(places)]
+            else:
+                passed = _first_in_each_text(_passing(sieve, seeds), seeds, words.offsets)
             for starts in np.array_split(passed, len(passed) // _SEEDS_PER_BATCH + 1):
                 rows = np.searchsorted(words.offsets, starts, side="right") - 1
                 first, stop = words.offsets[rows], words.offsets[rows + 1]
@@ -180,10 +226,17 @@ def _hash_seeds(
                     "last_word": starts - first + places[-1],
                     "n_words": stop - first,
                     "context": _contexts(hashes, starts[:, None] + rule.context, first, stop),
+                    "is_short": np.full(len(starts), number == whole),
                 }
                 yield pa.record_batch(found).filter(starts + places[-1] < stop)
 
 
+def _first_in_each_text(starts: np.ndarray, seeds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Of ascending starts, one per text and seed. A further exact copy would add nothing."""
+    starts = starts[np.argsort(seeds[starts], kind="stable")]
+    return starts[changes(seeds[starts]) | changes(np.searchsorted(offsets, starts, side="right"))]
+
+
 def _contexts(
     hashes: np.ndarray, places: np.ndarray, first: np.ndarray, stop: np.ndarray
 ) -> pa.Array:
