@@ -6,12 +6,13 @@ import re
 from itertools import compress
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, in_document_order, odd_rows, prose, supplied
-from varitide.llm import queries
+from varitide.llm import queries, repeated_strings
 from varitide.llm.repeated_strings import remove_repeated_strings
 from varitide.llm.suffix_sort import sort_suffixes
 
@@ -74,6 +75,43 @@ def test_crowded_anchors_lose_nothing(spark, as_if_large):
     assert_same_rows(result, brute_force(rows, 37))
 
 
+def tally(spark, monkeypatch, name: str):
+    """Add up, over all tasks, the lengths of a helper's second argument."""
+    total, helper = spark.sparkContext.accumulator(0), getattr(repeated_strings, name)
+
+    def counting(*arguments):
+        total.add(len(arguments[1]))
+        return helper(*arguments)
+
+    monkeypatch.setattr(repeated_strings, name, counting)
+    return total
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [f"{n} {prose(3, 1500)}" for n in range(100)],
+        ["la " * 100_000 + "!" + "la " * 70, "la " * 70, "oh " + "la " * 70, "z" * 70_000] * 2,
+    ],
+    ids=["near copies", "periodic text"],
+)
+def test_echoes_are_neither_shuffled_run_by_run_nor_sorted(spark, monkeypatch, texts):
+    records, suffixes = (tally(spark, monkeypatch, name) for name in ("pack", "sort_suffixes"))
+    rows, size = list(enumerate(texts)), sum(map(len, texts))
+    result = remove_repeated_strings(documents(spark, rows).coalesce(2))
+    assert_same_rows(result, brute_force(rows))
+    assert 0 < records.value < size / 50 and 0 < suffixes.value < size / 20
+
+
+def test_a_repeated_row_is_no_echo_of_itself(spark):
+    chance = random.Random(2)
+    parts = [prose(5, 400), prose(6, 30), "ab" * 400, "\0" * 150, "abc" * 9000, "x", "é"]
+    rows = [(-n or None, "".join(chance.choices(parts, k=1 + n % 7))) for n in range(30)]
+    rows += chance.choices(rows, k=30)
+    result = remove_repeated_strings(documents(spark, rows).coalesce(3))
+    assert_same_rows(result, brute_force(rows))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_strings(documents(spark, [])).count() == 0
 

@@ -10,11 +10,16 @@ share theirs. That cuts the corpus's suffix array into buckets that tasks can so
 3. A crowded anchor is dealt over several buckets. What survives in those goes through the same
    steps again, anchored by the whole window, until nothing is crowded.
 
-Hashes only route windows. Whether two are equal is always decided on their bytes.
+Only the first of equal windows must get through these steps, which cost far more than unique text
+does. So stretches that equal an earlier one as a whole, the echoes, go round them as bare ranges:
+closely periodic text, later copies of a passage of a few hundred bytes, and those of a fragment.
+
+Passages are compared by SHA-256. Other hashes only route windows, whose bytes decide.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise, starmap
@@ -36,10 +41,20 @@ from varitide.runtime import stage
 # A piece is a stretch of a document from some offset.
 _PIECE = ["doc_rank", "piece"]
 _WINDOWS_PER_PIECE = 2**18
-# A run of windows with one anchor is a number with three digits: its start in the piece, its number
-# of windows, and its lead, the anchor's offset in the first of them.
-_RUN_DIGITS = (2**31, 2**15, 2**15)
+# A run of windows with one anchor is a number with four digits: its start in the piece, its number
+# of windows, its lead, the anchor's offset in the first of them, and whether it is an echo.
+_RUN_DIGITS = (2**29, 2**17, 2**15, 2)
 _SIGHTING = np.dtype([(name, np.int64) for name in ("anchor", *_PIECE, "run", "copies")])
+# A passage is a few runs in a row. One anchor in so many opens one, so copies are cut alike.
+_ANCHORS_PER_PASSAGE = 16
+_MOST_RUNS_IN_PASSAGE = 20
+_PASSAGE = np.dtype(
+    [
+        ("digest", np.int64, 4),
+        *[(name, np.int64) for name in (*KEY, "start", "piece", "as_echo")],
+        *[(name, np.int64, _MOST_RUNS_IN_PASSAGE) for name in ("anchor", "run")],
+    ]
+)
 _FINDING_SCHEMA = f"{KEY_SCHEMA}, offset int, stop int, content binary"
 _RESULT_SCHEMA = "doc_id long, n_bytes long, kept binary, removed array<struct<start:int,stop:int>>"
 
@@ -49,8 +64,9 @@ _RUNS_PER_SHARD = 2**18
 _FEWEST_RUNS_PER_SHARD = 2**12
 # So many windows are worked on at a time, which keeps the arrays in the processor's cache.
 _WINDOWS_AT_A_TIME = 2**16
-_POSITION_BITS = np.uint64(2 * _WINDOWS_AT_A_TIME - 1)
+_POSITION_BITS = np.uint32(2 * _WINDOWS_AT_A_TIME - 1)
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SHORT_ODD_FACTOR = np.uint32(0x85EBCA6B)
 
 
 class _Pass(NamedTuple):
@@ -68,9 +84,10 @@ class _Pass(NamedTuple):
     @property
     def fragment(self) -> np.dtype:
         longs = [(name, np.int64) for name in ("anchor", *KEY)]
-        numbers = [("start", np.int32), ("windows", np.int16), ("lead", np.int16)]
-        content = ("content", np.uint8, self.choices + self.window - 1)
-        return np.dtype([*longs, *numbers, content, ("crowded", bool)], align=True)
+        width = WORD_BYTES * len(word_columns(self.choices + self.window - 1))
+        numbers = [("start", np.int32), ("windows", np.int32), ("lead", np.int16)]
+        flags = [("crowded", bool), ("echo", bool)]
+        return np.dtype([*longs, ("content", np.uint8, width), *numbers, *flags], align=True)
 
 
 def remove_repeated_strings(
@@ -90,7 +107,7 @@ def remove_repeated_strings(
         bucket_size: The most fragments that are sorted together. It bounds a task's memory;
             results don't depend on it.
     """
-    if not WORD_BYTES <= min_length < _RUN_DIGITS[1] or bucket_size < 2:
+    if not WORD_BYTES <= min_length < _RUN_DIGITS[2] or bucket_size < 2:
         raise ValueError("needs a length from 8 to 32,767 and buckets of at least 2")
     texts = keyed(docs).select("doc_id", *KEY, F.col("text").cast("binary").alias("content"))
     pieces = _pieces(texts, min_length)
@@ -109,7 +126,8 @@ def _sweep(pieces: DataFrame, current: _Pass) -> DataFrame:
     """The stretches found to repeat, and with their ``content`` those that are still open."""
     tasks, shards = _tasks_and_shards(pieces, current)
     current = current._replace(shards=shards)
-    sightings = pieces.mapInArrow(partial(_send_sightings, current), PARCEL_SCHEMA)
+    passages = delivered(pieces.mapInArrow(partial(_send_passages, current), PARCEL_SCHEMA), tasks)
+    sightings = passages.mapInArrow(partial(_send_sightings, current), PARCEL_SCHEMA)
     schema = ", ".join(f"{name} long" for name in _SIGHTING.names)
     shared = stage(delivered(sightings, tasks).mapInArrow(_keep_shared, schema))
     crowds = shared.where(F.col("copies") > current.bucket_size).select("anchor", "copies")
@@ -131,10 +149,19 @@ def _tasks_and_shards(pieces: DataFrame, current: _Pass) -> tuple[int, int]:
     return tasks, tasks * (runs // (tasks * _RUNS_PER_SHARD) + 1)
 
 
+def _send_passages(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest's shard gets the task's first passage with it. The others go anywhere, as echoes."""
+    found = (part for chunk in chunks(batches, "content") for part in _passages(chunk, current))
+    for passages in map(_with_copies_as_echoes, gathered(found)):
+        is_echo = passages["run"][:, 0] == passages["as_echo"]
+        lots = np.where(is_echo, passages["piece"], passages["digest"][:, 0])
+        yield pack(passages, lots % current.shards)
+
+
 def _send_sightings(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """An anchor's shard gets one sighting with the task's count. Others, with 0, go anywhere."""
-    found = (part for chunk in chunks(batches, "content") for part in _sightings(chunk, current))
-    for sightings in gathered(found):
+    passages = map(_with_copies_as_echoes, unpack(batches, _PASSAGE))
+    for sightings in gathered(map(_sightings, passages)):
         anchors, first, copies = np.unique(sightings["anchor"], True, return_counts=True)
         sightings["copies"][first] = copies
         lots = sightings["piece"] + np.arange(len(sightings)) // _FEWEST_RUNS_PER_SHARD
@@ -142,33 +169,104 @@ def _send_sightings(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pack(sightings, lots % current.shards)
 
 
-def _sightings(chunk: pa.RecordBatch, current: _Pass) -> Iterator[np.ndarray]:
+def _sightings(passages: np.ndarray) -> np.ndarray:
+    is_used = passages["run"] != 0
+    counts = is_used.sum(axis=1)
+    found = np.zeros(counts.sum(), _SIGHTING)
+    for name in ("anchor", "run"):
+        found[name] = passages[name][is_used]
+    for name in _PIECE:
+        found[name] = np.repeat(passages[name], counts)
+    return found
+
+
+def _with_copies_as_echoes(passages: np.ndarray) -> np.ndarray:
+    """The passages at different places, where all but the first of equal ones are a single echo."""
+    places = [passages[name] for name in reversed([*KEY, "start"])]
+    order = np.lexsort([*places, passages["digest"][:, 0]])
+    differs = reduce(np.logical_or, (changes(word[order]) for word in passages["digest"].T))
+    kept = reduce(np.logical_or, (changes(part[order]) for part in places), differs)
+    passages, is_copy = passages.take(order[kept]), ~differs[kept]
+    passages["anchor"][is_copy] = passages["run"][is_copy] = 0
+    passages["run"][is_copy, 0] = passages["as_echo"][is_copy]
+    return passages
+
+
+def _passages(chunk: pa.RecordBatch, current: _Pass) -> Iterator[np.ndarray]:
     data, offsets = bytes_of(chunk["content"])
+    content = memoryview(data)
+    for rows, starts, windows, leads, echoes, anchors in _runs(data, offsets, current):
+        first, sizes = runs_of(changes(rows) | (anchors % _ANCHORS_PER_PASSAGE == 0))
+        slots = ranges(0 * first, sizes) % _MOST_RUNS_IN_PASSAGE
+        first, owners = np.flatnonzero(slots == 0), np.cumsum(slots == 0) - 1
+        passages = np.zeros(len(first), _PASSAGE)
+        passages["anchor"][owners, slots] = anchors
+        digits = (starts - offsets[rows], windows, leads, echoes)
+        passages["run"][owners, slots] = np.ravel_multi_index(digits, _RUN_DIGITS)
+
+        rows, starts, windows = rows[first], starts[first], np.add.reduceat(windows, first)
+        for name in (*KEY, "piece"):
+            passages[name] = chunk[name].to_numpy()[rows]
+        in_piece = starts - offsets[rows]
+        passages["start"] = chunk["offset"].to_numpy()[rows] + in_piece
+        passages["as_echo"] = np.ravel_multi_index((in_piece, windows, 0, 1), _RUN_DIGITS)
+        bounds = zip(starts.tolist(), (starts + windows + current.window - 1).tolist())
+        digests = [hashlib.sha256(content[start:stop]).digest() for start, stop in bounds]
+        passages["digest"] = np.frombuffer(b"".join(digests), _PASSAGE["digest"])
+        yield passages
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, current: _Pass) -> Iterator[tuple]:
+    """Row, start, windows, lead, whether it is an echo, and else its anchor, for runs in order."""
     stops = offsets[1:] - current.window + 1
     borders = np.concatenate([offsets, stops])
     for base in range(0, len(data) - current.window + 1, _WINDOWS_AT_A_TIME):
         words = words_at_every_byte(data[base : base + _WINDOWS_AT_A_TIME + current.window - 1])
         starts, windows, places = _anchor_runs(words, borders - base, current)
         rows = np.searchsorted(offsets, base + starts, side="right") - 1
-        found = np.zeros(len(rows), _SIGHTING)
-        found["anchor"] = _anchor_hashes(words, places, current)
-        digits = (base + starts - offsets[rows], windows, places - starts)
-        found["run"] = np.ravel_multi_index(digits, _RUN_DIGITS)
-        for name in _PIECE:
-            found[name] = chunk[name].to_numpy()[rows]
-        yield found.compress(base + starts < stops[rows])
+        if not (inside := base + starts < stops[rows]).any():
+            continue
+        rows, starts, windows, places = (part[inside] for part in (rows, starts, windows, places))
+        anchors = _anchor_hashes(words, places, current)
+        # Text that repeats itself closely has a short run for each period, all with one anchor.
+        periods = np.diff(places, prepend=0) * ~changes(anchors)
+        periods[starts - periods < np.maximum(offsets[rows] - base, 0)] = 0
+        echoes = _echoes(words, starts, windows + current.window - 1, periods)
+        told = np.flatnonzero(~echoes | changes(echoes))
+        windows, leads, echoes = np.add.reduceat(windows, told), places - starts, echoes[told]
+        yield rows[told], base + starts[told], windows, leads[told], echoes, anchors[told] * ~echoes
+
+
+def _echoes(
+    words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, periods: np.ndarray
+) -> np.ndarray:
+    """Which stretches equal the bytes one period before them. A period of 0 is none."""
+    echoes = periods > 0
+    starts, lengths, periods = starts[echoes], lengths[echoes], periods[echoes]
+    counts = -(-lengths // WORD_BYTES)
+    rows = owners_of(counts)
+    columns = np.minimum(ranges(0 * counts, counts) * WORD_BYTES, lengths[rows] - WORD_BYTES)
+    differs = words[starts[rows] + columns] != words[(starts - periods)[rows] + columns]
+    echoes[np.flatnonzero(echoes)[rows[differs]]] = False
+    return echoes
 
 
 def _anchor_runs(words: np.ndarray, borders: np.ndarray, current: _Pass) -> tuple[np.ndarray, ...]:
     """Start, length and anchor position of the runs of windows, which also end at the borders."""
-    hashes = _slide(scramble(words, current.seed), WORD_BYTES, current.anchor_bytes, _chained)
+    # This hash is taken at every byte and only chooses the anchor, so a short and rough one does.
+    hashes = (words * _ODD_FACTOR >> 32).astype(np.uint32)
+    hashes = _slide(hashes, WORD_BYTES, current.anchor_bytes, _roughly_chained)
     # With its position in the low bits, the smallest hash is also the leftmost of equal ones.
-    tagged = (hashes & ~_POSITION_BITS) | np.arange(len(hashes), dtype=np.uint64)
+    tagged = (hashes & ~_POSITION_BITS) | np.arange(len(hashes), dtype=np.uint32)
     smallest = _slide(tagged, 1, current.choices, np.minimum)
     opens = changes(smallest)
     opens[borders[(borders >= 0) & (borders < len(opens))]] = True
     starts, lengths = runs_of(opens)
-    return starts, lengths, (smallest[starts] & _POSITION_BITS).view(np.int64)
+    return starts, lengths, (smallest[starts] & _POSITION_BITS).astype(np.int64)
+
+
+def _roughly_chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left * _SHORT_ODD_FACTOR ^ right
 
 
 def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -189,11 +287,12 @@ def _anchor_hashes(words: np.ndarray, places: np.ndarray, current: _Pass) -> np.
 
 
 def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sightings of anchors that aren't unique. One of each keeps the anchor, with its count."""
+    """Echoes, and sightings of shared anchors. One of each keeps the anchor, with its count."""
     for sightings in unpack(batches, _SIGHTING):
         _, first, anchor_of = np.unique(sightings["anchor"], True, return_inverse=True)
         totals = np.bincount(anchor_of, sightings["copies"]).astype(np.int64)
-        is_shared = (sightings["copies"] == 0) | (totals[anchor_of] > 1)
+        is_echo = sightings["run"] % _RUN_DIGITS[-1] == 1
+        is_shared = is_echo | (sightings["copies"] == 0) | (totals[anchor_of] > 1)
         is_first = np.arange(len(sightings)) == first[anchor_of]
         columns = {name: sightings[name] for name in _SIGHTING.names}
         columns["anchor"] = sightings["anchor"] * is_first
@@ -212,38 +311,56 @@ def _send_fragments(
         dealt = fragments["crowded"] = places < np.searchsorted(crowded, lots, side="right")
         draws = scramble((fragments["doc_hash"] + fragments["start"])[dealt], current.seed)
         lots[dealt] += draws.view(np.int64) % (copies[places[dealt]] // current.bucket_size + 1)
+        lots = np.where(fragments["echo"], fragments["doc_hash"] + fragments["start"], lots)
         yield pack(fragments, lots % current.shards)
 
 
 def _fragments(chunk: pa.RecordBatch, current: _Pass) -> Iterator[np.ndarray]:
     data, offsets = bytes_of(chunk["content"])
     rows = owners_of(chunk["runs"].value_lengths().to_numpy())
-    starts, windows, leads = np.unravel_index(chunk["runs"].flatten().to_numpy(), _RUN_DIGITS)
+    numbers = chunk["runs"].flatten().to_numpy()
+    starts, windows, leads, echoes = np.unravel_index(numbers, _RUN_DIGITS)
     order = np.argsort(starts := starts + offsets[rows])
     starts, stops, places = starts[order], (starts + windows)[order], (starts + leads)[order]
     # Repeated rows may have been cut into runs differently, and no window may meet itself.
     starts[1:] = np.maximum(starts[1:], np.maximum.accumulate(stops)[:-1])
-    runs = np.stack([rows, starts, stops, places])[:, starts < stops]
+    runs = _echoes_joined(np.stack([rows, starts, stops, places, echoes[order]])[:, starts < stops])
 
     words, (width,) = words_at_every_byte(data), current.fragment["content"].shape
     contents = sliding_window_view(np.pad(data, (0, width)), width)
     turns = len(order) // _WINDOWS_AT_A_TIME + 1
-    for rows, starts, stops, places in np.array_split(runs, turns, axis=1):
+    for rows, starts, stops, places, echoes in np.array_split(runs, turns, axis=1):
         fragments = np.zeros(len(rows), current.fragment)
         fragments["anchor"] = _anchor_hashes(words, places, current)
         for name in KEY:
             fragments[name] = chunk[name].to_numpy()[rows]
         fragments["start"] = starts + (chunk["offset"].to_numpy() - offsets[:-1])[rows]
         fragments["windows"], fragments["lead"] = stops - starts, places - starts
-        is_used = np.arange(width) < (stops - starts + current.window - 1)[:, None]
+        fragments["echo"] = echoes
+        is_used = np.arange(width) < ((stops - starts + current.window - 1) * (1 - echoes))[:, None]
         fragments["content"] = contents[starts] * is_used
         yield fragments
 
 
+def _echoes_joined(runs: np.ndarray) -> np.ndarray:
+    """The runs, where echoes that follow each other without a gap are one."""
+    rows, starts, stops, places, echoes = runs
+    goes_on = (echoes[1:] & echoes[:-1] == 1) & (starts[1:] == stops[:-1])
+    opens, ends = np.append(True, ~goes_on), np.append(~goes_on, True)
+    return np.stack([rows[opens], starts[opens], stops[ends], places[opens], echoes[opens]])
+
+
 def _sort_shards(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each shard into buckets by anchor and size, and sort a few of those at a time."""
     for fragments in unpack(batches, current.fragment):
         order = np.lexsort([fragments[name] for name in reversed(["anchor", *KEY, "start"])])
+        order = order[~fragments["echo"][order]]
+        is_copy = _later_copies(fragments, order)
+        yield _wholly_repeated(
+            fragments, np.append(np.flatnonzero(fragments["echo"]), order[is_copy]), current.window
+        )
+        if not len(order := order[~is_copy]):
+            continue
         first, sizes = runs_of(changes(fragments["anchor"][order]))
         opens = ranges(0 * first, sizes) % current.bucket_size == 0
         is_part = fragments["crowded"][order] | np.repeat(sizes > current.bucket_size, sizes)
@@ -254,6 +371,31 @@ def _sort_shards(current: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[
             yield _find_repeats(ordered, opens[some], is_part[some], current.window)
 
 
+def _later_copies(fragments: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Which of the fragments, in the order, equal one before them. The sort finds any it misses."""
+    words, windows = fragments["content"].view(np.uint64), fragments["windows"]
+    hashes = (words ^ (words >> 29)) @ (scramble(np.arange(words.shape[1]), 0) | 1)
+    _, first, hash_of = np.unique(hashes[order], True, return_inverse=True)
+    earliest = order[first[hash_of]]
+    is_copy = earliest != order
+    ours, theirs = order[is_copy], earliest[is_copy]
+    are_equal = (windows[ours] == windows[theirs]) & (words[ours] == words[theirs]).all(axis=1)
+    is_copy[np.flatnonzero(is_copy)] = are_equal
+    return is_copy
+
+
+def _wholly_repeated(fragments: np.ndarray, rows: np.ndarray, window: int) -> pa.RecordBatch:
+    starts = fragments["start"][rows]
+    return pa.record_batch(
+        {
+            **{name: fragments[name][rows] for name in KEY},
+            "offset": starts,
+            "stop": starts + fragments["windows"][rows] + (window - 1),
+            "content": pa.nulls(len(rows), pa.binary()),
+        }
+    )
+
+
 def _find_repeats(
     fragments: np.ndarray, opens_bucket: np.ndarray, is_part: np.ndarray, window: int
 ) -> pa.RecordBatch:
