@@ -77,6 +77,24 @@ def test_sets_without_family_resemblance_are_answered_by_the_join(spark, tmp_pat
     assert brute_force.check_nearest_outside_sample(found, str(tmp_path)) == 0
 
 
+def test_buckets_without_an_own_sample_are_not_shuffled(spark, monkeypatch):
+    families = [[f"Spike_A{n}C" for n in range(40 * k, 40 * k + 40)] for k in range(500)]
+    rows = [sample(family, accession_id=str(k)) for k, family in enumerate(families)]
+    rows += [sample(families[k][1:], accession_id=f"own {k}", virus_name="-OWN-") for k in range(5)]
+    emitted, buckets_of = spark.sparkContext.accumulator(0), neighbours._buckets
+
+    def counting(*arguments):
+        buckets = buckets_of(*arguments)
+        emitted.add(len(buckets.flatten()))
+        return buckets
+
+    monkeypatch.setattr(neighbours, "_buckets", counting)
+    monkeypatch.setattr(neighbours, "_AUDITED_SETS", 1)
+    expected = [(f"own {k}", 39, str(k), 39 / 40) for k in range(5)]
+    assert_same_rows(neighbours.nearest_outside(frame(spark, rows)), expected)
+    assert 0 < emitted.value < len(families) * neighbours._BANDS_PER_PASS[0] / 5
+
+
 def test_recall_and_false_calls_on_planted_mosaics(spark):
     chance = random.Random(10)
     profiles = {
