@@ -144,6 +144,27 @@ def test_a_nameless_entry_at_a_crowded_address_scores_low(spark):
     assert nameless.match_score < 0.01 and named.match_score > 0.99
 
 
+def test_the_clues_of_strangers_reach_no_join(spark, monkeypatch):
+    chance, joined, join = random.Random(6), [], people.lookup_join
+
+    def word() -> str:
+        return "".join(chance.choices("бвгдклмнпрстаеиоу", k=8))
+
+    def counting(rows, *arguments):
+        joined.append(rows.count())
+        return join(rows, *arguments)
+
+    strangers = [
+        ("ab"[n % 2], f"{word()} {word()}", f"{word()} ул. Новая, {n}", str(1900 + n % 100))
+        for n in range(400)
+    ]
+    one, other = ("a", "Иван Иван", HOME, BORN), ("b", "Иван", HOME, "1985")
+    monkeypatch.setattr(people, "lookup_join", counting)
+    registry = spark.createDataFrame([(*entry, "") for entry in (one, other, *strangers)], ENTRY)
+    assert all_pairs(people.probable_matches(registry)) == {(*one, *other), (*other, *one)}
+    assert max(joined) < 3 * len(strangers)
+
+
 def test_persons_are_chains_of_two_equal_usable_fields(spark):
     chain = [("A", "1", BORN), ("A", "1", "37"), ("A", "2", BORN), ("Без имени", "2", BORN)]
     alone = [("Без имени", "3", BORN), ("A", "", "37"), ("", "", "")]

@@ -13,6 +13,7 @@ from varitide.functions.measures import has_several
 from varitide.functions.text import first_capture, null_if_empty
 from varitide.operators.components import with_components, with_node_ids
 from varitide.operators.joins import lookup_join
+from varitide.operators.sieves import sieve_of, sifted
 from varitide.runtime import materialize
 
 IDENTITY = ("full_name", "address", "birth")
@@ -94,15 +95,15 @@ def probable_matches(registry: DataFrame) -> ProbableMatches:
             "source_id",
             F.struct(*IDENTITY).alias("entry"),
             F.xxhash64(F.to_json(F.struct("source_id", *IDENTITY))).alias("entry_hash"),
-            F.array_compact(_name_clues()).alias("name"),
-            F.array_compact(_address_clues()).alias("address"),
-            F.array_compact(_birth_clues()).alias("birth"),
+            F.array_distinct(F.array_compact(_name_clues())).alias("name"),
+            F.array_distinct(F.array_compact(_address_clues())).alias("address"),
+            F.array_distinct(F.array_compact(_birth_clues())).alias("birth"),
         )
     )
-    likely = _likely_combinations(clues)
+    likely = materialize(_answerable(_likely_combinations(clues)))
     best, entries = materialize(_best_groups(likely)), clues.select("node", "source_id", "entry")
     files = best.groupBy("match_group").agg(F.min("file").alias("file"))
-    members = lookup_join(likely.select("node", "file"), files, ["file"]).distinct()
+    members = lookup_join(likely.select("node", "file"), files, ["file"])
     members = members.join(entries, "node").select("match_group", "source_id", "entry.*")
 
     partners = clues.select(F.col("node").alias("match_node"), F.col("entry").alias("match"))
@@ -138,18 +139,27 @@ def _likely_combinations(clues: DataFrame) -> DataFrame:
     )
 
 
+def _answerable(likely: DataFrame) -> DataFrame:
+    """The combinations that an entry of another source seeks, and only a few of the many others.
+
+    An entry that seeks a file is itself in the file that the entries there seek, so the smaller of
+    the two keys names their meeting. A file is kept or dropped whole.
+    """
+    filed, sought = F.col("file.key"), F.col("key")
+    likely = likely.withColumn("meeting", F.least(filed, sought))
+    both_come = F.bool_or(filed <= sought) & F.bool_or(filed >= sought)
+    is_held = (both_come & has_several(F.xxhash64("source_id"))).alias("is_held")
+    held = materialize(likely.groupBy("meeting").agg(is_held).where("is_held").select("meeting"))
+    return sifted(likely, "meeting", sieve_of(held, "meeting")).drop("meeting")
+
+
 def _best_groups(likely: DataFrame) -> DataFrame:
     """Per entry and other source, the groups that it meets through its strongest combinations."""
     # Files with the same entries are the same group.
-    groups = (
-        likely.select("file", "node", "entry_hash")
-        .distinct()
-        .groupBy("file")
-        .agg(
-            F.bit_xor("entry_hash").alias("match_group"),
-            F.count("*").alias("equally_good"),
-            F.when(F.count("*") == 1, F.min("node")).alias("match_node"),
-        )
+    groups = likely.groupBy("file").agg(
+        F.bit_xor("entry_hash").alias("match_group"),
+        F.count("*").alias("equally_good"),
+        F.when(F.count("*") == 1, F.min("node")).alias("match_node"),
     )
     sought = likely.select("node", "source_id", "bits", "how", "key")
     met = lookup_join(sought, groups.withColumn("key", F.col("file.key")), ["key"])
@@ -207,13 +217,13 @@ def _with_spellings(entries: DataFrame) -> DataFrame:
     """Add ``spellings``: what the name shares with another one when each loses at most a letter."""
     name = F.col("short_name")
     names = entries.where(name.contains(" ")).select(name)
-    gaps = names.distinct().withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
-    shortened = gaps.select(
-        name, F.xxhash64(F.overlay(name, F.lit(""), "gap", 1)).alias("spelling")
-    )
-    shared = shortened.groupBy("spelling").agg(has_several(F.xxhash64(name)).alias("is_shared"))
+    gaps = F.sequence(F.lit(1), F.length(name) + 1)
+    hashes = F.transform(gaps, lambda gap: F.xxhash64(F.overlay(name, F.lit(""), gap, 1)))
+    shortened = names.distinct().select(name, F.explode(F.array_distinct(hashes)).alias("spelling"))
+    shared = materialize(shortened.groupBy("spelling").count().where("count > 1").drop("count"))
+    candidates = materialize(sifted(shortened, "spelling", sieve_of(shared, "spelling")))
     spellings = (
-        lookup_join(shortened, shared.where("is_shared"), ["spelling"], "semi")
+        lookup_join(candidates, shared, ["spelling"], "semi")
         .groupBy(name)
         .agg(F.collect_set("spelling").alias("spellings"))
     )
